@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.bands import equal_width_bin
 from cratehouse.functions.dates import calendar_parts
-from cratehouse.operators.joins import broadcast_if_small
+from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.operators.members import assign_keys, distinct_members
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore

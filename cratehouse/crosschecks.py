@@ -31,8 +31,13 @@ _MODEL = (
 
 def statement(name: str) -> str:
     """The complete statement for a name such as ``reports/sales_trend``."""
+    return with_model(_read(name))
+
+
+def with_model(query: str) -> str:
+    """A query over the tables of the model, with their definitions put in front."""
     model = ",\n".join(f"{table} AS (\n{_read(f'warehouse/{table}')})" for table in _MODEL)
-    return f"WITH {model}\nSELECT * FROM (\n{_read(name)})"
+    return f"WITH {model}\nSELECT * FROM (\n{query})"
 
 
 def _read(name: str) -> str:

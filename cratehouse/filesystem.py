@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same place, however they are spelled."""
+    one, other = (system.makeQualified(path) for system, path in (_locate(spark, first), _locate(spark, second)))
+    return one.equals(other)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small UTF-8 file, or ``None`` if there is no such file."""
     system, location = _locate(spark, path)

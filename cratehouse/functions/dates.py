@@ -31,8 +31,13 @@ def completed_years(since: str, until: str) -> Column:
     Subtracting the two days as ``yyyymmdd`` leaves the years in the leading digits. An anniversary
     on 29 February is therefore reached on 1 March in common years.
     """
-    years = f"int(({_date_key(until)} - {_date_key(since)}) div 10000)"
-    return F.expr(f"IF({until} >= {since}, {years}, NULL)")
+    return completed_years_from_key(_date_key(since), until)
+
+
+def completed_years_from_key(since_key: str, until: str) -> Column:
+    """Like :func:`completed_years`, from a :func:`date_key` that was worked out once for many rows."""
+    elapsed = f"({_date_key(until)} - {since_key})"
+    return F.expr(f"IF({elapsed} >= 0, int({elapsed} div 10000), NULL)")
 
 
 def _date_key(day: str) -> str:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.operators.joins import broadcast_if_small
+from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.periods import SALES_YEARS, Years
 
 _SLOT_DAYS = 32

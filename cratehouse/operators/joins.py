@@ -5,35 +5,11 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.cratehouse.broadcastSourceBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+from cratehouse.operators.sizes import members_fit_broadcast
 
 _PROFILE_FRACTION = 0.01
 
 
-def is_small(table: DataFrame, growth: int = 1) -> bool:
-    """Whether the files behind ``table`` are within the broadcast limit. No job is run to find out.
-
-    The sources are measured, not the result, because Spark's estimate of a result is the product of
-    its inputs once it holds a join. ``growth`` is the most rows that one source row can become.
-    """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return size * growth <= limit
-
-
-def broadcast_if_small(table: DataFrame, growth: int = 1) -> DataFrame:
-    """Mark a catalogue-like table for broadcast; beyond the limit Spark is left to shuffle it."""
-    return F.broadcast(table) if is_small(table, growth) else table
-
-
-def members_fit_broadcast(members: DataFrame) -> bool:
-    """Whether a dimension that grows with the business is still small, and the session allows broadcasts."""
-    switched_off = members.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and is_small(members)
-
-
 def lookup(
     rows: DataFrame, members: DataFrame, on: str, key: str, *, profile: DataFrame | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratehouse import filesystem
 from cratehouse.errors import require_equal
 from cratehouse.session import side_by_side
 from cratehouse.sources.databases import DatabaseTable, stage_sales_table
@@ -26,7 +27,7 @@ def stage_sources(
 
     Deliveries land as their records. A sales table named in ``databases`` is taken from there.
     """
-    if inputs.folder.rstrip("/") == staging.folder.rstrip("/"):
+    if filesystem.is_same(staging.spark, inputs.folder, staging.folder):
         raise ValueError("the staging folder must not be the input folder, which it would overwrite")
 
     def stage(name: str) -> None:

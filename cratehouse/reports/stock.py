@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.measures import total_liters, totals_of
 from cratehouse.functions.text import or_unknown
-from cratehouse.operators.joins import broadcast_if_small
+from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.operators.series import fill_periods, period_start
 from cratehouse.periods import STOCK_YEARS, Years
 from cratehouse.sources.inputs import Inputs
@@ -32,7 +32,7 @@ def stock_inbound(stock: DataFrame, products: DataFrame, years: Years = STOCK_YE
 def run_stock_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stock arrivals by category."""
     store, staged = TableStore(spark, data_dir), Inputs(spark, data_dir)
-    if store.is_ready("fact_stock"):
+    if store.has("fact_stock"):
         return stock_inbound(store.read("fact_stock"), StoredLookups(store).products)
     products = StagedLookups(staged).products
     return stock_inbound(fact_stock(staged.read("raw_stock"), products), products)

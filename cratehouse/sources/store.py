@@ -37,6 +37,10 @@ class TableStore:
         """The folder of one table."""
         return table_path(self.folder, name)
 
+    def has(self, name: str) -> bool:
+        """Whether the table has been begun, complete or not."""
+        return filesystem.exists(self.spark, self.path(name))
+
     def is_ready(self, name: str) -> bool:
         """Whether the table is complete and has passed its checks."""
         return filesystem.exists(self.spark, f"{self.path(name)}/{_MARKER}")

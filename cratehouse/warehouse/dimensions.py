@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.dates import calendar_parts
 from cratehouse.functions.text import UNKNOWN, label, or_unknown
-from cratehouse.operators.joins import broadcast_if_small
+from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.operators.members import (
     assign_keys,
     distinct_members,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.functions.dates import date_key
-from cratehouse.operators.joins import broadcast_if_small
+from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.operators.members import UNKNOWN_KEY
 from cratehouse.warehouse.cleaning import clean_staged
 from cratehouse.warehouse.star import Star

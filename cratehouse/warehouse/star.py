@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.bands import age_group
-from cratehouse.functions.dates import completed_years, date_key
+from cratehouse.functions.dates import completed_years_from_key, date_key
 from cratehouse.functions.measures import line_amount, line_liters, total_amount, total_liters, totals_of
 from cratehouse.functions.text import or_unknown
-from cratehouse.operators.joins import broadcast_if_small, lookup, members_fit_broadcast
+from cratehouse.operators.joins import lookup
+from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
 from cratehouse.operators.members import UNKNOWN_KEY
 from cratehouse.operators.series import fill_periods, period_start
 from cratehouse.periods import Years
@@ -36,6 +37,10 @@ def _unlisted_id(dimension: str) -> Column:
     return F.expr(f"IF(coalesce({dimension}__{dimension}_key, -1) < 0, {dimension}_id, NULL)")
 
 
+def _years_since(day: str) -> Column:
+    return completed_years_from_key(f"{day}_key", "sale_date")
+
+
 # How each column is worked out, by what must be joined for it. A joined column is `<dimension>__<name>`.
 _RECIPES: dict[str, dict[str, Callable[[], Column]]] = {
     "line": {
@@ -51,15 +56,15 @@ _RECIPES: dict[str, dict[str, Callable[[], Column]]] = {
         "state": lambda: or_unknown("customer__state"),
         "region": lambda: or_unknown("customer__region"),
         "customer_birth_date": lambda: F.col("customer__birth_date"),
-        "customer_age": lambda: completed_years("customer__birth_date", "sale_date"),
-        "age_group": lambda: age_group(completed_years("customer__birth_date", "sale_date")),
+        "customer_age": lambda: _years_since("customer__birth_date"),
+        "age_group": lambda: age_group(_years_since("customer__birth_date")),
     },
     "employee": {
         "employee_key": lambda: _key("employee"),
         "unlisted_employee_id": lambda: _unlisted_id("employee"),
         "gender": lambda: or_unknown("employee__gender"),
-        "employee_age": lambda: completed_years("employee__birth_date", "sale_date"),
-        "employee_tenure": lambda: completed_years("employee__hire_date", "sale_date"),
+        "employee_age": lambda: _years_since("employee__birth_date"),
+        "employee_tenure": lambda: _years_since("employee__hire_date"),
     },
     "product": {
         "product_key": lambda: _key("product"),
@@ -105,8 +110,8 @@ class Star:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Star":
         """The star of a folder that holds either a loaded warehouse or staged tables."""
-        loaded = TableStore(spark, folder).is_ready("fact_sales")
-        return cls.from_warehouse(spark, folder) if loaded else cls.from_staging(spark, folder)
+        is_warehouse = TableStore(spark, folder).has("fact_sales")
+        return cls.from_warehouse(spark, folder) if is_warehouse else cls.from_staging(spark, folder)
 
     def where(self, condition: Column | str) -> "Star":
         """Only the lines that meet a condition on their own or :meth:`attach`-ed columns."""
@@ -234,4 +239,7 @@ def _measure(name: str, carried: bool) -> Column:
 
 
 def _prefixed(dimension: DataFrame, name: str) -> DataFrame:
-    return dimension.toDF(*[f"{name}__{column}" for column in dimension.columns])
+    """A dimension as it is joined, with the key of each date worked out per member instead of per sale."""
+    renamed = dimension.toDF(*[f"{name}__{column}" for column in dimension.columns])
+    dates = [f"{name}__{column}" for column, kind in dimension.dtypes if kind == "date"]
+    return renamed.withColumns({f"{day}_key": date_key(day) for day in dates}) if dates else renamed
