@@ -18,9 +18,9 @@ _MEMBER_LISTS = {"customer": "raw_customers", "employee": "raw_employees", "prod
 
 def unknown_members(lines: DataFrame, staged: Inputs) -> DataFrame:
     """For each system and dimension, the sales whose id is null and those whose id no list holds."""
-    references = ", ".join(f"'{name}', {name}_id" for name in _MEMBER_LISTS)
+    ids = ", ".join(f"'{name}', {name}_id" for name in _MEMBER_LISTS)
     per_id = (
-        lines.selectExpr("source_system", "quantity", f"stack({len(_MEMBER_LISTS)}, {references}) AS (dimension, id)")
+        lines.selectExpr("source_system", "quantity", f"stack({len(_MEMBER_LISTS)}, {ids}) AS (dimension, id)")
         .groupBy("source_system", "dimension", "id")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )

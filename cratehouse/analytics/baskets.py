@@ -65,30 +65,31 @@ def discontinue_exposure(star: Star, dependent_pct: int = 20) -> DataFrame:
     """What dropping each product would put at risk: its sales, the rest of its invoices, its customers.
 
     A customer depends on a product that makes up at least ``dependent_pct`` percent of their amount.
-    The windows hold one row per product, however many lines an invoice or a customer has.
+    An invoice or a customer is reduced to one entry per product first, however many lines it has.
     """
     by_invoice = (
-        star.totals([*INVOICE, "product_key"], ["amount"])
-        .withColumn("invoice_amount", group_total("amount", INVOICE))
+        star.sales(*INVOICE, "product_key", "amount")
+        .groupBy(*INVOICE)
+        .agg(F.collect_set("product_key").alias("products"), F.sum("amount").alias("value"))
+        .selectExpr("explode(products) AS product_key", "value")
         .groupBy("product_key")
-        .agg(
-            *totals_of("amount"),
-            F.count("*").alias("invoices"),
-            (total("invoice_amount") - total("amount")).cast(MONEY).alias("companion_amount"),
-        )
+        .agg(F.count("*").alias("invoices"), total("value").alias("invoiced"))
     )
+    is_dependent = F.expr(f"spent > 0 AND amount * 100 >= spent * {dependent_pct}")
     by_customer = (
         star.totals(["customer_key", "product_key"], ["amount"])
-        .where(is_known("customer_key"))
         .withColumn("spent", group_total("amount", ["customer_key"]))
         .groupBy("product_key")
         .agg(
-            F.count("*").alias("customers"),
-            F.expr(f"count_if(spent > 0 AND amount * 100 >= spent * {dependent_pct}) AS dependent_customers"),
+            *totals_of("amount"),
+            F.count_if(is_known("customer_key")).alias("customers"),
+            F.count_if(is_known("customer_key") & is_dependent).alias("dependent_customers"),
         )
     )
     catalogue = star.lookups.products.where(is_known("product_key")).select("product_key")
-    return catalogue.join(by_invoice, "product_key", "left").join(by_customer, "product_key", "left").fillna(0)
+    exposure = catalogue.join(by_invoice, "product_key", "left").join(by_customer, "product_key", "left").fillna(0)
+    companions = f"CAST(invoiced - amount AS {MONEY}) AS companion_amount"
+    return exposure.selectExpr("product_key", "amount", "invoices", companions, "customers", "dependent_customers")
 
 
 def run_product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The totals, rankings and series that a manager drills into from the dashboard."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratehouse.functions.measures import totals_of
@@ -16,21 +16,36 @@ from cratehouse.warehouse.star import MEASURES, Star
 def sales_cube(star: Star, years: Years = SALES_YEARS) -> DataFrame:
     """Totals and exact customer counts for all 16 subsets of year, region, category and customer type.
 
-    ``rolled_up`` has a bit, from 8 down in that order, for each attribute that is left out. A customer
-    has one region and one type, so counts add up over those two; only year and category are rolled up
-    customer by customer, which makes four copies of the customer totals instead of 16 of the sales.
+    ``rolled_up`` has a bit, from 8 down in that order, for each attribute that is left out. A customer has
+    one region and one type, so counts add up over those. To make them add up over years and categories too,
+    one row of each customer is marked per year, per category and overall. The 16 subsets are then taken
+    from a few hundred totals, not from 16 copies of the sales.
     """
     attributes, sums = ["year", "region", "category", "customer_type"], ["line_count", *MEASURES]
-    customer = ["customer_key", "region", "customer_type"]
-    per_customer = _roll_up(
-        star.during(years).totals(["customer_key", *attributes], sums), customer, "year", "category"
-    ).agg(*totals_of(*sums))
-    counted = per_customer.groupBy(*attributes).agg(
-        F.count_if(is_known("customer_key")).alias("customers"), *totals_of(*sums)
+
+    def first_of(*within: str, order: str) -> Column:
+        place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(['customer_key', *within])} ORDER BY {order})")
+        return is_known("customer_key") & (place == 1)
+
+    marks = {
+        "in_both": is_known("customer_key"),
+        "in_year": first_of("year", order="category"),
+        "in_category": first_of("category", order="year"),
+        "overall": first_of(order="year, category"),
+    }
+    cells = (
+        star.during(years)
+        .totals(["customer_key", *attributes], sums)
+        .repartition("customer_key")
+        .withColumns(marks)
+        .groupBy(*attributes)
+        .agg(*totals_of(*sums), *[F.count_if(mark).alias(mark) for mark in marks])
+    )
+    customers = F.get(F.array(*map(F.sum, marks)), F.expr("2 * grouping(year) + grouping(category)"))
+    cube = cells.cube(*attributes).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), customers.alias("customers"), *totals_of(*sums)
     )
-    cube = _roll_up(counted, ["year", "category"], "region", "customer_type").agg(*totals_of("customers", *sums))
-    bits = [f"IF({name} IS NULL, {8 >> place}, 0)" for place, name in enumerate(attributes)]
-    return cube.selectExpr(f"{' + '.join(bits)} AS rolled_up", *attributes, "line_count", "customers", *MEASURES)
+    return cube.select("rolled_up", *attributes, "line_count", "customers", *MEASURES)
 
 
 def year_to_date_sales(star: Star, years: Years = SALES_YEARS) -> DataFrame:
@@ -117,8 +132,3 @@ def run_concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_best_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best customers of each region in each year."""
     return best_customers_by_region(Star.open(spark, data_dir))
-
-
-def _roll_up(totals: DataFrame, kept: list[str], first: str, second: str) -> GroupedData:
-    subsets = [[*kept, first, second], [*kept, first], [*kept, second], kept]
-    return totals.groupingSets(subsets, *subsets[0])

@@ -33,25 +33,31 @@ def customer_sketches(star: Star, years: Years = SALES_YEARS) -> DataFrame:
 
 def active_customers(sketches: DataFrame, grains: Sequence[str] = ("month", "year")) -> DataFrame:
     """Distinct customers by period, region and category, from monthly sketches alone."""
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start("sale_month", grain).alias("period")) for grain in grains]
+    periods = F.map_from_arrays(F.lit(list(grains)), F.array([period_start("sale_month", grain) for grain in grains]))
     return (
-        sketches.select("*", F.inline(F.array(*periods)))
+        sketches.select("*", F.explode(periods).alias("grain", "period"))
         .groupBy("grain", "period", "region", "category")
         .agg(*totals_of("line_count"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"))
     )
 
 
-def line_amount_quantiles(star: Star, years: Years = SALES_YEARS, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """For each year and category, amounts of actual sales that lie at about the given percentiles."""
-    amounts = F.percentile_approx("amount", [percent / 100 for percent in percentiles], _RANK_ACCURACY)
+def line_amount_quantiles(
+    star: Star, years: Years = SALES_YEARS, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """For each year and category, amounts of actual sales that lie at about the given percentiles.
+
+    Spark's summary holds doubles, which give back any amount of up to 15 digits to the cent.
+    """
+    fractions = [percent / 100 for percent in percentiles]
+    amounts = F.percentile_approx(F.expr("quantity * double(unit_price)"), fractions, _RANK_ACCURACY)
     return (
         star.during(years)
-        .sales("year", "category", "amount")
-        .where("amount IS NOT NULL")
+        .sales("year", "category", "quantity", "unit_price")
+        .dropna()
         .groupBy("year", "category")
         .agg(F.count("*").alias("line_count"), F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("found"))
         .selectExpr("*", "explode(found) AS (percentile, amount)")
-        .select("year", "category", "percentile", "line_count", "amount")
+        .selectExpr("year", "category", "percentile", "line_count", "CAST(amount AS decimal(22,2)) AS amount")
     )
 
 

@@ -21,6 +21,20 @@ def is_same(spark: SparkSession, first: str, second: str) -> bool:
     return one.equals(other)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that a pattern matches."""
+    system, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in system.globStatus(location) or []]
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that is removed when this application ends. A path that exists already is refused."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(f"could not make a new folder at {path}")
+    system.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small UTF-8 file, or ``None`` if there is no such file."""
     system, location = _locate(spark, path)

@@ -26,7 +26,8 @@ def forecast_product_region(
     """
     units = _monthly_units(star, years)
     projected = project(units, _PRODUCT_IN_REGION, "quantity", months, shrink_trend=True)
-    return projected.withColumns({name: F.expr(f"IF({name} < 0, 0, {name})") for name in ("forecast", "lower", "upper")})
+    floored = {name: F.expr(f"IF({name} < 0, 0, {name})") for name in ("forecast", "lower", "upper")}
+    return projected.withColumns(floored)
 
 
 def forecast_backtest(star: Star, years: Years = SALES_YEARS) -> DataFrame:
@@ -83,7 +84,9 @@ def smooth_monthly_demand(
         )
         .select("*", F.posexplode(F.aggregate(F.expr("slice(units, 13, size(units))"), first_year, add_month)))
         .where("pos >= 12")
-        .selectExpr(*_PRODUCT_IN_REGION, f"add_months(DATE'{years.start}', pos) AS period", "units[pos] AS quantity", "col.*")
+        .selectExpr(
+            *_PRODUCT_IN_REGION, f"add_months(DATE'{years.start}', pos) AS period", "units[pos] AS quantity", "col.*"
+        )
     )
 
 

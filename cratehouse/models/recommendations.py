@@ -58,7 +58,7 @@ def recommend_products(star: Star, years: Years = LEARNING_YEARS, k: int = 5, sh
 
 
 def run_recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five products that each customer has not bought yet. The last year is held out to judge them by."""
+    """Five products that each customer has not bought yet. The last year is held out to test them on."""
     return recommend_products(Star.open(spark, data_dir))
 
 

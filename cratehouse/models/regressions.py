@@ -37,7 +37,8 @@ def price_elasticity(star: Star) -> DataFrame:
 
     centred = prices.withColumns({"mean_x": mean(F.expr("line_count * ln(unit_price)")), "mean_y": mean("log_units")})
     x = "(ln(unit_price) - mean_x)"
-    slope = f"IF(count(*) > 1, try_divide(sum({x} * (log_units - line_count * mean_y)), sum(line_count * {x} * {x})), NULL)"
+    covariation, variation = f"sum({x} * (log_units - line_count * mean_y))", f"sum(line_count * {x} * {x})"
+    slope = f"IF(count(*) > 1, try_divide({covariation}, {variation}), NULL)"
     return centred.groupBy(*by).agg(
         *totals_of("line_count"),
         F.count("*").alias("prices"),

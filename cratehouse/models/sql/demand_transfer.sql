@@ -2,7 +2,8 @@
 WITH sales AS (
     SELECT * FROM dated_facts WHERE year = 2009 AND quantity > 0 AND product_key <> -1
 ), sold AS (
-    SELECT product_key, sum(quantity) AS units, coalesce(sum(amount), 0) / sum(quantity) AS price FROM sales GROUP BY ALL
+    SELECT product_key, sum(quantity) AS units, coalesce(sum(amount), 0) / sum(quantity) AS price
+    FROM sales GROUP BY ALL
 ), bought AS (
     SELECT customer_key, category, product_key, count(*) AS lines,
            sum(count(*)) OVER (PARTITION BY customer_key, category) - 1 AS others

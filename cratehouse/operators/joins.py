@@ -2,6 +2,7 @@
 
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,5 +49,6 @@ def _hot_keys(rows: DataFrame, on: str) -> DataFrame:
     largest = keys.rollup(on).count().orderBy(F.desc("count")).take(partitions + 1)
     everything = max((count for _, count in largest), default=0)
     ways = {key: ceil(count * partitions / everything) for key, count in largest if key is not None}
-    key_type = rows.schema[on].dataType.simpleString()
-    return spark.createDataFrame([hot for hot in ways.items() if hot[1] > 1], f"_hot {key_type}, _ways int")
+    hot = {key: count for key, count in ways.items() if count > 1}
+    schema = f"_hot {rows.schema[on].dataType.simpleString()}, _ways int"
+    return spark.createDataFrame(pa.table({"_hot": list(hot), "_ways": list(hot.values())}), schema)

@@ -4,10 +4,7 @@ A batch owns its own partition under each sale year it touches. Late sales there
 year, and running a batch again replaces its rows instead of doubling them.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cratehouse.plans.warehouse import write_fact_sales
 from cratehouse.sources.inputs import Inputs
@@ -18,18 +15,18 @@ from cratehouse.warehouse.sales import conform_current, conform_history
 from cratehouse.warehouse.star import Star
 
 
-def catch_up(store: TableStore, current: DataFrame, lookups: Lookups) -> list[date]:
+def catch_up(store: TableStore, current: DataFrame, lookups: Lookups) -> list[str]:
     """Store the batches of ``current`` that are due, oldest first, and return their months.
 
     The newest stored batch is always due again, since its month may not have been over.
     """
-    (newest,) = store.read("fact_sales").agg(F.max("batch_month")).first()
-    if newest:
-        current = current.where(f"recorded_at >= TIMESTAMP_NTZ'{newest}'")
+    if stored := store.partition_values("fact_sales", "batch_month"):
+        current = current.where(f"recorded_at >= TIMESTAMP_NTZ'{stored[-1]}'")
     # A backlog is keyed and priced in one pass, so the dimensions are joined once and not once a month.
     due = fact_sales(Star(conform_current(current), lookups))
-    backlog = TableStore.at(store.spark, None).write("backlog", due, partition_by=["batch_month"])
-    months = sorted(month for (month,) in backlog.select("batch_month").distinct().collect())
+    working = TableStore.at(store.spark, None)
+    backlog = working.write("backlog", due, partition_by=["batch_month"])
+    months = working.partition_values("backlog", "batch_month")
     for month in months:
         store.replace_partitions("fact_sales", backlog.where(f"batch_month = DATE'{month}'"))
     return months

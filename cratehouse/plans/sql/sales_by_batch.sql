@@ -7,5 +7,6 @@ WITH arrivals AS (
 SELECT batch_month, date_trunc('month', sale_date)::DATE AS sale_month, count(*) AS line_count,
        coalesce(sum(quantity), 0)::BIGINT AS quantity,
        coalesce(sum(quantity * unit_price::DECIMAL(22, 2)), 0) AS amount
-FROM arrivals LEFT JOIN (SELECT DISTINCT product_key, sale_date, unit_price FROM fact_sales) USING (product_key, sale_date)
+FROM arrivals
+LEFT JOIN (SELECT DISTINCT product_key, sale_date, unit_price FROM fact_sales) USING (product_key, sale_date)
 GROUP BY ALL

@@ -1,7 +1,5 @@
 """Merging a new delivery into a stored dimension, without reloading the warehouse."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.plans.warehouse import WarehouseLoad

@@ -1,6 +1,6 @@
 """Loading the star schema from staging: six dimensions, then two facts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -96,8 +96,10 @@ class WarehouseLoad:
             resolved = [partial(require_resolved, listed, table, key) for key, table in links.items()]
             side_by_side(self.store.spark, [partial(require_unique, written, "product_key"), *resolved])
 
-        products = dimensions.dim_product(self.staged.read("raw_products"), *links.values())
-        return self.store.write("dim_product", products, check=check, label=self.label)
+        records = self.staged.read("raw_products")
+        products = dimensions.dim_product(records, *links.values())
+        write = partial(self.store.write, "dim_product", products, check=check, label=self.label)
+        return self._quarantine_and(write, {"raw_products": records.where(~names_somebody("product_id"))})
 
     def fact_sales(self) -> DataFrame:
         """The sales of both systems, keyed against the stored dimensions."""
@@ -135,11 +137,11 @@ class WarehouseLoad:
             arrived = self.deliveries.read(f"{person}_files")
             members = delivered.merge_members(members, from_delivered(arrived), f"{person}_key").drop("outcome")
             nameless[f"{person}_records"] = delivered.without_valid_id(arrived, f"{person}_id")
+        return self._quarantine_and(partial(self._dimension, f"dim_{person}", members), nameless)
+
+    def _quarantine_and(self, write: Callable[[], DataFrame], nameless: Mapping[str, DataFrame]) -> DataFrame:
         set_aside = [partial(self.store.write, quarantine_of(name), rows) for name, rows in nameless.items()]
-        written, *_ = side_by_side(
-            self.store.spark, [partial(self._dimension, f"dim_{person}", members), *set_aside]
-        )
-        return written
+        return side_by_side(self.store.spark, [write, *set_aside])[0]
 
     def _check_fact(self, fact: DataFrame, source: DataFrame, by: list[str]) -> None:
         resolved = [

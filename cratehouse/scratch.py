@@ -7,10 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratehouse import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session on one machine may go without and is given one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -21,9 +24,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other call or application uses."""
-    return f"{_shared_folder(spark)}/cratehouse/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder of its own inside the shared one, which lasts until the application ends."""
+    folder = f"{shared_folder(spark)}/cratehouse-{purpose}-{uuid4().hex}"
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -32,7 +37,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells Spark the true size of the rows.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

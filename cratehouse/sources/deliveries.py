@@ -39,6 +39,15 @@ def read_files(spark: SparkSession, path: str, encoding: str | None = None) -> D
     )
 
 
+def one_row_per_record(files: DataFrame, records: str, reason: str) -> DataFrame:
+    """Unpack each file's array of ``records`` into ``record_no`` and ``record``; a null array rejects the file."""
+    reject = F.when(F.col("records").isNull(), F.struct("file_name", F.lit(reason).alias("reason")))
+    # The verdict comes first, so that the array is not carried along with each of its own records.
+    judged = files.selectExpr("file_id", "file_name", f"{records} AS records").withColumn("rejected", reject)
+    unpacked = judged.selectExpr("file_id", "posexplode(coalesce(records, array(NULL)))", "rejected")
+    return unpacked.selectExpr("file_id", "pos + 1 AS record_no", "col AS record", "rejected")
+
+
 def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A decoder's records, and the files or lines it rejected."""
     rejects = decoded.where("rejected IS NOT NULL").select("file_id", "rejected.*")

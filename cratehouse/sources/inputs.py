@@ -85,4 +85,6 @@ class Inputs:
     def _validate(self, name: str) -> None:
         stored = dict(self.spark.read.parquet(table_path(self.folder, name)).dtypes)
         for column, declared in self.read(name).dtypes:
-            require_equal(f"type of {name}.{column}", stored.get(column), declared)
+            # Whether a stored time is taken as local depends on the reader's settings, not on the file.
+            found, wanted = (kind.removesuffix("_ntz") for kind in (stored.get(column, "nothing"), declared))
+            require_equal(f"type of {name}.{column}", found, wanted)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cratehouse import filesystem
 from cratehouse.errors import TableNotReady
-from cratehouse.scratch import scratch_path
+from cratehouse.scratch import scratch_folder
 from cratehouse.sources.inputs import table_path
 
 _MARKER = "_READY"
@@ -30,8 +30,8 @@ class TableStore:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> "TableStore":
-        """The store in ``folder``, or a new one in the shared working space if there is no folder."""
-        return cls(spark, folder or scratch_path(spark, "tables"))
+        """The store in ``folder``, or, with no folder, a temporary one in the shared working space."""
+        return cls(spark, folder or scratch_folder(spark, "tables"))
 
     def path(self, name: str) -> str:
         """The folder of one table."""
@@ -53,6 +53,11 @@ class TableStore:
         """A ready table, with its columns in the order they were written."""
         return self._scan(name, StructType.fromJson(self._marker(name)["schema"]))
 
+    def register(self, *names: str) -> None:
+        """Make ready tables available to ``spark.sql`` as views of the same names."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def write(
         self,
         name: str,
@@ -63,7 +68,8 @@ class TableStore:
         label: str = "",
     ) -> DataFrame:
         """Replace a table and return it read back. It becomes ready unless ``check`` raises on it."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         written = self._scan(name, rows.schema)
         if check:
             check(written)
@@ -75,6 +81,13 @@ class TableStore:
         if not self.is_ready(name):
             self._mark(name, schema, partition_by, "")
 
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """The non-null values of a partition column in ascending order, from the folder names alone."""
+        levels = self._marker(name)["partition_by"]
+        pattern = "/".join(f"{level}=*" for level in levels[: levels.index(column) + 1])
+        folders = filesystem.matching_names(self.spark, f"{self.path(name)}/{pattern}")
+        return sorted({folder.removeprefix(f"{column}=") for folder in folders} - {_NULL_PARTITION})
+
     def partitions_of(self, name: str, rows: DataFrame) -> Column:
         """A filter for the partitions of a table that ``rows`` belong to; Spark opens no others."""
         folder = self._partition_folder(name)

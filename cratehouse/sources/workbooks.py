@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from cratehouse.sources.deliveries import stage_delivery
+from cratehouse.sources.deliveries import one_row_per_record, stage_delivery
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
@@ -48,11 +48,8 @@ def decode_workbooks(files: DataFrame, sheet: str, columns: Sequence[str]) -> Da
     fields = ", ".join(f"`{name}` string" for name in columns)
     schema = f"file_id bigint, file_name string, rows array<struct<row_no int, {fields}>>"
     sheets = files.select("file_id", "file_name", "body").mapInArrow(decode, schema)
-    return sheets.selectExpr(
-        "file_id",
-        "inline(coalesce(rows, array(NULL)))",
-        "IF(rows IS NULL, struct(file_name, 'damaged workbook or no such sheet' AS reason), NULL) AS rejected",
-    )
+    records = one_row_per_record(sheets, "rows", "damaged workbook or no such sheet")
+    return records.select("file_id", "record.*", "rejected")
 
 
 def decode_employees(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.text import blank_to_null
-from cratehouse.sources.deliveries import stage_delivery
+from cratehouse.sources.deliveries import one_row_per_record, stage_delivery
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
@@ -41,11 +41,8 @@ def decode_xml(files: DataFrame, root_tag: str, row_tag: str, schema: str) -> Da
         "file_id", "file_name", F.from_xml("body", layout, options).alias("root"), runs_on.alias("runs_on")
     )
     damaged = "root IS NULL OR root._corrupt_record IS NOT NULL OR runs_on"
-    return parsed.selectExpr(
-        "file_id",
-        f"posexplode(IF({damaged}, array(NULL), root.{row_tag})) AS (index, record)",
-        f"IF({damaged}, struct(file_name, 'not well-formed XML' AS reason), NULL) AS rejected",
-    ).selectExpr("file_id", "index + 1 AS record_no", "record", "rejected")
+    records = f"IF({damaged}, NULL, coalesce(root.{row_tag}, array()))"
+    return one_row_per_record(parsed, records, "not well-formed XML")
 
 
 def decode_customers(files: DataFrame) -> DataFrame:

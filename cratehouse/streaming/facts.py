@@ -35,7 +35,9 @@ def start_sales_fact(sales: DataFrame, lookups: Lookups, store: TableStore, ever
     return start(conform_current(sales), store, LIVE_SALES, write, every)
 
 
-def start_stock_fact(files: DataFrame, products: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_stock_fact(
+    files: DataFrame, products: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append the movements in each arriving stock file, and quarantine its malformed lines."""
 
     def tables(decoded: DataFrame) -> dict[str, DataFrame]:

@@ -5,7 +5,8 @@ WITH lines AS (
 ), typed AS (
     SELECT file_id, line_no,
            CASE WHEN regexp_full_match(fields[1], ' *[+-]?\d+ *') THEN try_cast(fields[1] AS BIGINT) END AS product_id,
-           CASE WHEN regexp_full_match(fields[2], ' *(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}) *') AND fields[2] NOT LIKE '%0000%'
+           CASE WHEN regexp_full_match(fields[2], ' *(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}) *')
+                 AND fields[2] NOT LIKE '%0000%'
                 THEN try_strptime(trim(fields[2]), ['%Y-%m-%d', '%m/%d/%Y'])::DATE END AS movement_date,
            CASE WHEN regexp_full_match(fields[3], ' *[+-]?\d+ *') THEN try_cast(fields[3] AS INTEGER) END AS quantity
     FROM lines

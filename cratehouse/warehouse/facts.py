@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.functions.dates import date_key
-from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.operators.members import UNKNOWN_KEY
+from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
 from cratehouse.warehouse.cleaning import clean_staged
 from cratehouse.warehouse.star import Star
 
@@ -30,7 +30,12 @@ def fact_sales(star: Star) -> DataFrame:
 
     They are fixed on the fact so that later birthdays and price changes cannot rewrite history.
     """
-    return star.sales(*FACT_SALES_COLUMNS, *UPKEEP_COLUMNS)
+    sales = star.sales(*FACT_SALES_COLUMNS, *UPKEEP_COLUMNS)
+    if members_fit_broadcast(star.lookups.customers) and members_fit_broadcast(star.lookups.employees):
+        return sales
+    # Shuffled joins leave every task with a sliver of every partition. Regrouping by day gives full-sized
+    # files instead, whose date statistics let a reader skip most of them.
+    return sales.hint("rebalance", "date_key", "batch_month")
 
 
 def fact_stock(movements: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

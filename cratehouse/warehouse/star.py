@@ -1,87 +1,32 @@
 """The sales star: any attribute of a sale, and totals by any attributes.
 
-Every report asks a :class:`Star` for columns by name and so runs unchanged on staged lines, on the
-stored fact or on a stored summary of it. A column that the lines already have is taken as it is; the
-others are worked out here, and only the dimensions behind those are joined.
+Every report asks a :class:`Star` for columns by name and so runs unchanged on staged lines, on the stored
+fact or on a stored summary of it. A column that the lines already have is taken as it is. The others are
+worked out as ``columns.py`` says, and only the dimensions behind those are joined.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.functions.bands import age_group
-from cratehouse.functions.dates import completed_years_from_key, date_key
-from cratehouse.functions.measures import line_amount, line_liters, total_amount, total_liters, totals_of
-from cratehouse.functions.text import or_unknown
+from cratehouse.errors import TableNotReady
 from cratehouse.operators.joins import lookup
-from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
-from cratehouse.operators.members import UNKNOWN_KEY
 from cratehouse.operators.series import fill_periods, period_start
+from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
 from cratehouse.periods import Years
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
+from cratehouse.warehouse import columns
+from cratehouse.warehouse.columns import AGGREGATES, ATTRIBUTES, Recipe
 from cratehouse.warehouse.lookups import Lookups, StagedLookups, StoredLookups
 from cratehouse.warehouse.sales import join_prices, union_sales
 
 MEASURES = ("quantity", "liters", "amount")
 
-
-def _key(dimension: str) -> Column:
-    return F.expr(f"coalesce({dimension}__{dimension}_key, {UNKNOWN_KEY})")
-
-
-def _unlisted_id(dimension: str) -> Column:
-    return F.expr(f"IF(coalesce({dimension}__{dimension}_key, -1) < 0, {dimension}_id, NULL)")
-
-
-def _years_since(day: str) -> Column:
-    return completed_years_from_key(f"{day}_key", "sale_date")
-
-
-# How each column is worked out, by what must be joined for it. A joined column is `<dimension>__<name>`.
-_RECIPES: dict[str, dict[str, Callable[[], Column]]] = {
-    "line": {
-        "date_key": lambda: date_key("sale_date"),
-        "sale_year": lambda: F.year("sale_date"),
-        "sale_month": lambda: period_start("sale_date", "month"),
-        "year": lambda: F.year("sale_date"),
-    },
-    "customer": {
-        "customer_key": lambda: _key("customer"),
-        "unlisted_customer_id": lambda: _unlisted_id("customer"),
-        "customer_type": lambda: or_unknown("customer__customer_type"),
-        "state": lambda: or_unknown("customer__state"),
-        "region": lambda: or_unknown("customer__region"),
-        "customer_birth_date": lambda: F.col("customer__birth_date"),
-        "customer_age": lambda: _years_since("customer__birth_date"),
-        "age_group": lambda: age_group(_years_since("customer__birth_date")),
-    },
-    "employee": {
-        "employee_key": lambda: _key("employee"),
-        "unlisted_employee_id": lambda: _unlisted_id("employee"),
-        "gender": lambda: or_unknown("employee__gender"),
-        "employee_age": lambda: _years_since("employee__birth_date"),
-        "employee_tenure": lambda: _years_since("employee__hire_date"),
-    },
-    "product": {
-        "product_key": lambda: _key("product"),
-        "product_name": lambda: or_unknown("product__product_name"),
-        "is_diet": lambda: F.col("product__is_diet"),
-        "category": lambda: or_unknown("product__category"),
-        "volume_cm3": lambda: F.col("product__volume_cm3"),
-        "container": lambda: or_unknown("product__container"),
-        "liters": lambda: line_liters("quantity", "product__volume_cm3"),
-    },
-    "price": {
-        "unit_price": lambda: F.col("unit_price"),
-        "amount": lambda: line_amount("quantity", "unit_price"),
-    },
-}
-_SOURCE_OF = {name: source for source, recipes in _RECIPES.items() for name in recipes}
-_AT_SALE_DATE = {"customer_age", "age_group", "employee_age", "employee_tenure"}
+_LINKED_TABLES = ("fact_sales", "dim_customer", "dim_employee", "dim_product", "dim_category", "dim_presentation")
 
 
 @dataclass(frozen=True)
@@ -98,13 +43,14 @@ class Star:
     def from_staging(cls, spark: SparkSession, folder: str) -> "Star":
         """The sales of both systems, keyed and priced on the fly."""
         staged = Inputs(spark, folder)
-        lines = union_sales(staged.read("sales_history"), staged.read("sales_current"))
-        return cls(lines, StagedLookups(staged))
+        return cls(union_sales(staged.read("sales_history"), staged.read("sales_current")), StagedLookups(staged))
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, folder: str) -> "Star":
-        """The stored sales fact and dimensions."""
+        """The stored sales fact and dimensions, provided that they do not stem from different loads."""
         store = TableStore(spark, folder)
+        if len(set(filter(None, map(store.label, _LINKED_TABLES)))) > 1:
+            raise TableNotReady(f"a load of {folder} is under way or has stopped; resume it first")
         return cls(store.read("fact_sales"), StoredLookups(store))
 
     @classmethod
@@ -129,117 +75,92 @@ class Star:
         return self.between(years.start, years.end)
 
     def attach(self, *names: str, **custom: Column) -> "Star":
-        """Put named columns on the lines, and ``custom`` ones to group by or to total."""
-        lines = self.sales(*self.lines.columns, *self._missing(names)) if names else self.lines
+        """Put named attributes on the lines, to filter by, and ``custom`` columns, to group by or to total."""
+        lines = self.sales(*self.lines.columns, *self._recipes(names)) if names else self.lines
         return replace(self, lines=lines.withColumns(custom) if custom else lines)
 
     def sales(self, *names: str) -> DataFrame:
         """The named columns for every line; no line is lost or multiplied."""
-        return self._with_products(self._with_people(self.lines, names), names).select(*self._columns(names))
+        rows = self._join_people(names, skewed_like=self.lines)
+        return self._join_catalogue(rows, self._recipes(names).values()).select(*self._columns(names))
 
     def totals(self, by: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
         """One row per combination of ``by`` that has a sale, or the grand total if ``by`` is empty.
 
-        A measure is ``line_count``, ``liters``, ``amount``, ``priced_lines`` (those with an amount),
-        ``first_sale``, ``last_sale`` or any numeric column of the lines. When customers or sellers are too
-        many to broadcast, the lines are first totalled by their ids, and only those totals are joined.
+        A measure is a numeric column of the lines or one of ``columns.AGGREGATES``. When customers or sellers
+        are too many to broadcast, the lines are first totalled by their ids, and only those totals are joined.
         """
         people = self._people(by)
         if all(map(members_fit_broadcast, people.values())):
-            return self._sum(self._with_people(self.lines, by), by, measures)
+            return self._aggregate(self._join_people(by, skewed_like=self.lines), by, measures)
 
-        late = [name for name in self._missing(by) if _SOURCE_OF[name] in people]
-        grain = [name for name in by if name not in late] + [self._link(person) for person in people]
-        if _AT_SALE_DATE.intersection(late):
-            grain.append("sale_date")
-        summary = replace(self, lines=self._sum(self.lines, list(dict.fromkeys(grain)), measures))
+        personal = {name for name, recipe in self._recipes(by).items() if recipe.needs in people}
+        grain = {*by} - personal | {self._link(person) for person in people}
+        if personal & columns.POINT_IN_TIME:
+            grain.add("sale_date")
+        summary = replace(self, lines=self._aggregate(self.lines, sorted(grain), measures))
         # One member can still hold most of the totals if these are kept apart by invoice or by partner.
-        uneven = len({"invoice_id", self._link("customer"), self._link("employee")}.intersection(grain)) > 1
-        joined = summary._with_people(summary.lines, by, even=not uneven, profile=self.lines)
-        return summary._sum(joined, by, measures)
+        still_skewed = len(grain & {"invoice_id", self._link("customer"), self._link("employee")}) > 1
+        joined = summary._join_people(by, skewed_like=self.lines if still_skewed else None)
+        return summary._aggregate(joined, by, measures)
 
-    def series(
-        self, by: Sequence[str], measures: Sequence[str], years: Years, grain: str = "month"
-    ) -> DataFrame:
+    def series(self, by: Sequence[str], measures: Sequence[str], years: Years, grain: str = "month") -> DataFrame:
         """Totals for every ``period`` of ``years``, empty ones as 0, for each ``by`` that has a sale."""
         dated = self.during(years).attach(period=period_start("sale_date", grain))
         return fill_periods(dated.totals([*by, "period"], measures), by, measures, years, grain)
 
-    def _missing(self, names: Iterable[str]) -> list[str]:
+    def _recipes(self, names: Iterable[str], known: Mapping[str, Recipe] = ATTRIBUTES) -> dict[str, Recipe]:
+        """How to work out those of ``names`` that the lines lack."""
         missing = [name for name in names if name not in self.lines.columns]
-        if unheard_of := [name for name in missing if name not in _SOURCE_OF]:
-            raise ValueError(f"a sale has no {unheard_of}; there are {[*self.lines.columns, *_SOURCE_OF]}")
-        return missing
+        if unheard_of := [name for name in missing if name not in known]:
+            raise ValueError(f"a sale has no {unheard_of}; there are {[*self.lines.columns, *known]}")
+        return {name: known[name] for name in missing}
 
-    def _columns(self, names: Iterable[str]) -> list[Column | str]:
-        present = self.lines.columns
-        return [name if name in present else _RECIPES[_SOURCE_OF[name]][name]().alias(name) for name in names]
+    def _columns(self, names: Sequence[str]) -> list[Column | str]:
+        recipes = self._recipes(names)
+        return [recipes[name].expression().alias(name) if name in recipes else name for name in names]
 
     def _link(self, dimension: str) -> str:
         return f"{dimension}_key" if f"{dimension}_key" in self.lines.columns else f"{dimension}_id"
 
     def _people(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        missing = set(self._missing(names))
-        people = {}
-        if missing & _RECIPES["customer"].keys():
-            located = missing & {"state", "region"}
+        """Those of the two growing dimensions that ``names`` need."""
+        recipes, people = self._recipes(names), {}
+        needs = {recipe.needs for recipe in recipes.values()}
+        if "customer" in needs:
+            located = columns.GEOGRAPHIC.intersection(recipes)
             people["customer"] = self.lookups.located_customers if located else self.lookups.customers
-        if missing & _RECIPES["employee"].keys():
+        if "employee" in needs:
             people["employee"] = self.lookups.employees
         return people
 
-    def _with_people(
-        self, rows: DataFrame, names: Iterable[str], *, even: bool = False, profile: DataFrame | None = None
-    ) -> DataFrame:
-        for person, table in self._people(names).items():
-            members, on, key = _prefixed(table, person), self._link(person), f"{person}__{person}_key"
-            if even:
+    def _join_people(self, names: Iterable[str], skewed_like: DataFrame | None) -> DataFrame:
+        """The lines with their people. Hot ids are looked for in ``skewed_like``; ``None`` means there are none."""
+        rows = self.lines
+        for person, dimension in self._people(names).items():
+            members, on, key = columns.as_joined(dimension, person), self._link(person), f"{person}__{person}_key"
+            if skewed_like is None:
                 rows = rows.join(members, F.col(on) == F.col(key), "left")
             else:
-                rows = lookup(rows, members, on, key, profile=self.lines if profile is None else profile)
+                rows = lookup(rows, members, on, key, profile=skewed_like)
         return rows
 
-    def _with_products(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
-        sources = {_SOURCE_OF[name] for name in self._missing(names)}
-        product = self._link("product")
+    def _join_catalogue(self, rows: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:
+        needs, product = {recipe.needs for recipe in recipes}, self._link("product")
         # An id that the catalogue does not list has no price, even if the price history knows it.
-        if "product" in sources or ("price" in sources and product == "product_id"):
-            catalogue = broadcast_if_small(_prefixed(self.lookups.products, "product"))
+        if "product" in needs or ("price" in needs and product == "product_id"):
+            catalogue = broadcast_if_small(columns.as_joined(self.lookups.products, "product"))
             rows = rows.join(catalogue, F.expr(f"{product} = product__product_key"), "left")
             product = "product__product_key"
-        if "price" in sources:
+        if "price" in needs:
             rows = join_prices(rows.drop("unit_price"), self.lookups.prices, on=product, oldest_as_fallback=True)
         return rows
 
-    def _sum(self, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        inputs = ["unit_price" if name == "priced_lines" else name for name in measures if name not in self.lines.columns]
-        rows = self._with_products(rows, [*by, *(name for name in inputs if name in _SOURCE_OF)])
-        present = self.lines.columns
-        sums = [_measure(name, carried=name in present).alias(name) for name in measures]
+    def _aggregate(self, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        computed = self._recipes(measures, AGGREGATES)
+        sums = [
+            computed[name].expression().alias(name) if name in computed else columns.rolled_up(name)
+            for name in measures
+        ]
+        rows = self._join_catalogue(rows, [*self._recipes(by).values(), *computed.values()])
         return rows.groupBy(*self._columns(by)).agg(*sums)
-
-
-def _measure(name: str, carried: bool) -> Column:
-    """A measure's aggregate, over lines that either carry it as a column or need it worked out."""
-    match name:
-        case "first_sale":
-            return F.min(name if carried else "sale_date")
-        case "last_sale":
-            return F.max(name if carried else "sale_date")
-        case "line_count" if not carried:
-            return F.count("*")
-        case "priced_lines" if not carried:
-            return F.expr("count(quantity, unit_price)")
-        case "liters" if not carried:
-            return total_liters("quantity", "product__volume_cm3")
-        case "amount" if not carried:
-            return total_amount("quantity", "price_cents")
-        case _:
-            return totals_of(name)[0]
-
-
-def _prefixed(dimension: DataFrame, name: str) -> DataFrame:
-    """A dimension as it is joined, with the key of each date worked out per member instead of per sale."""
-    renamed = dimension.toDF(*[f"{name}__{column}" for column in dimension.columns])
-    dates = [f"{name}__{column}" for column, kind in dimension.dtypes if kind == "date"]
-    return renamed.withColumns({f"{day}_key": date_key(day) for day in dates}) if dates else renamed

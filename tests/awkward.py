@@ -19,7 +19,8 @@ HOT_CUSTOMER = 3
 _DATES = [
     *("1980-02-29", "02/29/1968", " 1966-06-01  ", "12/31/1942", "1989-07-04", "1957-01-01", "2004-05-06"),
     *("2007-06-15", "2088-01-01", "0001-01-01", "29501", " 38000 ", "1971-01-10", "03/01/2001"),
-    *("1975-02-30", "0000-01-01", "1980-2-3", "31/12/1980", "1980-02-03\n", "\t1980-02-03", "١٩٨٠-٠٢-٠٣", "", " ", None),
+    *("1975-02-30", "0000-01-01", "1980-2-3", "31/12/1980", "1980-02-03\n", "\t1980-02-03", "١٩٨٠-٠٢-٠٣"),
+    *("", " ", None),
 ]
 _INTEGERS = ["12", " +7 ", "-30", "0000144", "2147483647", "2147483648", "1,200", "12.5", "1e3", "7\n", "", None]
 _KELVIN, _ACCENT = "\N{KELVIN SIGN}", "\N{COMBINING ACUTE ACCENT}"
@@ -61,7 +62,7 @@ def _lines(invoices: int) -> list[tuple]:
 def _live(line: tuple) -> tuple:
     ticket, number, day, *rest = line
     sold_on = day and datetime.combine(day, [time(0), time(2, 30), time(23, 59, 59, 999999)][ticket % 3])
-    delay = _pick([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(-2), timedelta(40)])
+    delay = _pick([timedelta(0), timedelta(1), timedelta(1, microseconds=1), timedelta(-2), timedelta(40)])
     recorded_at = max(sold_on + delay if sold_on else datetime.min, datetime(2009, 11, 1))
     return ticket, number, sold_on, *rest, _pick([None] * 8 + [" ring\r\ntwice 🍋 ", ""]), recorded_at
 
@@ -72,14 +73,18 @@ def _prices() -> list[tuple]:
 
     entered = [None, datetime(2006, 1, 1), datetime(2009, 12, 31, 23, 59, 59), datetime(2010, 1, 1)]
     days = [None, date(1, 1, 1), date(9999, 12, 31), date(1950, 1, 1), *(_day() for _ in range(40))]
-    prices = [(_pick([*_PRODUCTS[:7], *_PRODUCTS[9:], 404, None]), _pick(days), price(), _pick(entered)) for _ in range(120)]
+    priced = [*_PRODUCTS[:7], *_PRODUCTS[9:], 404, None]
+    prices = [(_pick(priced), _pick(days), price(), _pick(entered)) for _ in range(120)]
     daily = [(1, date(2006, 6, 1) + timedelta(n), price(), _pick(entered)) for n in range(900)]
     only_a_late_price = (7, date(2008, 1, 1), Decimal("12345.67"), datetime(2010, 2, 1))
     return [*prices, *prices[:20], *daily, only_a_late_price]
 
 
-_CATEGORIES = ["Beer", " cola", "ENERGY DRINK", "Juice  ", "soda", "Beer", f"Energy Drin{_KELVIN}", "ſoda", "Juice", "Cola"]
+_CATEGORIES = ["Beer", " cola", "ENERGY DRINK", "Juice  ", "soda"]
+_CATEGORIES += ["Beer", f"Energy Drin{_KELVIN}", "ſoda", "Juice", "Cola"]
 _VOLUMES = ["330", " 0500 ", "+1000", "330", "0", "-330", "1,5 L", None]
+_CONTAINERS = ["can", " BOTTLE", "keg"]
+_STOCK_DATES = [*_DATES, *["2002-01-01", "07/15/2003", "2004-12-31"] * 9]
 
 _STAGED = {
     "sales_history": _lines(700),
@@ -87,7 +92,7 @@ _STAGED = {
     "raw_customers": [(n, who, *_customer()) for n, who in enumerate([*_CUSTOMERS, *_CUSTOMERS[:9], -1, -5, None])],
     "raw_employees": [(-n, who, *_employee()) for n, who in enumerate([*_EMPLOYEES, *_EMPLOYEES[:4], -1, None])],
     "raw_products": [
-        (product, _pick(_NAMES), category, _pick(["Y", " n", "N", "yes"]), _pick(_VOLUMES), _pick(["can", " BOTTLE", "keg"]))
+        (product, _pick(_NAMES), category, _pick(["Y", " n", "N", "yes"]), _pick(_VOLUMES), _pick(_CONTAINERS))
         for product, category in zip(_PRODUCTS, [*_CATEGORIES, "Soda", None, "Cola", "Beer", "Beer"], strict=True)
     ],
     "raw_prices": _prices(),
@@ -95,10 +100,7 @@ _STAGED = {
         *((1, "Alba", "South"), (2, " Alba ", "North  "), (3, "Brea", "south")),
         *((4, None, "South"), (5, "Cora", " "), (6, "Dale", "North")),
     ],
-    "raw_stock": [
-        (_pick([*_PRODUCTS, 404, None]), _pick([*_DATES, *["2002-01-01", "07/15/2003", "2004-12-31"] * 9]), _pick(_INTEGERS))
-        for _ in range(200)
-    ],
+    "raw_stock": [(_pick([*_PRODUCTS, 404, None]), _pick(_STOCK_DATES), _pick(_INTEGERS)) for _ in range(200)],
 }
 
 # Each delivered id as it is written, with the number it stands for.

@@ -17,7 +17,11 @@ from tests.support import session_settings, write_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -31,7 +35,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Sample tables with enough customers to judge a model by."""
+    """Sample tables with enough customers to test a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -105,8 +105,9 @@ def workbook(sheets: Mapping[str, str], shared_strings: str | None = None) -> by
     office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(targets: Sequence[tuple[str, str]]) -> str:
-        entries = [f'<Relationship Id="r{n}" Type="{office}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)]
-        return f'<Relationships xmlns="{office.replace("officeDocument", "package")}">{"".join(entries)}</Relationships>'
+        entry = '<Relationship Id="r{}" Type="{}/{}" Target="{}"/>'
+        entries = "".join(entry.format(n, office, kind, target) for n, (kind, target) in enumerate(targets))
+        return f'<Relationships xmlns="{office.replace("officeDocument", "package")}">{entries}</Relationships>'
 
     tabs = "".join(f'<sheet name="{name}" sheetId="{n + 1}" r:id="r{n}"/>' for n, name in enumerate(sheets))
     targets = [("worksheet", f"worksheets/tab{n}.xml") for n in range(len(sheets))]

@@ -2,7 +2,17 @@
 
 import pytest
 
-from cratehouse.analytics import audits, baskets, diagnostics, drilldowns, extracts, loyalty, networks, sketches
+from cratehouse.analytics import (
+    audits,
+    baskets,
+    diagnostics,
+    drilldowns,
+    extracts,
+    loyalty,
+    networks,
+    sketches,
+    timeliness,
+)
 from cratehouse.models import demand, regressions, substitution
 from cratehouse.plans import append, repairs, warehouse
 from cratehouse.reports import customers, products, regions, sales, sellers, stock
@@ -76,6 +86,9 @@ STATEMENTS = {
     audits.run_price_coverage: "analytics/price_coverage",
     audits.run_repeated_lines: "analytics/repeated_lines",
     audits.run_staged_values: "analytics/staged_values",
+    timeliness.run_calendar_coverage: "analytics/calendar_coverage",
+    timeliness.run_sales_before_hire: "analytics/sales_before_hire",
+    timeliness.run_recording_delays: "analytics/recording_delays",
     diagnostics.run_price_volume_bridge: "analytics/price_volume_bridge",
     diagnostics.run_region_category_independence: "analytics/region_category_independence",
     diagnostics.run_age_group_drift: "analytics/age_group_drift",
@@ -152,5 +165,6 @@ def test_when_no_table_fits_a_broadcast(spark, awkward_dir, nothing_is_small, jo
 
 @each(extracts.run_described_sales, totals.run_daily_category_sales, spells.run_buying_spells)
 def test_in_another_time_zone_and_without_ansi_mode(spark, awkward_dir, job):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"}):
+    settings = {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"}
+    with session_settings(spark, settings):
         assert_agrees(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])

@@ -38,7 +38,9 @@ def test_quantiles_are_actual_amounts_of_about_the_right_rank(spark, folder):
 
 
 def test_concentration_lies_between_that_of_the_neighbouring_customers(spark, folder):
-    totals = "SELECT sum(amount) AS spent FROM described_facts WHERE customer_type = 'R' GROUP BY customer_key HAVING spent > 0"
+    totals = """
+        SELECT sum(amount) AS spent FROM described_facts WHERE customer_type = 'R'
+        GROUP BY customer_key HAVING spent > 0"""
     running = [0, *accumulate(sorted((spent for (spent,) in ask(folder, totals)), reverse=True))]
     found = sorted(sketches.run_concentration_by_tenths(spark, folder).collect())
     assert [row[:2] for row in found] == [(percent, len(running) - 1) for percent in range(10, 100, 10)]

@@ -45,8 +45,8 @@ def test_integers_are_a_sign_and_ascii_digits_that_fit(check):
 
 def test_dates_have_exactly_two_forms_and_name_a_real_day(check):
     readable = {" 2008-02-29 ": date(2008, 2, 29), "03/04/2006": date(2006, 3, 4), "0001-01-01": date(1, 1, 1)}
-    unreadable = ["2006-02-30", "13/01/2006", "2006-3-4", "2006-03-04 10:00", "2006-03-04\n", "0000-01-01", "39034", None]
-    check(read_date("x"), readable | dict.fromkeys(unreadable))
+    unreadable = ["2006-02-30", "13/01/2006", "2006-3-4", "2006-03-04 10:00", "2006-03-04\n", "0000-01-01", "39034"]
+    check(read_date("x"), readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_five_digits_can_count_days(check):

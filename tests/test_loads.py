@@ -95,7 +95,8 @@ def test_a_refresh_counts_the_delivered_files(spark, awkward_dir, merged_dir, tm
 def test_the_dashboard_holds_every_report(spark, awkward_dir, loaded, tmp_path, source):
     store = TableStore(spark, str(tmp_path))
     store.write("rpt_sales_trend", spark.range(3))
-    counts = dict(publish_dashboard(spark, loaded.folder if source == "warehouse" else awkward_dir, store.folder).collect())
+    folder = loaded.folder if source == "warehouse" else awkward_dir
+    counts = dict(publish_dashboard(spark, folder, store.folder).collect())
     assert len(counts) == 18
     for name, count in counts.items():
         report = name.replace("rpt_", "reports/").replace("age_group", "age_groups")

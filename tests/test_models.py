@@ -26,7 +26,8 @@ def _without_the_last_year(star):
 def _star_of(spark, folder, purchases):
     """Sales of the awkward catalogue from tuples of date, customer, product and units."""
     lines = [(n, 1, day, customer, 1, product, units) for n, (day, customer, product, units) in enumerate(purchases)]
-    return Star.from_staging(spark, write_inputs(folder, **awkward.TABLES | {"sales_history": lines, "sales_current": []}))
+    tables = awkward.TABLES | {"sales_history": lines, "sales_current": []}
+    return Star.from_staging(spark, write_inputs(folder, **tables))
 
 
 @pytest.mark.parametrize(
@@ -68,7 +69,8 @@ def test_the_backtest_is_blind_to_the_last_year_and_no_worse_than_repeating_the_
     result = demand.forecast_backtest(star)
     assert_rows(result.drop("forecast"), ask(medium_dir, actual))
     rows = result.collect()
-    assert sum(abs(row.forecast - float(row.actual)) for row in rows) <= sum(abs(row.naive - row.actual) for row in rows)
+    naive_error = sum(abs(row.naive - row.actual) for row in rows)
+    assert sum(abs(row.forecast - float(row.actual)) for row in rows) <= naive_error
     assert_rows(demand.forecast_backtest(_without_the_last_year(star)).drop("actual"), result.drop("actual").collect())
 
 
@@ -86,14 +88,16 @@ def test_seller_effects_equal_a_fit_on_every_observation(spark, request, inputs)
 
 
 def test_seller_effects_are_null_if_they_cannot_be_told_apart(star, medium_dir):
-    ((seller,),) = ask(medium_dir, "SELECT mode(employee_key) FROM dated_facts WHERE gender = 'F' AND employee_age + employee_tenure > 0")
+    one_woman = "SELECT mode(employee_key) FROM dated_facts WHERE gender = 'F' AND employee_age + employee_tenure > 0"
+    ((seller,),) = ask(medium_dir, one_woman)
     found = regressions.seller_performance(star.where(f"employee_id = {seller}")).collect()
     assert len(found) == 5 and all(row.coefficient is None and row.observations > 0 for row in found)
 
 
 def test_segments_are_settled_beat_the_largest_share_and_ignore_partitioning(star, medium_dir):
     result = segments.segment_customers(star)
-    shares = ", ".join(f"coalesce(sum(quantity) FILTER (category = '{name}'), 0) / sum(quantity)" for name in segments.SHARE_COLUMNS)
+    share = "coalesce(sum(quantity) FILTER (category = '{}'), 0) / sum(quantity)"
+    shares = ", ".join(map(share.format, segments.SHARE_COLUMNS))
     bought = "described_facts WHERE quantity > 0 AND customer_key <> -1 AND category <> 'Unknown'"
     assert_rows(result.drop("segment"), ask(medium_dir, f"SELECT customer_key, {shares} FROM {bought} GROUP BY ALL"))
 
@@ -115,7 +119,8 @@ def test_segments_are_settled_beat_the_largest_share_and_ignore_partitioning(sta
 def test_lapse_scores_rank_as_well_as_recency_without_seeing_the_outcome(star, medium_dir):
     def outcomes(year):
         query = f"""
-            SELECT customer_key, DATE '{year}-12-31' - max(sale_date) FILTER (year = {year}), NOT bool_or(year = {year + 1})
+            SELECT customer_key, DATE '{year}-12-31' - max(sale_date) FILTER (year = {year}),
+                   NOT bool_or(year = {year + 1})
             FROM dated_facts WHERE customer_key <> -1 GROUP BY ALL HAVING bool_or(year = {year})"""
         return ask(medium_dir, query)
 
@@ -129,12 +134,15 @@ def test_lapse_scores_rank_as_well_as_recency_without_seeing_the_outcome(star, m
 
     assert area_under_curve(table.probability) >= area_under_curve(table.recency_days)
     assert table.probability.mean() == pytest.approx(np.mean([row[2] for row in outcomes(2007)]), abs=0.03)
-    assert_rows(lapse.predict_customer_lapse(_without_the_last_year(star)).drop("lapsed"), result.drop("lapsed").collect())
+    blind = lapse.predict_customer_lapse(_without_the_last_year(star))
+    assert_rows(blind.drop("lapsed"), result.drop("lapsed").collect())
 
 
 def test_suggestions_are_new_to_the_customer_and_beat_the_best_sellers(star, medium_dir):
     before, after = defaultdict(set), defaultdict(set)
-    bought = "SELECT customer_key, product_key, year FROM dated_facts WHERE quantity > 0 AND -1 NOT IN (customer_key, product_key)"
+    bought = """
+        SELECT customer_key, product_key, year FROM dated_facts
+        WHERE quantity > 0 AND -1 NOT IN (customer_key, product_key)"""
     for customer, product, year in ask(medium_dir, bought):
         (before if year < 2009 else after)[customer].add(product)
     buyers = Counter(product for products in before.values() for product in products)

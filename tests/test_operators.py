@@ -27,13 +27,16 @@ from tests.support import assert_rows, plan_of, session_settings
 @pytest.fixture(autouse=True, scope="module")
 def many_tasks(spark):
     """Keep Spark from merging these small inputs into one partition or one Arrow batch."""
-    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+    apart = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    }
     with session_settings(spark, apart):
         yield
 
 
 _ids = st.sampled_from([None, 1, 2, -1, 1 + 2**32, 1 + 3 * 2**32])
-_days = st.none() | st.dates(date(2005, 11, 1), date(2006, 4, 1)) | st.sampled_from([date.min, date(2006, 1, 1), date.max])
+_days = st.dates(date(2005, 11, 1), date(2006, 4, 1)) | st.sampled_from([None, date.min, date(2006, 1, 1), date.max])
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -59,7 +62,8 @@ def test_as_of_join_equals_a_search_of_the_history(spark, sales, history, backfi
 
 
 def test_lookup_spreads_a_hot_key_and_null_keys_even_if_their_rows_are_identical(spark, nothing_is_small):
-    rows = spark.range(90_000, numPartitions=32).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS who")
+    thirds = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS who"
+    rows = spark.range(90_000, numPartitions=32).selectExpr(thirds)
     members = spark.range(4_000).selectExpr("id AS member", "id * 2 AS value")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = lookup(rows, members, "who", "member")
@@ -149,7 +153,8 @@ def test_frequent_sets_are_complete_when_they_take_several_passes(spark, baskets
 
 
 def _monthly(spark, **series):
-    rows = [(name, date(2006 + t // 12, t % 12 + 1, 1), float(y)) for name, ys in series.items() for t, y in enumerate(ys)]
+    months = [date(year, month, 1) for year in range(2006, 2010) for month in range(1, 13)]
+    rows = [(name, month, float(y)) for name, values in series.items() for month, y in zip(months, values)]
     return spark.createDataFrame(rows, "name string, period date, y double")
 
 

@@ -37,7 +37,8 @@ def test_xml_text_is_decoded_but_otherwise_kept_as_written(scan):
         <customers><!-- </customers> not yet -->
           <customer id=" 007 "><notes>  </notes><email/><type>r&#32;</type><loyalty><name>no</name></loyalty>
             <address><street>x</street><geo_id><![CDATA[2]]>6</geo_id></address>
-            <name> Zo&#xE9; &amp;<!-- gone --> <![CDATA[</customers> co]]></name><birth_date>null</birth_date></customer>
+            <name> Zo&#xE9; &amp;<!-- gone --> <![CDATA[</customers> co]]></name>
+            <birth_date>null</birth_date></customer>
           <archive><customer id="not directly under the root"/></archive>
           <customer/>
         </customers> <!-- end -->"""
@@ -89,14 +90,16 @@ def test_a_damaged_workbook_gives_no_rows_at_all(scan):
 
 def test_text_lines_keep_their_numbers_and_quotes_are_ordinary(scan):
     heading = "product_id|movement_date|quantity"
-    rows, quarantined = scan(run_scan_flat_file, "stock_files", [f'{heading}\r\n"1| a |\r\n  \n1;2;3\n{heading}\n||5\r'])
+    text = f'{heading}\r\n"1| a |\r\n  \n1;2;3\n{heading}\n||5\r'
+    rows, quarantined = scan(run_scan_flat_file, "stock_files", [text])
     well_formed = [(0, 2, '"1', " a ", None, None), (0, 5, *heading.split("|"), None), (0, 6, None, None, "5\r", None)]
     assert_rows(rows, [*well_formed, (0, 4, None, None, None, "1;2;3")])
     assert quarantined == [0]
 
 
 def test_a_folder_of_files_becomes_a_delivery_numbered_from_the_oldest(spark, tmp_path):
-    for age, (name, content) in enumerate({"z año+1.txt": b"1;2", "b.txt": b"\xff\xfe", "a.txt": "é;4".encode()}.items()):
+    contents = {"z año+1.txt": b"1;2", "b.txt": b"\xff\xfe", "a.txt": "é;4".encode()}
+    for age, (name, content) in enumerate(contents.items()):
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (1_000_000 + age, 1_000_000 + age))
     files = read_files(spark, str(tmp_path), "UTF-8")
@@ -142,4 +145,5 @@ def test_an_extract_that_misses_rows_is_not_offered(spark, awkward_dir, tmp_path
 
 def test_connection_secrets_stay_out_of_messages():
     # The password is made up for the test.
-    assert "made-up" not in repr(DatabaseTable("jdbc:mysql://db.example/sales?password=made-up", "t", {"password": "made-up"}))
+    source = DatabaseTable("jdbc:mysql://db.example/sales?password=made-up", "sales", {"password": "made-up"})
+    assert "made-up" not in repr(source)

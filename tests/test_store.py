@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratehouse.errors import CheckFailed, TableNotReady, require_equal
-from cratehouse.scratch import SHARED_FOLDER_SETTING, scratch_path
+from cratehouse.filesystem import make_temporary_folder
+from cratehouse.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cratehouse.session import side_by_side
 from cratehouse.sources.store import TableStore
 from tests.support import assert_rows, data_files
@@ -57,20 +58,26 @@ def test_a_revision_applies_once_and_can_empty_a_partition(store, table):
     assert_rows(store.read("t"), [(2, 11), (2, 21), (9, 90)])
 
 
-def _cluster_session(settings):
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
-
-
 def test_working_space_lies_in_the_folder_that_the_cluster_names():
-    session = _cluster_session({SHARED_FOLDER_SETTING: "hdfs://shared/work/"})
-    paths = {scratch_path(session, "x") for _ in range(2)}
-    assert len(paths) == 2 and all(path.startswith("hdfs://shared/work/cratehouse/") for path in paths)
+    cluster = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs://shared/work/"}, sparkContext=None)
+    assert shared_folder(cluster) == "hdfs://shared/work"
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        scratch_path(_cluster_session({}), "x")
+        shared_folder(cluster)
+
+
+def test_materialized_rows_are_read_from_the_shared_folder(spark, table):
+    rows = materialize(table((1, 10)), "test")
+    assert_rows(rows, [(1, 10)])
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
+
+
+def test_a_folder_that_was_there_before_is_never_made_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        make_temporary_folder(spark, str(tmp_path))
 
 
 def test_actions_side_by_side_keep_their_order_and_report_a_failure(spark):

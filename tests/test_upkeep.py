@@ -38,7 +38,7 @@ def test_a_delivery_is_merged_once(spark, awkward_dir, merged_dir, tmp_path, ups
     assert store.read(quarantine_of(f"{person}_records")).count() == rejected
 
 
-def test_a_merge_that_stopped_while_replacing_the_dimension_is_not_lost(spark, awkward_dir, merged_dir, empty_dir, warehouse):
+def test_a_merge_that_stopped_halfway_is_not_lost(spark, awkward_dir, merged_dir, empty_dir, warehouse):
     upsert_dim_employee(spark, awkward_dir, warehouse.folder)
     spark.range(1).write.parquet(warehouse.path("dim_employee"), mode="overwrite")
     upsert_dim_employee(spark, empty_dir, warehouse.folder)
@@ -62,7 +62,8 @@ def test_appending_to_a_full_load_adds_nothing(spark, awkward_dir, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("rekey", "person", "late_ids"), [(rekey_late_customers, "customer", (70, 71)), (rekey_late_sellers, "employee", (50, 51))]
+    ("rekey", "person", "late_ids"),
+    [(rekey_late_customers, "customer", (70, 71)), (rekey_late_sellers, "employee", (50, 51))],
 )
 def test_only_the_sales_of_late_members_are_repaired_and_only_once(
     spark, awkward_dir, merged_dir, loaded, tmp_path, rekey, person, late_ids
@@ -74,7 +75,7 @@ def test_only_the_sales_of_late_members_are_repaired_and_only_once(
     assert_rows(rekey(spark, awkward_dir, store.folder), repaired)
 
     fact = store.read("fact_sales")
-    assert_rows(fact.where(is_late).drop(*UPKEEP_COLUMNS).selectExpr(*columns.split(", ")), repaired)
+    assert_rows(fact.where(is_late).select(*columns.split(", ")), repaired)
     others = loaded.read("fact_sales").where(f"(unlisted_{person}_id IN {late_ids}) IS NOT true")
     assert_rows(fact.where(f"NOT {is_late}"), others.collect())
 
@@ -93,6 +94,7 @@ def test_a_correction_rewrites_only_the_year_it_touches(spark, warehouse, tmp_pa
     prices = [*awkward.TABLES["raw_prices"], (1, date(2007, 3, 1), Decimal("77.00"), datetime(2010, 5, 1))]
     corrected = write_inputs(tmp_path / "in", **awkward.TABLES | {"raw_prices": prices})
     before = data_files(warehouse.path("fact_sales"))
-    assert_rows(restate_late_prices(spark, corrected, warehouse.folder).select("product_key", "period"), [(1, date(2007, 3, 1))])
+    changes = restate_late_prices(spark, corrected, warehouse.folder)
+    assert_rows(changes.select("product_key", "period"), [(1, date(2007, 3, 1))])
     assert_fact_agrees(warehouse, corrected)
     assert {file.parts[-3] for file in before - data_files(warehouse.path("fact_sales"))} == {"sale_year=2007"}
