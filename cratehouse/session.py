@@ -19,6 +19,14 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Sketches are kept for a few thousand groups; by default Spark sorts its input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streaming totals are kept for good, so they belong on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs prepare their dimensions alike; these let them share that generated code once it is compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site triples the time it takes to build an expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

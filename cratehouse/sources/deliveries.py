@@ -4,10 +4,14 @@ A decoder turns a delivery, which has one row per file, into one row per record.
 read becomes a row whose ``rejected`` struct says why, so that one pass yields both.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cratehouse.errors import require_equal
 from cratehouse.operators.running import running_totals
@@ -15,6 +19,8 @@ from cratehouse.scratch import cached
 from cratehouse.session import side_by_side
 from cratehouse.sources.store import TableStore
 
+_RECORDS_PER_BATCH = 10_000
+
 
 def quarantine_of(name: str) -> str:
     """The table that holds what was set aside from ``name``."""
@@ -39,13 +45,37 @@ def read_files(spark: SparkSession, path: str, encoding: str | None = None) -> D
     )
 
 
-def one_row_per_record(files: DataFrame, records: str, reason: str) -> DataFrame:
-    """Unpack each file's array of ``records`` into ``record_no`` and ``record``; a null array rejects the file."""
-    reject = F.when(F.col("records").isNull(), F.struct("file_name", F.lit(reason).alias("reason")))
-    # The verdict comes first, so that the array is not carried along with each of its own records.
-    judged = files.selectExpr("file_id", "file_name", f"{records} AS records").withColumn("rejected", reject)
-    unpacked = judged.selectExpr("file_id", "posexplode(coalesce(records, array(NULL)))", "rejected")
-    return unpacked.selectExpr("file_id", "pos + 1 AS record_no", "col AS record", "rejected")
+def decode_files(
+    files: DataFrame,
+    read: Callable[[str | bytes], list[tuple]],
+    number: str,
+    fields: Sequence[str],
+    damage: tuple[type[Exception], ...],
+) -> DataFrame:
+    """Apply ``read`` to each file's body in the task that holds it.
+
+    It returns the file's records, each as its ``number`` and the text of the ``fields``. A file that is empty,
+    or for which it raises one of the ``damage`` errors, is rejected with that error as the reason.
+    """
+    reject = pa.struct({"file_name": pa.string(), "reason": pa.string()})
+    texts = dict.fromkeys(fields, pa.string())
+    schema = pa.schema({"file_id": pa.int64(), number: pa.int32(), **texts, "rejected": reject})
+
+    def rows_of(file_id: int, file_name: str, body: str | bytes | None) -> list[tuple]:
+        reason = "the file is empty"
+        try:
+            if body:
+                return [(file_id, *record, None) for record in read(body)]
+        except damage as error:
+            reason = f"{type(error).__name__}: {error}"
+        return [(file_id, None, *[None] * len(fields), (file_name, reason))]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(**file))
+        for some in batched(rows, _RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return files.select("file_id", "file_name", "body").mapInArrow(decode, from_arrow_schema(schema))
 
 
 def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

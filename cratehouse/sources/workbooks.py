@@ -12,11 +12,10 @@ from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from cratehouse.sources.deliveries import one_row_per_record, stage_delivery
+from cratehouse.sources.deliveries import decode_files, stage_delivery
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
@@ -27,9 +26,7 @@ EMPLOYEE_SHEET = "Employees"
 EMPLOYEE_COLUMNS = ("employee_id", "employee_name", "gender", "birth_date", "hire_date")
 
 # What the zip and XML libraries raise for an archive that is cut short, encrypted or incomplete.
-_DAMAGE = (
-    BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError
-)
+_DAMAGE = (BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-7][0-9A-Fa-f])_")
 
 
@@ -39,17 +36,11 @@ def decode_workbooks(files: DataFrame, sheet: str, columns: Sequence[str]) -> Da
     Numbers keep their stored digits. A workbook that is damaged or lacks the sheet gives no records.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows_type = pa.list_(pa.struct([("row_no", pa.int32()), *[(name, pa.string()) for name in columns]]))
-        for batch in batches:
-            sheets = [_try_sheet(body.as_py(), sheet, columns) for body in batch["body"]]
-            yield batch.select(["file_id", "file_name"]).append_column("rows", pa.array(sheets, rows_type))
+    def read(body: bytes) -> list[tuple]:
+        with ZipFile(io.BytesIO(body)) as archive:
+            return list(_records(_sheet_rows(archive, sheet), columns))
 
-    fields = ", ".join(f"`{name}` string" for name in columns)
-    schema = f"file_id bigint, file_name string, rows array<struct<row_no int, {fields}>>"
-    sheets = files.select("file_id", "file_name", "body").mapInArrow(decode, schema)
-    records = one_row_per_record(sheets, "rows", "damaged workbook or no such sheet")
-    return records.select("file_id", "record.*", "rejected")
+    return decode_files(files, read, "row_no", columns, _DAMAGE)
 
 
 def decode_employees(files: DataFrame) -> DataFrame:
@@ -64,14 +55,6 @@ def run_scan_excel(spark: SparkSession, data_dir: str, output_dir: str | None =
     return staged
 
 
-def _try_sheet(body: bytes | None, sheet: str, columns: Sequence[str]) -> list[tuple] | None:
-    try:
-        with ZipFile(io.BytesIO(body or b"")) as archive:
-            return list(_records(_sheet_rows(archive, sheet), columns))
-    except _DAMAGE:
-        return None
-
-
 def _records(rows: Iterator[tuple[int, dict[int, str]]], columns: Sequence[str]) -> Iterator[tuple]:
     place = {}
     for row_no, cells in rows:
@@ -85,8 +68,10 @@ def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, s
     """Each row's number and its cells that are not blank, by column number."""
     workbook = _links(archive, "")["officeDocument"]
     parts = _links(archive, workbook)
-    tabs = ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet")
+    tabs = _elements(archive, workbook, "sheet")
     link_of = {tab.get("name"): link for tab in tabs for name, link in tab.items() if name.endswith("}id")}
+    if sheet not in link_of:
+        raise LookupError(f"no sheet is named {sheet}")
     shared = []
     if "sharedStrings" in parts:
         shared = [_string(item) for item in _elements(archive, parts["sharedStrings"], "si")]
@@ -94,7 +79,7 @@ def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, s
     row_no = 0
     for row in _elements(archive, parts[link_of[sheet]], "row"):
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall("c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if (text := _cell_text(cell, shared)).strip(" "):
                 cells[column] = text
@@ -112,25 +97,29 @@ def _links(archive: ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The ``tag`` elements of a part, one at a time and without namespaces."""
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            element.tag = element.tag.rpartition("}")[2]
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
 def _cell_text(cell: ElementTree.Element, shared: Sequence[str]) -> str:
-    if (inline := cell.find("{*}is")) is not None:
+    if (inline := cell.find("is")) is not None:
         return _string(inline)
-    value = cell.findtext("{*}v", "")
+    value = cell.findtext("v", "")
     return shared[int(value)] if value and cell.get("t") == "s" else value
 
 
 def _string(item: ElementTree.Element) -> str:
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), "".join(run.text or "" for run in runs))
+    text = "".join(run.findtext("t", "") for run in [item, *item.findall("r")])
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
 
 
 def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number

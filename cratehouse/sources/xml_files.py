@@ -1,55 +1,56 @@
-"""Customer records from XML documents."""
+"""Customer records from XML documents.
+
+Each task parses the documents of its partition with expat. Spark's ``from_xml`` does not fit: it accepts
+damage after the root element, takes time quadratic in a document's records, and is half as fast on small ones.
+"""
+
+from collections.abc import Mapping
+from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cratehouse.functions.text import blank_to_null
-from cratehouse.sources.deliveries import one_row_per_record, stage_delivery
+from cratehouse.sources.deliveries import decode_files, stage_delivery
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
-# An attribute is declared with a leading underscore.
-CUSTOMER_ELEMENT = (
-    "_id string, name string, type string, birth_date string, address struct<geo_id string>, "
-    "email string, notes string"
-)
+# Where each staged column is found in a customer element.
 CUSTOMER_FIELDS = {
-    "customer_id": "_id",
+    "customer_id": "@id",
     "customer_name": "name",
     "customer_type": "type",
     "birth_date": "birth_date",
-    "geo_id": "address.geo_id",
+    "geo_id": "address/geo_id",
     "email": "email",
     "notes": "notes",
 }
 
-_COMMENTS_AND_LITERAL_TEXT = r"(?s)<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>"
-
 
-def decode_xml(files: DataFrame, root_tag: str, row_tag: str, schema: str) -> DataFrame:
-    """One row per ``row_tag`` element directly under a document's root: its ``record_no`` and ``record``.
+def decode_xml(files: DataFrame, row_tag: str, fields: Mapping[str, str]) -> DataFrame:
+    """One row per ``row_tag`` element directly under a document's root: its ``record_no`` and its ``fields``.
 
-    A document that is not well-formed gives no records at all, not even those before the damage,
-    because a partial delivery would look like a complete one.
+    A field is the text at a path, or an ``@attribute``: decoded, otherwise as written, and null if blank.
+    A document that is not well-formed gives no records at all, not even those before the damage, because
+    a partial delivery would look like a complete one.
     """
-    layout = f"{row_tag} array<struct<{schema}>>, _corrupt_record string"
-    options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
-    # Spark's parser stops at the end of the root and would overlook whatever follows it.
-    markup = F.regexp_replace("body", _COMMENTS_AND_LITERAL_TEXT, "")
-    runs_on = markup.rlike(rf"(</{root_tag}\s*>|<{root_tag}(\s[^<>]*)?/>)\s*\S")
-    parsed = files.select(
-        "file_id", "file_name", F.from_xml("body", layout, options).alias("root"), runs_on.alias("runs_on")
-    )
-    damaged = "root IS NULL OR root._corrupt_record IS NOT NULL OR runs_on"
-    records = f"IF({damaged}, NULL, coalesce(root.{row_tag}, array()))"
-    return one_row_per_record(parsed, records, "not well-formed XML")
+
+    def text_at(record: ElementTree.Element, path: str) -> str | None:
+        if path.startswith("@"):
+            return record.get(path[1:])
+        element = record.find(path)
+        return None if element is None else "".join(element.itertext())
+
+    def read(body: str) -> list[tuple]:
+        records = enumerate(ElementTree.fromstring(body).findall(row_tag), start=1)
+        return [(number, *(text_at(record, path) for path in fields.values())) for number, record in records]
+
+    decoded = decode_files(files, read, "record_no", list(fields), damage=(ElementTree.ParseError,))
+    return decoded.withColumns({name: blank_to_null(name) for name in fields})
 
 
 def decode_customers(files: DataFrame) -> DataFrame:
-    """The customers in a delivery, as flat text that is decoded but otherwise as written."""
-    fields = [blank_to_null(f"record.{path}").alias(name) for name, path in CUSTOMER_FIELDS.items()]
-    records = decode_xml(files, "customers", "customer", CUSTOMER_ELEMENT)
-    return records.select("file_id", "record_no", *fields, "rejected")
+    """The customers in a delivery, as text."""
+    return decode_xml(files, "customer", CUSTOMER_FIELDS)
 
 
 def run_scan_xml(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

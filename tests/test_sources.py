@@ -39,7 +39,7 @@ def test_xml_text_is_decoded_but_otherwise_kept_as_written(scan):
             <address><street>x</street><geo_id><![CDATA[2]]>6</geo_id></address>
             <name> Zo&#xE9; &amp;<!-- gone --> <![CDATA[</customers> co]]></name>
             <birth_date>null</birth_date></customer>
-          <archive><customer id="not directly under the root"/></archive>
+          <archive><customers><customer id="not directly under the root"/></customers></archive>
           <customer/>
         </customers> <!-- end -->"""
     rows, quarantined = scan(run_scan_xml, "customer_files", [document, "<customers/>"])
