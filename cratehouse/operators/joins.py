@@ -6,14 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.operators.sizes import members_fit_broadcast
+from cratehouse.operators.sizes import is_small, members_fit_broadcast
 
 _PROFILE_FRACTION = 0.01
 
 
-def lookup(
-    rows: DataFrame, members: DataFrame, on: str, key: str, *, profile: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, members: DataFrame, on: str, key: str, *, profile: DataFrame | None = None) -> DataFrame:
     """Left-join ``members``, which are unique on ``key``, to the column ``on`` of ``rows``.
 
     Small members are broadcast. Otherwise both sides are shuffled, and the rows of a key that would
@@ -24,7 +22,8 @@ def lookup(
     if members_fit_broadcast(members):
         return rows.join(F.broadcast(members), matches, "left")
 
-    hot = F.broadcast(_hot_keys(rows if profile is None else profile, on))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(_hot_keys(rows if profile is None else profile, on, partitions))
     ways = F.coalesce("_ways", F.lit(1))
     # The salt is the input partition: it splits even identical rows, and a retried task repeats it.
     origin = F.spark_partition_id()
@@ -34,21 +33,22 @@ def lookup(
     copied = members.join(hot, F.col(key) == F.col("_hot"), "left").select(
         *members.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_copy")
     )
+    if is_small(members, growth=1 / partitions):
+        # A partition's members fit in memory, so the rows need not be sorted.
+        copied = copied.hint("shuffle_hash")
     return dealt.join(copied, matches & (F.col("_salt") == F.col("_copy")), "left").drop("_salt", "_copy")
 
 
-def _hot_keys(rows: DataFrame, on: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:
     """Keys that hold more than one shuffle partition's share of the rows, and how many they would fill.
 
     There are fewer such keys than partitions. They are estimated, which affects only the balance of
     the join and never its result.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(on).sample(_PROFILE_FRACTION, seed=0).dropna()
     largest = keys.rollup(on).count().orderBy(F.desc("count")).take(partitions + 1)
     everything = max((count for _, count in largest), default=0)
     ways = {key: ceil(count * partitions / everything) for key, count in largest if key is not None}
     hot = {key: count for key, count in ways.items() if count > 1}
     schema = f"_hot {rows.schema[on].dataType.simpleString()}, _ways int"
-    return spark.createDataFrame(pa.table({"_hot": list(hot), "_ways": list(hot.values())}), schema)
+    return rows.sparkSession.createDataFrame(pa.table({"_hot": list(hot), "_ways": list(hot.values())}), schema)

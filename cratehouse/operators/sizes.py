@@ -17,7 +17,7 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def is_small(table: DataFrame, growth: int = 1) -> bool:
+def is_small(table: DataFrame, growth: float = 1) -> bool:
     """Whether a table is within the broadcast limit, if one source row can become ``growth`` rows of it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return source_bytes(table) * growth <= limit

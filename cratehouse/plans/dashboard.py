@@ -50,9 +50,9 @@ _COMPLETE_BREAKDOWNS = ("rpt_customer_age_group", "rpt_category_mix_by_region",
 def publish_reports(star: Star, store: TableStore) -> dict[str, DataFrame]:
     """Replace all 18 report tables and return them by name. The sales are scanned four times in all.
 
-    A star lists the files of each table once, so all reports see the same state; if a table is
-    replaced meanwhile, the job fails instead of mixing two states.
+    All reports see the same state. If a table is replaced meanwhile, the job fails instead of mixing two.
     """
+    star.pin()
 
     def write(name: str, report: Report, source: Star) -> tuple[str, DataFrame]:
         return name, store.write(name, report(source))

@@ -90,16 +90,9 @@ class WarehouseLoad:
     def dim_product(self) -> DataFrame:
         """The products, linked to the stored categories and presentations."""
         links = {f"{name}_key": self.store.read(f"dim_{name}") for name in ("category", "presentation")}
-
-        def check(written: DataFrame) -> None:
-            listed = written.where(is_known("product_key"))
-            resolved = [partial(require_resolved, listed, table, key) for key, table in links.items()]
-            side_by_side(self.store.spark, [partial(require_unique, written, "product_key"), *resolved])
-
         records = self.staged.read("raw_products")
-        products = dimensions.dim_product(records, *links.values())
-        write = partial(self.store.write, "dim_product", products, check=check, label=self.label)
-        return self._quarantine_and(write, {"raw_products": records.where(~names_somebody("product_id"))})
+        nameless = {"raw_products": records.where(~names_somebody("product_id"))}
+        return self._dimension("dim_product", dimensions.dim_product(records, *links.values()), nameless, links)
 
     def fact_sales(self) -> DataFrame:
         """The sales of both systems, keyed against the stored dimensions."""
@@ -120,9 +113,25 @@ class WarehouseLoad:
         check = partial(self._check_fact, source=clean_staged(movements, "raw_stock"), by=[])
         return self.store.write("fact_stock", stock, check=check, label=self.label)
 
-    def _dimension(self, name: str, members: DataFrame) -> DataFrame:
-        check = partial(require_unique, key=members.columns[0])
-        return self.store.write(name, members, check=check, label=self.label)
+    def _dimension(
+        self,
+        name: str,
+        members: DataFrame,
+        nameless: Mapping[str, DataFrame] | None = None,
+        links: Mapping[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        """A dimension is complete once it is checked and its ``nameless`` source records are in quarantine."""
+
+        def finish(written: DataFrame) -> None:
+            key = written.columns[0]
+            steps = [partial(require_unique, written, key)]
+            for link, table in (links or {}).items():
+                steps.append(partial(require_resolved, written.where(is_known(key)), table, link))
+            for source, records in (nameless or {}).items():
+                steps.append(partial(self.store.write, quarantine_of(source), records))
+            side_by_side(self.store.spark, steps)
+
+        return self.store.write(name, members, check=finish, label=self.label)
 
     def _people(
         self,
@@ -137,11 +146,7 @@ class WarehouseLoad:
             arrived = self.deliveries.read(f"{person}_files")
             members = delivered.merge_members(members, from_delivered(arrived), f"{person}_key").drop("outcome")
             nameless[f"{person}_records"] = delivered.without_valid_id(arrived, f"{person}_id")
-        return self._quarantine_and(partial(self._dimension, f"dim_{person}", members), nameless)
-
-    def _quarantine_and(self, write: Callable[[], DataFrame], nameless: Mapping[str, DataFrame]) -> DataFrame:
-        set_aside = [partial(self.store.write, quarantine_of(name), rows) for name, rows in nameless.items()]
-        return side_by_side(self.store.spark, [write, *set_aside])[0]
+        return self._dimension(f"dim_{person}", members, nameless)
 
     def _check_fact(self, fact: DataFrame, source: DataFrame, by: list[str]) -> None:
         resolved = [

@@ -102,13 +102,11 @@ class TableStore:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=self._marker(name)["partition_by"])
 
-    def revise(
-        self, name: str, scope: Column, change: Callable[[DataFrame], DataFrame], step: str
-    ) -> DataFrame:
+    def revise(self, name: str, scope: Column, change: Callable[[DataFrame], DataFrame], step: str) -> DataFrame:
         """Replace the partitions in ``scope`` by ``change`` of their rows, exactly once per ``step``.
 
-        The new rows, which are returned, go to a side table first. If the same step comes again after a stop, they are
-        copied from there, not computed again from a table that may hold part of them already.
+        The new rows, which are returned, go to a side table first. If the same step comes again after a stop,
+        they are copied from there, not computed again from a table that may hold part of them already.
         """
         pending = f"{name}_pending"
         if self.label(pending) != step:

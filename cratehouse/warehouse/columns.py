@@ -79,6 +79,10 @@ ATTRIBUTES = {
 # Attributes of a person that also take the district's geography, and those that also take the sale's date.
 GEOGRAPHIC = frozenset({"state", "region"})
 POINT_IN_TIME = frozenset({"customer_age", "age_group", "employee_age", "employee_tenure"})
+# Columns whose number of values grows with the business.
+UNBOUNDED = frozenset(
+    {"invoice_id", "customer_id", "customer_key", "customer_name", "employee_id", "employee_key", "employee_name"}
+)
 
 # Measures that lines need not carry as a column, as aggregates.
 AGGREGATES = {

@@ -59,6 +59,10 @@ class Star:
         is_warehouse = TableStore(spark, folder).has("fact_sales")
         return cls.from_warehouse(spark, folder) if is_warehouse else cls.from_staging(spark, folder)
 
+    def pin(self) -> None:
+        """List the files of every table now instead of at its first use. A star never lists them again."""
+        self.sales("region", "gender", "category", "amount")
+
     def where(self, condition: Column | str) -> "Star":
         """Only the lines that meet a condition on their own or :meth:`attach`-ed columns."""
         return replace(self, lines=self.lines.where(condition))
@@ -90,17 +94,17 @@ class Star:
         A measure is a numeric column of the lines or one of ``columns.AGGREGATES``. When customers or sellers
         are too many to broadcast, the lines are first totalled by their ids, and only those totals are joined.
         """
-        people = self._people(by)
-        if all(map(members_fit_broadcast, people.values())):
+        large = [person for person, members in self._people(by).items() if not members_fit_broadcast(members)]
+        if not large:
             return self._aggregate(self._join_people(by, skewed_like=self.lines), by, measures)
 
-        personal = {name for name, recipe in self._recipes(by).items() if recipe.needs in people}
-        grain = {*by} - personal | {self._link(person) for person in people}
-        if personal & columns.POINT_IN_TIME:
+        deferred = {name for name, recipe in self._recipes(by).items() if recipe.needs in large}
+        grain = ({*by} - deferred) | {self._link(person) for person in large}
+        if deferred & columns.POINT_IN_TIME:
             grain.add("sale_date")
-        summary = replace(self, lines=self._aggregate(self.lines, sorted(grain), measures))
+        summary = replace(self, lines=self.totals(sorted(grain), measures))
         # One member can still hold most of the totals if these are kept apart by invoice or by partner.
-        still_skewed = len(grain & {"invoice_id", self._link("customer"), self._link("employee")}) > 1
+        still_skewed = len(grain & columns.UNBOUNDED) > 1
         joined = summary._join_people(by, skewed_like=self.lines if still_skewed else None)
         return summary._aggregate(joined, by, measures)
 
