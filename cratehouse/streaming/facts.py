@@ -1,5 +1,6 @@
 """Feeding the facts continuously, by the same rules as the full load."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,12 @@ LIVE_STOCK = "fact_stock_live"
 def start_sales_fact(sales: DataFrame, lookups: Lookups, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append each arriving sale with the price and ages of the day it was made, however late it comes.
 
-    A batch is joined as a table, which lets the lookups split hot customers as the full load does.
+    A batch is joined as a table, which lets the lookups split hot customers as the full load does. Each batch
+    opens them anew, so members and prices that arrive while the query runs apply from then on.
     """
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        append_batch(store, LIVE_SALES, Star(lines, lookups).sales(*FACT_SALES_COLUMNS), batch_id)
+        append_batch(store, LIVE_SALES, Star(lines, replace(lookups)).sales(*FACT_SALES_COLUMNS), batch_id)
 
     declare_log(store, LIVE_SALES, StructType.fromDDL(FACT_SALES_SCHEMA), ["sale_year"])
     return start(conform_current(sales), store, LIVE_SALES, write, every)

@@ -19,9 +19,10 @@ FACT_SALES_SCHEMA = (
 )
 FACT_SALES_COLUMNS = tuple(column.split()[0] for column in FACT_SALES_SCHEMA.split(", "))
 
-# The stored fact also keeps the ids that found no member, so that such sales can be repaired later,
-# and the monthly batch that brought each live sale, so that a batch can be replaced on its own.
-UPKEEP_COLUMNS = ("unlisted_customer_id", "unlisted_employee_id", "batch_month")
+# The stored fact also keeps the volume behind its liters, which is faster to total, the ids that found no
+# member, so that such sales can be repaired later, and the monthly batch that brought each live sale, so
+# that a batch can be replaced on its own.
+UPKEEP_COLUMNS = ("volume_cm3", "unlisted_customer_id", "unlisted_employee_id", "batch_month")
 FACT_SALES_PARTITIONS = ("sale_year", "batch_month")
 
 

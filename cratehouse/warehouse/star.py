@@ -20,7 +20,7 @@ from cratehouse.periods import Years
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse import columns
-from cratehouse.warehouse.columns import AGGREGATES, ATTRIBUTES, Recipe
+from cratehouse.warehouse.columns import Recipe
 from cratehouse.warehouse.lookups import Lookups, StagedLookups, StoredLookups
 from cratehouse.warehouse.sales import join_prices, union_sales
 
@@ -113,12 +113,9 @@ class Star:
         dated = self.during(years).attach(period=period_start("sale_date", grain))
         return fill_periods(dated.totals([*by, "period"], measures), by, measures, years, grain)
 
-    def _recipes(self, names: Iterable[str], known: Mapping[str, Recipe] = ATTRIBUTES) -> dict[str, Recipe]:
-        """How to work out those of ``names`` that the lines lack."""
-        missing = [name for name in names if name not in self.lines.columns]
-        if unheard_of := [name for name in missing if name not in known]:
-            raise ValueError(f"a sale has no {unheard_of}; there are {[*self.lines.columns, *known]}")
-        return {name: known[name] for name in missing}
+    def _recipes(self, names: Iterable[str]) -> dict[str, Recipe]:
+        """How to work out those of the named attributes that the lines lack."""
+        return _choose([name for name in names if name not in self.lines.columns], columns.ATTRIBUTES)
 
     def _columns(self, names: Sequence[str]) -> list[Column | str]:
         recipes = self._recipes(names)
@@ -161,10 +158,12 @@ class Star:
         return rows
 
     def _aggregate(self, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        computed = self._recipes(measures, AGGREGATES)
-        sums = [
-            computed[name].expression().alias(name) if name in computed else columns.rolled_up(name)
-            for name in measures
-        ]
-        rows = self._join_catalogue(rows, [*self._recipes(by).values(), *computed.values()])
-        return rows.groupBy(*self._columns(by)).agg(*sums)
+        sums = _choose(measures, columns.aggregates_for(self.lines.columns))
+        rows = self._join_catalogue(rows, [*self._recipes(by).values(), *sums.values()])
+        return rows.groupBy(*self._columns(by)).agg(*[recipe.expression().alias(name) for name, recipe in sums.items()])
+
+
+def _choose(names: Sequence[str], recipes: Mapping[str, Recipe]) -> dict[str, Recipe]:
+    if unheard_of := [name for name in names if name not in recipes]:
+        raise ValueError(f"a sale has no {unheard_of}; choose from {list(recipes)}")
+    return {name: recipes[name] for name in names}

@@ -1,5 +1,8 @@
 """Each job that SQL can state returns the columns, types and rows of that statement."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cratehouse.analytics import (
@@ -115,39 +118,36 @@ STATEMENTS = {
     spells.run_buying_spells: "streaming/buying_spells",
 }
 
+# Every job runs on three sets of staged tables; those that open any star also run on a loaded warehouse.
+CASES = [(job, source) for job in STATEMENTS for source in ("samples", "awkward", "empty")]
+CASES += [(job, "warehouse") for job in STATEMENTS if "Star.open" in inspect.getsource(job)]
 
-def each(*jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, empty_dir, loaded):
+    """The outcome of each selected case. They run several at a time, as such small jobs leave most cores idle."""
+    staged = {"samples": small_dir, "awkward": awkward_dir, "empty": empty_dir, "warehouse": awkward_dir}
 
-@each(*STATEMENTS)
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_agrees(job(spark, small_dir), small_dir, STATEMENTS[job])
+    def compare(job, source):
+        result = job(spark, loaded.folder if source == "warehouse" else staged[source])
+        assert_agrees(result, staged[source], STATEMENTS[job])
 
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["job"], case["source"]): pool.submit(compare, **case) for case in selected}
 
-@each(*STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, job):
-    assert_agrees(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
 
+@pytest.mark.parametrize(("job", "source"), CASES)
+def test_a_job_agrees_with_its_statement(comparisons, job, source):
+    comparisons[job, source].result()
 
-@each(
-    warehouse.load_warehouse,
-    sales.run_sales_forecast,
-    products.run_diet_trend,
-    customers.run_retail_pareto,
-    drilldowns.run_sales_cube,
-    audits.run_unknown_members,
-    audits.run_staged_values,
-    loyalty.run_customer_rfm_scores,
-    baskets.run_frequent_product_sets,
-    networks.run_duplicate_customers,
-    spells.run_buying_spells,
-)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_agrees(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+
+def each(*jobs):
+    return pytest.mark.parametrize("job", jobs)
 
 
 @each(
+    warehouse.load_fact_sales,
     extracts.run_described_sales,
     extracts.run_filtered_sales,
     drilldowns.run_sales_overview,

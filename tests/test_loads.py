@@ -21,7 +21,8 @@ from tests.support import arrow_table, ask, assert_agrees, assert_rows, data_fil
 
 def assert_warehouse_agrees(store, folder):
     for name in TABLES:
-        assert_agrees(store.read(name).drop(*UPKEEP_COLUMNS), folder, f"warehouse/{name}")
+        extra = UPKEEP_COLUMNS if name == "fact_sales" else ()
+        assert_agrees(store.read(name).drop(*extra), folder, f"warehouse/{name}")
 
 
 def test_staging_keeps_every_value_and_a_rerun_replaces_it(spark, small_dir, awkward_dir, tmp_path):

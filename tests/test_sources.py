@@ -4,6 +4,7 @@ import os
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from cratehouse.errors import CheckFailed
 from cratehouse.sources import databases
@@ -128,11 +129,14 @@ def test_sales_are_extracted_value_for_value(spark, awkward_dir, database, tmp_p
         assert_rows(staging.read(name), awkward.TABLES[name])
 
 
-def test_a_large_table_is_read_in_ranges_within_the_connection_limit(spark, database):
-    numbers = spark.range(-20_000, 25_000, numPartitions=1).selectExpr("nullif(id, 0) AS n")
-    rows, count = read_table(spark, database("numbers", numbers), "n bigint", "n")
-    assert rows.rdd.getNumPartitions() == 3
-    assert count == rows.distinct().count() == rows.count() == 45_000
+def test_connections_are_loaded_evenly_despite_a_stray_and_a_hot_id(spark, database):
+    invoice = f"CASE WHEN id = 1 THEN {awkward.LARGEST_ID} WHEN id % 2 = 0 THEN 7 ELSE id - 9000 END AS invoice"
+    lines = spark.range(60_000, numPartitions=1).selectExpr(invoice, "int(id) AS item")
+    rows, count = read_table(spark, database("skewed", lines), "invoice bigint, item bigint", ["invoice", "item"])
+    per_connection = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert rows.dtypes == [("invoice", "bigint"), ("item", "bigint")]
+    assert count == rows.distinct().count() == sum(per_connection) == 60_000
+    assert len(per_connection) == 3 and max(per_connection) <= 25_000
 
 
 def test_an_extract_that_misses_rows_is_not_offered(spark, awkward_dir, tmp_path, monkeypatch):
