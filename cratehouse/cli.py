@@ -36,6 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("job", choices=known, metavar="job", help="a name that `list` shows")
     run.add_argument("data_dir", help="folder of inputs or staged tables; for reports, also a loaded warehouse")
     run.add_argument("--output-dir", help="folder for the tables that the job writes or keeps up to date")
+    run.add_argument("--resume", action="store_true", help="finish a warehouse load that stopped")
     run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="rows to show when the result is not saved")
     options = parser.parse_args(arguments)
@@ -46,10 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = known[options.job]
-    if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} keeps no tables; use --save for its result")
-    folders = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = job(build_session(), options.data_dir, **folders)
+    given = {name: value for name in ("output_dir", "resume") if (value := getattr(options, name))}
+    for name in given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
+    result = job(build_session(), options.data_dir, **given)
     if options.save:
         result.write.parquet(options.save)
     else:

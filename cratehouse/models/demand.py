@@ -64,14 +64,10 @@ def smooth_monthly_demand(
 
     def add_month(months: Column, units: Column) -> Column:
         last, season = F.element_at(months, -1), F.element_at(months, -12)["season"]
-        fitted = last["level"] + last["trend"] + season
-        error = units - fitted
-        month = F.struct(
-            fitted,
-            last["level"] + last["trend"] + alpha * error,
-            last["trend"] + alpha * beta * error,
-            season + gamma * (1 - alpha) * error,
-        )
+        expected_level = last["level"] + last["trend"]
+        level = alpha * (units - season) + (1 - alpha) * expected_level
+        trend = beta * (level - last["level"]) + (1 - beta) * last["trend"]
+        month = F.struct(expected_level + season, level, trend, gamma * (units - level) + (1 - gamma) * season)
         return F.array_append(months, month.cast(month_type))
 
     first_year = F.expr(f"transform(slice(units, 1, 12), y -> CAST((0, mean, 0, y - mean) AS {month_type}))")

@@ -1,9 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from cratehouse import TableStore
-from cratehouse.cli import main
+from cratehouse.cli import jobs, main
 from tests.support import assert_agrees
 
 
@@ -14,6 +16,11 @@ def test_list_says_what_each_job_does(capsys):
     assert {"plans.refresh", "sources.scan_xml", "streaming.buying_spells"} <= described.keys()
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in jobs() if f"`{name}`" not in listed] == []
+
+
 def test_a_result_can_be_saved(spark, small_dir, tmp_path):
     main(["run", "reports.region_ranking", small_dir, "--save", str(tmp_path / "ranking")])
     assert_agrees(spark.read.parquet(str(tmp_path / "ranking")), small_dir, "reports/region_ranking")

@@ -29,6 +29,12 @@ def test_a_rewrite_replaces_all_partitions_and_keeps_the_column_order(store, tab
     assert_rows(store.read("t"), [(2, 30)])
 
 
+def test_tables_can_be_queried_by_name(spark, store, table):
+    store.write("stored_values", table((1, 10), (2, 20)))
+    store.register("stored_values")
+    assert_rows(spark.sql("SELECT sum(value) FROM stored_values"), [(30,)])
+
+
 def test_an_empty_partitioned_table_is_still_readable(store, table):
     store.write("t", table(), partition_by=["part"])
     assert store.read("t").dtypes == table().dtypes
