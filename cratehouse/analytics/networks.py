@@ -21,7 +21,7 @@ def duplicate_customers(records: DataFrame) -> DataFrame:
     Only current records count. Fillers such as ``none`` have no ``@`` and match nothing.
     """
     listed = records.where(names_somebody("customer_id"))
-    current = latest_records(listed, "customer_id", "row_id", ["customer_name", "birth_date", "email"])
+    current = latest_records(listed, ["customer_id"], "row_id", ["customer_name", "birth_date", "email"])
     birth_date = typed_fields("raw_customers")["birth_date"].cast("string")
     by_email = F.when(F.col("email").contains("@"), F.concat(F.lit("email "), folded("email")))
     by_person = F.concat(F.lit("born "), birth_date, folded("customer_name"))

@@ -60,8 +60,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file or folder is rewritten: its time, file count and size."""
+    """Text that changes when a file or folder is rewritten: its file count, its size and its first file's time.
+
+    The folder's own time is not used, as object stores keep none.
+    """
     system, location = _locate(spark, path)
-    contents = system.getContentSummary(location)
-    changed = system.getFileStatus(location).getModificationTime()
-    return f"{changed}:{contents.getFileCount()}:{contents.getLength()}"
+    contents, files = system.getContentSummary(location), system.listFiles(location, True)
+    written = files.next().getModificationTime() if files.hasNext() else 0
+    return f"{contents.getFileCount()}:{contents.getLength()}:{written}"

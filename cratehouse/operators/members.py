@@ -21,12 +21,12 @@ def is_known(key: str) -> Column:
     return F.expr(f"{key} <> {UNKNOWN_KEY}")
 
 
-def latest_records(records: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
+def latest_records(records: DataFrame, key: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the record with the greatest ``version``, which must be unique, for each key.
 
     This is an aggregate, not a window, so a key with very many records is reduced before the shuffle.
     """
-    return records.groupBy(key).agg(*[F.expr(f"max_by({name}, {version}) AS {name}") for name in columns])
+    return records.groupBy(*key).agg(*[F.expr(f"max_by({name}, {version}) AS {name}") for name in columns])
 
 
 def with_unknown_member(dimension: DataFrame, key: str) -> DataFrame:

@@ -6,11 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse import filesystem
 from cratehouse.errors import require_equal
 from cratehouse.session import side_by_side
 from cratehouse.sources.databases import DatabaseTable, stage_sales_table
-from cratehouse.sources.deliveries import quarantine_of, stage_delivery
+from cratehouse.sources.deliveries import quarantine_of, stage_input
 from cratehouse.sources.flat_files import decode_stock
 from cratehouse.sources.inputs import SCHEMAS, Inputs
 from cratehouse.sources.store import TableStore
@@ -27,21 +26,20 @@ def stage_sources(
 
     Deliveries land as their records. A sales table named in ``databases`` is taken from there.
     """
-    if filesystem.is_same(staging.spark, inputs.folder, staging.folder):
-        raise ValueError("the staging folder must not be the input folder, which it would overwrite")
+    inputs.require_apart_from(staging.folder)
 
     def stage(name: str) -> None:
         if databases and name in databases:
             stage_sales_table(staging, name, databases[name])
         elif name in DECODERS:
-            stage_delivery(staging, name, DECODERS[name](inputs.read(name)))
+            stage_input(inputs, staging, name, DECODERS[name])
         else:
             source = inputs.read(name)
             staging.write(
                 name, source, check=lambda copy: require_equal(f"rows of {name}", copy.count(), source.count())
             )
 
-    side_by_side(staging.spark, [partial(stage, name) for name in reversed(SCHEMAS)])
+    side_by_side(staging.spark, [partial(stage, name) for name in SCHEMAS])
 
 
 def staging_summary(staging: TableStore) -> DataFrame:

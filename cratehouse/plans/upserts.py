@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratehouse.plans.staging import DECODERS
 from cratehouse.plans.warehouse import WarehouseLoad
 from cratehouse.session import side_by_side
-from cratehouse.sources.deliveries import quarantine_of, stage_delivery
+from cratehouse.sources.deliveries import quarantine_of, stage_input
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
-from cratehouse.sources.workbooks import decode_employees
-from cratehouse.sources.xml_files import decode_customers
 from cratehouse.warehouse.delivered import (
     delivered_customers,
     delivered_employees,
@@ -16,8 +15,6 @@ from cratehouse.warehouse.delivered import (
     without_valid_id,
 )
 
-_DECODERS = {"customer": decode_customers, "employee": decode_employees}
-
 
 def merge_into(store: TableStore, name: str, newer: DataFrame, key: str) -> DataFrame:
     """Merge members into a stored dimension and return it with each member's ``outcome``.
@@ -61,8 +58,7 @@ def _receive(inputs: Inputs, store: TableStore, person: str) -> DataFrame:
     """Stage a delivery, set aside what cannot be merged, and see that there is a dimension to merge into."""
 
     def stage() -> DataFrame:
-        files = f"{person}_files"
-        records, _ = stage_delivery(store, files, _DECODERS[person](inputs.read(files)))
+        records, _ = stage_input(inputs, store, f"{person}_files", DECODERS[f"{person}_files"])
         store.write(quarantine_of(f"{person}_records"), without_valid_id(records, f"{person}_id"))
         return records
 

@@ -17,6 +17,7 @@ from cratehouse.errors import require_equal
 from cratehouse.operators.running import running_totals
 from cratehouse.scratch import cached
 from cratehouse.session import side_by_side
+from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
 _RECORDS_PER_BATCH = 10_000
@@ -97,3 +98,11 @@ def stage_delivery(store: TableStore, name: str, decoded: DataFrame) -> tuple[Da
         parts = zip((name, quarantine_of(name)), split_rejects(decoded), counts)
         staged, quarantined = side_by_side(store.spark, [partial(write, *part) for part in parts])
     return staged, quarantined
+
+
+def stage_input(
+    inputs: Inputs, store: TableStore, name: str, decode: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Decode and stage the delivery that an input folder holds under ``name``."""
+    inputs.require_apart_from(store.folder)
+    return stage_delivery(store, name, decode(inputs.read(name)))

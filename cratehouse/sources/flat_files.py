@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.sources.deliveries import stage_delivery
+from cratehouse.sources.deliveries import stage_input
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
@@ -43,7 +43,7 @@ def decode_stock(files: DataFrame) -> DataFrame:
 
 def run_scan_flat_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the delivered stock files and return all their lines, a quarantined one as ``corrupt_line``."""
-    decoded = decode_stock(Inputs(spark, data_dir).read("stock_files"))
-    staged, quarantined = stage_delivery(TableStore.at(spark, output_dir), "stock_files", decoded)
+    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
+    staged, quarantined = stage_input(inputs, store, "stock_files", decode_stock)
     malformed = quarantined.select("file_id", "line_no", "corrupt_line")
     return staged.unionByName(malformed, allowMissingColumns=True)

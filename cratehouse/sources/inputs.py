@@ -72,12 +72,17 @@ class Inputs:
         """One input as a table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """One input as a stream of the Parquet files that are or arrive in it."""
+    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
+        """One input as a stream of the Parquet files that are or arrive in it. A backlog takes several batches."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only if its path is a pattern, hence the braces.
         return reader.parquet(table_path(self.folder, f"{{{name}}}"))
 
+    def require_apart_from(self, folder: str) -> None:
+        """Refuse to stage into the input folder: a staged table has the name of its input and would replace it."""
+        if filesystem.is_same(self.spark, self.folder, folder):
+            raise ValueError(f"{folder} holds the inputs and cannot also take the staged tables")
+
     def validate(self, names: Iterable[str]) -> None:
         """Fail if a declared column is missing or has another type; a plain read would give nulls."""
         side_by_side(self.spark, [partial(self._validate, name) for name in names])

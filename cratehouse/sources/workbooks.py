@@ -15,7 +15,7 @@ from zipfile import BadZipFile, ZipFile
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from cratehouse.sources.deliveries import decode_files, stage_delivery
+from cratehouse.sources.deliveries import decode_files, stage_input
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
@@ -50,8 +50,8 @@ def decode_employees(files: DataFrame) -> DataFrame:
 
 def run_scan_excel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the delivered employee workbooks, quarantine the unreadable ones and return the records."""
-    decoded = decode_employees(Inputs(spark, data_dir).read("employee_files"))
-    staged, _ = stage_delivery(TableStore.at(spark, output_dir), "employee_files", decoded)
+    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
+    staged, _ = stage_input(inputs, store, "employee_files", decode_employees)
     return staged
 
 

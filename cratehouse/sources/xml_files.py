@@ -10,7 +10,7 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.functions.text import blank_to_null
-from cratehouse.sources.deliveries import decode_files, stage_delivery
+from cratehouse.sources.deliveries import decode_files, stage_input
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
@@ -55,6 +55,6 @@ def decode_customers(files: DataFrame) -> DataFrame:
 
 def run_scan_xml(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the delivered customer documents, quarantine the unreadable ones and return the records."""
-    decoded = decode_customers(Inputs(spark, data_dir).read("customer_files"))
-    staged, _ = stage_delivery(TableStore.at(spark, output_dir), "customer_files", decoded)
+    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
+    staged, _ = stage_input(inputs, store, "customer_files", decode_customers)
     return staged

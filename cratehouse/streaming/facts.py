@@ -1,6 +1,5 @@
 """Feeding the facts continuously, by the same rules as the full load."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,10 @@ from cratehouse.sources.deliveries import quarantine_of, split_rejects
 from cratehouse.sources.flat_files import decode_stock
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
-from cratehouse.streaming.sinks import BATCH_COLUMN, FILES_PER_BATCH, append_batch, declare_log, start
+from cratehouse.streaming.sinks import BATCH_COLUMN, append_batch, declare_log, start
 from cratehouse.warehouse.delivered import with_typed_ids
 from cratehouse.warehouse.facts import FACT_SALES_COLUMNS, FACT_SALES_SCHEMA, fact_stock
-from cratehouse.warehouse.lookups import Lookups, StagedLookups
+from cratehouse.warehouse.lookups import Lookups, StagedLookups, reopened
 from cratehouse.warehouse.sales import conform_current
 from cratehouse.warehouse.star import Star
 
@@ -31,7 +30,7 @@ def start_sales_fact(sales: DataFrame, lookups: Lookups, store: TableStore, ever
     """
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        append_batch(store, LIVE_SALES, Star(lines, replace(lookups)).sales(*FACT_SALES_COLUMNS), batch_id)
+        append_batch(store, LIVE_SALES, Star(lines, reopened(lookups)).sales(*FACT_SALES_COLUMNS), batch_id)
 
     declare_log(store, LIVE_SALES, StructType.fromDDL(FACT_SALES_SCHEMA), ["sale_year"])
     return start(conform_current(sales), store, LIVE_SALES, write, every)
@@ -59,13 +58,13 @@ def start_stock_fact(
 def run_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the live system's sales into a stored fact and return it."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
-    start_sales_fact(inputs.stream("sales_current", FILES_PER_BATCH), StagedLookups(inputs), store).awaitTermination()
+    start_sales_fact(inputs.stream("sales_current"), StagedLookups(inputs), store).awaitTermination()
     return store.read(LIVE_SALES).drop(BATCH_COLUMN)
 
 
 def run_stock_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the delivered stock files into a stored fact and return it."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
-    files = inputs.stream("stock_files", FILES_PER_BATCH)
+    files = inputs.stream("stock_files")
     start_stock_fact(files, StagedLookups(inputs).products, store).awaitTermination()
     return store.read(LIVE_STOCK).drop(BATCH_COLUMN)

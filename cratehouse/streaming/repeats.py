@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
-from cratehouse.streaming.sinks import BATCH_COLUMN, FILES_PER_BATCH, append_batch, declare_log, start
+from cratehouse.streaming.sinks import BATCH_COLUMN, append_batch, declare_log, start
 
 DISTINCT_LINES = "distinct_sales_lines"
 
@@ -39,7 +39,7 @@ def start_distinct_lines(sales: DataFrame, store: TableStore, every: str | None
 def run_distinct_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the live system's sales into a stored table without repeats and return it."""
     store = TableStore.at(spark, output_dir)
-    start_distinct_lines(Inputs(spark, data_dir).stream("sales_current", FILES_PER_BATCH), store).awaitTermination()
+    start_distinct_lines(Inputs(spark, data_dir).stream("sales_current"), store).awaitTermination()
     return store.read(DISTINCT_LINES).select(*IDENTITY)
 
 

@@ -9,9 +9,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cratehouse.sources.store import TableStore
 
-# Bounds one micro-batch when a stream starts on a large backlog; the rest follows in further batches.
-FILES_PER_BATCH = 10_000
-
 BATCH_COLUMN = "stream_batch"
 
 
@@ -39,12 +36,3 @@ def declare_log(store: TableStore, name: str, schema: StructType, partition_by:
 def append_batch(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
     """Add rows to a table in partitions that belong to this batch alone."""
     store.replace_partitions(name, rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
-
-
-def upsert_batch(store: TableStore, name: str, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
-    """Add or replace rows by their non-null ``key``. Only their partitions are rewritten, and returned."""
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return rows.unionByName(stored.join(rows, list(key), "left_anti"))
-
-    return store.revise(name, store.partitions_of(name, rows), merge, step=str(batch_id))

@@ -13,7 +13,7 @@ from cratehouse.functions.measures import totals_of
 from cratehouse.scratch import cached
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
-from cratehouse.streaming.sinks import FILES_PER_BATCH, start
+from cratehouse.streaming.sinks import start
 
 SPELLS = "buying_spells"
 
@@ -47,7 +47,7 @@ def start_buying_spells(
 def run_buying_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the live system's sales into a stored table of buying spells and return it."""
     store = TableStore.at(spark, output_dir)
-    start_buying_spells(Inputs(spark, data_dir).stream("sales_current", FILES_PER_BATCH), store).awaitTermination()
+    start_buying_spells(Inputs(spark, data_dir).stream("sales_current"), store).awaitTermination()
     return store.read(SPELLS).drop(*_PARTITIONS)
 
 

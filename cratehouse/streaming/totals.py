@@ -1,20 +1,25 @@
 """Running totals of the live sales: by day and category, and by month and seller.
 
-Spark keeps the totals as streaming state, after adding them up within each task, and hands on those
-that a batch changed. A late sale simply changes the total of its own day or month once more.
+Sales are added up within each task before anything is shuffled. A late sale simply changes the total of its
+own day or month once more, and only the partitions with a changed total are rewritten.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from cratehouse.operators.members import is_known
+from cratehouse.functions.measures import MONEY, totals_of
+from cratehouse.operators.members import is_known, latest_records
 from cratehouse.operators.windows import top_k_per_group
 from cratehouse.scratch import cached
+from cratehouse.session import temporary_settings
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
-from cratehouse.streaming.sinks import FILES_PER_BATCH, start, upsert_batch
-from cratehouse.warehouse.lookups import Lookups, StagedLookups
+from cratehouse.streaming.sinks import start
+from cratehouse.warehouse.lookups import Lookups, StagedLookups, reopened
 from cratehouse.warehouse.sales import CURRENT, CURRENT_COLUMNS, conform_current, conform_sales
 from cratehouse.warehouse.star import MEASURES, Star
 
@@ -22,58 +27,75 @@ DAILY_SALES = "daily_category_sales"
 SELLER_MONTHS = "seller_months"
 LEADERBOARD = "seller_leaderboard"
 
+_SELLER_MONTHS_SCHEMA = f"period date, employee_key bigint, amount {MONEY}"
+_LEADERBOARD_SCHEMA = f"period date, position int, employee_key bigint, amount {MONEY}"
+
+# Every partition of streaming state is committed in every batch, and a year has only some 2,000 daily totals.
+_STATE_PARTITIONS = 4
+
 
 def start_daily_category_sales(
     sales: DataFrame, lookups: Lookups, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily totals by category; ``late_lines`` were recorded over 24 hours after the sale."""
+    """Keep daily totals by category; ``late_lines`` were recorded over 24 hours after the sale.
+
+    The calendar bounds these totals, so Spark keeps them as streaming state and hands on those that change.
+    """
     lateness = {"late_lines": "int(recorded_at > sold_on + INTERVAL 24 HOURS)"}
     lines = conform_sales(sales.where("sold_on IS NOT NULL"), CURRENT, CURRENT_COLUMNS | lateness)
-    key = ["sale_date", "category"]
-    totals = Star(lines, lookups).totals([*key, "sale_year"], ["line_count", "late_lines", *MEASURES])
+    key, measures = ["sale_date", "category", "sale_year"], ["line_count", "late_lines", *MEASURES]
+    totals = Star(lines, lookups).totals(key, measures)
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        versions = stored.withColumn("version", F.lit(0)).unionByName(changed.withColumn("version", F.lit(1)))
+        return latest_records(versions, key, "version", measures)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
-            upsert_batch(store, DAILY_SALES, changed, key, batch_id)
+            years = store.partitions_of(DAILY_SALES, changed)
+            store.revise(DAILY_SALES, years, partial(upsert, changed=changed), step=str(batch_id))
 
     store.ensure(DAILY_SALES, totals.schema, ["sale_year"])
-    return start(totals, store, DAILY_SALES, write, every)
+    # A query keeps the settings that it starts with.
+    with temporary_settings(sales.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return start(totals, store, DAILY_SALES, write, every)
 
 
 def start_seller_leaderboard(
     sales: DataFrame, lookups: Lookups, store: TableStore, every: str | None = None, places: int = 10
 ) -> StreamingQuery:
-    """Keep each month's best sellers. All totals are stored, since a return can let anyone onto the list."""
-    lines = conform_current(sales.where("sold_on IS NOT NULL AND seller IS NOT NULL"))
-    key = ["period", "employee_key"]
-    totals = Star(lines, lookups).totals(["sale_month", "employee_id"], ["amount"]).toDF(*key, "amount")
+    """Keep each month's best sellers.
 
-    def leaders(months: DataFrame) -> DataFrame:
-        listed = months.join(lookups.employees.where(is_known("employee_key")), "employee_key", "left_semi")
-        best = top_k_per_group(listed, ["period"], [F.desc("amount"), "employee_key"], places)
-        return best.selectExpr("period", "rank AS position", "employee_key", "amount")
+    A return can let anyone onto the list, so every seller's monthly total is needed. These grow with the staff,
+    and are kept in a table that each batch adds to instead of in streaming state.
+    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            touched = upsert_batch(store, SELLER_MONTHS, changed, key, batch_id)
-        store.replace_partitions(LEADERBOARD, leaders(touched))
+    def write(lines: DataFrame, batch_id: int) -> None:
+        sold = Star(lines, reopened(lookups)).totals(["sale_month", "employee_key"], ["amount"])
+        with cached(sold.where(is_known("employee_key")).withColumnRenamed("sale_month", "period")) as added:
+            months = store.revise(
+                SELLER_MONTHS,
+                store.partitions_of(SELLER_MONTHS, added),
+                lambda stored: stored.unionByName(added).groupBy("period", "employee_key").agg(*totals_of("amount")),
+                step=str(batch_id),
+            )
+        best = top_k_per_group(months, ["period"], [F.desc("amount"), "employee_key"], places)
+        store.replace_partitions(LEADERBOARD, best.withColumnRenamed("rank", "position"))
 
-    store.ensure(SELLER_MONTHS, totals.schema, ["period"])
-    store.ensure(LEADERBOARD, leaders(store.read(SELLER_MONTHS)).schema, ["period"])
-    return start(totals, store, LEADERBOARD, write, every)
+    store.ensure(SELLER_MONTHS, StructType.fromDDL(_SELLER_MONTHS_SCHEMA), ["period"])
+    store.ensure(LEADERBOARD, StructType.fromDDL(_LEADERBOARD_SCHEMA), ["period"])
+    return start(conform_current(sales.where("sold_on IS NOT NULL")), store, LEADERBOARD, write, every)
 
 
 def run_daily_category_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the live system's sales into stored daily totals by category and return them."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
-    sales = inputs.stream("sales_current", FILES_PER_BATCH)
-    start_daily_category_sales(sales, StagedLookups(inputs), store).awaitTermination()
+    start_daily_category_sales(inputs.stream("sales_current"), StagedLookups(inputs), store).awaitTermination()
     return store.read(DAILY_SALES).drop("sale_year")
 
 
 def run_seller_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the live system's sales into a stored list of each month's ten best sellers and return it."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
-    sales = inputs.stream("sales_current", FILES_PER_BATCH)
-    start_seller_leaderboard(sales, StagedLookups(inputs), store).awaitTermination()
+    start_seller_leaderboard(inputs.stream("sales_current"), StagedLookups(inputs), store).awaitTermination()
     return store.read(LEADERBOARD)

@@ -4,7 +4,7 @@ The expressions see a sales line together with whatever has been joined to it. A
 columns are named ``<dimension>__<column>``, and are null where the line found no member.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -96,20 +96,23 @@ AGGREGATES = {
 }
 
 
+def roll_ups(measures: Iterable[str]) -> dict[str, Recipe]:
+    """How to total measures that the rows have as columns, be those rows sales or totals already."""
+
+    def roll_up(measure: str) -> Column:
+        extreme = {"first_sale": F.min, "last_sale": F.max}.get(measure)
+        return extreme(measure) if extreme else totals_of(measure)[0]
+
+    return {measure: Recipe("nothing", partial(roll_up, measure)) for measure in measures}
+
+
 def aggregates_for(carried: Collection[str]) -> dict[str, Recipe]:
-    """How to total each measure of lines that have the ``carried`` columns, be they sales or totals already."""
-    recipes = dict(AGGREGATES)
-    if "unit_price" in carried:
-        recipes["priced_lines"] = recipes["priced_lines"]._replace(needs="nothing")
-    recipes |= {name: Recipe("nothing", partial(_rolled_up, name)) for name in carried}
+    """Every measure of lines that have the ``carried`` columns, each by its cheapest route."""
+    recipes = AGGREGATES | roll_ups(carried)
     # Multiplying two narrow columns again is faster than reading and adding their wide product.
-    if "quantity" in carried and "unit_price" in carried:
+    if "unit_price" in carried:
         recipes["amount"] = Recipe("nothing", lambda: total_amount("quantity", "rint(double(unit_price) * 100)"))
-    if "quantity" in carried and "volume_cm3" in carried:
+        recipes["priced_lines"] = Recipe("nothing", AGGREGATES["priced_lines"].expression)
+    if "volume_cm3" in carried:
         recipes["liters"] = Recipe("nothing", lambda: total_liters("quantity", "volume_cm3"))
     return recipes
-
-
-def _rolled_up(measure: str) -> Column:
-    extreme = {"first_sale": F.min, "last_sale": F.max}.get(measure)
-    return extreme(measure) if extreme else totals_of(measure)[0]

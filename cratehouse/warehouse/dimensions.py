@@ -32,7 +32,7 @@ def dim_date(spark: SparkSession, years: Years = CALENDAR_YEARS) -> DataFrame:
 def known_customers(records: DataFrame, version: str = "row_id") -> DataFrame:
     """Each customer's latest record, cleaned, with its ``geo_id`` still unresolved."""
     columns = ["customer_name", "customer_type", "birth_date", "geo_id"]
-    latest = latest_records(records.where(names_somebody("customer_id")), "customer_id", version, columns)
+    latest = latest_records(records.where(names_somebody("customer_id")), ["customer_id"], version, columns)
     typed = typed_fields("raw_customers")
     type_label = F.lit(UNKNOWN)
     for code, meaning in CUSTOMER_TYPES.items():
@@ -62,7 +62,7 @@ def dim_customer(records: DataFrame, geography: DataFrame) -> DataFrame:
 def known_employees(records: DataFrame, version: str = "row_id") -> DataFrame:
     """Each employee's latest record, cleaned."""
     columns = ["employee_name", "gender", "birth_date", "hire_date"]
-    latest = latest_records(records.where(names_somebody("employee_id")), "employee_id", version, columns)
+    latest = latest_records(records.where(names_somebody("employee_id")), ["employee_id"], version, columns)
     typed = typed_fields("raw_employees")
     return latest.select(
         F.col("employee_id").alias("employee_key"),

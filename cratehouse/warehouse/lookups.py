@@ -3,7 +3,7 @@
 Nothing is opened until a query needs it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -91,6 +91,11 @@ class StoredLookups:
 Lookups = StagedLookups | StoredLookups
 
 
+def reopened(lookups: Lookups) -> Lookups:
+    """The same lookups, seeing their tables as they are now."""
+    return replace(lookups)
+
+
 def lookups_for(store: TableStore, staged: Inputs) -> Lookups:
     """What to key new sales against: the store's dimensions if it has them all, else the staged lists."""
     loaded = all(map(store.is_ready, ("dim_product", "dim_customer", "dim_employee")))

@@ -96,7 +96,8 @@ class Star:
         """
         large = [person for person, members in self._people(by).items() if not members_fit_broadcast(members)]
         if not large:
-            return self._aggregate(self._join_people(by, skewed_like=self.lines), by, measures)
+            sums = _choose(measures, columns.aggregates_for(self.lines.columns))
+            return self._aggregate(self._join_people(by, skewed_like=self.lines), by, sums)
 
         deferred = {name for name, recipe in self._recipes(by).items() if recipe.needs in large}
         grain = ({*by} - deferred) | {self._link(person) for person in large}
@@ -106,7 +107,7 @@ class Star:
         # One member can still hold most of the totals if these are kept apart by invoice or by partner.
         still_skewed = len(grain & columns.UNBOUNDED) > 1
         joined = summary._join_people(by, skewed_like=self.lines if still_skewed else None)
-        return summary._aggregate(joined, by, measures)
+        return summary._aggregate(joined, by, columns.roll_ups(measures))
 
     def series(self, by: Sequence[str], measures: Sequence[str], years: Years, grain: str = "month") -> DataFrame:
         """Totals for every ``period`` of ``years``, empty ones as 0, for each ``by`` that has a sale."""
@@ -157,8 +158,7 @@ class Star:
             rows = join_prices(rows.drop("unit_price"), self.lookups.prices, on=product, oldest_as_fallback=True)
         return rows
 
-    def _aggregate(self, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        sums = _choose(measures, columns.aggregates_for(self.lines.columns))
+    def _aggregate(self, rows: DataFrame, by: Sequence[str], sums: Mapping[str, Recipe]) -> DataFrame:
         rows = self._join_catalogue(rows, [*self._recipes(by).values(), *sums.values()])
         return rows.groupBy(*self._columns(by)).agg(*[recipe.expression().alias(name) for name, recipe in sums.items()])
 

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from cratehouse import TableStore, build_session
 from cratehouse.operators.sizes import BROADCAST_LIMIT_SETTING
 from cratehouse.plans.warehouse import load_warehouse
+from cratehouse.session import temporary_settings
 from tests import awkward
-from tests.support import session_settings, write_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -77,5 +78,5 @@ def warehouse(loaded: TableStore, tmp_path: Path) -> TableStore:
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Make every join take the route that it takes when its tables are too large to broadcast."""
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

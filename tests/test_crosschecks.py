@@ -19,9 +19,10 @@ from cratehouse.analytics import (
 from cratehouse.models import demand, regressions, substitution
 from cratehouse.plans import append, repairs, warehouse
 from cratehouse.reports import customers, products, regions, sales, sellers, stock
+from cratehouse.session import temporary_settings
 from cratehouse.sources import flat_files
 from cratehouse.streaming import facts, repeats, spells, totals
-from tests.support import assert_agrees, session_settings
+from tests.support import assert_agrees
 
 STATEMENTS = {
     flat_files.run_scan_flat_file: "sources/stock_lines",
@@ -166,5 +167,5 @@ def test_when_no_table_fits_a_broadcast(spark, awkward_dir, nothing_is_small, jo
 @each(extracts.run_described_sales, totals.run_daily_category_sales, spells.run_buying_spells)
 def test_in_another_time_zone_and_without_ansi_mode(spark, awkward_dir, job):
     settings = {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"}
-    with session_settings(spark, settings):
+    with temporary_settings(spark, settings):
         assert_agrees(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])

@@ -13,6 +13,7 @@ from cratehouse.reports.stock import run_stock_inbound
 from cratehouse.sources.deliveries import quarantine_of
 from cratehouse.sources.inputs import TABLE_SCHEMAS, table_path
 from cratehouse.sources.store import TableStore
+from cratehouse.sources.xml_files import run_scan_xml
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS
 from cratehouse.warehouse.star import Star
 from tests import awkward
@@ -34,9 +35,10 @@ def test_staging_keeps_every_value_and_a_rerun_replaces_it(spark, small_dir, awk
         assert_rows(TableStore(spark, str(tmp_path)).read(name), awkward.TABLES[name])
 
 
-def test_staging_refuses_to_overwrite_its_inputs(spark, tmp_path):
-    with pytest.raises(ValueError):
-        load_staging(spark, write_inputs(tmp_path), f"file:{tmp_path}/")
+@pytest.mark.parametrize("job", [load_staging, run_scan_xml])
+def test_staging_refuses_to_overwrite_its_inputs(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="holds the inputs"):
+        job(spark, write_inputs(tmp_path), f"file:{tmp_path}/")
 
 
 def test_the_loaded_tables_follow_the_model_and_nameless_records_are_quarantined(loaded, awkward_dir):

@@ -21,7 +21,8 @@ from cratehouse.operators.running import cumulative_share, exact_percentiles, ru
 from cratehouse.operators.series import fill_periods
 from cratehouse.operators.windows import change_of, top_k_per_group
 from cratehouse.periods import Years
-from tests.support import assert_rows, plan_of, session_settings
+from cratehouse.session import temporary_settings
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture(autouse=True, scope="module")
@@ -31,7 +32,7 @@ def many_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     }
-    with session_settings(spark, apart):
+    with temporary_settings(spark, apart):
         yield
 
 
@@ -65,7 +66,7 @@ def test_lookup_spreads_a_hot_key_and_null_keys_even_if_their_rows_are_identical
     thirds = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS who"
     rows = spark.range(90_000, numPartitions=32).selectExpr(thirds)
     members = spark.range(4_000).selectExpr("id AS member", "id * 2 AS value")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = lookup(rows, members, "who", "member")
         per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
         plain = rows.join(members, F.expr("who = member"), "left")

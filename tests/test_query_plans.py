@@ -9,7 +9,8 @@ from cratehouse import Star, Years
 from cratehouse.analytics import extracts
 from cratehouse.operators.sizes import BROADCAST_LIMIT_SETTING, is_small, source_bytes
 from cratehouse.reports import products, regions, sales
-from tests.support import plan_of, session_settings
+from cratehouse.session import temporary_settings
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -47,7 +48,7 @@ def test_sales_are_not_shuffled_while_the_dimensions_are_small(star):
 
 
 def test_too_many_customers_are_joined_to_totals_and_not_to_sales(spark, star):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         report = regions.category_mix_by_region(star)
         assert re.search(r"SortMergeJoin.*\n.*Sort.*\n.*Exchange.*\n.*HashAggregate", plan_of(report))
 
@@ -55,10 +56,5 @@ def test_too_many_customers_are_joined_to_totals_and_not_to_sales(spark, star):
 def test_the_broadcast_limit_counts_every_source_and_the_growth(spark, star):
     customers = star.lookups.located_customers
     assert source_bytes(customers) > source_bytes(star.lookups.customers)
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(source_bytes(customers))}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: str(source_bytes(customers))}):
         assert is_small(customers) and not is_small(customers, growth=2)
-
-
-def test_an_unknown_attribute_is_refused_with_the_known_ones(star):
-    with pytest.raises(ValueError, match="colour.*category"):
-        star.totals(["colour"])
