@@ -52,8 +52,7 @@ def frequent_product_sets(
     baskets = materialize(invoice_baskets(star), "baskets")
     invoices = baskets.count()
     needed = max(ceil(invoices * min_support), min_invoices)
-    sets = frequent_sets(baskets.where("size(products) > 1"), "products", needed, max_size)
-    return sets.where("size(items) > 1").selectExpr(
+    return frequent_sets(baskets, "products", needed, max_size).selectExpr(
         "array_join(CAST(items AS array<string>), ',') AS products",
         "size(items) AS set_size",
         "baskets AS invoices",

@@ -59,15 +59,15 @@ def pair_totals(baskets: DataFrame, items: str, weights: str | None = None) -> D
 def frequent_sets(
     baskets: DataFrame, items: str, min_baskets: int, max_size: int, sets_per_pass: int = SETS_PER_PASS
 ) -> DataFrame:
-    """Every set of up to ``max_size`` ``items``, ascending, with the exact number of ``baskets`` holding it.
+    """Every set of 2 to ``max_size`` ``items``, ascending, with the exact number of ``baskets`` holding it.
 
-    A set is frequent only if it is without its last item, so each size extends the frequent sets of the
-    size before. These are broadcast ``sets_per_pass`` at a time, in as many passes as it takes.
+    A set is frequent only if it still is without its last item, so each size beyond pairs extends the frequent
+    sets of the size before. These are broadcast ``sets_per_pass`` at a time, in as many passes as it takes.
     ``baskets`` is read on every pass and should be a stored table.
     """
-    singles = baskets.selectExpr(f"explode({items}) AS item").selectExpr("array(item) AS items", "1L AS baskets")
-    levels = [_frequent(singles, min_baskets)]
-    for _ in range(max_size - 1):
+    pairs = pair_totals(baskets.where(F.size(items) > 1), items).where("item_a < item_b")
+    levels = [_frequent(pairs.selectExpr("array(item_a, item_b) AS items", "bigint(total) AS baskets"), min_baskets)]
+    for _ in range(max_size - 2):
         shorter = batched((row.items for row in levels[-1].toLocalIterator()), sets_per_pass)
         passes = [_frequent(_count_extensions(baskets, items, np.array(sets)), min_baskets) for sets in shorter]
         if not passes:
@@ -77,12 +77,11 @@ def frequent_sets(
 
 
 def _frequent(counts: DataFrame, min_baskets: int) -> DataFrame:
-    totals = counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-    return materialize(totals.where(F.col("baskets") >= min_baskets), "sets")
+    return materialize(counts.where(F.col("baskets") >= min_baskets), "sets")
 
 
 def _count_extensions(baskets: DataFrame, items: str, sets: np.ndarray) -> DataFrame:
-    """Per block, the baskets that hold one of ``sets`` together with an item greater than its last."""
+    """The number of baskets that hold one of ``sets`` together with each item greater than its last."""
     shared = baskets.sparkSession.sparkContext.broadcast(sets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +107,9 @@ def _count_extensions(baskets: DataFrame, items: str, sets: np.ndarray) -> DataF
                     {"items": pa.ListArray.from_arrays(offsets, longer.ravel()), "baskets": counts[which, added]}
                 )
 
-    return baskets.select(items).mapInArrow(count, "items array<bigint>, baskets bigint")
+    large_enough = baskets.select(items).where(F.size(items) > sets.shape[1])
+    per_block = large_enough.mapInArrow(count, "items array<bigint>, baskets bigint")
+    return per_block.groupBy("items").agg(F.sum("baskets").alias("baskets"))
 
 
 def _cells(baskets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.operators.sizes import is_small, members_fit_broadcast
+from cratehouse.operators.sizes import is_small, members_fit_broadcast, shuffle_partitions
 
 _PROFILE_FRACTION = 0.01
 
@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, members: DataFrame, on: str, key: str, *, profile: D
     if members_fit_broadcast(members):
         return rows.join(F.broadcast(members), matches, "left")
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     hot = F.broadcast(_hot_keys(rows if profile is None else profile, on, partitions))
     ways = F.coalesce("_ways", F.lit(1))
     # The salt is the input partition: it splits even identical rows, and a retried task repeats it.

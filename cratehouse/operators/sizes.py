@@ -1,4 +1,4 @@
-"""Whether a table may be broadcast, decided from the size of its files without running a job."""
+"""How large a table is and whether it may be broadcast, told from its files without running a job."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(table: DataFrame, growth: float = 1) -> bool:
     """Whether a table is within the broadcast limit, if one source row can become ``growth`` rows of it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

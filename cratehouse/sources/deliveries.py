@@ -15,11 +15,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cratehouse.errors import require_equal
 from cratehouse.operators.running import running_totals
+from cratehouse.operators.sizes import shuffle_partitions, source_bytes
 from cratehouse.scratch import cached
 from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
+_BYTES_PER_TASK = 256 * 1024
 _RECORDS_PER_BATCH = 10_000
 
 
@@ -53,7 +55,7 @@ def decode_files(
     fields: Sequence[str],
     damage: tuple[type[Exception], ...],
 ) -> DataFrame:
-    """Apply ``read`` to each file's body in the task that holds it.
+    """Apply ``read`` to each file's body, on the executors.
 
     It returns the file's records, each as its ``number`` and the text of the ``fields``. A file that is empty,
     or for which it raises one of the ``damage`` errors, is rejected with that error as the reason.
@@ -76,7 +78,10 @@ def decode_files(
         for some in batched(rows, _RECORDS_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    return files.select("file_id", "file_name", "body").mapInArrow(decode, from_arrow_schema(schema))
+    # Decoding takes about a second per megabyte, far more than Spark assumes when it sizes a scan's tasks.
+    tasks = min(source_bytes(files) // _BYTES_PER_TASK, shuffle_partitions(files))
+    spread = files.repartition(tasks, "file_id") if tasks > 1 else files
+    return spread.select("file_id", "file_name", "body").mapInArrow(decode, from_arrow_schema(schema))
 
 
 def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -147,7 +147,7 @@ def test_pair_totals_count_and_weigh_like_listing_the_pairs(spark, baskets):
 
 def test_frequent_sets_are_complete_when_they_take_several_passes(spark, baskets):
     common = [sorted(item for item in basket if item < 11 or item == 2**40) for basket in baskets]
-    counts = Counter(subset for basket in common for size in (1, 2, 3, 4) for subset in combinations(basket, size))
+    counts = Counter(subset for basket in common for size in (2, 3, 4) for subset in combinations(basket, size))
     table = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>")
     found = frequent_sets(table, "items", min_baskets=12, max_size=4, sets_per_pass=100)
     assert_rows(found, [(list(subset), count) for subset, count in counts.items() if count >= 12])

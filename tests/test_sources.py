@@ -1,6 +1,7 @@
 """Reading databases and delivered files. All people and damaged files here are made up for the tests."""
 
 import os
+import random
 from uuid import uuid4
 
 import pytest
@@ -14,7 +15,7 @@ from cratehouse.sources.flat_files import decode_lines, run_scan_flat_file
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 from cratehouse.sources.workbooks import EMPLOYEE_COLUMNS, run_scan_excel
-from cratehouse.sources.xml_files import run_scan_xml
+from cratehouse.sources.xml_files import decode_customers, run_scan_xml
 from tests import awkward
 from tests.support import assert_agrees, assert_rows, customer_document, sheet_rows, workbook, write_inputs
 
@@ -63,6 +64,14 @@ def test_a_large_document_and_its_copy_come_back_whole(scan):
     assert_rows(rows, [(file, n + 1, *record) for file in (0, 1) for n, record in enumerate(records)])
 
 
+def test_a_large_delivery_is_decoded_by_several_tasks(spark, tmp_path):
+    draw = random.Random(8)
+    files = [(n, "f", f'<customers><customer id="{draw.randbytes(9000).hex()}"/></customers>') for n in range(100)]
+    decoded = decode_customers(Inputs(spark, write_inputs(tmp_path, customer_files=files)).read("customer_files"))
+    per_task = [count for _, count in decoded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100 and max(per_task) < 50
+
+
 def test_workbook_cells_are_found_by_heading_whatever_their_kind(scan):
     strings = "<si><t>hire_date</t></si><si><r><t>emplo</t></r><r><t>yee_name</t></r></si><si><t>  </t></si>"
     strings += "<si><t> Zoé_x000D_</t><rPh><t>reading aid</t></rPh></si>"
