@@ -21,7 +21,7 @@ from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 
-_BYTES_PER_TASK = 256 * 1024
+_BYTES_PER_TASK = 64 * 1024
 _RECORDS_PER_BATCH = 10_000
 
 
