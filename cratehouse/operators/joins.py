@@ -1,5 +1,6 @@
 """Lookups that stay balanced whatever the size of the dimension and the skew of the keys."""
 
+from collections.abc import Sequence
 from math import ceil
 
 import pyarrow as pa
@@ -10,13 +11,24 @@ from cratehouse.operators.sizes import is_small, members_fit_broadcast, shuffle_
 
 _PROFILE_FRACTION = 0.01
 
+# A hot key's pieces land on partitions at random, so they are cut finer than a partition to even out.
+_PIECES_PER_PARTITION = 8
 
-def lookup(rows: DataFrame, members: DataFrame, on: str, key: str, *, profile: DataFrame | None = None) -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    members: DataFrame,
+    on: str,
+    key: str,
+    *,
+    profile: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Left-join ``members``, which are unique on ``key``, to the column ``on`` of ``rows``.
 
-    Small members are broadcast. Otherwise both sides are shuffled, and the rows of a key that would
-    overfill its partition are dealt over several, each of which gets a copy of the member.
-    ``profile`` can offer a cheaper DataFrame than ``rows`` in which to find those keys.
+    Small members are broadcast. Otherwise both sides are shuffled, and the rows of a key that would overfill
+    its partition are dealt over several, each of which gets a copy of the member. ``profile`` can offer a
+    cheaper DataFrame than ``rows`` in which to find those keys, and ``spread_by`` columns to deal them by.
     """
     matches = F.col(on) == F.col(key)
     if members_fit_broadcast(members):
@@ -24,14 +36,14 @@ def lookup(rows: DataFrame, members: DataFrame, on: str, key: str, *, profile: D
 
     partitions = shuffle_partitions(rows)
     hot = F.broadcast(_hot_keys(rows if profile is None else profile, on, partitions))
-    ways = F.coalesce("_ways", F.lit(1))
-    # The salt is the input partition: it splits even identical rows, and a retried task repeats it.
-    origin = F.spark_partition_id()
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # The input partition is part of the salt: it splits even identical rows, and a retried task repeats it.
+    salt = F.hash(F.spark_partition_id(), *spread_by)
     dealt = rows.join(hot, F.col(on) == F.col("_hot"), "left").select(
-        *rows.columns, F.when(F.col(on).isNull(), origin).otherwise(origin % ways).alias("_salt")
+        *rows.columns, F.when(F.col(on).isNull(), salt).otherwise(F.pmod(salt, pieces)).alias("_salt")
     )
     copied = members.join(hot, F.col(key) == F.col("_hot"), "left").select(
-        *members.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_copy")
+        *members.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_copy")
     )
     if is_small(members, growth=1 / partitions):
         # A partition's members fit in memory, so the rows need not be sorted.
@@ -40,15 +52,14 @@ def lookup(rows: DataFrame, members: DataFrame, on: str, key: str, *, profile: D
 
 
 def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:
-    """Keys that hold more than one shuffle partition's share of the rows, and how many they would fill.
+    """Keys that hold more than one shuffle partition's share of the rows, and the pieces to cut each into.
 
-    There are fewer such keys than partitions. They are estimated, which affects only the balance of
-    the join and never its result.
+    There are fewer such keys than partitions. They are estimated, which affects only the balance of the join
+    and never its result.
     """
     keys = rows.select(on).sample(_PROFILE_FRACTION, seed=0).dropna()
-    largest = keys.rollup(on).count().orderBy(F.desc("count")).take(partitions + 1)
-    everything = max((count for _, count in largest), default=0)
-    ways = {key: ceil(count * partitions / everything) for key, count in largest if key is not None}
-    hot = {key: count for key, count in ways.items() if count > 1}
-    schema = f"_hot {rows.schema[on].dataType.simpleString()}, _ways int"
-    return rows.sparkSession.createDataFrame(pa.table({"_hot": list(hot), "_ways": list(hot.values())}), schema)
+    counts = dict(keys.rollup(on).count().orderBy(F.desc("count")).take(partitions + 1))
+    fair_share = counts.pop(None, 0) / partitions
+    hot = {key: ceil(count / fair_share * _PIECES_PER_PARTITION) for key, count in counts.items() if count > fair_share}
+    schema = f"_hot {rows.schema[on].dataType.simpleString()}, _pieces int"
+    return rows.sparkSession.createDataFrame(pa.table({"_hot": list(hot), "_pieces": list(hot.values())}), schema)

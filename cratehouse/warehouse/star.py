@@ -136,15 +136,15 @@ class Star:
             people["employee"] = self.lookups.employees
         return people
 
-    def _join_people(self, names: Iterable[str], skewed_like: DataFrame | None) -> DataFrame:
+    def _join_people(self, names: Sequence[str], skewed_like: DataFrame | None) -> DataFrame:
         """The lines with their people. Hot ids are looked for in ``skewed_like``; ``None`` means there are none."""
-        rows = self.lines
+        rows, spread_by = self.lines, [name for name in names if name == "invoice_id"]
         for person, dimension in self._people(names).items():
             members, on, key = columns.as_joined(dimension, person), self._link(person), f"{person}__{person}_key"
             if skewed_like is None:
                 rows = rows.join(members, F.col(on) == F.col(key), "left")
             else:
-                rows = lookup(rows, members, on, key, profile=skewed_like)
+                rows = lookup(rows, members, on, key, profile=skewed_like, spread_by=spread_by)
         return rows
 
     def _join_catalogue(self, rows: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:
