@@ -2,7 +2,8 @@
 WITH sales AS (
     SELECT * FROM dated_facts WHERE year = 2009 AND quantity > 0 AND product_key <> -1
 ), sold AS (
-    SELECT product_key, sum(quantity) AS units, coalesce(sum(amount), 0) / sum(quantity) AS price
+    SELECT product_key, sum(quantity) AS units, coalesce(sum(amount), 0) / sum(quantity) AS price,
+           DATE '2009-12-31' - max(sale_date) < 90 AS on_sale
     FROM sales GROUP BY ALL
 ), bought AS (
     SELECT customer_key, category, product_key, count(*) AS lines,
@@ -10,9 +11,9 @@ WITH sales AS (
     FROM sales WHERE customer_key <> -1 GROUP BY customer_key, category, product_key
     QUALIFY others > 0
 ), weights AS (
-    SELECT a.product_key, nullif(b.product_key, a.product_key) AS substitute_key,
+    SELECT a.product_key, CASE WHEN on_sale THEN nullif(b.product_key, a.product_key) END AS substitute_key,
            sum(a.lines * (b.lines - (a.product_key = b.product_key)::INTEGER) / a.others) AS weight
-    FROM bought a JOIN bought b USING (customer_key, category)
+    FROM bought a JOIN bought b USING (customer_key, category) JOIN sold ON sold.product_key = b.product_key
     GROUP BY ALL
 )
 SELECT own.product_key, substitute_key, coalesce(weight / sum(weight) OVER (PARTITION BY own.product_key), 1) AS share,

@@ -40,27 +40,31 @@ def switching_shares(purchases: DataFrame) -> DataFrame:
     )
 
 
-def demand_transfer(star: Star, years: Years = LATEST_YEAR) -> DataFrame:
+def demand_transfer(star: Star, years: Years = LATEST_YEAR, idle_days: int = 90) -> DataFrame:
     """For each product sold in ``years``, the ``share`` of its units that each substitute would take over.
 
-    A buyer who finds the product gone is taken to do what they did on another occasion in that category:
-    buy the other product, or, if it was this one again, go without. That lost part is the row with a null
-    ``substitute_key``, so a product's shares add up to 1; with no repeat buyer all of it counts as lost.
-    ``quantity`` is the units that move, and ``amount_change`` what they gain or lose at mean prices.
+    A buyer who finds the product gone is taken to do what they did on another occasion in that category: buy the
+    other product, or go without if it was this one again or one that has not sold in the last ``idle_days``. That
+    lost part is the row with a null ``substitute_key``, so a product's shares add up to 1; with no repeat buyer all
+    of it counts as lost. ``quantity`` is the units that move, ``amount_change`` what they gain at mean prices.
     """
     sales = star.during(years).where("quantity > 0")
-    purchases = sales.totals(["customer_key", "category", "product_key"], ["line_count"])
-    moved = materialize(switching_shares(purchases.where(is_known("customer_key") & is_known("product_key"))), "moved")
-    sold = sales.totals(["product_key"], ["quantity", "amount"]).where(is_known("product_key"))
-    products = materialize(sold.selectExpr("product_key", "quantity", "double(amount) / quantity AS price"), "sold")
+    sold = sales.totals(["product_key"], ["quantity", "amount", "last_sale"]).where(is_known("product_key"))
+    products = materialize(sold.withColumn("price", F.expr("double(amount) / quantity")), "sold")
+    on_sale = products.where(f"last_sale > DATE'{years.end}' - {idle_days}")
+    substitutes = on_sale.selectExpr("product_key AS substitute_key", "price AS substitute_price")
 
-    lost = products.join(moved, "product_key", "left").groupBy("product_key")
-    lost = lost.agg(F.expr("greatest(1 - coalesce(sum(share), 0), 0) AS share"))
-    substitutes = products.selectExpr("product_key AS substitute_key", "price AS substitute_price")
+    purchases = sales.totals(["customer_key", "category", "product_key"], ["line_count"])
+    switches = switching_shares(purchases.where(is_known("customer_key") & is_known("product_key")))
+    moved = materialize(switches.join(substitutes, "substitute_key"), "moved")
+    lost = (
+        products.join(moved, "product_key", "left")
+        .groupBy("product_key")
+        .agg(F.expr("greatest(1 - coalesce(sum(share), 0), 0) AS share"))
+    )
     return (
         moved.unionByName(lost, allowMissingColumns=True)
         .join(products, "product_key")
-        .join(substitutes, "substitute_key", "left")
         .selectExpr(
             "product_key",
             "substitute_key",

@@ -27,26 +27,32 @@ class StagedLookups:
 
     @cached_property
     def calendar(self) -> DataFrame:
+        """One row per day."""
         return dimensions.dim_date(self.staged.spark)
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One row per customer; the geography need not be there."""
         return dimensions.known_customers(self.staged.read("raw_customers"))
 
     @cached_property
     def located_customers(self) -> DataFrame:
+        """The customers with their state and region."""
         return dimensions.join_geography(self.customers, self.staged.read("raw_geography"))
 
     @cached_property
     def employees(self) -> DataFrame:
+        """One row per seller."""
         return dimensions.known_employees(self.staged.read("raw_employees"))
 
     @cached_property
     def products(self) -> DataFrame:
+        """One row per product, with its category and presentation."""
         return dimensions.known_products(self.staged.read("raw_products"))
 
     @cached_property
     def prices(self) -> DataFrame:
+        """The price history."""
         prices = self.staged.read("raw_prices").where(names_somebody("product_id"))
         if self.prices_entered_before is None:
             return prices
@@ -62,27 +68,33 @@ class StoredLookups:
 
     @cached_property
     def calendar(self) -> DataFrame:
+        """One row per day."""
         return self.store.read("dim_date")
 
     @cached_property
     def customers(self) -> DataFrame:
+        """One row per customer; the geography need not be there."""
         return self.store.read("dim_customer")
 
     @property
     def located_customers(self) -> DataFrame:
+        """The customers with their state and region."""
         return self.customers
 
     @cached_property
     def employees(self) -> DataFrame:
+        """One row per seller."""
         return self.store.read("dim_employee")
 
     @cached_property
     def products(self) -> DataFrame:
+        """One row per product, with its category and presentation."""
         tables = map(self.store.read, ("dim_product", "dim_category", "dim_presentation"))
         return dimensions.flatten_products(*tables)
 
     @cached_property
     def prices(self) -> DataFrame:
+        """The price history."""
         if self.staged is None:
             raise ValueError("the warehouse keeps no price history; pass the staged tables as well")
         return StagedLookups(self.staged).prices

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cratehouse import Star
+from cratehouse import Star, Years
 from cratehouse.models import demand, lapse, recommendations, regressions, segments, substitution
 from tests import awkward
 from tests.support import ask, assert_rows, write_inputs
@@ -164,8 +164,38 @@ def test_suggestions_are_new_to_the_customer_and_beat_the_best_sellers(star, med
 
 
 def test_demand_moves_to_what_its_buyers_also_take_and_loyal_demand_is_lost(spark, tmp_path):
-    beer, other_beer, cola, day = 0, 5, 1, date(2009, 5, 5)
-    switcher, loyalist = [(day, 1, beer, 1), (day, 1, other_beer, 1)], [(day, 2, beer, 3)] * 3 + [(day, 2, cola, 4)]
-    found = substitution.demand_transfer(_star_of(spark, tmp_path, switcher + loyalist)).drop("amount_change")
+    beer, other_beer, cola, withdrawn_cola, day = 0, 5, 1, 9, date(2009, 12, 5)
+    switcher, loyalist = [(day, 1, beer, 1), (day, 1, other_beer, 1)], [(day, 2, beer, 3)] * 3
+    colas = [(date(2009, 2, 1), 2, withdrawn_cola, 6), (day, 2, cola, 4)]
+    found = substitution.demand_transfer(_star_of(spark, tmp_path, switcher + loyalist + colas)).drop("amount_change")
     from_beer = [(beer, other_beer, 0.25, 2.5), (beer, None, 0.75, 7.5)]
-    assert_rows(found, [*from_beer, (other_beer, beer, 1.0, 1.0), (other_beer, None, 0.0, 0.0), (cola, None, 1.0, 4.0)])
+    from_other_beer = [(other_beer, beer, 1.0, 1.0), (other_beer, None, 0.0, 0.0)]
+    from_colas = [(cola, None, 1.0, 4.0), (withdrawn_cola, cola, 1.0, 6.0), (withdrawn_cola, None, 0.0, 0.0)]
+    assert_rows(found, from_beer + from_other_beer + from_colas)
+
+
+def test_substitutes_are_what_the_buyers_of_withdrawn_products_went_on_to_buy(spark, large_dir):
+    afterwards = """
+        WITH bought AS (FROM dated_facts WHERE quantity > 0 AND -1 NOT IN (customer_key, product_key)),
+        former AS (
+            SELECT product_key AS withdrawn, customer_key, category FROM bought
+            QUALIFY max(year) OVER (PARTITION BY product_key) < 2009),
+        later AS (
+            SELECT customer_key, category, product_key, 1 / count(*) OVER (PARTITION BY customer_key, category) AS part
+            FROM bought WHERE year = 2009)
+        SELECT withdrawn, product_key, sum(part) / sum(sum(part)) OVER (PARTITION BY withdrawn)
+        FROM former JOIN later USING (customer_key, category) GROUP BY withdrawn, product_key"""
+    market_shares = """
+        WITH sold AS (SELECT category, product_key, count(*) AS lines FROM dated_facts WHERE year < 2009 GROUP BY ALL)
+        SELECT a.product_key, b.product_key, b.lines FROM sold a JOIN sold b USING (category)"""
+    observed = {(withdrawn, substitute): share for withdrawn, substitute, share in ask(large_dir, afterwards)}
+
+    def overlap(guesses, withdrawn):
+        shares = {row[:2]: row[2] for row in guesses if row[0] == withdrawn and row[1] not in (None, withdrawn)}
+        return sum(min(share / sum(shares.values()), observed.get(pair, 0)) for pair, share in shares.items())
+
+    predicted = substitution.demand_transfer(Star.from_staging(spark, large_dir), Years(2006, 2008)).collect()
+    plain = ask(large_dir, market_shares)
+    assert observed
+    for withdrawn in {product for product, _ in observed}:
+        assert overlap(predicted, withdrawn) >= max(0.8, overlap(plain, withdrawn))

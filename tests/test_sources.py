@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratehouse.errors import CheckFailed
+from cratehouse.plans.staging import stage_sources
 from cratehouse.sources import databases
 from cratehouse.sources.databases import DatabaseTable, extract_sales, read_table, stage_sales_table
 from cratehouse.sources.deliveries import quarantine_of, read_files
@@ -138,6 +139,13 @@ def test_sales_are_extracted_value_for_value(spark, awkward_dir, database, tmp_p
         assert_rows(staging.read(name), awkward.TABLES[name])
 
 
+def test_staging_takes_a_sales_table_from_its_database_if_one_is_named(spark, awkward_dir, empty_dir, database):
+    live, staging = database("live", Inputs(spark, awkward_dir).read("sales_current")), TableStore.at(spark, None)
+    stage_sources(Inputs(spark, empty_dir), staging, databases={"sales_current": live})
+    assert_rows(staging.read("sales_current"), awkward.TABLES["sales_current"])
+    assert staging.read("sales_history").isEmpty()
+
+
 def test_connections_are_loaded_evenly_despite_a_stray_and_a_hot_id(spark, database):
     invoice = f"CASE WHEN id = 1 THEN {awkward.LARGEST_ID} WHEN id % 2 = 0 THEN 7 ELSE id - 9000 END AS invoice"
     lines = spark.range(60_000, numPartitions=1).selectExpr(invoice, "int(id) AS item")

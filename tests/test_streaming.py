@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cratehouse.plans.upserts import upsert_dim_customer
 from cratehouse.sources.deliveries import quarantine_of
 from cratehouse.sources.inputs import SCHEMAS, Inputs, table_path
 from cratehouse.sources.store import TableStore
 from cratehouse.streaming import facts, repeats, spells, totals
-from cratehouse.warehouse.lookups import StagedLookups
+from cratehouse.warehouse.lookups import StagedLookups, StoredLookups
 from tests import awkward
 from tests.support import arrow_table, assert_agrees, assert_rows
 
@@ -67,8 +68,8 @@ def test_a_stop_between_writing_a_batch_and_recording_it_loses_and_doubles_nothi
     assert_agrees(job(spark, arrivals.folder, output), awkward_dir, f"streaming/{statement}")
 
 
-def _sale(sold_on, seller=1, units=1):
-    return 1, 1, sold_on, 5, seller, 7, units, None, datetime(2010, 3, 1)
+def _sale(sold_on, seller=1, units=1, buyer=5):
+    return 1, 1, sold_on, buyer, seller, 7, units, None, datetime(2010, 3, 1)
 
 
 def test_a_late_sale_joins_two_spells_of_different_years(spark, tmp_path):
@@ -96,6 +97,22 @@ def test_a_return_pushes_a_seller_off_a_running_leaderboard(spark, tmp_path):
         query.stop()
 
 
+def test_a_running_sales_fact_sees_customers_who_were_merged_meanwhile(spark, awkward_dir, warehouse, tmp_path):
+    arrivals = Arrivals(tmp_path / "in", "sales_current")
+    inputs, late_customer = Inputs(spark, arrivals.folder), 70
+    lookups = StoredLookups(warehouse, inputs)
+    query = facts.start_sales_fact(inputs.stream("sales_current"), lookups, warehouse, every="100 milliseconds")
+    try:
+        arrivals.add([_sale(None, units=1, buyer=late_customer)])
+        query.processAllAvailable()
+        upsert_dim_customer(spark, awkward_dir, warehouse.folder)
+        arrivals.add([_sale(None, units=2, buyer=late_customer)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(warehouse.read(facts.LIVE_SALES).select("quantity", "customer_key"), [(1, -1), (2, late_customer)])
+
+
 def test_malformed_stock_lines_are_quarantined_with_their_place(spark, awkward_dir, tmp_path):
     facts.run_stock_fact(spark, awkward_dir, str(tmp_path))
     quarantined = TableStore(spark, str(tmp_path)).read(quarantine_of(facts.LIVE_STOCK))
