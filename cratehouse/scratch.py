@@ -31,14 +31,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage, survives the loss of executors and tells Spark the true size of the rows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
