@@ -58,13 +58,13 @@ def _merge_within_tasks(edges: DataFrame, links_per_task: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, 2 * links_per_task):
             ids, ends = np.unique(np.stack([column.to_numpy() for column in block.columns]), return_inverse=True)
-            roots = ids[_smallest_connected(len(ids), *ends.reshape(2, -1))]
+            roots = ids[smallest_connected(len(ids), *ends.reshape(2, -1))]
             yield pa.record_batch({"node": ids[ids != roots], "parent": roots[ids != roots]})
 
     return materialize(edges.mapInArrow(merge, "node bigint, parent bigint"), "links")
 
 
-def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the numbers below ``count``, the smallest that the given edges connect it to."""
     root = np.arange(count)
     while (apart := root[left] != root[right]).any():
