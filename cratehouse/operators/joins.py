@@ -58,8 +58,9 @@ def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:
     and never its result.
     """
     keys = rows.select(on).sample(_PROFILE_FRACTION, seed=0).dropna()
-    counts = dict(keys.rollup(on).count().orderBy(F.desc("count")).take(partitions + 1))
-    fair_share = counts.pop(None, 0) / partitions
-    hot = {key: ceil(count / fair_share * _PIECES_PER_PARTITION) for key, count in counts.items() if count > fair_share}
+    counts = keys.rollup(on).count().orderBy(F.desc("count")).take(partitions + 1)
+    fair_share = max((count for _, count in counts), default=0) / partitions
+    hot = [(key, count) for key, count in counts if key is not None and count > fair_share]
+    pieces = [ceil(count / fair_share * _PIECES_PER_PARTITION) for _, count in hot]
     schema = f"_hot {rows.schema[on].dataType.simpleString()}, _pieces int"
-    return rows.sparkSession.createDataFrame(pa.table({"_hot": list(hot), "_pieces": list(hot.values())}), schema)
+    return rows.sparkSession.createDataFrame(pa.table({"_hot": [key for key, _ in hot], "_pieces": pieces}), schema)
