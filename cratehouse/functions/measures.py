@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 LITERS = "decimal(38,3)"
 
-_SPLIT = 1_000_000
+_DIGIT_BITS = 18
 
 
 def line_amount(quantity: str, unit_price: str) -> Column:
@@ -59,8 +59,19 @@ def median_of(sorted_values: str) -> Column:
 
 
 def _total_of_products(quantity: str, factor: str, unit: str, data_type: str) -> Column:
-    # Wide decimals double the cost of a scan, so lines are added as integers and only the total becomes
-    # a decimal. The factor is cut in two so that no quantity and price can overflow a line's product.
-    high = f"coalesce(sum({quantity} * (bigint({factor}) div {_SPLIT})), 0)"
-    low = f"coalesce(sum({quantity} * (bigint({factor}) % {_SPLIT})), 0)"
-    return F.expr(f"CAST((CAST({high} AS decimal(20,0)) * {_SPLIT} + {low}) * {unit} AS {data_type})")
+    """The exact total of an int times a factor of up to 41 bits.
+
+    Wide decimals double the cost of a scan, so this is long multiplication: each line's product is cut into
+    digits of 18 bits, which are added as integers, and only their totals are put together as a decimal.
+    No line adds over 2^19 to a digit's total, so whatever the values, 17 trillion lines cannot overflow one.
+    """
+    mask = (1 << _DIGIT_BITS) - 1
+    low, high = f"{quantity} * (bigint({factor}) & {mask})", f"{quantity} * shiftright(bigint({factor}), {_DIGIT_BITS})"
+
+    def digit(product: str, place: int) -> str:
+        shifted = f"shiftright({product}, {place * _DIGIT_BITS})"
+        return shifted if place == 2 else f"({shifted} & {mask})"
+
+    digits = digit(low, 0), f"{digit(low, 1)} + {digit(high, 0)}", f"{digit(low, 2)} + {digit(high, 1)}", digit(high, 2)
+    terms = [f"coalesce(sum({one}), 0) * {1 << place * _DIGIT_BITS}BD" for place, one in enumerate(digits)]
+    return F.expr(f"CAST(CAST({' + '.join(terms)} AS decimal(34,0)) * {unit} AS {data_type})")

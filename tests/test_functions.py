@@ -11,6 +11,7 @@ from cratehouse.functions.dates import calendar_parts, completed_years
 from cratehouse.functions.measures import line_amount, line_liters, median_of, ratio, total_amount, total_liters
 from cratehouse.functions.text import label, read_code, read_date, read_integer, read_positive_integer
 from cratehouse.periods import Years
+from cratehouse.session import temporary_settings
 
 
 @pytest.fixture
@@ -88,6 +89,15 @@ def test_measures_are_exact_at_the_limits_of_their_types(spark):
     assert found == (sum(q * price for q, price, _ in lines), sum(Decimal(q * cm3) / 1000 for q, _, cm3 in lines)) * 2
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(("units", "cents"), [(2_000_000_000, 999_999), (-(2**31), 10**12 - 1), (-(2**31), 1 - 10**12)])
+def test_totals_beyond_64_bits_are_exact(spark, ansi, units, cents):
+    lines = spark.range(5_000).selectExpr(f"int({units}) AS q", f"{cents} AS cents", f"{2**31 - 1} AS cm3")
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        amount, liters = lines.agg(total_amount("q", "cents"), total_liters("q", "cm3")).first()
+    assert (amount * 100, liters * 1_000) == (5_000 * units * cents, 5_000 * units * (2**31 - 1))
+
+
 def test_equal_fractions_of_money_give_equal_ratios(check):
     check(ratio(F.expr("x * 4"), F.expr("x * 5")), {Decimal("0.02"): 0.8, Decimal(0): None}, "decimal(9,2)")
 
