@@ -5,11 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.operators.sizes import broadcast_if_small
+from cratehouse.operators.sizes import broadcast_limit, is_small, shuffle_partitions
 from cratehouse.periods import SALES_YEARS, Years
+from cratehouse.scratch import materialize
 
 _SLOT_DAYS = 32
 _FIRST_DAY, _LAST_DAY = -(2**31) + 1, 2**31 - 1
+_BYTES_PER_FIELD = 8
+_MAX_SALTS = 1_024
+_WORKING = ("_key", "_opens", "_closes", "_slot")
 
 
 def join_as_of(
@@ -64,8 +68,16 @@ def join_as_of(
         f"({on} ^ shiftleft({slot(f'unix_date({at})')}, 32)) = (_key ^ shiftleft(_slot, 32))"
         f" AND ({on} ^ _key) = 0 AND unix_date({at}) >= _opens AND unix_date({at}) <= _closes"
     )
-    filed = broadcast_if_small(versions, growth=last_slot - first_slot + 1)
-    return rows.join(filed, in_force, "left").drop("_key", "_opens", "_closes", "_slot")
+    if not is_small(versions, growth=last_slot - first_slot + 1):
+        # Few versions span many slots, so the filed ones are mostly far smaller than they could be.
+        versions = materialize(versions, "versions")
+        if versions.count() * len(versions.columns) * _BYTES_PER_FIELD > broadcast_limit(versions):
+            # Ids are few and some are hot or null, so the rows are salted and each salt gets all versions.
+            salts = min(shuffle_partitions(rows), _MAX_SALTS)
+            salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+            copies = versions.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _copy")
+            return salted.join(copies, in_force & F.expr("_salt = _copy"), "left").drop(*_WORKING, "_salt", "_copy")
+    return rows.join(F.broadcast(versions), in_force, "left").drop(*_WORKING)
 
 
 def _slot_of(day: date) -> int:

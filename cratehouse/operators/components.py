@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.operators.blocks import in_blocks
-from cratehouse.operators.joins import lookup
+from cratehouse.operators.joins import NARROW_ROWS, lookup
 from cratehouse.scratch import materialize
 
 # The helpers travel with their tasks, so executors do not need this package installed.
@@ -39,7 +39,8 @@ def label_groups(nodes: DataFrame, key: str, edges: DataFrame, links_per_task: i
     links = _merge_within_tasks(edges.select("node", "parent").distinct(), links_per_task)
     while size := _size_if_unsettled(links):
         above = links.groupBy(F.col("node").alias("_parent")).agg(F.min("parent").alias("grandparent"))
-        raised = lookup(links, above, "parent", "_parent").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+        raised = lookup(links, above, "parent", "_parent", growth=NARROW_ROWS)
+        raised = raised.selectExpr("node", "coalesce(grandparent, parent) AS parent")
         # A node has at most one link from each earlier task, so gathering by node is never skewed.
         links = _merge_within_tasks(raised.repartition(ceil(size / links_per_task), "node"), links_per_task)
     labelled = nodes.join(links, F.col(key) == F.col("node"), "left")

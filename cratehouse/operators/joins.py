@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.operators.sizes import is_small, members_fit_broadcast, shuffle_partitions
@@ -14,6 +14,11 @@ _PROFILE_FRACTION = 0.01
 # A hot key's pieces land on partitions at random, so they are cut finer than a partition to even out.
 _PIECES_PER_PARTITION = 8
 
+# A table of a few numbers per row takes about this many times more room as a broadcast than as a file.
+NARROW_ROWS = 32
+
+_SIEVE_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -23,15 +28,17 @@ def lookup(
     *,
     profile: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    growth: float = 1,
 ) -> DataFrame:
     """Left-join ``members``, which are unique on ``key``, to the column ``on`` of ``rows``.
 
     Small members are broadcast. Otherwise both sides are shuffled, and the rows of a key that would overfill
     its partition are dealt over several, each of which gets a copy of the member. ``profile`` can offer a
     cheaper DataFrame than ``rows`` in which to find those keys, and ``spread_by`` columns to deal them by.
+    ``growth`` is how many times the size of their files the members count for.
     """
     matches = F.col(on) == F.col(key)
-    if members_fit_broadcast(members):
+    if members_fit_broadcast(members, growth):
         return rows.join(F.broadcast(members), matches, "left")
 
     partitions = shuffle_partitions(rows)
@@ -51,6 +58,31 @@ def lookup(
     return dealt.join(copied, matches & (F.col("_salt") == F.col("_copy")), "left").drop("_salt", "_copy")
 
 
+def sieved(rows: DataFrame, members: DataFrame, on: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``on`` may be the ``key`` of a member, and those whose surely is not, without a shuffle.
+
+    They are told apart by a broadcast bitmap of at most 2^26 bits, which lets more through as the members near
+    that number. Both columns must have the same type, and both tables be cheap to read twice.
+    """
+
+    def word_and_bit(column: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(column)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+        return F.shiftright(hashed, 6).bitwiseAND(_SIEVE_WORDS - 1), bit
+
+    word, bit = word_and_bit(key)
+    bitmap = F.broadcast(members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = word_and_bit(on)
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def sparse_lookup(rows: DataFrame, members: DataFrame, on: str, key: str) -> DataFrame:
+    """Left-join ``members`` to wide rows that are unique on ``on``, shuffling little more than those that match."""
+    likely, others = sieved(rows, members, on, key)
+    return likely.join(members, F.col(on) == F.col(key), "left").unionByName(others, allowMissingColumns=True)
+
+
 def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:
     """Keys that hold more than one shuffle partition's share of the rows, and the pieces to cut each into.
 

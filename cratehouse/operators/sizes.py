@@ -22,10 +22,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session allows a broadcast table."""
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def is_small(table: DataFrame, growth: float = 1) -> bool:
     """Whether a table is within the broadcast limit, if one source row can become ``growth`` rows of it."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return source_bytes(table) * growth <= limit
+    return source_bytes(table) * growth <= broadcast_limit(table)
 
 
 def broadcast_if_small(table: DataFrame, growth: int = 1) -> DataFrame:
@@ -33,7 +37,7 @@ def broadcast_if_small(table: DataFrame, growth: int = 1) -> DataFrame:
     return F.broadcast(table) if is_small(table, growth) else table
 
 
-def members_fit_broadcast(members: DataFrame) -> bool:
+def members_fit_broadcast(members: DataFrame, growth: float = 1) -> bool:
     """Whether a dimension that grows with the business is still small, and the session allows broadcasts."""
     switched_off = members.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and is_small(members)
+    return not switched_off and is_small(members, growth)
