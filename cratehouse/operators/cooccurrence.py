@@ -1,17 +1,18 @@
-"""Counting the items that baskets hold together, without listing the combinations in any basket.
+"""Counting the items that baskets hold together, without shuffling the combinations in any basket.
 
-Each task turns a block of baskets into a matrix of baskets by items and passes on only totals, so a
-basket with hundreds of items costs no more than one with two. The work per basket grows with the
-catalogue instead, which suits up to a few thousand different items.
+Each task counts within a block of baskets and passes on only totals. Its memory follows the entries of that
+block, not the square of the catalogue, and no basket is cut short.
 """
 
 import sys
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,11 @@ from cratehouse.scratch import materialize
 # The helpers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SETS_PER_PASS = 500_000
+SETS_PER_TASK = 500_000
 
 _BLOCK_BASKETS = 200_000
-_MATRIX_CELLS = 4_000_000
-_SETS_PER_BATCH = 2_000
+_BITMAP_BITS = 1 << 29
+_ENTRIES_PER_STEP = 1_000_000
 
 
 def pair_totals(baskets: DataFrame, items: str, weights: str | None = None) -> DataFrame:
@@ -39,17 +40,10 @@ def pair_totals(baskets: DataFrame, items: str, weights: str | None = None) -> D
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_BASKETS):
             names, rows, columns = _cells(block[items])
-            # Single precision is twice as fast, and exact for the counts of one block.
-            values = block[weights].combine_chunks().flatten().to_numpy() if weights else np.ones(len(rows), "f4")
-            totals = np.zeros((len(names), len(names)))
-            height = min(max(_MATRIX_CELLS // max(len(names), 1), 1), block.num_rows)
-            for top in range(0, block.num_rows, height):
-                inside = slice(*np.searchsorted(rows, [top, top + height]))
-                matrix = np.zeros((height, len(names)), values.dtype)
-                matrix[rows[inside] - top, columns[inside]] = values[inside]
-                totals += matrix.T @ matrix
-            first, second = np.nonzero(np.triu(totals))
-            yield pa.record_batch({"item_a": names[first], "item_b": names[second], "total": totals[first, second]})
+            values = block[weights].combine_chunks().flatten().to_numpy() if weights else np.ones(len(rows))
+            for some in batched(_partners(rows, columns, values), _ENTRIES_PER_STEP // (len(names) + 1) + 1):
+                first, second, totals = map(np.concatenate, zip(*some))
+                yield pa.record_batch({"item_a": names[first], "item_b": names[second], "total": totals})
 
     needed = baskets.select(items, weights) if weights else baskets.select(items)
     per_block = needed.mapInArrow(multiply, "item_a bigint, item_b bigint, total double")
@@ -57,22 +51,22 @@ def pair_totals(baskets: DataFrame, items: str, weights: str | None = None) -> D
 
 
 def frequent_sets(
-    baskets: DataFrame, items: str, min_baskets: int, max_size: int, sets_per_pass: int = SETS_PER_PASS
+    baskets: DataFrame, items: str, min_baskets: int, max_size: int, sets_per_task: int = SETS_PER_TASK
 ) -> DataFrame:
     """Every set of 2 to ``max_size`` ``items``, ascending, with the exact number of ``baskets`` holding it.
 
     A set is frequent only if it still is without its last item, so each size beyond pairs extends the frequent
-    sets of the size before. These are broadcast ``sets_per_pass`` at a time, in as many passes as it takes.
-    ``baskets`` is read on every pass and should be a stored table.
+    sets of the size before. A task gets one block of baskets and about ``sets_per_task`` of those sets, which stay
+    a table throughout. ``baskets`` is read once for each size and should be a stored table.
     """
     pairs = pair_totals(baskets.where(F.size(items) > 1), items).where("item_a < item_b")
     levels = [_frequent(pairs.selectExpr("array(item_a, item_b) AS items", "bigint(total) AS baskets"), min_baskets)]
-    for _ in range(max_size - 2):
-        shorter = batched((row.items for row in levels[-1].toLocalIterator()), sets_per_pass)
-        passes = [_frequent(_count_extensions(baskets, items, np.array(sets)), min_baskets) for sets in shorter]
-        if not passes:
+    blocks = max(ceil(baskets.count() / _BLOCK_BASKETS), min(baskets.sparkSession.sparkContext.defaultParallelism, 8))
+    for size in range(3, max_size + 1):
+        if not (chunks := ceil(levels[-1].count() / sets_per_task)):
             break
-        levels.append(reduce(DataFrame.union, passes))
+        large_enough = baskets.where(F.size(items) >= size).select(F.col(items).alias("items"))
+        levels.append(_frequent(_count_extensions(large_enough, blocks, levels[-1], chunks), min_baskets))
     return reduce(DataFrame.union, levels)
 
 
@@ -80,38 +74,65 @@ def _frequent(counts: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(counts.where(F.col("baskets") >= min_baskets), "sets")
 
 
-def _count_extensions(baskets: DataFrame, items: str, sets: np.ndarray) -> DataFrame:
+def _partners(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each item: itself, the items from it on that share a basket with it, and their totals."""
+    order = np.lexsort((columns, rows))
+    columns, values = columns[order], values[order]
+    remaining = rows.searchsorted(rows, "right") - np.arange(len(rows))
+    by_item = np.split(np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns)))[:-1]
+    for item, entries in enumerate(by_item):
+        lengths = remaining[entries]
+        others = np.arange(lengths.sum()) + np.repeat(entries - np.cumsum(lengths) + lengths, lengths)
+        totals = np.bincount(columns[others], values[others] * np.repeat(values[entries], lengths))
+        partners = np.flatnonzero(totals)
+        yield np.full(len(partners), item), partners, totals[partners]
+
+
+def _count_extensions(baskets: DataFrame, blocks: int, sets: DataFrame, chunks: int) -> DataFrame:
     """The number of baskets that hold one of ``sets`` together with each item greater than its last."""
-    shared = baskets.sparkSession.sparkContext.broadcast(sets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_BASKETS):
-            names, rows, columns = _cells(block[items])
-            # One bit per basket and item, 64 baskets to a word.
-            bits = np.zeros((block.num_rows // 64 + 1, len(names)), np.uint64)
-            np.bitwise_or.at(bits, (rows // 64, columns), np.uint64(1) << (rows % 64).astype(np.uint64))
-            by_item = np.ascontiguousarray(bits.T)
-
-            present = shared.value[np.isin(shared.value, names).all(axis=1)]
-            for start in range(0, len(present), _SETS_PER_BATCH):
-                some = present[start : start + _SETS_PER_BATCH]
-                counts = np.zeros((len(some), len(names)), np.int64)
-                for row, members in zip(counts, np.searchsorted(names, some)):
-                    holding, later = np.bitwise_and.reduce(by_item[members]), members[-1] + 1
-                    words = np.flatnonzero(holding)
-                    row[later:] = np.bitwise_count(bits[words, later:] & holding[words, None]).sum(axis=0)
-                which, added = np.nonzero(counts)
-                longer = np.column_stack([some[which], names[added]])
-                offsets = np.arange(0, longer.size + 1, longer.shape[1], dtype=np.int32)
-                yield pa.record_batch(
-                    {"items": pa.ListArray.from_arrays(offsets, longer.ravel()), "baskets": counts[which, added]}
-                )
-
-    large_enough = baskets.select(items).where(F.size(items) > sets.shape[1])
-    per_block = large_enough.mapInArrow(count, "items array<bigint>, baskets bigint")
+        tile = pa.Table.from_batches(batches)
+        held, shorter = (tile["items"].filter(side) for side in (pc.invert(tile["is_set"]), tile["is_set"]))
+        if len(held) and len(shorter):
+            members = pc.list_flatten(shorter).to_numpy().reshape(len(shorter), -1)
+            height = _BITMAP_BITS // len(pc.list_flatten(held).unique()) + 1
+            for top in range(0, len(held), height):
+                yield from _extensions(held[top : top + height], members)
+
+    # Equal baskets are common, so they are dealt by their place in the stored table and not by their contents.
+    dealt = baskets.selectExpr("items", "false AS is_set", f"int(monotonically_increasing_id() % {blocks}) AS block")
+    chunked = sets.selectExpr("items", "true AS is_set", f"pmod(hash(items), {chunks}) AS chunk")
+    tiles = dealt.selectExpr("*", f"explode(sequence(0, {chunks - 1})) AS chunk").unionByName(
+        chunked.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    )
+    grouped = tiles.repartition(blocks * chunks, "block", "chunk").groupBy("block", "chunk")
+    per_block = grouped.applyInArrow(count, "items array<bigint>, baskets bigint")
     return per_block.groupBy("items").agg(F.sum("baskets").alias("baskets"))
 
 
+def _extensions(baskets: pa.ChunkedArray, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    names, rows, columns = _cells(baskets)
+    # One bit per basket and item, 64 baskets to a word.
+    bits = np.zeros((len(baskets) // 64 + 1, len(names)), np.uint64)
+    np.bitwise_or.at(bits, (rows // 64, columns), np.uint64(1) << (rows % 64).astype(np.uint64))
+    by_item = np.ascontiguousarray(bits.T)
+
+    present, step = sets[np.isin(sets, names).all(axis=1)], _ENTRIES_PER_STEP // len(names) + 1
+    for start in range(0, len(present), step):
+        some = present[start : start + step]
+        counts = np.zeros((len(some), len(names)), np.int64)
+        for row, members in zip(counts, np.searchsorted(names, some)):
+            holding, later = np.bitwise_and.reduce(by_item[members]), members[-1] + 1
+            words = np.flatnonzero(holding)
+            row[later:] = np.bitwise_count(bits[words, later:] & holding[words, None]).sum(axis=0)
+        which, added = np.nonzero(counts)
+        longer = np.column_stack([some[which], names[added]])
+        offsets = np.arange(0, longer.size + 1, longer.shape[1], dtype=np.int32)
+        items = pa.ListArray.from_arrays(offsets, longer.ravel())
+        yield pa.record_batch({"items": items, "baskets": counts[which, added]})
+
+
 def _cells(baskets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different items in ascending order, and the basket and item number of each entry."""
     lists = baskets.combine_chunks()

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from cratehouse.operators.asof import join_as_of
 from cratehouse.operators.components import label_groups, link_holders
 from cratehouse.operators.cooccurrence import frequent_sets, pair_totals
-from cratehouse.operators.joins import lookup
+from cratehouse.operators.joins import lookup, sieved, sparse_lookup
 from cratehouse.operators.projection import project
 from cratehouse.operators.running import cumulative_share, exact_percentiles, running_totals
 from cratehouse.operators.series import fill_periods
+from cratehouse.operators.sizes import BROADCAST_LIMIT_SETTING
 from cratehouse.operators.windows import change_of, top_k_per_group
 from cratehouse.periods import Years
 from cratehouse.session import temporary_settings
@@ -62,6 +63,16 @@ def test_as_of_join_equals_a_search_of_the_history(spark, sales, history, backfi
     assert_rows(joined, [(*sale, *version(*sale)) for sale in sales])
 
 
+@pytest.mark.parametrize(("limit", "join"), [(200_000, "BroadcastHashJoin"), (0, "_salt")])
+def test_a_history_is_broadcast_by_its_real_size_and_else_joined_with_salt(spark, limit, join):
+    history = spark.range(2_000).selectExpr("id % 2 AS key", "DATE'2006-01-01' + int(id DIV 2) AS since", "id AS price")
+    rows = spark.range(3).selectExpr("id AS product", "DATE'2006-01-03' AS day")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_as_of(rows, history, on="product", at="day", key="key", effective="since")
+        assert join in plan_of(joined)
+        assert_rows(joined.select("product", "price"), [(0, 4), (1, 5), (2, None)])
+
+
 def test_lookup_spreads_a_hot_key_and_null_keys_even_if_their_rows_are_identical(spark, nothing_is_small):
     thirds = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS who"
     rows = spark.range(90_000, numPartitions=32).selectExpr(thirds)
@@ -74,6 +85,13 @@ def test_lookup_spreads_a_hot_key_and_null_keys_even_if_their_rows_are_identical
     assert max(per_task) < 90_000 / 6
 
 
+def test_a_sparse_lookup_equals_a_left_join_and_sieves_out_nearly_all_other_rows(spark):
+    rows, members = spark.range(20_000), spark.range(0, 30_000, 7).selectExpr("id AS member", "-id AS value")
+    plain = rows.join(members, F.expr("id = member"), "left")
+    assert_rows(sparse_lookup(rows, members, "id", "member"), plain.collect())
+    assert sieved(rows, members, "id", "member")[0].count() < 20_000 / 7 + 10
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     draw = random.Random(1)
     rows = [(draw.choice(["a", "a", "b", None]), place, draw.randint(-5, 9)) for place in range(600)]
@@ -145,11 +163,16 @@ def test_pair_totals_count_and_weigh_like_listing_the_pairs(spark, baskets):
     assert_rows(pair_totals(table, "items", "weights"), weighed)
 
 
-def test_frequent_sets_are_complete_when_they_take_several_passes(spark, baskets):
+def test_pairs_are_counted_in_a_catalogue_whose_square_fits_no_memory(spark):
+    chain = spark.range(60_000, numPartitions=1).selectExpr("array(id + 1, id) AS items")
+    assert pair_totals(chain, "items").where("item_b = item_a + 1 AND total = 1").count() == 60_000
+
+
+def test_frequent_sets_are_complete_when_they_are_split_over_tasks(spark, baskets):
     common = [sorted(item for item in basket if item < 11 or item == 2**40) for basket in baskets]
     counts = Counter(subset for basket in common for size in (2, 3, 4) for subset in combinations(basket, size))
     table = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>")
-    found = frequent_sets(table, "items", min_baskets=12, max_size=4, sets_per_pass=100)
+    found = frequent_sets(table, "items", min_baskets=12, max_size=4, sets_per_task=100)
     assert_rows(found, [(list(subset), count) for subset, count in counts.items() if count >= 12])
 
 
