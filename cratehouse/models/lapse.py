@@ -35,16 +35,16 @@ def customer_years(star: Star, years: Years) -> DataFrame:
     )
 
 
-def predict_customer_lapse(star: Star, year: int = SALES_YEARS.last - 1) -> DataFrame:
+def predict_customer_lapse(star: Star, year: int = SALES_YEARS.last - 1, since: int = SALES_YEARS.first) -> DataFrame:
     """For the customers of ``year``, the ``probability`` of no sale in the next, beside what happened.
 
-    A logistic regression learns from the customers of the year before, whose fate is known when ``year``
-    ends, so no later sale can sway it. Customers with the same recency and purchase days are one
+    A logistic regression learns from the customers of every earlier year from ``since`` on, whose fate is known
+    when ``year`` ends, so no later sale can sway it. Customers with the same recency and purchase days are one
     weighted example, which leaves at most 366 by 366 examples however many customers there are.
     """
-    history = materialize(customer_years(star, Years(year - 1, year + 1)), "customer-years")
+    history = materialize(customer_years(star, Years(since, year + 1)), "customer-years")
     examples = (
-        history.where(F.col("year") == year - 1)
+        history.where(F.col("year") < year)
         .groupBy("recency_days", "purchase_days")
         .agg(F.count("*").alias("customers"), F.count_if("lapsed").alias("lapses"))
         .selectExpr("customers", "lapses", *FEATURES)

@@ -1,58 +1,60 @@
 """Products to offer each customer, learned from what customers like them buy."""
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.operators.cooccurrence import pair_totals
 from cratehouse.operators.members import is_known
 from cratehouse.periods import SALES_YEARS, Years
 from cratehouse.scratch import materialize
 from cratehouse.warehouse.star import Star
 
+# The helper travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LEARNING_YEARS = Years(SALES_YEARS.first, SALES_YEARS.last - 1)
 
-# The model has a weight for each two products: 128 MB at this size of catalogue.
-MAX_PRODUCTS = 4_000
+_PASSES = 4
+_CELLS_PER_STEP = 2_000_000
 
-_SCORED_CELLS = 2_000_000
+# Loadings are whole multiples of one over this. Their sums are then exact, whatever the order of the rows.
+_GRID = 2**16
 
 
-def recommend_products(star: Star, years: Years = LEARNING_YEARS, k: int = 5, shrinkage: float = 2.0) -> DataFrame:
+def recommend_products(
+    star: Star, years: Years = LEARNING_YEARS, k: int = 5, shrinkage: float = 2.0, tastes: int = 32
+) -> DataFrame:
     """For each customer who bought in ``years``, the ``k`` best products that they did not buy.
 
-    The model predicts each product from the customer's other products by ridge regression, which has a
-    closed form in the counts of shared buyers (Steck, WWW 2019). It takes one pass to count and one to
-    score, with no iteration or random start. ``shrinkage`` is the penalty in mean buyers per product.
+    The model predicts each product from the customer's other products by ridge regression (Steck, WWW 2019),
+    along the ``tastes`` strongest directions in the counts of shared buyers. A few passes over the customers find
+    those without ever forming the counts, so the model has ``tastes`` numbers for each product sold, 256 MB for a
+    million. ``shrinkage`` is the penalty in mean buyers per product.
     """
-    if (listed := star.lookups.products.count()) > MAX_PRODUCTS:
-        raise ValueError(f"{listed} products are too many for a model with a weight for each two")
     purchases = star.during(years).where("quantity > 0").totals(["customer_key", "product_key"], ["line_count"])
     known = purchases.where(is_known("customer_key") & is_known("product_key"))
     customers = materialize(known.groupBy("customer_key").agg(F.collect_list("product_key").alias("bought")), "bought")
-    model = customers.sparkSession.sparkContext.broadcast(_fit(pair_totals(customers, "bought").toArrow(), shrinkage))
+    model = customers.sparkSession.sparkContext.broadcast(_fit(customers, shrinkage, tastes))
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, weights = model.value
-        for batch in batches:
-            for part in pa.table(batch).to_batches(_SCORED_CELLS // len(products)):
-                bought = np.zeros((part.num_rows, len(products)))
-                buyer = np.repeat(np.arange(part.num_rows), part["bought"].value_lengths().to_numpy())
-                bought[buyer, np.searchsorted(products, part["bought"].flatten().to_numpy())] = 1
-                scores = np.where(bought, -np.inf, bought @ weights)
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-                yield pa.record_batch(
-                    {
-                        "customer_key": part["customer_key"].take(row),
-                        "position": (place + 1).astype(np.int32),
-                        "product_key": products[best[row, place]],
-                        "score": scores[row, best[row, place]],
-                    }
-                )
+        products, loadings, scales = model.value
+        for part, bought in _purchases(batches, products):
+            scores = np.where(bought, -np.inf, bought @ loadings @ loadings.T * scales)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+            yield pa.record_batch(
+                {
+                    "customer_key": part["customer_key"].take(row),
+                    "position": (place + 1).astype(np.int32),
+                    "product_key": products[best[row, place]],
+                    "score": scores[row, best[row, place]],
+                }
+            )
 
     return customers.mapInArrow(suggest, "customer_key bigint, position int, product_key bigint, score double")
 
@@ -62,15 +64,53 @@ def run_recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_products(Star.open(spark, data_dir))
 
 
-def _fit(pairs: pa.Table, shrinkage: float) -> tuple[np.ndarray, np.ndarray]:
-    """The products in ascending order, and the weight that having bought one gives to each other."""
-    products = np.unique(pairs["item_a"].to_numpy())
-    first, second = (np.searchsorted(products, pairs[side].to_numpy()) for side in ("item_a", "item_b"))
-    shared = np.zeros((len(products), len(products)))
-    shared[first, second] = shared[second, first] = pairs["total"].to_numpy()
-    penalty = shrinkage * np.trace(shared) / max(len(products), 1)
-    # The inverse is taken by eigenvalues: OpenBLAS's LU routine can hang in a process that has forked.
-    strengths, directions = np.linalg.eigh(shared)
-    precision = directions / (strengths + penalty) @ directions.T
-    # On a binary grid the sums are exact, so a score does not depend on the batch it is computed in.
-    return products, np.rint(-precision / np.diag(precision) * 2**32) / 2**32
+def _purchases(batches: Iterator[pa.RecordBatch], products: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few customers at a time, with a 1 for each product that each has bought."""
+    for batch in batches:
+        for part in pa.table(batch).to_batches(_CELLS_PER_STEP // len(products) + 1):
+            bought = np.zeros((part.num_rows, len(products)))
+            buyer = np.repeat(np.arange(part.num_rows), part["bought"].value_lengths().to_numpy())
+            bought[buyer, np.searchsorted(products, part["bought"].flatten().to_numpy())] = 1
+            yield part, bought
+
+
+def _fit(customers: DataFrame, shrinkage: float, tastes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The products in ascending order, their loadings, and what each one's scores are multiplied by."""
+    sold = customers.select(F.explode("bought").alias("product")).groupBy("product").count()
+    products, buyers = (column.to_numpy() for column in sold.toArrow().sort_by("product").columns)
+    if not len(products):
+        return products, np.zeros((0, 0)), np.zeros(0)
+
+    # Subspace iteration (Halko, Martinsson and Tropp, 2011), from a start that is the same on every run.
+    image = np.random.default_rng(0).normal(size=(len(products), tastes))
+    for _ in range(_PASSES):
+        basis = np.rint(_orthonormal(image) * _GRID)
+        image = _times_shared_buyers(customers, products, basis)
+    strengths, rotation = np.linalg.eigh(basis.T @ image / _GRID**2)
+    strengths = np.maximum(strengths, 0)
+    loadings = np.rint(basis @ rotation * np.sqrt(strengths / (strengths + shrinkage * buyers.mean())))
+    return products, loadings, 1 / np.maximum(_GRID**2 - (loadings**2).sum(axis=1), 1)
+
+
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    # By eigenvalues, as OpenBLAS's other factorisations can hang in a process that has forked.
+    strengths, directions = np.linalg.eigh(columns.T @ columns)
+    spanned = strengths > 1e-12 * strengths.max()
+    return columns @ directions[:, spanned] / np.sqrt(strengths[spanned])
+
+
+def _times_shared_buyers(customers: DataFrame, products: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The matrix of buyers that each two products share, times ``basis``."""
+    shared = customers.sparkSession.sparkContext.broadcast(basis)
+    names = [f"taste_{place}" for place in range(basis.shape[1])]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        image = np.zeros(shared.value.shape, np.int64)
+        for _, bought in _purchases(batches, products):
+            image += (bought.T @ (bought @ shared.value)).astype(np.int64)
+        yield pa.record_batch([products, *image.T], names=["product", *names])
+
+    parts = customers.select("bought").mapInArrow(multiply, ", ".join(f"{name} bigint" for name in ["product", *names]))
+    totals = parts.groupBy("product").sum(*names).toArrow().sort_by("product")
+    shared.destroy()
+    return np.column_stack(totals.columns[1:]).astype(float)

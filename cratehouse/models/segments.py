@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratehouse.errors import CheckFailed
 from cratehouse.functions.text import UNKNOWN
 from cratehouse.operators.members import is_known
 from cratehouse.scratch import materialize
@@ -15,7 +16,6 @@ SHARE_COLUMNS = {category: category.lower().replace(" ", "_") for category in CA
 
 # Shares are added as whole millionths, whose sum, unlike that of doubles, is the same in any order.
 _RESOLUTION = 1_000_000
-_MAX_PASSES = 100
 
 Centres = Mapping[int, Sequence[float]]
 
@@ -30,26 +30,27 @@ def category_shares(star: Star) -> DataFrame:
     return units.where(is_known("customer_key") & (F.col("category") != UNKNOWN)).groupBy("customer_key").agg(*shares)
 
 
-def segment_customers(star: Star, tolerance: float = 0.005) -> DataFrame:
+def segment_customers(star: Star, tolerance: float = 0.005, max_passes: int = 1_000) -> DataFrame:
     """K-means on the category shares, with one segment to each category.
 
     The first centres are the pure categories, which groups customers by their largest share; each pass
     can only improve on that. Unlike a random start, this gives the same segments however the input is
-    partitioned. Passes end when at most ``tolerance`` of the customers would still change segment.
+    partitioned. Passes end when at most ``tolerance`` of the customers would still change segment; if
+    ``max_passes`` do not get there, the job fails.
     """
     customers = materialize(category_shares(star), "shares")
     sums = [F.expr(f"sum(bigint(rint({column} * {_RESOLUTION})))") for column in SHARE_COLUMNS.values()]
     places = range(len(CATEGORIES))
     earlier = centres = {segment: [float(segment == place) for place in places] for segment in places}
-    for passes in range(_MAX_PASSES):
+    for passes in range(max_passes):
         placed = customers.withColumns({"segment": _nearest(centres), "was": _nearest(earlier)})
         segments = placed.groupBy("segment").agg(F.count("*"), F.expr("count_if(segment <> was)"), *sums).collect()
         everybody, moved = (sum(row[index] for row in segments) for index in (1, 2))
         if not everybody or (passes and moved <= tolerance * everybody):
-            break
+            return customers.withColumn("segment", _nearest(earlier))
         earlier = centres
         centres = {segment: [part / size / _RESOLUTION for part in parts] for segment, size, _, *parts in segments}
-    return customers.withColumn("segment", _nearest(earlier))
+    raise CheckFailed(f"the segments did not settle in {max_passes} passes")
 
 
 def run_segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:

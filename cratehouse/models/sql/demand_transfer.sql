@@ -1,10 +1,10 @@
--- Where each product's units of 2009 would go, by what its buyers bought on their other occasions in the category.
+-- Where each product's units would go, by what its buyers bought on their other occasions in the category.
 WITH sales AS (
-    SELECT * FROM dated_facts WHERE year = 2009 AND quantity > 0 AND product_key <> -1
+    SELECT * FROM described_facts WHERE quantity > 0 AND product_key <> -1
 ), sold AS (
-    SELECT product_key, sum(quantity) AS units, coalesce(sum(amount), 0) / sum(quantity) AS price,
-           DATE '2009-12-31' - max(sale_date) < 90 AS on_sale
-    FROM sales GROUP BY ALL
+    SELECT product_key, sum(quantity) AS units, sum(amount) / sum(quantity) FILTER (amount IS NOT NULL) AS price,
+           quantile_disc(max(sale_date), 0.5) OVER () - max(sale_date) < 90 AS on_sale
+    FROM sales GROUP BY product_key
 ), bought AS (
     SELECT customer_key, category, product_key, count(*) AS lines,
            sum(count(*)) OVER (PARTITION BY customer_key, category) - 1 AS others
@@ -17,7 +17,8 @@ WITH sales AS (
     GROUP BY ALL
 )
 SELECT own.product_key, substitute_key, coalesce(weight / sum(weight) OVER (PARTITION BY own.product_key), 1) AS share,
-       share * own.units AS quantity, share * own.units * (coalesce(other.price, 0) - own.price) AS amount_change
+       share * own.units AS quantity,
+       share * own.units * (IF(substitute_key IS NULL, 0, other.price) - own.price) AS amount_change
 FROM sold own
 LEFT JOIN weights USING (product_key)
 LEFT JOIN sold other ON other.product_key = substitute_key

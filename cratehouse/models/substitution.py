@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from cratehouse.operators.cooccurrence import pair_totals
 from cratehouse.operators.members import is_known
-from cratehouse.periods import SALES_YEARS, Years
+from cratehouse.periods import Years
 from cratehouse.scratch import materialize
 from cratehouse.warehouse.star import Star
 
-LATEST_YEAR = Years(SALES_YEARS.last, SALES_YEARS.last)
-
 # An item put in every basket, so that the pass that weighs the pairs also totals each product.
 _ALL_PURCHASES = -2
 
@@ -40,18 +38,22 @@ def switching_shares(purchases: DataFrame) -> DataFrame:
     )
 
 
-def demand_transfer(star: Star, years: Years = LATEST_YEAR, idle_days: int = 90) -> DataFrame:
-    """For each product sold in ``years``, the ``share`` of its units that each substitute would take over.
+def demand_transfer(star: Star, years: Years | None = None, idle_days: int = 90) -> DataFrame:
+    """For each product ever sold, or sold in ``years``, the ``share`` of its units that each substitute would take.
 
     A buyer who finds the product gone is taken to do what they did on another occasion in that category: buy the
-    other product, or go without if it was this one again or one that has not sold in the last ``idle_days``. That
-    lost part is the row with a null ``substitute_key``, so a product's shares add up to 1; with no repeat buyer all
-    of it counts as lost. ``quantity`` is the units that move, ``amount_change`` what they gain at mean prices.
+    other product, or go without if it was this one again or one that is withdrawn, having last sold ``idle_days`` or
+    more before the median product did. That lost part is the row with a null ``substitute_key``, so a product's
+    shares add up to 1; with no repeat buyer all of it counts as lost. ``quantity`` is the units that move, and
+    ``amount_change`` what they gain at the mean prices of priced units: null if a price it needs is unknown.
     """
-    sales = star.during(years).where("quantity > 0")
-    sold = sales.totals(["product_key"], ["quantity", "amount", "last_sale"]).where(is_known("product_key"))
-    products = materialize(sold.withColumn("price", F.expr("double(amount) / quantity")), "sold")
-    on_sale = products.where(f"last_sale > DATE'{years.end}' - {idle_days}")
+    sales = (star.during(years) if years else star).where("quantity > 0")
+    sold = sales.totals(["product_key"], ["quantity", "amount", "priced_units", "last_sale"])
+    priced = sold.where(is_known("product_key")).withColumn("price", F.expr("try_divide(double(amount), priced_units)"))
+    products = materialize(priced, "sold")
+    # The median is not moved by a sale with a wrong date, as the latest of all would be.
+    today = "percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(last_sale)) OVER ()"
+    on_sale = products.selectExpr("*", f"{today} - unix_date(last_sale) AS idle").where(F.col("idle") < idle_days)
     substitutes = on_sale.selectExpr("product_key AS substitute_key", "price AS substitute_price")
 
     purchases = sales.totals(["customer_key", "category", "product_key"], ["line_count"])
@@ -70,7 +72,7 @@ def demand_transfer(star: Star, years: Years = LATEST_YEAR, idle_days: int = 90)
             "substitute_key",
             "share",
             "share * quantity AS quantity",
-            "share * quantity * (coalesce(substitute_price, 0) - price) AS amount_change",
+            "share * quantity * (IF(substitute_key IS NULL, 0, substitute_price) - price) AS amount_change",
         )
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.bands import age_group
 from cratehouse.functions.dates import completed_years_from_key, date_key
-from cratehouse.functions.measures import line_amount, line_liters, total_amount, total_liters, totals_of
+from cratehouse.functions.measures import line_amount, line_liters, total, total_amount, total_liters, totals_of
 from cratehouse.functions.text import or_unknown
 from cratehouse.operators.members import UNKNOWN_KEY
 from cratehouse.operators.series import period_start
@@ -67,6 +67,7 @@ ATTRIBUTES = {
     "employee_age": Recipe("employee", lambda: _years_since("employee__birth_date")),
     "employee_tenure": Recipe("employee", lambda: _years_since("employee__hire_date")),
     "product_key": Recipe("product", lambda: _key("product")),
+    "unlisted_product_id": Recipe("product", lambda: _unlisted_id("product")),
     "product_name": Recipe("product", lambda: or_unknown("product__product_name")),
     "is_diet": Recipe("product", lambda: F.col("product__is_diet")),
     "category": Recipe("product", lambda: or_unknown("product__category")),
@@ -93,6 +94,7 @@ AGGREGATES = {
     "liters": Recipe("product", lambda: total_liters("quantity", "product__volume_cm3")),
     "amount": Recipe("price", lambda: total_amount("quantity", "price_cents")),
     "priced_lines": Recipe("price", lambda: F.expr("count(quantity, unit_price)")),
+    "priced_units": Recipe("price", lambda: total("IF(unit_price IS NULL, NULL, quantity)")),
 }
 
 
@@ -112,7 +114,7 @@ def aggregates_for(carried: Collection[str]) -> dict[str, Recipe]:
     # Multiplying two narrow columns again is faster than reading and adding their wide product.
     if "unit_price" in carried:
         recipes["amount"] = Recipe("nothing", lambda: total_amount("quantity", "rint(double(unit_price) * 100)"))
-        recipes["priced_lines"] = Recipe("nothing", AGGREGATES["priced_lines"].expression)
+        recipes |= {name: Recipe("nothing", AGGREGATES[name].expression) for name in ("priced_lines", "priced_units")}
     if "volume_cm3" in carried:
         recipes["liters"] = Recipe("nothing", lambda: total_liters("quantity", "volume_cm3"))
     return recipes

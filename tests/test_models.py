@@ -1,5 +1,6 @@
 """Models, against brute-force fits and against sales that they were not shown."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
@@ -8,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cratehouse import Star, Years
+from cratehouse import Star
+from cratehouse.errors import CheckFailed
 from cratehouse.models import demand, lapse, recommendations, regressions, segments, substitution
 from tests import awkward
 from tests.support import ask, assert_rows, write_inputs
@@ -116,6 +118,17 @@ def test_segments_are_settled_beat_the_largest_share_and_ignore_partitioning(sta
     assert_rows(segments.segment_customers(replace(star, lines=star.lines.repartition(7))), result.collect())
 
 
+def test_segments_that_do_not_settle_are_not_returned(star):
+    with pytest.raises(CheckFailed, match="settle"):
+        segments.segment_customers(star, tolerance=0, max_passes=2)
+
+
+def test_lapse_learns_from_the_oldest_cohort_too(spark, tmp_path):
+    gone = [(date(2006, 3, 1), customer, 1, 1) for customer in range(10)]
+    found = lapse.predict_customer_lapse(_star_of(spark, tmp_path, [*gone, (date(2008, 3, 1), 20, 1, 1)]))
+    assert found.first().probability > 0.9
+
+
 def test_lapse_scores_rank_as_well_as_recency_without_seeing_the_outcome(star, medium_dir):
     def outcomes(year):
         query = f"""
@@ -163,6 +176,26 @@ def test_suggestions_are_new_to_the_customer_and_beat_the_best_sellers(star, med
     assert sorted(recommendations.recommend_products(_without_the_last_year(star)).collect()) == rows
 
 
+def test_a_catalogue_of_ten_thousand_products_gets_suggestions_from_the_right_aisle(spark, tmp_path):
+    draw, day = random.Random(0), date(2007, 1, 1)
+    baskets = [draw.sample(range(customer % 10, 10_000, 10), 200) for customer in range(500)]
+    tables = {
+        "raw_products": [(product, "", "Cola", "N", "330", "can") for product in range(10_000)],
+        "raw_customers": [(customer, customer, *[None] * 6) for customer in range(500)],
+        "sales_history": [(1, 1, day, customer, 1, one, 1) for customer, own in enumerate(baskets) for one in own],
+    }
+    found = recommendations.run_recommend_products(spark, write_inputs(tmp_path, **tables)).collect()
+    assert len(found) == 5 * 500 and all(row.product_key % 10 == row.customer_key % 10 for row in found)
+
+
+def test_an_unknown_price_is_not_taken_for_nothing(spark, tmp_path):
+    unpriced_juice, juice, day = 8, 3, date(2007, 12, 5)
+    star = _star_of(spark, tmp_path, [(day, 1, unpriced_juice, 1), (day, 1, juice, 1), (None, 1, juice, 9)])
+    changes = {row[:2]: row.amount_change for row in substitution.demand_transfer(star).collect()}
+    (price,) = star.where(f"product_id = {juice}").totals([], ["amount"]).first()
+    assert changes.pop((juice, None)) == pytest.approx(-5 * float(price)) and set(changes.values()) == {None}
+
+
 def test_demand_moves_to_what_its_buyers_also_take_and_loyal_demand_is_lost(spark, tmp_path):
     beer, other_beer, cola, withdrawn_cola, day = 0, 5, 1, 9, date(2009, 12, 5)
     switcher, loyalist = [(day, 1, beer, 1), (day, 1, other_beer, 1)], [(day, 2, beer, 3)] * 3
@@ -194,8 +227,10 @@ def test_substitutes_are_what_the_buyers_of_withdrawn_products_went_on_to_buy(sp
         shares = {row[:2]: row[2] for row in guesses if row[0] == withdrawn and row[1] not in (None, withdrawn)}
         return sum(min(share / sum(shares.values()), observed.get(pair, 0)) for pair, share in shares.items())
 
-    predicted = substitution.demand_transfer(Star.from_staging(spark, large_dir), Years(2006, 2008)).collect()
+    held_out = substitution.demand_transfer(_without_the_last_year(Star.from_staging(spark, large_dir))).collect()
+    from_all_sales = substitution.run_demand_transfer(spark, large_dir).collect()
     plain = ask(large_dir, market_shares)
     assert observed
     for withdrawn in {product for product, _ in observed}:
-        assert overlap(predicted, withdrawn) >= max(0.8, overlap(plain, withdrawn))
+        for predicted in (held_out, from_all_sales):
+            assert overlap(predicted, withdrawn) >= max(0.8, overlap(plain, withdrawn))
