@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.functions.measures import ratio, totals_of
+from cratehouse.functions.measures import line_amount, ratio, totals_of
 from cratehouse.operators.members import is_known
 from cratehouse.operators.series import period_start
 from cratehouse.periods import SALES_YEARS, Years
+from cratehouse.scratch import materialize
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse.cleaning import RETAIL
 from cratehouse.warehouse.star import Star
@@ -17,6 +18,8 @@ from cratehouse.warehouse.star import Star
 _REGISTER_BITS = 14
 # Quantile summaries are off by at most one in this many ranks.
 _RANK_ACCURACY = 2_000
+# Below this, a product of doubles rounds to the right cent.
+_EXACT_AS_DOUBLE = 1e12
 # Counters for each pair that could be heavy; at most one light pair in this many gets past them.
 _COUNTERS_PER_HEAVY_PAIR = 16
 # Amounts within about a thousandth of each other share a bucket.
@@ -46,19 +49,25 @@ def line_amount_quantiles(
 ) -> DataFrame:
     """For each year and category, amounts of actual sales that lie at about the given percentiles.
 
-    Spark's summary holds doubles, which give back any amount of up to 15 digits to the cent.
+    Spark's summary holds doubles, which give back any amount of up to 14 digits to the cent. A greater one is
+    looked up among the sales, in a second scan that is needed only then.
     """
-    fractions = [percent / 100 for percent in percentiles]
-    amounts = F.percentile_approx(F.expr("quantity * double(unit_price)"), fractions, _RANK_ACCURACY)
-    return (
-        star.during(years)
-        .sales("year", "category", "quantity", "unit_price")
-        .dropna()
-        .groupBy("year", "category")
-        .agg(F.count("*").alias("line_count"), F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("found"))
-        .selectExpr("*", "explode(found) AS (percentile, amount)")
-        .selectExpr("year", "category", "percentile", "line_count", "CAST(amount AS decimal(22,2)) AS amount")
+    sales = star.during(years).sales("year", "category", "quantity", "unit_price").dropna()
+    sales = sales.withColumn("estimate", F.expr("quantity * double(unit_price)"))
+    found = F.percentile_approx("estimate", [percent / 100 for percent in percentiles], _RANK_ACCURACY)
+    estimates = materialize(
+        sales.groupBy("year", "category")
+        .agg(F.count("*").alias("line_count"), F.map_from_arrays(F.lit(list(percentiles)), found).alias("found"))
+        .selectExpr("year", "category", "line_count", "explode(found) AS (percentile, estimate)"),
+        "quantiles",
     )
+    amount, key = F.col("estimate").cast("decimal(22,2)"), ["year", "category", "estimate"]
+    blurred = estimates.where(F.abs("estimate") >= _EXACT_AS_DOUBLE).select(*key)
+    if not blurred.isEmpty():
+        alike = sales.join(F.broadcast(blurred), key, "left_semi")
+        actual = alike.groupBy(*key).agg(F.min(line_amount("quantity", "unit_price")).alias("actual"))
+        estimates, amount = estimates.join(actual, key, "left"), F.coalesce("actual", amount)
+    return estimates.select("year", "category", "percentile", "line_count", amount.alias("amount"))
 
 
 def heavy_buyers(lines: DataFrame, one_in: int = 2_000) -> DataFrame:

@@ -1,12 +1,14 @@
 """Audits of dates, on which every price, age and period of the warehouse depends."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.measures import total, totals_of
 from cratehouse.operators.sizes import broadcast_if_small
+from cratehouse.periods import CALENDAR_YEARS
 from cratehouse.sources.inputs import Inputs
 from cratehouse.warehouse.cleaning import clean_staged
 from cratehouse.warehouse.star import Star
@@ -43,14 +45,17 @@ def sales_before_hire(star: Star) -> DataFrame:
     )
 
 
-def recording_delays(current: DataFrame, days: Sequence[int] = (0, 7, 30)) -> DataFrame:
+def recording_delays(
+    current: DataFrame, days: Sequence[int] = (0, 7, 30), since: date = CALENDAR_YEARS.start
+) -> DataFrame:
     """For each month of live sales, the lines still unrecorded so many ``days`` after it ended.
 
-    This tells how long to wait before a month's figures can be called final.
+    This tells how long to wait before a month's figures can be called final. A date before ``since`` is a
+    placeholder and tells nothing about delay.
     """
     overdue = "datediff(date(recorded_at), last_day(date(sold_on)))"
     return (
-        current.where("sold_on IS NOT NULL")
+        current.where(f"sold_on >= TIMESTAMP_NTZ'{since}'")
         .groupBy(F.expr("trunc(date(sold_on), 'month') AS period"))
         .agg(
             F.count("*").alias("line_count"),

@@ -27,7 +27,7 @@ EMPLOYEE_COLUMNS = ("employee_id", "employee_name", "gender", "birth_date", "hir
 
 # What the zip and XML libraries raise for an archive that is cut short, encrypted or incomplete.
 _DAMAGE = (BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-7][0-9A-Fa-f])_")
+_ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 
 def decode_workbooks(files: DataFrame, sheet: str, columns: Sequence[str]) -> DataFrame:
@@ -115,7 +115,12 @@ def _cell_text(cell: ElementTree.Element, shared: Sequence[str]) -> str:
 
 def _string(item: ElementTree.Element) -> str:
     text = "".join(run.findtext("t", "") for run in [item, *item.findall("r")])
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+    return _ESCAPED_CHARACTERS.sub(_unescaped, text)
+
+
+def _unescaped(codes: re.Match[str]) -> str:
+    """The characters behind a run of escapes, each of which is one unit of UTF-16."""
+    return bytes.fromhex(codes[0].replace("_x", "").replace("_", "")).decode("utf-16-be", "replace")
 
 
 def _column_number(address: str) -> int:

@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 from itertools import accumulate
 
 import pytest
 
 from cratehouse.analytics import extracts, sketches
-from tests.support import ask, assert_rows
+from tests.support import ask, assert_rows, write_inputs
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -37,6 +39,13 @@ def test_quantiles_are_actual_amounts_of_about_the_right_rank(spark, folder):
         assert sum(value <= amount for value in values) >= (percent / 100 - 0.002) * count - 1
 
 
+def test_a_quantile_beyond_the_digits_of_a_double_is_still_an_actual_amount(spark, tmp_path):
+    day, units, price = date(2007, 1, 1), 2**31 - 1, Decimal("999999.99")
+    one_sale = {"sales_history": [(1, 1, day, 1, 1, 1, units)], "raw_prices": [(1, day, price, None)]}
+    inputs = write_inputs(tmp_path, raw_products=[(1, "", "Cola", "N", "330", "can")], **one_sale)
+    assert_rows(sketches.run_line_amount_quantiles(spark, inputs).select("amount"), [(units * price,)] * 3)
+
+
 def test_concentration_lies_between_that_of_the_neighbouring_customers(spark, folder):
     totals = """
         SELECT sum(amount) AS spent FROM described_facts WHERE customer_type = 'R'

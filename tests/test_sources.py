@@ -2,6 +2,7 @@
 
 import os
 import random
+from contextlib import closing
 from uuid import uuid4
 
 import pytest
@@ -75,7 +76,7 @@ def test_a_large_delivery_is_decoded_by_several_tasks(spark, tmp_path):
 
 def test_workbook_cells_are_found_by_heading_whatever_their_kind(scan):
     strings = "<si><t>hire_date</t></si><si><r><t>emplo</t></r><r><t>yee_name</t></r></si><si><t>  </t></si>"
-    strings += "<si><t> Zoé_x000D_</t><rPh><t>reading aid</t></rPh></si>"
+    strings += "<si><t> Zoé_x000D__x0085__xD83C__xDF4B_</t><rPh><t>reading aid</t></rPh></si>"
     sheet = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c>
                    <c r="D1" t="inlineStr"><is><t>Gender</t></is></c>
@@ -85,7 +86,7 @@ def test_workbook_cells_are_found_by_heading_whatever_their_kind(scan):
         <row r="7"><c r="A7"/><c r="AB7"><f>1+1</f><v>2</v></c></row>"""
     body = workbook({"Notes": sheet_rows([["employee_id"], ["9"]]), "Employees": sheet}, strings)
     rows, quarantined = scan(run_scan_excel, "employee_files", [body, workbook({"Employees": ""})])
-    assert_rows(rows, [(0, 2, None, " Zoé\r", None, None, "39034"), (0, 7, "2", None, None, None, None)])
+    assert_rows(rows, [(0, 2, None, " Zoé\r\x85🍋", None, None, "39034"), (0, 7, "2", None, None, None, None)])
     assert quarantined == []
 
 
@@ -139,6 +140,19 @@ def test_sales_are_extracted_value_for_value(spark, awkward_dir, database, tmp_p
         assert_rows(staging.read(name), awkward.TABLES[name])
 
 
+def test_times_are_not_shifted_by_the_zone_of_the_jvm(spark, database):
+    java, source = spark._jvm.java, database("clock", spark.range(1))
+    usual, sold = java.util.TimeZone.getDefault(), "2009-06-30 23:30:00.000001"
+    with closing(java.sql.DriverManager.getConnection(source.url)) as connection:
+        connection.createStatement().execute(f"ALTER TABLE clock ADD sold TIMESTAMP DEFAULT '{sold}'")
+    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("America/Sao_Paulo"))
+    try:
+        rows, _ = read_table(spark, source, "id bigint, sold timestamp_ntz", ["id"])
+        assert_rows(rows.selectExpr("string(sold)"), [(sold,)])
+    finally:
+        java.util.TimeZone.setDefault(usual)
+
+
 def test_staging_takes_a_sales_table_from_its_database_if_one_is_named(spark, awkward_dir, empty_dir, database):
     live, staging = database("live", Inputs(spark, awkward_dir).read("sales_current")), TableStore.at(spark, None)
     stage_sources(Inputs(spark, empty_dir), staging, databases={"sales_current": live})
