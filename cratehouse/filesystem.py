@@ -1,6 +1,10 @@
 """The few direct file operations the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+from functools import partial
+
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,26 +25,44 @@ def is_same(spark: SparkSession, first: str, second: str) -> bool:
     return one.equals(other)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last part of each path that a pattern matches."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Each path that a pattern matches."""
     system, location = _locate(spark, pattern)
-    return [match.getPath().getName() for match in system.globStatus(location) or []]
+    return [match.getPath().toString() for match in system.globStatus(location) or []]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that is removed when this application ends. A path that exists already is refused."""
+def make_own_folder(spark: SparkSession, path: str) -> Callable[[], bool]:
+    """Make a folder and return the function that removes it again. A path that exists already is refused."""
     system, location = _locate(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise FileExistsError(f"could not make a new folder at {path}")
+    return partial(system.delete, location, True)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that is removed when this application ends. A path that exists already is refused."""
+    make_own_folder(spark, path)
+    system, location = _locate(spark, path)
     system.deleteOnExit(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small UTF-8 file, or ``None`` if there is no such file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
+    try:
+        stream = system.open(location)
+    except Py4JJavaError:
+        if system.exists(location):
+            raise
         return None
-    stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:

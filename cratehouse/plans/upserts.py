@@ -23,7 +23,7 @@ def merge_into(store: TableStore, name: str, newer: DataFrame, key: str) -> Data
     loses nothing; see :func:`recover`.
     """
     merged = merge_members(store.read(name), newer, key)
-    outcomes = store.write(f"{name}_merged", merged, label=store.label(name))
+    outcomes = store.overwrite(f"{name}_merged", merged, label=store.label(name))
     _install_merged(store, name)
     return outcomes
 
@@ -51,7 +51,7 @@ def upsert_dim_employee(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _install_merged(store: TableStore, name: str) -> None:
     merged = f"{name}_merged"
-    store.write(name, store.read(merged).drop("outcome"), label=store.label(merged))
+    store.overwrite(name, store.read(merged).drop("outcome"), label=store.label(merged))
 
 
 def _receive(inputs: Inputs, store: TableStore, person: str) -> DataFrame:

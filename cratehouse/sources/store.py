@@ -1,8 +1,11 @@
 """A folder of Parquet tables that are offered to readers only when they are whole."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +14,14 @@ from pyspark.sql.types import StructType
 from cratehouse import filesystem
 from cratehouse.errors import TableNotReady
 from cratehouse.scratch import scratch_folder
+from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import table_path
 
+Check = Callable[[DataFrame], None]
+
 _MARKER = "_READY"
+_DRAFTS = "_drafts"
+_SWITCH = "_SWITCH"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -21,8 +29,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class TableStore:
     """Plain Parquet tables under one folder, for one writer at a time.
 
-    A table's last file is a marker with its schema, created after the data has been written and
-    checked. Overwriting a table takes the marker with it, so a half-written table is never read.
+    A table's last file is a marker with its schema, created after the data has been written and checked, so a
+    half-written table is never read. What is to replace a ready table is first written and checked as a draft.
+    One file then commits the switch, during which the tables are not offered, and which :meth:`recover` finishes
+    if it stops. Readers get the old tables or the new ones, and a failure never costs the old.
     """
 
     spark: SparkSession
@@ -30,8 +40,10 @@ class TableStore:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> "TableStore":
-        """The store in ``folder``, or, with no folder, a temporary one in the shared working space."""
-        return cls(spark, folder or scratch_folder(spark, "tables"))
+        """The store in ``folder``, recovered for writing, or with no folder a temporary one in the working space."""
+        store = cls(spark, folder or scratch_folder(spark, "tables"))
+        store.recover()
+        return store
 
     def path(self, name: str) -> str:
         """The folder of one table."""
@@ -43,7 +55,7 @@ class TableStore:
 
     def is_ready(self, name: str) -> bool:
         """Whether the table is complete and has passed its checks."""
-        return filesystem.exists(self.spark, f"{self.path(name)}/{_MARKER}")
+        return filesystem.exists(self.spark, f"{self.path(name)}/{_MARKER}") and not self._switches([name])
 
     def label(self, name: str) -> str | None:
         """The label a table was written with, or ``None`` if it is not ready."""
@@ -51,6 +63,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """A ready table, with its columns in the order they were written."""
+        if self._switches([name]):
+            raise TableNotReady(f"{self.path(name)} is being replaced; if that job has stopped, run it again")
         return self._scan(name, StructType.fromJson(self._marker(name)["schema"]))
 
     def register(self, *names: str) -> None:
@@ -64,10 +78,21 @@ class TableStore:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
         label: str = "",
     ) -> DataFrame:
-        """Replace a table and return it read back. It becomes ready unless ``check`` raises on it."""
+        """Replace a table and return it read back. If ``check`` raises on the new rows, the old table stays."""
+        self.recover([name])
+        if not self.is_ready(name):
+            return self.overwrite(name, rows, partition_by, check, label)
+        with self.replacing(name) as draft:
+            draft.overwrite(name, rows, partition_by, check, label)
+        return self.read(name)
+
+    def overwrite(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None, label: str = ""
+    ) -> DataFrame:
+        """Write a table in place, without a draft, when what it held is no longer needed."""
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         written = self._scan(name, rows.schema)
@@ -76,31 +101,46 @@ class TableStore:
         self._mark(name, rows.schema, partition_by, label)
         return written
 
+    def replacing(self, *names: str) -> AbstractContextManager["TableStore"]:
+        """A store for drafts of the named tables. They take their places together, unless the block raises."""
+        return self._switching(dict.fromkeys(names))
+
+    def rewrite(self, name: str, scope: Column, rows: DataFrame, check: Check) -> None:
+        """Replace the partitions in ``scope`` by ``rows``, unless ``check`` raises on them as they were written."""
+        with self._switching({name: self._occupied(name, scope)}) as draft:
+            draft.overwrite(name, rows, self._marker(name)["partition_by"], check)
+
+    def recover(self, names: Sequence[str] | None = None) -> None:
+        """Finish the switches that stopped halfway, or only those of the named tables."""
+        for draft, plan in self._switches(names).items():
+            self._install(TableStore(self.spark, draft), plan)
+
     def ensure(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
         """Declare an empty partitioned table, unless it is there already."""
         if not self.is_ready(name):
             self._mark(name, schema, partition_by, "")
 
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns that a table is partitioned by."""
+        return self._marker(name)["partition_by"]
+
     def partition_values(self, name: str, column: str) -> list[str]:
         """The non-null values of a partition column in ascending order, from the folder names alone."""
-        levels = self._marker(name)["partition_by"]
+        levels = self.partition_columns(name)
         pattern = "/".join(f"{level}=*" for level in levels[: levels.index(column) + 1])
-        folders = filesystem.matching_names(self.spark, f"{self.path(name)}/{pattern}")
-        return sorted({folder.removeprefix(f"{column}=") for folder in folders} - {_NULL_PARTITION})
+        folders = filesystem.matching_paths(self.spark, f"{self.path(name)}/{pattern}")
+        return sorted({folder.rpartition("=")[2] for folder in folders} - {_NULL_PARTITION})
 
     def partitions_of(self, name: str, rows: DataFrame) -> Column:
         """A filter for the partitions of a table that ``rows`` belong to; Spark opens no others."""
-        folder = self._partition_folder(name)
-        present = rows.select(*self._marker(name)["partition_by"]).distinct().select(folder)
-        return folder.isin([row[0] for row in present.collect()])
+        return self._partition_folder(name).isin(self._folders_of(name, rows))
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to and leave the others alone.
+    def replace_partitions(self, name: str, rows: DataFrame, scope: Column | None = None) -> None:
+        """Replace the partitions that ``rows`` belong to. Others stay, unless they are in ``scope``.
 
-        Old files go only when the job commits, so ``rows`` may be computed from the table itself.
+        Old files go only when the job commits. With a ``scope``, the rows must not be computed from the table.
         """
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=self._marker(name)["partition_by"])
+        self._replace(name, rows, [] if scope is None else self._occupied(name, scope))
 
     def revise(self, name: str, scope: Column, change: Callable[[DataFrame], DataFrame], step: str) -> DataFrame:
         """Replace the partitions in ``scope`` by ``change`` of their rows, exactly once per ``step``.
@@ -110,19 +150,64 @@ class TableStore:
         """
         pending = f"{name}_pending"
         if self.label(pending) != step:
-            self.write(pending, change(self.read(name).where(scope)), label=step)
+            self.overwrite(pending, change(self.read(name).where(scope)), label=step)
         revised = self.read(pending)
-        self.replace_partitions(name, revised)
-
-        partition_by = self._marker(name)["partition_by"]
-        occupied = self.read(name).where(scope).select(*partition_by).distinct()
-        vacated = occupied.subtract(revised.select(*partition_by).distinct())
-        for (folder,) in vacated.select(self._partition_folder(name)).collect():
-            revised.drop(*partition_by).limit(0).write.parquet(f"{self.path(name)}/{folder}", "overwrite")
+        self.replace_partitions(name, revised, scope)
         return revised
 
+    @contextmanager
+    def _switching(self, plan: Mapping[str, list[str] | None]) -> Iterator["TableStore"]:
+        """``plan`` names each table, with the partitions to replace or ``None`` for all of it."""
+        self.recover(list(plan))
+        draft = TableStore(self.spark, f"{self.folder}/{_DRAFTS}/{uuid4().hex}")
+        discard = filesystem.make_own_folder(self.spark, draft.folder)
+        try:
+            yield draft
+            if missing := [name for name in plan if not draft.is_ready(name)]:
+                raise TableNotReady(f"there is no finished draft of {missing}")
+        except BaseException:
+            discard()
+            raise
+        filesystem.create_text(self.spark, f"{draft.folder}/{_SWITCH}", json.dumps(plan))
+        self._install(draft, plan)
+        discard()
+
+    def _switches(self, names: Sequence[str] | None) -> dict[str, dict]:
+        """The plan of each committed switch that involves one of the tables, by the folder of its drafts."""
+        paths = filesystem.matching_paths(self.spark, f"{self.folder}/{_DRAFTS}/*/{_SWITCH}")
+        plans = {path.rpartition("/")[0]: json.loads(filesystem.read_text(self.spark, path) or "{}") for path in paths}
+        return {draft: plan for draft, plan in plans.items() if plan.keys() & (names or plan)}
+
+    def _install(self, draft: "TableStore", plan: Mapping[str, list[str] | None]) -> None:
+        """Every step can be repeated, so a switch that stopped is simply done again."""
+
+        def install(name: str, replaced: list[str] | None) -> None:
+            if replaced is not None:
+                self._replace(name, draft.read(name), replaced)
+            elif not self.has(name):
+                filesystem.rename(self.spark, draft.path(name), self.path(name))
+            elif draft.has(name):
+                self.overwrite(name, draft.read(name), draft.partition_columns(name), label=draft.label(name))
+
+        side_by_side(self.spark, [partial(install, *entry) for entry in plan.items()])
+        filesystem.rename(self.spark, f"{draft.folder}/{_SWITCH}", f"{draft.folder}/_DONE")
+
+    def _replace(self, name: str, rows: DataFrame, replaced: list[str]) -> None:
+        partition_by = self.partition_columns(name)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        for vacated in replaced and set(replaced) - set(self._folders_of(name, rows)):
+            rows.drop(*partition_by).limit(0).write.parquet(f"{self.path(name)}/{vacated}", "overwrite")
+
+    def _occupied(self, name: str, scope: Column) -> list[str]:
+        return self._folders_of(name, self.read(name).where(scope))
+
+    def _folders_of(self, name: str, rows: DataFrame) -> list[str]:
+        present = rows.select(*self.partition_columns(name)).distinct()
+        return [folder for (folder,) in present.select(self._partition_folder(name)).collect()]
+
     def _partition_folder(self, name: str) -> Column:
-        columns = self._marker(name)["partition_by"]
+        columns = self.partition_columns(name)
         levels = [f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')" for column in columns]
         return F.expr(f"concat_ws('/', {', '.join(levels)})")
 

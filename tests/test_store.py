@@ -1,5 +1,7 @@
 """Stored tables and the shared working space."""
 
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +11,7 @@ from cratehouse.errors import CheckFailed, TableNotReady, require_equal
 from cratehouse.filesystem import make_temporary_folder
 from cratehouse.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cratehouse.session import side_by_side
+from cratehouse.sources import logs
 from cratehouse.sources.store import TableStore
 from tests.support import assert_rows, data_files
 
@@ -40,14 +43,60 @@ def test_an_empty_partitioned_table_is_still_readable(store, table):
     assert store.read("t").dtypes == table().dtypes
 
 
+def _require_two_rows(written):
+    require_equal("rows", written.count(), 2)
+
+
 def test_a_table_that_fails_its_check_is_not_offered(store, table):
-    store.write("t", table((1, 10)))
     with pytest.raises(CheckFailed):
-        store.write("t", table((1, 11)), check=lambda written: require_equal("rows", written.count(), 2))
+        store.write("t", table((1, 11)), check=_require_two_rows)
     with pytest.raises(TableNotReady):
         store.read("t")
 
 
+def test_new_rows_that_fail_their_check_leave_the_old_table(store, table):
+    store.write("t", table((1, 10)), partition_by=["part"])
+    files = data_files(store.folder)
+    with pytest.raises(CheckFailed):
+        store.write("t", table((1, 11)), check=_require_two_rows)
+    with pytest.raises(CheckFailed):
+        store.rewrite("t", F.col("part") == 1, table((1, 11)), _require_two_rows)
+    assert_rows(store.read("t"), [(1, 10)])
+    assert data_files(store.folder) == files
+
+
+def test_a_switch_that_stops_offers_none_of_its_tables_and_is_finished_later(spark, store, table, monkeypatch):
+    for name in ("first", "second"):
+        store.write(name, table((1, 10)))
+    overwrite = TableStore.overwrite
+
+    def stop_at_the_second(target, name, *arguments, **options):
+        if (target, name) == (store, "second"):
+            raise RuntimeError("stopped for the test")
+        return overwrite(target, name, *arguments, **options)
+
+    names = ("first", "second", "third")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"), store.replacing(*names) as draft:
+        patch.setattr(TableStore, "overwrite", stop_at_the_second)
+        for name in names:
+            draft.write(name, table((2, 20)))
+    assert not any(map(store.is_ready, names))
+    for name in names:
+        assert_rows(TableStore.at(spark, store.folder).read(name), [(2, 20)])
+
+
+def test_a_log_of_many_batches_stays_in_few_tables_and_takes_each_batch_once(store, table, monkeypatch):
+    monkeypatch.setattr(logs, "FAN_IN", 3)
+    log = logs.BatchLog(store, "log").declare(table().schema, ["part"])
+    for batch in range(11):
+        for _ in range(2):
+            log.append(batch, partial(table, (batch % 2, batch)))
+    assert_rows(log.read(), [(batch % 2, batch) for batch in range(11)])
+    assert len(log.tables()) == 3 and len(list(Path(store.folder, "log").glob("level-*"))) == 5
+    with pytest.raises(CheckFailed):
+        log.append(0, table)
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(store, table):
     store.write("t", table((1, 10), (2, 20), (None, 30)), partition_by=["part"])
     untouched = data_files(f"{store.path('t')}/part=2")
