@@ -11,6 +11,7 @@ from cratehouse.periods import STOCK_YEARS, Years
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse.facts import fact_stock
+from cratehouse.warehouse.live import all_stock
 from cratehouse.warehouse.lookups import StagedLookups, StoredLookups
 
 
@@ -33,6 +34,6 @@ def run_stock_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stock arrivals by category."""
     store, staged = TableStore(spark, data_dir), Inputs(spark, data_dir)
     if store.has("fact_stock"):
-        return stock_inbound(store.read("fact_stock"), StoredLookups(store).products)
+        return stock_inbound(all_stock(store), StoredLookups(store).products)
     products = StagedLookups(staged).products
     return stock_inbound(fact_stock(staged.read("raw_stock"), products), products)

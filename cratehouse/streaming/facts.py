@@ -3,37 +3,45 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cratehouse.session import side_by_side
 from cratehouse.sources.deliveries import quarantine_of, split_rejects
 from cratehouse.sources.flat_files import decode_stock
 from cratehouse.sources.inputs import Inputs
+from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
-from cratehouse.streaming.sinks import BATCH_COLUMN, append_batch, declare_log, start
+from cratehouse.streaming.sinks import start
 from cratehouse.warehouse.delivered import with_typed_ids
-from cratehouse.warehouse.facts import FACT_SALES_COLUMNS, FACT_SALES_SCHEMA, fact_stock
-from cratehouse.warehouse.lookups import Lookups, StagedLookups, reopened
+from cratehouse.warehouse.facts import FACT_SALES_COLUMNS, FACT_SALES_PARTITIONS, fact_sales, fact_stock
+from cratehouse.warehouse.live import BATCH_COLUMN, LIVE_SALES, LIVE_STOCK
+from cratehouse.warehouse.lookups import Lookups, lookups_for, reopened
+from cratehouse.warehouse.price_editions import remember_prices
 from cratehouse.warehouse.sales import conform_current
 from cratehouse.warehouse.star import Star
 
-LIVE_SALES = "fact_sales_live"
-LIVE_STOCK = "fact_stock_live"
-
 
 def start_sales_fact(sales: DataFrame, lookups: Lookups, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append each arriving sale with the price and ages of the day it was made, however late it comes.
 
     A batch is joined as a table, which lets the lookups split hot customers as the full load does. Each batch
-    opens them anew, so members and prices that arrive while the query runs apply from then on.
+    opens them anew, so members and prices that arrive while the query runs apply from then on. Reports on the
+    store count a sale from then on, and just once after a load has stored it too.
     """
+    stream = conform_current(sales)
+
+    def keyed(lines: DataFrame, batch_id: int, by: Lookups) -> DataFrame:
+        return fact_sales(Star(lines, by)).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        append_batch(store, LIVE_SALES, Star(lines, reopened(lookups)).sales(*FACT_SALES_COLUMNS), batch_id)
+        present = reopened(lookups)
+        remember_prices(store, present.prices)
+        log.append(batch_id, partial(keyed, lines, batch_id, present))
 
-    declare_log(store, LIVE_SALES, StructType.fromDDL(FACT_SALES_SCHEMA), ["sale_year"])
-    return start(conform_current(sales), store, LIVE_SALES, write, every)
+    layout = keyed(store.spark.createDataFrame([], stream.schema).limit(0), 0, reopened(lookups)).schema
+    log = BatchLog(store, LIVE_SALES).declare(layout, FACT_SALES_PARTITIONS)
+    return start(stream, store, LIVE_SALES, write, every)
 
 
 def start_stock_fact(
@@ -41,30 +49,31 @@ def start_stock_fact(
 ) -> StreamingQuery:
     """Append the movements in each arriving stock file, and quarantine its malformed lines."""
 
-    def tables(decoded: DataFrame) -> dict[str, DataFrame]:
-        lines, malformed = split_rejects(decoded)
-        movements = fact_stock(with_typed_ids(lines, "product_id"), products, keep=["file_id", "line_no"])
-        return {LIVE_STOCK: movements, quarantine_of(LIVE_STOCK): malformed}
+    def movements(decoded: DataFrame) -> DataFrame:
+        lines, _ = split_rejects(decoded)
+        return fact_stock(with_typed_ids(lines, "product_id"), products, keep=["file_id", "line_no"])
+
+    def malformed(decoded: DataFrame) -> DataFrame:
+        return split_rejects(decoded)[1]
 
     def write(decoded: DataFrame, batch_id: int) -> None:
-        side_by_side(store.spark, [partial(append_batch, store, *table, batch_id) for table in tables(decoded).items()])
+        side_by_side(store.spark, [partial(log.append, batch_id, partial(rows, decoded)) for log, rows in logs])
 
     stream = decode_stock(files)
-    for name, rows in tables(stream).items():
-        declare_log(store, name, rows.schema)
+    tables = {LIVE_STOCK: movements, quarantine_of(LIVE_STOCK): malformed}
+    logs = [(BatchLog(store, name).declare(rows(stream).schema), rows) for name, rows in tables.items()]
     return start(stream, store, LIVE_STOCK, write, every)
 
 
 def run_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the live system's sales into a stored fact and return it."""
+    """Stream the live system's sales into a warehouse and return all that were streamed."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
-    start_sales_fact(inputs.stream("sales_current"), StagedLookups(inputs), store).awaitTermination()
-    return store.read(LIVE_SALES).drop(BATCH_COLUMN)
+    start_sales_fact(inputs.stream("sales_current"), lookups_for(store, inputs), store).awaitTermination()
+    return BatchLog(store, LIVE_SALES).read().select(*FACT_SALES_COLUMNS)
 
 
 def run_stock_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the delivered stock files into a stored fact and return it."""
+    """Stream the delivered stock files into a warehouse and return all movements that were streamed."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
-    files = inputs.stream("stock_files")
-    start_stock_fact(files, StagedLookups(inputs).products, store).awaitTermination()
-    return store.read(LIVE_STOCK).drop(BATCH_COLUMN)
+    start_stock_fact(inputs.stream("stock_files"), lookups_for(store, inputs).products, store).awaitTermination()
+    return BatchLog(store, LIVE_STOCK).read()

@@ -2,16 +2,21 @@
 
 With no limit on that delay, streaming state would grow into a second copy of all sales. The table that
 is written serves as the memory instead: a repeat has the same time of sale and ticket as its original,
-so a batch is compared only with those months, and within them that range of tickets.
+so a batch is compared only with those months, and within them with the lines of its own tickets.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cratehouse.operators.sizes import broadcast_if_small
+from cratehouse.scratch import materialize
 from cratehouse.sources.inputs import Inputs
+from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
-from cratehouse.streaming.sinks import BATCH_COLUMN, append_batch, declare_log, start
+from cratehouse.streaming.sinks import start
 
 DISTINCT_LINES = "distinct_sales_lines"
 
@@ -23,16 +28,17 @@ def start_distinct_lines(sales: DataFrame, store: TableStore, every: str | None
     """Append each arriving line unless it is in the table already."""
     lines = sales.selectExpr(*IDENTITY, "trunc(date(sold_on), 'month') AS sale_month")
     same_line = F.expr(" AND ".join(f"new.{name} <=> seen.{name}" for name in IDENTITY))
+    log = BatchLog(store, DISTINCT_LINES).declare(lines.schema, ["sale_month"])
+
+    def unseen(batch: DataFrame) -> DataFrame:
+        new = materialize(batch.distinct(), "new-lines")
+        tickets = broadcast_if_small(new.select("ticket").distinct())
+        seen = log.read().where(_near(new)).join(tickets, "ticket", "left_semi")
+        return new.alias("new").join(seen.alias("seen"), same_line, "left_anti")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if batch_id > 0:
-            # What an earlier try of this very batch wrote is about to be replaced, so it does not count.
-            seen = store.read(DISTINCT_LINES).where((F.col(BATCH_COLUMN) < batch_id) & _near(batch))
-            new = new.alias("new").join(seen.alias("seen"), same_line, "left_anti")
-        append_batch(store, DISTINCT_LINES, new, batch_id)
-
-    declare_log(store, DISTINCT_LINES, lines.schema, ["sale_month"])
+        log.append(batch_id, partial(unseen, batch) if batch_id else batch.distinct)
+
     return start(lines, store, DISTINCT_LINES, write, every)
 
 
@@ -40,7 +46,7 @@ def run_distinct_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Stream the live system's sales into a stored table without repeats and return it."""
     store = TableStore.at(spark, output_dir)
     start_distinct_lines(Inputs(spark, data_dir).stream("sales_current"), store).awaitTermination()
-    return store.read(DISTINCT_LINES).select(*IDENTITY)
+    return BatchLog(store, DISTINCT_LINES).read().select(*IDENTITY)
 
 
 def _near(batch: DataFrame) -> Column:

@@ -1,16 +1,12 @@
-"""Writing micro-batches so that a batch that is run again after a stop changes nothing."""
+"""Starting a stream whose micro-batches are written by a function."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from cratehouse.sources.store import TableStore
 
-BATCH_COLUMN = "stream_batch"
-
 
 def start(
     stream: DataFrame,
@@ -22,17 +18,8 @@ def start(
     """Feed a stream's new or changed rows to ``write_batch``, with its progress kept beside the tables.
 
     With an interval such as ``"1 minute"`` the query keeps running; with none it ends when it is up to date.
+    After a stop the last batch may come again, and must then change nothing.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.folder}/progress/{name}").start()
-
-
-def declare_log(store: TableStore, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-    """Declare a table for :func:`append_batch`."""
-    store.ensure(name, StructType([*schema, StructField(BATCH_COLUMN, LongType())]), [*partition_by, BATCH_COLUMN])
-
-
-def append_batch(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Add rows to a table in partitions that belong to this batch alone."""
-    store.replace_partitions(name, rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))

@@ -2,16 +2,21 @@
 
 Spark's session windows can hand on a session only once a watermark has closed it, and then drop the
 sales that come later. Here the stored spells are the state, so open spells are visible and a sale of
-any age can still join two of them.
+any age can still join two of them. A batch writes only the spells that it changes: the new ones with
+the sign 1, and those that they replace again with -1, which cancels them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cratehouse.functions.measures import totals_of
-from cratehouse.scratch import cached
+from cratehouse.operators.sizes import broadcast_if_small
+from cratehouse.scratch import materialize
 from cratehouse.sources.inputs import Inputs
+from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
 from cratehouse.streaming.sinks import start
 
@@ -28,27 +33,33 @@ def start_buying_spells(
         "buyer", "sold_on AS first_sold_on", "sold_on AS last_sold_on", "1L AS line_count", "bigint(units) AS units"
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def changes(batch: DataFrame) -> DataFrame:
         # Sales within one stretch of `gap_days` are surely one spell. Joining those first is an aggregate,
         # and leaves even the largest buyer with a few rows a month for the window that follows.
         stretch = F.expr(f"floor(unix_date(date(first_sold_on)) / {gap_days})")
-        with cached(_join_pieces(batch, stretch)) as pieces:
-            store.revise(
-                SPELLS,
-                _within_reach(pieces, gap_days),
-                lambda stored: _filed(_merge(pieces.union(stored.select(*pieces.columns)), gap_days)),
-                step=str(batch_id),
-            )
-
-    store.ensure(SPELLS, _filed(moments).schema, list(_PARTITIONS))
+        pieces = materialize(_join_pieces(batch, stretch), "pieces")
+        buyers = broadcast_if_small(pieces.select("buyer").distinct())
+        near = _standing(log.read().where(_within_reach(pieces, gap_days)).join(buyers, "buyer", "left_semi"))
+        merged = _merge(pieces.unionByName(near), gap_days)
+        return _netted(_entries(merged, sign=1).unionByName(_entries(near, sign=-1)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch_id, partial(changes, batch), fold=_netted)
+
+    log = BatchLog(store, SPELLS).declare(_entries(moments, sign=1).schema, list(_PARTITIONS))
     return start(moments, store, SPELLS, write, every)
 
 
+def stored_spells(store: TableStore) -> DataFrame:
+    """The spells as they stand after the last complete batch."""
+    return _standing(BatchLog(store, SPELLS).read())
+
+
 def run_buying_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the live system's sales into a stored table of buying spells and return it."""
     store = TableStore.at(spark, output_dir)
     start_buying_spells(Inputs(spark, data_dir).stream("sales_current"), store).awaitTermination()
-    return store.read(SPELLS).drop(*_PARTITIONS)
+    return stored_spells(store)
 
 
 def _merge(pieces: DataFrame, gap_days: int) -> DataFrame:
@@ -64,8 +75,17 @@ def _join_pieces(pieces: DataFrame, spell: Column) -> DataFrame:
     return numbered.groupBy("buyer", "spell").agg(*ends, *totals_of("line_count", "units")).drop("spell")
 
 
-def _filed(spells: DataFrame) -> DataFrame:
-    return spells.withColumns({name: F.expr(value) for name, value in _PARTITIONS.items()})
+def _entries(spells: DataFrame, sign: int) -> DataFrame:
+    return spells.withColumns({name: F.expr(value) for name, value in _PARTITIONS.items()} | {"sign": F.lit(sign)})
+
+
+def _netted(entries: DataFrame) -> DataFrame:
+    spell = [name for name in entries.columns if name != "sign"]
+    return entries.groupBy(*spell).agg(F.sum("sign").cast("int").alias("sign")).where("sign <> 0")
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    return _netted(entries).drop("sign", *_PARTITIONS)
 
 
 def _within_reach(pieces: DataFrame, gap_days: int) -> Column:

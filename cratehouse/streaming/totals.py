@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 
 from cratehouse.functions.measures import MONEY, totals_of
 from cratehouse.operators.members import is_known, latest_records
+from cratehouse.operators.series import period_start
 from cratehouse.operators.windows import top_k_per_group
 from cratehouse.scratch import cached
 from cratehouse.session import temporary_settings
 from cratehouse.sources.inputs import Inputs
+from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
 from cratehouse.streaming.sinks import start
 from cratehouse.warehouse.lookups import Lookups, StagedLookups, reopened
@@ -67,22 +69,24 @@ def start_seller_leaderboard(
     """Keep each month's best sellers.
 
     A return can let anyone onto the list, so every seller's monthly total is needed. These grow with the staff,
-    and are kept in a table that each batch adds to instead of in streaming state.
+    so instead of streaming state they are a log, to which a batch appends only what its own sellers added.
     """
+    log = BatchLog(store, SELLER_MONTHS).declare(StructType.fromDDL(_SELLER_MONTHS_SCHEMA), ["period"])
 
-    def write(lines: DataFrame, batch_id: int) -> None:
+    def added(lines: DataFrame) -> DataFrame:
         sold = Star(lines, reopened(lookups)).totals(["sale_month", "employee_key"], ["amount"])
-        with cached(sold.where(is_known("employee_key")).withColumnRenamed("sale_month", "period")) as added:
-            months = store.revise(
-                SELLER_MONTHS,
-                store.partitions_of(SELLER_MONTHS, added),
-                lambda stored: stored.unionByName(added).groupBy("period", "employee_key").agg(*totals_of("amount")),
-                step=str(batch_id),
-            )
+        return sold.where(is_known("employee_key")).withColumnRenamed("sale_month", "period")
+
+    def totalled(amounts: DataFrame) -> DataFrame:
+        return amounts.groupBy("period", "employee_key").agg(*totals_of("amount"))
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        log.append(batch_id, partial(added, lines), fold=totalled)
+        touched = store.partitions_of(LEADERBOARD, lines.select(period_start("sale_date", "month").alias("period")))
+        months = totalled(log.read().where(touched))
         best = top_k_per_group(months, ["period"], [F.desc("amount"), "employee_key"], places)
         store.replace_partitions(LEADERBOARD, best.withColumnRenamed("rank", "position"))
 
-    store.ensure(SELLER_MONTHS, StructType.fromDDL(_SELLER_MONTHS_SCHEMA), ["period"])
     store.ensure(LEADERBOARD, StructType.fromDDL(_LEADERBOARD_SCHEMA), ["period"])
     return start(conform_current(sales.where("sold_on IS NOT NULL")), store, LEADERBOARD, write, every)
 

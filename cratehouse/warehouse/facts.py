@@ -11,19 +11,20 @@ from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
 from cratehouse.warehouse.cleaning import clean_staged
 from cratehouse.warehouse.star import Star
 
-FACT_SALES_SCHEMA = (
-    "source_system string, invoice_id bigint, line_no int, date_key int, sale_date date, sale_year int, "
-    "customer_key bigint, employee_key bigint, product_key bigint, quantity int, unit_price decimal(12,2), "
-    "amount decimal(22,2), liters decimal(22,3), customer_age int, employee_age int, employee_tenure int, "
-    "age_group string"
+FACT_SALES_COLUMNS = (
+    *("source_system", "invoice_id", "line_no", "date_key", "sale_date", "sale_year"),
+    *("customer_key", "employee_key", "product_key", "quantity", "unit_price", "amount", "liters"),
+    *("customer_age", "employee_age", "employee_tenure", "age_group"),
 )
-FACT_SALES_COLUMNS = tuple(column.split()[0] for column in FACT_SALES_SCHEMA.split(", "))
 
-# The stored fact also keeps the volume behind its liters, which is faster to total, the ids that found no
-# member, so that such sales can be repaired later, and the monthly batch that brought each live sale, so
-# that a batch can be replaced on its own.
-UPKEEP_COLUMNS = ("volume_cm3", "unlisted_customer_id", "unlisted_employee_id", "batch_month")
-FACT_SALES_PARTITIONS = ("sale_year", "batch_month")
+# The stored fact also keeps the volume behind its liters, which is faster to total, and the ids that found no
+# member, so that such sales can be repaired later. Its month of sale and the monthly batch that brought a live
+# sale are partitions, so that a repair or a batch replaces only its own.
+UPKEEP_COLUMNS = (
+    *("volume_cm3", "unlisted_customer_id", "unlisted_employee_id", "unlisted_product_id"),
+    *("sale_month", "batch_month"),
+)
+FACT_SALES_PARTITIONS = ("sale_year", "sale_month", "batch_month")
 
 
 def fact_sales(star: Star) -> DataFrame:

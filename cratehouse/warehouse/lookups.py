@@ -5,11 +5,13 @@ Nothing is opened until a query needs it.
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from cratehouse.operators.members import names_somebody
+from cratehouse.scratch import materialize
+from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse import dimensions
@@ -108,6 +110,17 @@ def reopened(lookups: Lookups) -> Lookups:
     return replace(lookups)
 
 
+def pinned(lookups: Lookups) -> Lookups:
+    """The same lookups with their files listed now and for good. Staged people are cleaned once, not per question."""
+    fixed = reopened(lookups)
+    located, employees, _ = fixed.located_customers, fixed.employees, fixed.products
+    if isinstance(fixed, StagedLookups):
+        cleaned = [partial(materialize, table, "lookup") for table in (located, employees, fixed.prices)]
+        fixed.located_customers, fixed.employees, fixed.prices = side_by_side(located.sparkSession, cleaned)
+        fixed.customers = fixed.located_customers
+    return fixed
+
+
 def lookups_for(store: TableStore, staged: Inputs) -> Lookups:
     """What to key new sales against: the store's dimensions if it has them all, else the staged lists."""
     loaded = all(map(store.is_ready, ("dim_product", "dim_customer", "dim_employee")))

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cratehouse.operators.asof import join_as_of
+from cratehouse.operators.members import UNKNOWN_KEY
 
 HISTORY, CURRENT = "history", "current"
 
@@ -62,6 +64,23 @@ def union_sales(history: DataFrame, current: DataFrame) -> DataFrame:
     return conform_history(history).unionByName(conform_current(current))
 
 
+def source_line(rows: DataFrame) -> Column:
+    """What a line said in its source system, the same for the line itself and for its row of the fact."""
+
+    def source_id(member: str) -> str:
+        known_as = f"unlisted_{member}_id, {member}_key" if f"{member}_key" in rows.columns else f"{member}_id"
+        return f"coalesce({known_as}, {UNKNOWN_KEY}) AS {member}_id"
+
+    ids = ", ".join(map(source_id, ("customer", "employee", "product")))
+    return F.expr(f"struct(invoice_id, line_no, sale_date, {ids}, quantity)")
+
+
+def control_figures(rows: DataFrame, by: Column | str) -> DataFrame:
+    """For each group of lines or facts, their number and a checksum of what they said in their source."""
+    checksum = F.sum(F.hash(source_line(rows)))
+    return rows.groupBy(by).agg(F.count("*").alias("lines"), checksum.alias("checksum"))
+
+
 def join_prices(sales: DataFrame, prices: DataFrame, *, on: str, oldest_as_fallback: bool) -> DataFrame:
     """Add the price in force on ``sale_date`` for the product in column ``on``.
 

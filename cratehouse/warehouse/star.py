@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.errors import TableNotReady
+from cratehouse.operators.groupings import totals_by_each
 from cratehouse.operators.joins import lookup
 from cratehouse.operators.series import fill_periods, period_start
 from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
@@ -21,12 +22,14 @@ from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse import columns
 from cratehouse.warehouse.columns import Recipe
-from cratehouse.warehouse.lookups import Lookups, StagedLookups, StoredLookups
+from cratehouse.warehouse.live import all_sales
+from cratehouse.warehouse.lookups import Lookups, StagedLookups, StoredLookups, pinned
 from cratehouse.warehouse.sales import join_prices, union_sales
 
 MEASURES = ("quantity", "liters", "amount")
+CATALOGUE_TABLES = ("dim_category", "dim_presentation", "dim_product")
 
-_LINKED_TABLES = ("fact_sales", "dim_customer", "dim_employee", "dim_product", "dim_category", "dim_presentation")
+_KEYED_BY_SOURCE_IDS = ("fact_sales", "dim_customer", "dim_employee")
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,13 @@ class Star:
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, folder: str) -> "Star":
-        """The stored sales fact and dimensions, provided that they do not stem from different loads."""
+        """The stored and the streamed sales with their dimensions, provided that these stem from one load."""
         store = TableStore(spark, folder)
-        if len(set(filter(None, map(store.label, _LINKED_TABLES)))) > 1:
+        # A table loaded on its own has no label. That is safe where keys are source ids, but not in the catalogue.
+        catalogue = set(map(store.label, CATALOGUE_TABLES)) - {None}
+        if len(catalogue) > 1 or len(set(filter(None, [*catalogue, *map(store.label, _KEYED_BY_SOURCE_IDS)]))) > 1:
             raise TableNotReady(f"a load of {folder} is under way or has stopped; resume it first")
-        return cls(store.read("fact_sales"), StoredLookups(store))
+        return cls(all_sales(store), StoredLookups(store))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Star":
@@ -59,9 +64,9 @@ class Star:
         is_warehouse = TableStore(spark, folder).has("fact_sales")
         return cls.from_warehouse(spark, folder) if is_warehouse else cls.from_staging(spark, folder)
 
-    def pin(self) -> None:
-        """List the files of every table now instead of at its first use. A star never lists them again."""
-        self.sales("region", "gender", "category", "amount")
+    def pinned(self) -> "Star":
+        """The same star for many questions about one state: no table is listed or cleaned a second time."""
+        return replace(self, lookups=pinned(self.lookups))
 
     def where(self, condition: Column | str) -> "Star":
         """Only the lines that meet a condition on their own or :meth:`attach`-ed columns."""
@@ -94,26 +99,44 @@ class Star:
         A measure is a numeric column of the lines or one of ``columns.AGGREGATES``. When customers or sellers
         are too many to broadcast, the lines are first totalled by their ids, and only those totals are joined.
         """
-        large = [person for person, members in self._people(by).items() if not members_fit_broadcast(members)]
-        if not large:
+        grain = self._first_grain(by)
+        if grain == list(by):
             sums = _choose(measures, columns.aggregates_for(self.lines.columns))
             return self._aggregate(self._join_people(by, skewed_like=self.lines), by, sums)
-
-        deferred = {name for name, recipe in self._recipes(by).items() if recipe.needs in large}
-        grain = ({*by} - deferred) | {self._link(person) for person in large}
-        if deferred & columns.POINT_IN_TIME:
-            grain.add("sale_date")
-        summary = replace(self, lines=self.totals(sorted(grain), measures))
-        # One member can still hold most of the totals if these are kept apart by invoice or by partner.
-        still_skewed = len(grain & columns.UNBOUNDED) > 1
-        joined = summary._join_people(by, skewed_like=self.lines if still_skewed else None)
-        return summary._aggregate(joined, by, columns.roll_ups(measures))
+        return self._roll_up(self.totals(grain, measures), by, measures)
+
+    def totals_by_each(self, groupings: Sequence[Sequence[str]], measures: Sequence[str] = MEASURES) -> list[DataFrame]:
+        """The :meth:`totals` for each of several lists of attributes, from a single scan of the lines."""
+        grains = [self._first_grain(by) for by in groupings]
+        names = sorted(set().union(*grains))
+        recipes, sums = self._recipes(names), _choose(measures, columns.aggregates_for(self.lines.columns))
+        rows = self._join_catalogue(self._join_people(names, self.lines), [*recipes.values(), *sums.values()])
+        rows = rows.withColumns({name: recipe.expression() for name, recipe in recipes.items()})
+        found = totals_by_each(rows, grains, [recipe.expression().alias(name) for name, recipe in sums.items()])
+        return [
+            totals if grain == list(by) else self._roll_up(totals, by, measures)
+            for by, grain, totals in zip(groupings, grains, found)
+        ]
 
     def series(self, by: Sequence[str], measures: Sequence[str], years: Years, grain: str = "month") -> DataFrame:
         """Totals for every ``period`` of ``years``, empty ones as 0, for each ``by`` that has a sale."""
         dated = self.during(years).attach(period=period_start("sale_date", grain))
         return fill_periods(dated.totals([*by, "period"], measures), by, measures, years, grain)
 
+    def _first_grain(self, by: Sequence[str]) -> list[str]:
+        """What to total by first: ``by`` itself, with ids in place of the attributes of people who are too many."""
+        large = [person for person, members in self._people(by).items() if not members_fit_broadcast(members)]
+        deferred = {name for name, recipe in self._recipes(by).items() if recipe.needs in large}
+        dated = ["sale_date"] if deferred & columns.POINT_IN_TIME else []
+        return list(dict.fromkeys([*(name for name in by if name not in deferred), *map(self._link, large), *dated]))
+
+    def _roll_up(self, totals: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        summary = replace(self, lines=totals)
+        # One member can still hold most of the totals if these are kept apart by invoice or by partner.
+        still_skewed = len(columns.UNBOUNDED.intersection(totals.columns)) > 1
+        joined = summary._join_people(by, skewed_like=self.lines if still_skewed else None)
+        return summary._aggregate(joined, by, columns.roll_ups(measures))
+
     def _recipes(self, names: Iterable[str]) -> dict[str, Recipe]:
         """How to work out those of the named attributes that the lines lack."""
         return _choose([name for name in names if name not in self.lines.columns], columns.ATTRIBUTES)

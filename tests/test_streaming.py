@@ -8,14 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cratehouse.plans.append import append_fact_sales
+from cratehouse.plans.refresh import refresh
+from cratehouse.plans.repairs import rekey_late_customers
 from cratehouse.plans.upserts import upsert_dim_customer
+from cratehouse.reports.sales import run_sales_trend
+from cratehouse.reports.stock import run_stock_inbound
+from cratehouse.sources import logs
 from cratehouse.sources.deliveries import quarantine_of
 from cratehouse.sources.inputs import SCHEMAS, Inputs, table_path
 from cratehouse.sources.store import TableStore
 from cratehouse.streaming import facts, repeats, spells, totals
 from cratehouse.warehouse.lookups import StagedLookups, StoredLookups
+from cratehouse.warehouse.star import Star
 from tests import awkward
-from tests.support import arrow_table, assert_agrees, assert_rows
+from tests.support import arrow_table, assert_agrees, assert_rows, data_files, write_inputs
 
 
 class Arrivals:
@@ -50,18 +57,20 @@ def test_a_stop_between_writing_a_batch_and_recording_it_loses_and_doubles_nothi
 ):
     rows = random.Random(6).sample(awkward.TABLES[table], len(awkward.TABLES[table]))
     arrivals, output = Arrivals(tmp_path / "in", table), str(tmp_path / "out")
+    monkeypatch.setattr(logs, "FAN_IN", 2)
     arrivals.add(rows[0::3])
     job(spark, arrivals.folder, output)
 
-    write = TableStore.replace_partitions
+    last_write = "replace_partitions" if job.__module__ == totals.__name__ else "overwrite"
+    write = getattr(TableStore, last_write)
 
-    def write_and_stop(*arguments):
-        write(*arguments)
+    def write_and_stop(*arguments, **options):
+        write(*arguments, **options)
         raise RuntimeError("stopped for the test")
 
     arrivals.add(rows[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(TableStore, "replace_partitions", write_and_stop)
+        patch.setattr(TableStore, last_write, write_and_stop)
         job(spark, arrivals.folder, output)
 
     arrivals.add(rows[2::3])
@@ -110,10 +119,53 @@ def test_a_running_sales_fact_sees_customers_who_were_merged_meanwhile(spark, aw
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(warehouse.read(facts.LIVE_SALES).select("quantity", "customer_key"), [(1, -1), (2, late_customer)])
+    streamed = logs.BatchLog(warehouse, facts.LIVE_SALES).read()
+    assert_rows(streamed.select("quantity", "customer_key"), [(1, -1), (2, late_customer)])
 
 
 def test_malformed_stock_lines_are_quarantined_with_their_place(spark, awkward_dir, tmp_path):
     facts.run_stock_fact(spark, awkward_dir, str(tmp_path))
-    quarantined = TableStore(spark, str(tmp_path)).read(quarantine_of(facts.LIVE_STOCK))
+    quarantined = logs.BatchLog(TableStore(spark, str(tmp_path)), quarantine_of(facts.LIVE_STOCK)).read()
     assert_rows(quarantined.select("file_id", "line_no", "corrupt_line"), [(0, 21, "1;2;3"), (0, 22, "1|2|3|4")])
+
+
+def test_a_streamed_sale_is_reported_once_before_and_after_a_load_and_can_be_rekeyed(spark, warehouse, tmp_path):
+    loaded_lines, late_customer = awkward.TABLES["sales_current"], 70
+    new_lines = [*loaded_lines[:5], _sale(datetime(2009, 6, 6), units=4_321, buyer=late_customer)]
+    everything = write_inputs(tmp_path / "all", **awkward.TABLES | {"sales_current": loaded_lines + new_lines})
+    arrivals = Arrivals(tmp_path / "in", "sales_current")
+    for lines in (loaded_lines, new_lines):
+        arrivals.add(lines)
+        facts.run_sales_fact(spark, arrivals.folder, warehouse.folder)
+    assert_agrees(run_sales_trend(spark, warehouse.folder), everything, "reports/sales_trend")
+
+    assert rekey_late_customers(spark, everything, warehouse.folder).where("quantity = 4321").count() == 1
+    assert_rows(Star.open(spark, warehouse.folder).where("quantity = 4321").sales("customer_key"), [(late_customer,)])
+
+    append_fact_sales(spark, everything, warehouse.folder)
+    assert_agrees(run_sales_trend(spark, warehouse.folder), everything, "reports/sales_trend")
+    assert all("/fact_sales.parquet/" in file for file in Star.open(spark, warehouse.folder).lines.inputFiles())
+
+
+def test_a_streamed_movement_is_reported_once_even_if_a_refresh_loaded_its_file(spark, tmp_path):
+    arrivals = Arrivals(tmp_path / "in", "stock_files")
+    arrivals.add([(1, "loaded", "1|2003-03-03|1000")])
+    refresh(spark, arrivals.folder, str(tmp_path))
+    arrivals.add([(2, "only streamed", "1|2003-03-03|234")])
+    facts.run_stock_fact(spark, arrivals.folder, str(tmp_path / "warehouse"))
+    march = run_stock_inbound(spark, str(tmp_path / "warehouse")).where("period = '2003-03-01' AND movements > 0")
+    assert_rows(march.select("category", "quantity"), [("Cola", 1_234)])
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [(spells.run_buying_spells, 2), (totals.run_seller_leaderboard, 11), (repeats.run_distinct_lines, 1)],
+)
+def test_one_new_sale_writes_only_what_it_changes(spark, tmp_path, job, rows):
+    arrivals, output, day = Arrivals(tmp_path / "in", "sales_current"), str(tmp_path / "out"), datetime(2009, 5, 5)
+    arrivals.add([_sale(day, seller=buyer % 14, buyer=buyer) for buyer in range(500)])
+    job(spark, arrivals.folder, output)
+    before = data_files(output)
+    arrivals.add([_sale(day + timedelta(1))])
+    job(spark, arrivals.folder, output)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(output) - before) == rows
