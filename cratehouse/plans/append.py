@@ -1,35 +1,56 @@
 """Adding live sales to the stored fact in monthly batches, by the month in which they were recorded.
 
-A batch owns its own partition under each sale year it touches. Late sales therefore lie with their
-year, and running a batch again replaces its rows instead of doubling them.
+A batch owns its own partition under each sale month it touches. Late sales therefore lie with their
+month, and running a batch again replaces its rows instead of doubling them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cratehouse.errors import CheckFailed
+from cratehouse.plans.checks import require_reconciled
 from cratehouse.plans.warehouse import write_fact_sales
+from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse.facts import fact_sales
+from cratehouse.warehouse.live import hand_over
 from cratehouse.warehouse.lookups import Lookups, lookups_for
-from cratehouse.warehouse.sales import conform_current, conform_history
+from cratehouse.warehouse.price_editions import remember_prices
+from cratehouse.warehouse.sales import conform_current, conform_history, control_figures
 from cratehouse.warehouse.star import Star
 
 
-def catch_up(store: TableStore, current: DataFrame, lookups: Lookups) -> list[str]:
-    """Store the batches of ``current`` that are due, oldest first, and return their months.
+def catch_up(store: TableStore, current: DataFrame, lookups: Lookups) -> list[date]:
+    """Make the fact's live sales those of ``current``, the whole live table, and return the months it took.
 
-    The newest stored batch is always due again, since its month may not have been over.
+    Any batch whose lines differ from the stored ones is loaded again, oldest first, however old it is. The others
+    keep their files. A run that stops leaves batches that still differ, so the next one finishes it.
     """
-    if stored := store.partition_values("fact_sales", "batch_month"):
-        current = current.where(f"recorded_at >= TIMESTAMP_NTZ'{stored[-1]}'")
-    # A backlog is keyed and priced in one pass, so the dimensions are joined once and not once a month.
-    due = fact_sales(Star(conform_current(current), lookups))
-    working = TableStore.at(store.spark, None)
-    backlog = working.write("backlog", due, partition_by=["batch_month"])
-    months = working.partition_values("backlog", "batch_month")
-    for month in months:
-        store.replace_partitions("fact_sales", backlog.where(f"batch_month = DATE'{month}'"))
-    return months
+    lines = conform_current(current)
+    offered, held = side_by_side(store.spark, [partial(_batches, rows) for rows in (lines, _live_part(store))])
+    if None in offered:
+        raise CheckFailed("a live sale without recorded_at belongs to no batch")
+    due = sorted(month for month in offered | held if offered.get(month) != held.get(month))
+    if due:
+        remember_prices(store, lookups.prices)
+        # A backlog is keyed and priced in one pass, so the dimensions are joined once and not once a month.
+        arrived = lines.where(_in_batches(due))
+        backlog = TableStore.at(store.spark, None).write(
+            "backlog",
+            fact_sales(Star(arrived, lookups)),
+            partition_by=["batch_month"],
+            check=partial(require_reconciled, source=arrived, by=["batch_month"]),
+        )
+        for month in due:
+            batch = _in_batches([month])
+            store.replace_partitions("fact_sales", backlog.where(batch), batch if month in held else None)
+        require_reconciled(_live_part(store), lines, ["batch_month"])
+    hand_over(store)
+    return due
 
 
 def append_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,8 +62,20 @@ def append_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None
     lookups = lookups_for(store, staged)
     if not store.is_ready("fact_sales"):
         write_fact_sales(store, Star(conform_history(staged.read("sales_history")), lookups))
-    catch_up(store, staged.read("sales_current"), lookups)
-    # Sales go on being recorded while a backlog loads, so the last batch is run once more.
-    catch_up(store, staged.read("sales_current"), lookups)
+    if catch_up(store, staged.read("sales_current"), lookups):
+        # Sales go on being recorded while a backlog loads, so the last batch is offered once more.
+        catch_up(store, staged.read("sales_current"), lookups)
     stored = Star(store.read("fact_sales"), lookups)
     return stored.totals(["batch_month", "sale_month"], ["line_count", "quantity", "amount"])
+
+
+def _live_part(store: TableStore) -> DataFrame:
+    return store.read("fact_sales").where("batch_month IS NOT NULL")
+
+
+def _batches(rows: DataFrame) -> dict[date, list]:
+    return {month: figures for month, *figures in control_figures(rows, "batch_month").collect()}
+
+
+def _in_batches(months: list[date]) -> Column:
+    return F.col("batch_month").isin([F.expr(f"DATE'{month}'") for month in months])

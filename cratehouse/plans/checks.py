@@ -1,15 +1,17 @@
 """What a written table must satisfy before it is offered to readers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.errors import require_equal
+from cratehouse.operators.groupings import totals_by_each
 from cratehouse.session import side_by_side
 
 _EXAMPLES = 5
+_FIGURES = ("count(*) AS rows", "sum(quantity) AS units")
 
 
 def require_unique(dimension: DataFrame, key: str) -> None:
@@ -24,11 +26,22 @@ def require_resolved(rows: DataFrame, dimension: DataFrame, key: str) -> None:
     require_equal(f"dangling {key}", [row[key] for row in dangling.take(_EXAMPLES)], [])
 
 
-def require_reconciled(fact: DataFrame, source: DataFrame, by: Sequence[str] = ()) -> None:
-    """A fact has the rows and the quantity of its source, for each value of the short list ``by``."""
+def require_reconciled(
+    fact: DataFrame, source: DataFrame, by: Sequence[str] = (), dimensions: Mapping[str, DataFrame] | None = None
+) -> None:
+    """A fact has the rows and the quantity of its source, for each value of the short list ``by``.
 
-    def control_figures(rows: DataFrame) -> set[tuple]:
-        return set(map(tuple, rows.groupBy(*by).agg(F.count("*"), F.sum("quantity")).collect()))
+    ``dimensions`` gives, by key, the tables that must know its members. The fact is read once for all of this.
+    """
+    figures, keys = list(map(F.expr, _FIGURES)), list(dimensions or {})
 
-    found, expected = side_by_side(fact.sparkSession, [partial(control_figures, rows) for rows in (fact, source)])
+    def of_fact() -> list:
+        if not keys:
+            return fact.groupBy(*by).agg(*figures).collect()
+        totals, *members = totals_by_each(fact, [by, *([key] for key in keys)], figures)
+        resolved = [partial(require_resolved, used, dimensions[key], key) for key, used in zip(keys, members)]
+        return side_by_side(fact.sparkSession, [totals.collect, *resolved])[0]
+
+    sides = side_by_side(fact.sparkSession, [of_fact, source.groupBy(*by).agg(*figures).collect])
+    found, expected = ({tuple(row) for row in side if row.rows} for side in sides)
     require_equal("rows and quantity of the fact", found, expected)

@@ -1,27 +1,30 @@
 """Correcting stored sales when a member's record or a price arrives after the sale.
 
-A repair rewrites only the partitions that hold an affected sale, and finds nothing to do a second time.
+A repair rewrites only the months that hold an affected sale, checks them before they replace the stored ones,
+and finds nothing to do a second time.
 """
 
 from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.errors import require_equal
 from cratehouse.functions.measures import MONEY, total
 from cratehouse.operators.members import is_known
-from cratehouse.operators.series import period_start
+from cratehouse.plans.checks import require_reconciled
 from cratehouse.plans.upserts import upsert_dim_customer, upsert_dim_employee
 from cratehouse.plans.warehouse import write_fact_sales
 from cratehouse.scratch import materialize
 from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import Inputs
+from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse.facts import FACT_SALES_PARTITIONS
+from cratehouse.warehouse.live import LIVE_SALES, all_sales
 from cratehouse.warehouse.lookups import Lookups, StagedLookups, StoredLookups
+from cratehouse.warehouse.price_editions import PRICE_EDITIONS, changed_spans, remember_prices, settle_prices
 from cratehouse.warehouse.star import Star
 
 # The columns of the fact that follow from each kind of person.
@@ -30,33 +33,51 @@ PERSON_COLUMNS = {
     "employee": ("employee_key", "employee_age", "employee_tenure"),
 }
 
+_FAR_DAYS = 2**31 - 1
+
 
 def rekey_sales(store: TableStore, person: str) -> DataFrame:
-    """Look up the unlisted ``customer`` or ``employee`` ids of the fact again; return the sales repaired.
+    """Look up the unlisted ``customer`` or ``employee`` ids of all sales again; return the sales repaired.
 
     Only those sales are joined. The rest of a rewritten partition is copied without a shuffle.
     """
-    stored, unlisted = store.read("fact_sales"), f"unlisted_{person}_id"
-    waiting = stored.where(f"{unlisted} IS NOT NULL").drop(*PERSON_COLUMNS[person])
-    star = Star(waiting.withColumnRenamed(unlisted, f"{person}_id"), StoredLookups(store))
-    retried = materialize(star.sales(*stored.columns), "rekeyed")
-    repaired = retried.where(is_known(f"{person}_key"))
-    _rewrite(store, stored.where(f"{unlisted} IS NULL").union(retried), affected=repaired)
-    return repaired
+    unlisted, lookups = f"unlisted_{person}_id", StoredLookups(store)
+
+    def retried(sales: DataFrame) -> DataFrame:
+        waiting = sales.where(f"{unlisted} IS NOT NULL").drop(*PERSON_COLUMNS[person])
+        star = Star(waiting.withColumnRenamed(unlisted, f"{person}_id"), lookups)
+        return materialize(star.sales(*sales.columns), "rekeyed")
+
+    def repair(name: str, found: DataFrame) -> None:
+        corrected = store.read(name).where(f"{unlisted} IS NULL").union(found)
+        _rewrite(store, name, corrected, affected=found.where(is_known(f"{person}_key")))
+
+    return _repair_everywhere(store, retried, repair).where(is_known(f"{person}_key"))
 
 
 def reprice_sales(store: TableStore, lookups: Lookups) -> DataFrame:
-    """Restate the fact to the prices of ``lookups``; return what changed, by product and month."""
-    stored = store.read("fact_sales")
-    before = stored.withColumnsRenamed({"unit_price": "old_price", "amount": "old_amount"})
-    repriced = Star(before, lookups).sales(*before.columns, "unit_price", "amount")
-    changes = materialize(
-        repriced.where("NOT unit_price <=> old_price")
-        .groupBy("product_key", period_start("sale_date", "month").alias("period"), *FACT_SALES_PARTITIONS)
-        .agg(F.count("*").alias("lines"), F.sum("old_amount").alias("old"), F.sum("amount").alias("new")),
-        "repriced",
-    )
-    _rewrite(store, repriced.select(*stored.columns), affected=changes)
+    """Restate all sales to the prices of ``lookups``; return what changed, by product and month.
+
+    The price histories are compared first, so only the months and products whose price differs are read.
+    """
+    suspect = _may_be_repriced(store, lookups.prices)
+
+    def repriced(sales: DataFrame) -> DataFrame:
+        before = sales.withColumnsRenamed({"unit_price": "old_price", "amount": "old_amount"})
+        return Star(before, lookups).sales(*before.columns, "unit_price", "amount")
+
+    def changed(sales: DataFrame) -> DataFrame:
+        differing = repriced(sales.where(suspect)).where("NOT unit_price <=> old_price")
+        sums = F.count("*").alias("lines"), F.sum("old_amount").alias("old"), F.sum("amount").alias("new")
+        return materialize(differing.groupBy("product_key", *FACT_SALES_PARTITIONS).agg(*sums), "repriced")
+
+    def repair(name: str, found: DataFrame) -> None:
+        stored = store.read(name)
+        _rewrite(store, name, repriced(stored).select(*stored.columns), affected=found)
+
+    remember_prices(store, lookups.prices)
+    changes = _repair_everywhere(store, changed, repair).withColumnRenamed("sale_month", "period")
+    settle_prices(store, lookups.prices)
     return changes.groupBy("product_key", "period").agg(
         total("lines").alias("line_count"),
         total("old", MONEY).alias("old_amount"),
@@ -100,9 +121,40 @@ def _merge_and_rekey(
     return rekey_sales(store, person).select(*sale, *PERSON_COLUMNS[person])
 
 
-def _rewrite(store: TableStore, corrected: DataFrame, affected: DataFrame) -> None:
-    scope = store.partitions_of("fact_sales", affected)
-    sales_before = store.read("fact_sales").where(scope).count()
-    if sales_before:
-        store.replace_partitions("fact_sales", corrected.where(scope))
-        require_equal("sales after the repair", store.read("fact_sales").where(scope).count(), sales_before)
+def _may_be_repriced(store: TableStore, prices: DataFrame) -> Column:
+    """A filter that reaches the scan, for the products and the runs of months in which some price has changed."""
+    if not store.is_ready(PRICE_EDITIONS):
+        return F.lit(True)
+    spans = materialize(changed_spans(store, prices), "price-changes")
+    months = spans.selectExpr(
+        f"coalesce(unix_date(trunc(since, 'month')), {-_FAR_DAYS})",
+        f"coalesce(unix_date(last_day(until - 1)) + 1, {_FAR_DAYS})",
+    )
+    runs = []
+    for start, end in sorted(months.distinct().collect()):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    within = [f"unix_date(sale_month) BETWEEN {start} AND {end - 1}" for start, end in runs]
+    products = [product for (product,) in spans.select("product_id").distinct().collect()]
+    return F.expr(" OR ".join(["false", *within])) & F.col("product_key").isin(products)
+
+
+def _repair_everywhere(
+    store: TableStore, find: Callable[[DataFrame], DataFrame], repair: Callable[[str, DataFrame], None]
+) -> DataFrame:
+    """Repair the fact and the tables of streamed sales. What is returned counts a sale that is in both once."""
+    streamed = BatchLog(store, LIVE_SALES).tables()
+    found = {name: find(store.read(name)) for name in ["fact_sales", *streamed]}
+    overall = find(all_sales(store)) if streamed else found["fact_sales"]
+    for name, own in found.items():
+        repair(name, own)
+    return overall
+
+
+def _rewrite(store: TableStore, name: str, corrected: DataFrame, affected: DataFrame) -> None:
+    if not affected.isEmpty():
+        scope = store.partitions_of(name, affected)
+        check = partial(require_reconciled, source=store.read(name).where(scope), by=FACT_SALES_PARTITIONS)
+        store.rewrite(name, scope, corrected.where(scope), check)

@@ -56,6 +56,31 @@ def test_appending_completes_a_month_that_was_loaded_halfway(spark, awkward_dir,
     assert closed <= data_files(store.folder)
 
 
+def _live_sales(folder, *recorded, buyer=3):
+    lines = [(n, 1, datetime(2009, 2, 1), buyer, 1, 2, 5, None, when) for n, when in enumerate(recorded)]
+    return write_inputs(folder, **awkward.TABLES | {"sales_history": [], "sales_current": lines})
+
+
+def test_a_late_file_and_a_wrong_clock_lose_no_sale(spark, tmp_path):
+    store, far_future = TableStore(spark, str(tmp_path / "out")), datetime(2099, 1, 1)
+    first = [datetime(2009, 2, 2), datetime(2010, 3, 1), far_future]
+    append_fact_sales(spark, _live_sales(tmp_path / "first", *first), store.folder)
+    unchanged = {file for file in data_files(store.folder) if "batch_month=2009-02" not in str(file)}
+
+    later = _live_sales(tmp_path / "later", *first, *[datetime(2009, 2, 3)] * 50, datetime(2010, 4, 1))
+    append_fact_sales(spark, later, store.folder)
+    assert_fact_agrees(store, later)
+    assert unchanged <= data_files(store.folder)
+
+
+def test_appending_follows_corrections_that_keep_the_counts(spark, tmp_path):
+    store, on_time = TableStore(spark, str(tmp_path / "out")), datetime(2009, 2, 2)
+    append_fact_sales(spark, _live_sales(tmp_path / "first", on_time, datetime(2099, 1, 1)), store.folder)
+    corrected = _live_sales(tmp_path / "later", on_time, datetime(2009, 3, 1), buyer=4)
+    append_fact_sales(spark, corrected, store.folder)
+    assert_fact_agrees(store, corrected)
+
+
 def test_appending_to_a_full_load_adds_nothing(spark, awkward_dir, warehouse):
     append_fact_sales(spark, awkward_dir, warehouse.folder)
     assert_fact_agrees(warehouse, awkward_dir)
@@ -90,11 +115,33 @@ def test_restating_ends_at_the_present_prices_and_then_finds_nothing(spark, awkw
     assert_fact_agrees(TableStore(spark, str(tmp_path)), awkward_dir)
 
 
-def test_a_correction_rewrites_only_the_year_it_touches(spark, warehouse, tmp_path):
+def test_a_correction_reads_and_rewrites_only_the_month_it_touches(spark, warehouse, tmp_path):
     prices = [*awkward.TABLES["raw_prices"], (1, date(2007, 3, 1), Decimal("77.00"), datetime(2010, 5, 1))]
     corrected = write_inputs(tmp_path / "in", **awkward.TABLES | {"raw_prices": prices})
     before = data_files(warehouse.path("fact_sales"))
+    # The other months are made unreadable for the while, so that opening one would fail.
+    others = {file: file.read_bytes() for file in before if "sale_month=2007-03" not in str(file)}
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
     changes = restate_late_prices(spark, corrected, warehouse.folder)
     assert_rows(changes.select("product_key", "period"), [(1, date(2007, 3, 1))])
+    assert {file.parts[-3] for file in before - data_files(warehouse.path("fact_sales"))} == {"sale_month=2007-03-01"}
+    for file, content in others.items():
+        file.write_bytes(content)
     assert_fact_agrees(warehouse, corrected)
-    assert {file.parts[-3] for file in before - data_files(warehouse.path("fact_sales"))} == {"sale_year=2007"}
+
+
+def test_restating_finds_withdrawn_prices_and_sales_appended_at_other_prices(spark, tmp_path):
+    def inputs(name, prices, **tables):
+        history = [(2, day, Decimal(price), None) for day, price in prices]
+        sold = {"sales_history": [(1, 1, date(2006, 5, 5), 3, 1, 2, 5)], "sales_current": [], "raw_prices": history}
+        return write_inputs(tmp_path / name, **awkward.TABLES | sold | tables)
+
+    live = {"sales_current": [(1, 1, datetime(2009, 2, 1), 3, 1, 2, 5, None, datetime(2009, 2, 1))]}
+    oldest, lasting, passing = (date(2007, 1, 1), 1), (date(2008, 1, 1), 2), (date(2009, 1, 1), 3)
+    store = TableStore(spark, str(tmp_path / "out"))
+    load_fact_sales(spark, inputs("first", [oldest, lasting]), store.folder)
+    append_fact_sales(spark, inputs("second", [oldest, lasting, passing], **live), store.folder)
+    final = inputs("final", [lasting], **live)
+    assert restate_late_prices(spark, final, store.folder).count() == 2
+    assert_fact_agrees(store, final)
