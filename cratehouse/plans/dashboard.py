@@ -1,6 +1,6 @@
 """Publishing the data of every management report from one state of the warehouse."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -48,32 +48,30 @@ _COMPLETE_BREAKDOWNS = ("rpt_customer_age_group", "rpt_category_mix_by_region",
 
 
 def publish_reports(star: Star, store: TableStore) -> dict[str, DataFrame]:
-    """Replace all 18 report tables and return them by name. The sales are scanned four times in all.
+    """Replace all 18 report tables together and return them by name.
 
-    All reports see the same state. If a table is replaced meanwhile, the job fails instead of mixing two.
+    All are drafted from one state of the sales and checked against each other before any is offered, so a failure
+    leaves the earlier dashboard as it was. One scan of the sales serves 17 reports, and another the last.
     """
-    star.pin()
+    star = star.pinned()
+    names = [*BY_PRODUCT_AND_MONTH, *BY_CUSTOMER, *BY_SELLER, *BY_INVOICE]
+    with store.replacing(*names) as draft:
 
-    def write(name: str, report: Report, source: Star) -> tuple[str, DataFrame]:
-        return name, store.write(name, report(source))
+        def write(name: str, report: Report, source: Star) -> None:
+            draft.overwrite(name, report(source))
 
-    def publish(reports: dict[str, Report], summarise: Callable[[], Star]) -> list[tuple[str, DataFrame]]:
-        source = summarise()
-        return side_by_side(store.spark, [partial(write, *entry, source) for entry in reports.items()])
+        def publish(*groups: tuple[dict[str, Report], Star]) -> None:
+            writes = [partial(write, *entry, source) for reports, source in groups for entry in reports.items()]
+            side_by_side(store.spark, writes)
 
-    groups = [
-        (BY_PRODUCT_AND_MONTH, lambda: _summary(star, ["product_key"], "month")),
-        (BY_CUSTOMER, lambda: _summary(star, ["customer_key", "category", "age_group"])),
-        (BY_SELLER, lambda: _summary(star, ["employee_key", "employee_age", "employee_tenure"], "year")),
-        (BY_INVOICE, lambda: star),
-    ]
-    written = side_by_side(store.spark, [partial(publish, *group) for group in groups])
-    tables = {name: table for group in written for name, table in group}
+        def publish_summarised() -> None:
+            publish(*zip((BY_CUSTOMER, BY_SELLER, BY_PRODUCT_AND_MONTH), _summaries(star)))
 
-    amounts = [tables[name].agg(*totals_of("amount")) for name in _COMPLETE_BREAKDOWNS]
-    found = [row.amount for row in reduce(DataFrame.union, amounts).collect()]
-    require_equal(f"totals of {_COMPLETE_BREAKDOWNS}", found, found[:1] * len(found))
-    return tables
+        side_by_side(store.spark, [publish_summarised, partial(publish, (BY_INVOICE, star))])
+        amounts = [draft.read(name).agg(*totals_of("amount")) for name in _COMPLETE_BREAKDOWNS]
+        found = [row.amount for row in reduce(DataFrame.union, amounts).collect()]
+        require_equal(f"totals of {_COMPLETE_BREAKDOWNS}", found, found[:1] * len(found))
+    return {name: store.read(name) for name in names}
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,8 +81,18 @@ def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
     return reduce(DataFrame.union, counts)
 
 
-def _summary(star: Star, by: Sequence[str], grain: str | None = None) -> Star:
-    """A star whose lines are totals, each dated on the first day of its period if there is a ``grain``."""
-    if grain:
-        star, by = star.attach(period=period_start("sale_date", grain)), [*by, "period"]
-    return replace(star, lines=materialize(star.totals(by).withColumnRenamed("period", "sale_date"), "summary"))
+def _summaries(star: Star) -> list[Star]:
+    """Stars whose lines are totals by customer, by seller and year, and by product and month.
+
+    A total of a period is dated on its first day.
+    """
+    periods = star.attach(month_start=period_start("sale_date", "month"), year_start=period_start("sale_date", "year"))
+    groupings = [
+        ["customer_key", "category", "age_group"],
+        ["employee_key", "employee_age", "employee_tenure", "year_start"],
+        ["product_key", "month_start"],
+    ]
+    dated = {"month_start": "sale_date", "year_start": "sale_date"}
+    totals = [rows.withColumnsRenamed(dated) for rows in periods.totals_by_each(groupings)]
+    writes = [partial(materialize, rows, "summary") for rows in totals]
+    return [replace(star, lines=lines) for lines in side_by_side(star.lines.sparkSession, writes)]

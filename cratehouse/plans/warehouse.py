@@ -17,9 +17,11 @@ from cratehouse.sources.inputs import DELIVERY_SCHEMAS, TABLE_SCHEMAS, Inputs, f
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse import delivered, dimensions, facts
 from cratehouse.warehouse.cleaning import clean_staged
+from cratehouse.warehouse.live import hand_over
 from cratehouse.warehouse.lookups import StoredLookups
+from cratehouse.warehouse.price_editions import remember_prices
 from cratehouse.warehouse.sales import union_sales
-from cratehouse.warehouse.star import Star
+from cratehouse.warehouse.star import CATALOGUE_TABLES, Star
 
 # The tables of a step need only those of earlier steps.
 LOAD_ORDER = (
@@ -97,22 +99,28 @@ class WarehouseLoad:
     def fact_sales(self) -> DataFrame:
         """The sales of both systems, keyed against the stored dimensions."""
         lines = union_sales(self.staged.read("sales_history"), self.staged.read("sales_current"))
-        sales = facts.fact_sales(Star(lines, StoredLookups(self.store, self.staged)))
-        check = partial(self._check_fact, source=lines, by=["source_system"])
-        return self.store.write(
-            "fact_sales", sales, partition_by=facts.FACT_SALES_PARTITIONS, check=check, label=self.label
-        )
+        star = Star(lines, StoredLookups(self.store, self.staged))
+        members = {key: self.store.read(dimension) for key, dimension in MEMBER_KEYS.items()}
+        return write_fact_sales(self.store, star, members, self.label)
 
     def fact_stock(self) -> DataFrame:
         """The stock movements, keyed against the stored products."""
-        movements = self.staged.read("raw_stock")
+        movements, products = _staged_movements(self.staged), self.store.read("dim_product")
         if self.deliveries:
             arrived = delivered.with_typed_ids(self.deliveries.read("stock_files"), "product_id")
             movements = movements.unionByName(arrived.select(*movements.columns))
-        stock = facts.fact_stock(movements, self.store.read("dim_product"))
-        check = partial(self._check_fact, source=clean_staged(movements, "raw_stock"), by=[])
+        source = clean_staged(movements, "raw_stock")
+        check = partial(require_reconciled, source=source, dimensions={"product_key": products})
+        stock = facts.fact_stock(movements, products, keep=["file_id"])
         return self.store.write("fact_stock", stock, check=check, label=self.label)
 
+    def catalogue(self) -> None:
+        """Replace products, categories and presentations at once, since a load numbers the last two anew."""
+        with self.store.replacing(*CATALOGUE_TABLES, quarantine_of("raw_products")) as draft:
+            load = replace(self, store=draft)
+            side_by_side(draft.spark, [load.dim_category, load.dim_presentation])
+            load.dim_product()
+
     def _dimension(
         self,
         name: str,
@@ -148,20 +156,17 @@ class WarehouseLoad:
             nameless[f"{person}_records"] = delivered.without_valid_id(arrived, f"{person}_id")
         return self._dimension(f"dim_{person}", members, nameless)
 
-    def _check_fact(self, fact: DataFrame, source: DataFrame, by: list[str]) -> None:
-        resolved = [
-            partial(require_resolved, fact, self.store.read(dimension), key)
-            for key, dimension in MEMBER_KEYS.items()
-            if key in fact.columns
-        ]
-        side_by_side(self.store.spark, [partial(require_reconciled, fact, source, by), *resolved])
 
-
-def write_fact_sales(store: TableStore, star: Star) -> DataFrame:
-    """Replace the sales fact by the sales of any star, reconciled with its lines."""
-    check = partial(require_reconciled, source=star.lines, by=["source_system"])
+def write_fact_sales(
+    store: TableStore, star: Star, members: Mapping[str, DataFrame] | None = None, label: str = ""
+) -> DataFrame:
+    """Replace the sales fact by the sales of any star, reconciled with its lines and any ``members`` by key."""
+    remember_prices(store, star.lookups.prices)
+    check = partial(require_reconciled, source=star.lines, by=["source_system"], dimensions=members)
     sales = facts.fact_sales(star)
-    return store.write("fact_sales", sales, partition_by=facts.FACT_SALES_PARTITIONS, check=check)
+    stored = store.write("fact_sales", sales, partition_by=facts.FACT_SALES_PARTITIONS, check=check, label=label)
+    hand_over(store)
+    return stored
 
 
 def warehouse_summary(store: TableStore) -> DataFrame:
@@ -203,20 +208,20 @@ def load_dim_employee(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def load_dim_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the category dimension alone and return it."""
-    return _load(spark, data_dir, output_dir).dim_category()
+    """Load the category dimension and return it. Stored products are linked to its new keys."""
+    return _load_part_of_catalogue(_load(spark, data_dir, output_dir), "dim_category")
 
 
 def load_dim_presentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the presentation dimension alone and return it."""
-    return _load(spark, data_dir, output_dir).dim_presentation()
+    """Load the presentation dimension and return it. Stored products are linked to its new keys."""
+    return _load_part_of_catalogue(_load(spark, data_dir, output_dir), "dim_presentation")
 
 
 def load_dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the product dimension, after the two it links to, and return it."""
+    """Load the product dimension, with the two it links to, and return it."""
     load = _load(spark, data_dir, output_dir)
-    side_by_side(spark, [load.dim_category, load.dim_presentation])
-    return load.dim_product()
+    load.catalogue()
+    return load.store.read("dim_product")
 
 
 def load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -228,12 +233,25 @@ def load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_fact_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stock fact alone, keyed against the staged catalogue, and return it."""
     staged = Inputs(spark, data_dir)
-    movements = staged.read("raw_stock")
-    return TableStore.at(spark, output_dir).write(
+    movements = _staged_movements(staged)
+    stored = TableStore.at(spark, output_dir).write(
         "fact_stock",
-        facts.fact_stock(movements, dimensions.known_products(staged.read("raw_products"))),
+        facts.fact_stock(movements, dimensions.known_products(staged.read("raw_products")), keep=["file_id"]),
         check=lambda fact: require_reconciled(fact, clean_staged(movements, "raw_stock")),
     )
+    return stored.drop("file_id")
+
+
+def _staged_movements(staged: Inputs) -> DataFrame:
+    """The stored fact notes the delivered file of a movement, so that a stream of the same file is not counted too."""
+    return staged.read("raw_stock").withColumn("file_id", F.lit(None).cast("bigint"))
+
+
+def _load_part_of_catalogue(load: WarehouseLoad, name: str) -> DataFrame:
+    if not load.store.has("dim_product"):
+        return getattr(load, name)()
+    load.catalogue()
+    return load.store.read(name)
 
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None) -> WarehouseLoad:

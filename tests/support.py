@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
@@ -11,7 +12,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cratehouse.crosschecks import statement, with_model
@@ -67,6 +68,22 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def scans(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
+    """How many Spark queries of an action name a table's files in their plan, by the session's own records."""
+    records, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def executions() -> list:
+        events.waitUntilEmpty()
+        count = records.executionsCount()
+        latest = records.executionsList(max(count - 200, 0), 200)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    before = max((one.executionId() for one in executions()), default=-1)
+    action()
+    plans = [one.physicalPlanDescription() for one in executions() if one.executionId() > before]
+    return sum(bool(re.search(rf"Location: .*/{table}\.parquet", plan)) for plan in plans)
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under a folder; a rewritten partition gets new names."""
     return set(Path(folder).rglob("part-*.parquet"))

@@ -4,25 +4,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from cratehouse.errors import CheckFailed, TableNotReady
+from cratehouse.plans import dashboard
 from cratehouse.plans.checks import require_reconciled, require_resolved, require_unique
 from cratehouse.plans.dashboard import publish_dashboard
 from cratehouse.plans.refresh import refresh
 from cratehouse.plans.staging import load_staging
-from cratehouse.plans.warehouse import TABLES, WarehouseLoad, load_warehouse
+from cratehouse.plans.warehouse import TABLES, WarehouseLoad, load_dim_category, load_dim_presentation, load_warehouse
 from cratehouse.reports.stock import run_stock_inbound
 from cratehouse.sources.deliveries import quarantine_of
-from cratehouse.sources.inputs import TABLE_SCHEMAS, table_path
+from cratehouse.sources.inputs import TABLE_SCHEMAS, Inputs, table_path
 from cratehouse.sources.store import TableStore
 from cratehouse.sources.xml_files import run_scan_xml
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS
 from cratehouse.warehouse.star import Star
 from tests import awkward
-from tests.support import arrow_table, ask, assert_agrees, assert_rows, data_files, expected, write_inputs
+from tests.support import arrow_table, ask, assert_agrees, assert_rows, data_files, expected, scans, write_inputs
 
 
 def assert_warehouse_agrees(store, folder):
     for name in TABLES:
-        extra = UPKEEP_COLUMNS if name == "fact_sales" else ()
+        extra = {"fact_sales": UPKEEP_COLUMNS, "fact_stock": ["file_id"]}.get(name, ())
         assert_agrees(store.read(name).drop(*extra), folder, f"warehouse/{name}")
 
 
@@ -66,6 +67,8 @@ def test_checks_catch_repeated_keys_dangling_keys_and_lost_quantity(spark):
         require_resolved(rows(1, None), rows(1, 2), "key")
     with pytest.raises(CheckFailed):
         require_reconciled(rows(1, 2), rows(1, 3))
+    with pytest.raises(CheckFailed, match="dangling key"):
+        require_reconciled(rows(1, 2), rows(1, 2), dimensions={"key": rows(1)})
 
 
 def test_a_stopped_reload_resumes_without_keeping_tables_of_the_load_before(spark, warehouse, small_dir, monkeypatch):
@@ -109,3 +112,44 @@ def test_the_dashboard_holds_every_report(spark, awkward_dir, loaded, tmp_path,
 
 def test_the_stock_report_also_runs_on_the_stored_fact(spark, loaded, awkward_dir):
     assert_agrees(run_stock_inbound(spark, loaded.folder), awkward_dir, "reports/stock_inbound")
+
+
+def test_a_republish_that_fails_its_check_leaves_the_whole_earlier_dashboard(spark, awkward_dir, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    for name in ("rpt_sales_trend", "rpt_employee_gender"):
+        store.write(name, spark.range(3))
+    files = data_files(store.folder)
+    monkeypatch.setitem(dashboard.BY_SELLER, "rpt_employee_gender", lambda star: star.totals(["gender"]).limit(1))
+    with pytest.raises(CheckFailed, match="totals"):
+        publish_dashboard(spark, awkward_dir, store.folder)
+    assert data_files(store.folder) == files and store.read("rpt_sales_trend").count() == 3
+
+
+def test_large_dimensions_cost_few_scans(spark, awkward_dir, nothing_is_small, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    assert scans(spark, "sales_history", lambda: publish_dashboard(spark, awkward_dir, store.folder).collect()) == 3
+    assert scans(spark, "fact_sales", lambda: load_warehouse(spark, awkward_dir).collect()) == 2
+    for report in ("category_mix_by_region", "employee_age_gender", "sales_trend"):
+        assert_agrees(store.read(f"rpt_{report}"), awkward_dir, f"reports/{report}")
+
+
+@pytest.fixture
+def with_a_new_product(tmp_path):
+    """Inputs in which a presentation that sorts first is new, and the category that did is gone."""
+    products = [(*row[:2], "Soda" if row[2] == "Beer" else row[2], *row[3:]) for row in awkward.TABLES["raw_products"]]
+    products.append((77, "", "Cola", "N", "5", "can"))
+    return write_inputs(tmp_path / "in", **awkward.TABLES | {"raw_products": products})
+
+
+@pytest.mark.parametrize("load", [load_dim_category, load_dim_presentation])
+def test_reloading_a_part_of_the_catalogue_keeps_every_label_right(spark, warehouse, with_a_new_product, load):
+    load(spark, with_a_new_product, warehouse.folder)
+    found = Star.open(spark, warehouse.folder).totals(["category", "container"], ["line_count"])
+    labels = "SELECT category, container, count(*) FROM described_facts GROUP BY ALL"
+    assert_rows(found, ask(with_a_new_product, labels))
+
+
+def test_categories_that_were_renumbered_without_their_products_are_refused(spark, warehouse, with_a_new_product):
+    WarehouseLoad(Inputs(spark, with_a_new_product), warehouse).dim_category()
+    with pytest.raises(TableNotReady):
+        Star.open(spark, warehouse.folder)
