@@ -50,6 +50,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = {name: value for name in ("output_dir", "resume") if (value := getattr(options, name))}
     for name in given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
+    try:
+        inspect.signature(job).bind("spark", options.data_dir, **given)
+    except TypeError:
+        parser.error(f"{options.job} needs the warehouse as --output-dir")
     result = job(build_session(), options.data_dir, **given)
     if options.save:
         result.write.parquet(options.save)

@@ -52,3 +52,11 @@ def assign_keys(members: DataFrame, key: str) -> DataFrame:
     This is for short lists such as categories; ``running_totals`` numbers rows of any count.
     """
     return members.select(F.row_number().over(Window.orderBy(*members.columns)).alias(key), "*")
+
+
+def add_members(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """A short dimension and, under keys that follow its own, the members that only ``records`` have."""
+    attributes = [name for name in stored.columns if name != key]
+    (last,) = stored.select(F.zeroifnull(F.max(key))).first()
+    new = assign_keys(records.select(*attributes).subtract(stored.select(*attributes)), key)
+    return stored.unionByName(new.withColumn(key, F.col(key) + last))

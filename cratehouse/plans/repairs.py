@@ -4,7 +4,7 @@ A repair rewrites only the months that hold an affected sale, checks them before
 and finds nothing to do a second time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.measures import MONEY, total
 from cratehouse.operators.members import is_known
+from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.plans.checks import require_reconciled
 from cratehouse.plans.upserts import upsert_dim_customer, upsert_dim_employee
 from cratehouse.plans.warehouse import write_fact_sales
@@ -21,10 +22,12 @@ from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
+from cratehouse.warehouse.columns import ATTRIBUTES
 from cratehouse.warehouse.facts import FACT_SALES_PARTITIONS
-from cratehouse.warehouse.live import LIVE_SALES, all_sales
+from cratehouse.warehouse.live import LIVE_SALES, LIVE_STOCK, all_sales
 from cratehouse.warehouse.lookups import Lookups, StagedLookups, StoredLookups
 from cratehouse.warehouse.price_editions import PRICE_EDITIONS, changed_spans, remember_prices, settle_prices
+from cratehouse.warehouse.sales import source_ids
 from cratehouse.warehouse.star import Star
 
 # The columns of the fact that follow from each kind of person.
@@ -33,6 +36,13 @@ PERSON_COLUMNS = {
     "employee": ("employee_key", "employee_age", "employee_tenure"),
 }
 
+# The kinds of change to a stored sale, and the columns in which each shows.
+CHANGES = {
+    "rekeyed_lines": ("customer_key", "employee_key"),
+    "reaged_lines": ("customer_age", "employee_age", "employee_tenure"),
+    "repriced_lines": ("unit_price",),
+}
+
 _FAR_DAYS = 2**31 - 1
 
 
@@ -85,6 +95,47 @@ def reprice_sales(store: TableStore, lookups: Lookups) -> DataFrame:
     )
 
 
+def rederive_sales(store: TableStore, lookups: Lookups, suspect: Column | None = None) -> DataFrame:
+    """Work out all sales again from what their source said, or only the ``suspect`` ones, and store what differs.
+
+    Returns the number of sales with each of the ``CHANGES``, by partition and new ``customer_key``.
+    """
+    suspect = F.lit(True) if suspect is None else suspect
+
+    def rederived(sales: DataFrame) -> DataFrame:
+        lines = sales.where(suspect).withColumns(source_ids(sales) | {"old": F.struct(*sales.columns)})
+        derived = [name for name in ATTRIBUTES if name not in FACT_SALES_PARTITIONS]
+        return Star(lines.drop(*derived), lookups).sales(*sales.columns, "old")
+
+    def changed(sales: DataFrame) -> DataFrame:
+        def differs(names: Sequence[str]) -> Column:
+            return F.expr(" OR ".join(f"NOT {name} <=> old.{name}" for name in names))
+
+        counts = [F.count_if(differs(names)).alias(change) for change, names in CHANGES.items()]
+        differing = rederived(sales).where(differs(sales.columns))
+        return materialize(differing.groupBy("customer_key", *FACT_SALES_PARTITIONS).agg(*counts), "changes")
+
+    def repair(name: str, found: DataFrame) -> None:
+        stored = store.read(name).where(store.partitions_of(name, found))
+        _rewrite(store, name, stored.where(~suspect).union(rederived(stored).drop("old")), affected=found)
+
+    remember_prices(store, lookups.prices)
+    return _repair_everywhere(store, changed, repair)
+
+
+def rekey_movements(store: TableStore) -> None:
+    """Give the stock movements of products that have been listed since, streamed ones too, their keys."""
+    products = store.read("dim_product").where(is_known("product_key"))
+    listed = broadcast_if_small(products.selectExpr("product_key AS listed"))
+    keys = {
+        "product_key": F.coalesce("listed", "product_key"),
+        "unlisted_product_id": F.nullif("unlisted_product_id", "listed"),
+    }
+    for name in ["fact_stock", *BatchLog(store, LIVE_STOCK).tables()]:
+        matched = store.read(name).join(listed, F.expr("unlisted_product_id = listed"), "left")
+        _rewrite(store, name, matched.withColumns(keys).drop("listed"), affected=matched.where("listed IS NOT NULL"))
+
+
 def rekey_late_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered customers, then give them the sales that had fallen to the unknown customer."""
     return _merge_and_rekey(spark, data_dir, output_dir, "customer", upsert_dim_customer)
@@ -156,5 +207,5 @@ def _repair_everywhere(
 def _rewrite(store: TableStore, name: str, corrected: DataFrame, affected: DataFrame) -> None:
     if not affected.isEmpty():
         scope = store.partitions_of(name, affected)
-        check = partial(require_reconciled, source=store.read(name).where(scope), by=FACT_SALES_PARTITIONS)
+        check = partial(require_reconciled, source=store.read(name).where(scope), by=store.partition_columns(name))
         store.rewrite(name, scope, corrected.where(scope), check)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.measures import MONEY, totals_of
-from cratehouse.operators.members import UNKNOWN_KEY, is_known, names_somebody
+from cratehouse.operators.members import UNKNOWN_KEY, is_known, names_somebody, with_unknown_member
 from cratehouse.periods import CALENDAR_YEARS, Years
 from cratehouse.plans.checks import require_reconciled, require_resolved, require_unique
 from cratehouse.session import side_by_side
@@ -17,7 +17,7 @@ from cratehouse.sources.inputs import DELIVERY_SCHEMAS, TABLE_SCHEMAS, Inputs, f
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse import delivered, dimensions, facts
 from cratehouse.warehouse.cleaning import clean_staged
-from cratehouse.warehouse.live import hand_over
+from cratehouse.warehouse.live import LIVE_SALES, LIVE_STOCK, hand_over, take_back
 from cratehouse.warehouse.lookups import StoredLookups
 from cratehouse.warehouse.price_editions import remember_prices
 from cratehouse.warehouse.sales import union_sales
@@ -100,19 +100,12 @@ class WarehouseLoad:
         """The sales of both systems, keyed against the stored dimensions."""
         lines = union_sales(self.staged.read("sales_history"), self.staged.read("sales_current"))
         star = Star(lines, StoredLookups(self.store, self.staged))
-        members = {key: self.store.read(dimension) for key, dimension in MEMBER_KEYS.items()}
-        return write_fact_sales(self.store, star, members, self.label)
+        return write_fact_sales(self.store, star, _members(self.store), self.label)
 
     def fact_stock(self) -> DataFrame:
         """The stock movements, keyed against the stored products."""
-        movements, products = _staged_movements(self.staged), self.store.read("dim_product")
-        if self.deliveries:
-            arrived = delivered.with_typed_ids(self.deliveries.read("stock_files"), "product_id")
-            movements = movements.unionByName(arrived.select(*movements.columns))
-        source = clean_staged(movements, "raw_stock")
-        check = partial(require_reconciled, source=source, dimensions={"product_key": products})
-        stock = facts.fact_stock(movements, products, keep=["file_id"])
-        return self.store.write("fact_stock", stock, check=check, label=self.label)
+        movements = _movements(self.staged, self.deliveries)
+        return write_fact_stock(self.store, movements, self.store.read("dim_product"), self.label)
 
     def catalogue(self) -> None:
         """Replace products, categories and presentations at once, since a load numbers the last two anew."""
@@ -162,6 +155,7 @@ def write_fact_sales(
 ) -> DataFrame:
     """Replace the sales fact by the sales of any star, reconciled with its lines and any ``members`` by key."""
     remember_prices(store, star.lookups.prices)
+    take_back(store, LIVE_SALES)
     check = partial(require_reconciled, source=star.lines, by=["source_system"], dimensions=members)
     sales = facts.fact_sales(star)
     stored = store.write("fact_sales", sales, partition_by=facts.FACT_SALES_PARTITIONS, check=check, label=label)
@@ -169,6 +163,28 @@ def write_fact_sales(
     return stored
 
 
+def write_fact_stock(store: TableStore, movements: DataFrame, products: DataFrame, label: str = "") -> DataFrame:
+    """Replace the stock fact by staged movements, reconciled with them and with the products."""
+    take_back(store, LIVE_STOCK)
+    source = clean_staged(movements, "raw_stock")
+    check = partial(require_reconciled, source=source, dimensions={"product_key": products})
+    stock = facts.stored_stock(movements, products)
+    stored = store.write("fact_stock", stock, partition_by=facts.FACT_STOCK_PARTITIONS, check=check, label=label)
+    hand_over(store)
+    return stored
+
+
+def require_facts_complete(store: TableStore, staged: Inputs, deliveries: TableStore | None = None) -> None:
+    """Both stored facts have the rows and quantities of their sources, and all their keys are members."""
+    members, lines = _members(store), union_sales(staged.read("sales_history"), staged.read("sales_current"))
+    movements = clean_staged(_movements(staged, deliveries), "raw_stock")
+    checks = [
+        partial(require_reconciled, store.read("fact_sales"), lines, ["source_system"], members),
+        partial(require_reconciled, store.read("fact_stock"), movements, [], {"product_key": members["product_key"]}),
+    ]
+    side_by_side(store.spark, checks)
+
+
 def warehouse_summary(store: TableStore) -> DataFrame:
     """For each stored table, its rows, those that involve an unknown member, and the totals of a fact."""
 
@@ -233,18 +249,22 @@ def load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_fact_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stock fact alone, keyed against the staged catalogue, and return it."""
     staged = Inputs(spark, data_dir)
-    movements = _staged_movements(staged)
-    stored = TableStore.at(spark, output_dir).write(
-        "fact_stock",
-        facts.fact_stock(movements, dimensions.known_products(staged.read("raw_products")), keep=["file_id"]),
-        check=lambda fact: require_reconciled(fact, clean_staged(movements, "raw_stock")),
-    )
-    return stored.drop("file_id")
-
-
-def _staged_movements(staged: Inputs) -> DataFrame:
-    """The stored fact notes the delivered file of a movement, so that a stream of the same file is not counted too."""
-    return staged.read("raw_stock").withColumn("file_id", F.lit(None).cast("bigint"))
+    products = with_unknown_member(dimensions.known_products(staged.read("raw_products")), "product_key")
+    stored = write_fact_stock(TableStore.at(spark, output_dir), _movements(staged), products)
+    return stored.drop(*facts.STOCK_UPKEEP_COLUMNS)
+
+
+def _movements(staged: Inputs, deliveries: TableStore | None = None) -> DataFrame:
+    """The staged stock movements and, with their ``file_id``, any delivered ones."""
+    movements = staged.read("raw_stock").withColumn("file_id", F.lit(None).cast("bigint"))
+    if not deliveries:
+        return movements
+    arrived = delivered.with_typed_ids(deliveries.read("stock_files"), "product_id")
+    return movements.unionByName(arrived.select(*movements.columns))
+
+
+def _members(store: TableStore) -> dict[str, DataFrame]:
+    return {key: store.read(dimension) for key, dimension in MEMBER_KEYS.items()}
 
 
 def _load_part_of_catalogue(load: WarehouseLoad, name: str) -> DataFrame:

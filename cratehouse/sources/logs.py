@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from cratehouse import filesystem
@@ -45,6 +45,22 @@ class BatchLog:
         """The rows of all complete batches."""
         return reduce(DataFrame.union, map(self.store.read, self.tables() or [self._layout]))
 
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions of the log that ``rows`` belong to."""
+        return self.store.partitions_of(self._layout, rows)
+
+    def retired(self) -> int:
+        """How many of the first batches are held elsewhere by now, so that readers can leave them aside."""
+        return self.store.read(self._retired).first().batches if self.store.is_ready(self._retired) else 0
+
+    def retire(self, batches: int) -> None:
+        """Note that so many of the first batches are held elsewhere."""
+        self.store.write(self._retired, self.store.spark.range(batches, batches + 1, numPartitions=1).toDF("batches"))
+
+    def is_settled(self) -> bool:
+        """Whether there is no batch that has not been retired."""
+        return self.batches() <= self.retired()
+
     def append(
         self, batch_id: int, rows: Callable[[], DataFrame], fold: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
@@ -68,6 +84,10 @@ class BatchLog:
     def _layout(self) -> str:
         return f"{self.name}/layout"
 
+    @property
+    def _retired(self) -> str:
+        return f"{self.name}/retired"
+
     def _holding(self, batches: int) -> list[str]:
         tables, level = [], 0
         while batches:

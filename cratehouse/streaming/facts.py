@@ -14,7 +14,7 @@ from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
 from cratehouse.streaming.sinks import start
 from cratehouse.warehouse.delivered import with_typed_ids
-from cratehouse.warehouse.facts import FACT_SALES_COLUMNS, FACT_SALES_PARTITIONS, fact_sales, fact_stock
+from cratehouse.warehouse.facts import FACT_SALES_COLUMNS, fact_sales, stored_stock
 from cratehouse.warehouse.live import BATCH_COLUMN, LIVE_SALES, LIVE_STOCK
 from cratehouse.warehouse.lookups import Lookups, lookups_for, reopened
 from cratehouse.warehouse.price_editions import remember_prices
@@ -40,7 +40,7 @@ def start_sales_fact(sales: DataFrame, lookups: Lookups, store: TableStore, ever
         log.append(batch_id, partial(keyed, lines, batch_id, present))
 
     layout = keyed(store.spark.createDataFrame([], stream.schema).limit(0), 0, reopened(lookups)).schema
-    log = BatchLog(store, LIVE_SALES).declare(layout, FACT_SALES_PARTITIONS)
+    log = BatchLog(store, LIVE_SALES).declare(layout, ["sale_month"])
     return start(stream, store, LIVE_SALES, write, every)
 
 
@@ -51,7 +51,7 @@ def start_stock_fact(
 
     def movements(decoded: DataFrame) -> DataFrame:
         lines, _ = split_rejects(decoded)
-        return fact_stock(with_typed_ids(lines, "product_id"), products, keep=["file_id", "line_no"])
+        return stored_stock(with_typed_ids(lines, "product_id"), products, keep=["line_no"])
 
     def malformed(decoded: DataFrame) -> DataFrame:
         return split_rejects(decoded)[1]
@@ -60,8 +60,10 @@ def start_stock_fact(
         side_by_side(store.spark, [partial(log.append, batch_id, partial(rows, decoded)) for log, rows in logs])
 
     stream = decode_stock(files)
-    tables = {LIVE_STOCK: movements, quarantine_of(LIVE_STOCK): malformed}
-    logs = [(BatchLog(store, name).declare(rows(stream).schema), rows) for name, rows in tables.items()]
+    logs = [
+        (BatchLog(store, LIVE_STOCK).declare(movements(stream).schema, ["movement_year"]), movements),
+        (BatchLog(store, quarantine_of(LIVE_STOCK)).declare(malformed(stream).schema), malformed),
+    ]
     return start(stream, store, LIVE_STOCK, write, every)
 
 
@@ -76,4 +78,4 @@ def run_stock_fact(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Stream the delivered stock files into a warehouse and return all movements that were streamed."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
     start_stock_fact(inputs.stream("stock_files"), lookups_for(store, inputs).products, store).awaitTermination()
-    return BatchLog(store, LIVE_STOCK).read()
+    return BatchLog(store, LIVE_STOCK).read().drop("unlisted_product_id", "delivery")

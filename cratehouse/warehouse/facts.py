@@ -26,6 +26,11 @@ UPKEEP_COLUMNS = (
 )
 FACT_SALES_PARTITIONS = ("sale_year", "sale_month", "batch_month")
 
+# Stored movements likewise keep an id that found no product, the file that they came in, so that a stream of the
+# same file is not counted too, and for a later addition the newest file of that delivery.
+STOCK_UPKEEP_COLUMNS = ("file_id", "unlisted_product_id", "delivery")
+FACT_STOCK_PARTITIONS = ("movement_year", "delivery")
+
 
 def fact_sales(star: Star) -> DataFrame:
     """One row per sales line, with the price, ages and tenure that held on the day of the sale.
@@ -58,3 +63,13 @@ def fact_stock(movements: DataFrame, products: DataFrame, keep: Sequence[str] =
             "quantity",
         )
     )
+
+
+def stored_stock(
+    movements: DataFrame, products: DataFrame, keep: Sequence[str] = (), delivery: int | None = None
+) -> DataFrame:
+    """:func:`fact_stock` with the columns that its upkeep needs, for movements that have a ``file_id``."""
+    stock = fact_stock(movements, products, ["file_id", *keep, "product_id"])
+    unlisted = F.when(F.col("product_key") == UNKNOWN_KEY, F.col("product_id"))
+    upkeep = {"unlisted_product_id": unlisted, "delivery": F.lit(delivery).cast("bigint")}
+    return stock.withColumns(upkeep).drop("product_id")

@@ -15,46 +15,51 @@ LIVE_SALES = "fact_sales_live"
 LIVE_STOCK = "fact_stock_live"
 BATCH_COLUMN = "stream_batch"
 
-_HANDED_OVER = f"{LIVE_SALES}/handed_over"
-
 
 def all_sales(store: TableStore) -> DataFrame:
     """The stored sales fact and the streamed sales that it does not have yet."""
     stored, log = store.read("fact_sales"), BatchLog(store, LIVE_SALES)
-    if log.batches() <= (settled := _handed_over(store)):
-        return stored
-    return stored.unionByName(materialize(_not_yet_loaded(store, log.read(), settled), "live-sales"))
+    return stored if log.is_settled() else stored.unionByName(materialize(_unloaded_sales(log), "live-sales"))
 
 
 def all_stock(store: TableStore) -> DataFrame:
     """The stored stock fact and the streamed movements of the files that it does not have yet."""
     stored, log = store.read("fact_stock"), BatchLog(store, LIVE_STOCK)
-    if not log.batches():
-        return stored
-    loaded_files = stored.select("file_id").dropna().distinct()
-    return stored.union(log.read().join(loaded_files, "file_id", "left_anti").select(*stored.columns))
+    return stored if log.is_settled() else stored.union(_unloaded_stock(log).select(*stored.columns))
 
 
 def hand_over(store: TableStore) -> None:
-    """After a load: if the fact now has every streamed sale, note it, so that reports need not compare them."""
-    log = BatchLog(store, LIVE_SALES)
-    batches, settled = log.batches(), _handed_over(store)
-    if batches > settled and _not_yet_loaded(store, log.read(), settled).isEmpty():
-        store.write(_HANDED_OVER, store.spark.range(batches, batches + 1, numPartitions=1).toDF("batches"))
+    """After a load: retire a stream's batches if the fact now has all their rows, so that reports skip them."""
+    streams = [("fact_sales", LIVE_SALES, _unloaded_sales), ("fact_stock", LIVE_STOCK, _unloaded_stock)]
+    for fact, name, unloaded in streams:
+        log = BatchLog(store, name)
+        batches = log.batches()
+        if batches > log.retired() and store.is_ready(fact) and unloaded(log).isEmpty():
+            log.retire(batches)
+
+
+def take_back(store: TableStore, name: str) -> None:
+    """Before a fact is replaced as a whole: let its stream's rows count again wherever the new fact lacks them."""
+    log = BatchLog(store, name)
+    if log.retired():
+        log.retire(0)
 
 
-def _handed_over(store: TableStore) -> int:
-    return store.read(_HANDED_OVER).first().batches if store.is_ready(_HANDED_OVER) else 0
+def _unloaded_stock(log: BatchLog) -> DataFrame:
+    loaded_files = log.store.read("fact_stock").select("file_id").dropna().distinct()
+    return log.read().join(loaded_files, "file_id", "left_anti")
 
 
-def _not_yet_loaded(store: TableStore, streamed: DataFrame, settled: int) -> DataFrame:
+def _unloaded_sales(log: BatchLog) -> DataFrame:
     """Each streamed line as often as it was streamed more than stored.
 
-    Only the partitions of batches from ``settled`` on are opened, and lines are matched only on the days
-    whose control figures differ.
+    Only partitions with rows that are not retired are opened, and lines are matched only on the days whose
+    control figures differ.
     """
-    scope = store.partitions_of("fact_sales", streamed.where(F.col(BATCH_COLUMN) >= settled))
-    sides = streamed.drop(BATCH_COLUMN).where(scope), store.read("fact_sales").where(scope)
+    streamed = log.read()
+    fresh = streamed.where(F.col(BATCH_COLUMN) >= log.retired())
+    scope = log.partitions_of(fresh) & log.store.partitions_of("fact_sales", fresh)
+    sides = streamed.drop(BATCH_COLUMN).where(scope), log.store.read("fact_sales").where(scope)
     day = F.coalesce("date_key", F.lit(0))
     differing = control_figures(sides[0], day).subtract(control_figures(sides[1], day))
     days = [row[0] for row in differing.collect()]

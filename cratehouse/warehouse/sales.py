@@ -64,15 +64,21 @@ def union_sales(history: DataFrame, current: DataFrame) -> DataFrame:
     return conform_history(history).unionByName(conform_current(current))
 
 
-def source_line(rows: DataFrame) -> Column:
-    """What a line said in its source system, the same for the line itself and for its row of the fact."""
+def source_ids(rows: DataFrame) -> dict[str, Column]:
+    """The customer, employee and product id of lines, or those that rows of the fact had as lines."""
+
+    def source_id(member: str) -> Column:
+        if f"{member}_key" not in rows.columns:
+            return F.col(f"{member}_id")
+        return F.expr(f"IF({member}_key = {UNKNOWN_KEY}, unlisted_{member}_id, {member}_key)")
 
-    def source_id(member: str) -> str:
-        known_as = f"unlisted_{member}_id, {member}_key" if f"{member}_key" in rows.columns else f"{member}_id"
-        return f"coalesce({known_as}, {UNKNOWN_KEY}) AS {member}_id"
+    return {f"{member}_id": source_id(member) for member in ("customer", "employee", "product")}
 
-    ids = ", ".join(map(source_id, ("customer", "employee", "product")))
-    return F.expr(f"struct(invoice_id, line_no, sale_date, {ids}, quantity)")
+
+def source_line(rows: DataFrame) -> Column:
+    """What a line said in its source system, the same for the line itself and for its row of the fact."""
+    ids = [F.coalesce(value, F.lit(UNKNOWN_KEY)).alias(name) for name, value in source_ids(rows).items()]
+    return F.struct("invoice_id", "line_no", "sale_date", *ids, "quantity")
 
 
 def control_figures(rows: DataFrame, by: Column | str) -> DataFrame:

@@ -15,7 +15,7 @@ from cratehouse.sources.deliveries import quarantine_of
 from cratehouse.sources.inputs import TABLE_SCHEMAS, Inputs, table_path
 from cratehouse.sources.store import TableStore
 from cratehouse.sources.xml_files import run_scan_xml
-from cratehouse.warehouse.facts import UPKEEP_COLUMNS
+from cratehouse.warehouse.facts import STOCK_UPKEEP_COLUMNS, UPKEEP_COLUMNS
 from cratehouse.warehouse.star import Star
 from tests import awkward
 from tests.support import arrow_table, ask, assert_agrees, assert_rows, data_files, expected, scans, write_inputs
@@ -23,7 +23,7 @@ from tests.support import arrow_table, ask, assert_agrees, assert_rows, data_fil
 
 def assert_warehouse_agrees(store, folder):
     for name in TABLES:
-        extra = {"fact_sales": UPKEEP_COLUMNS, "fact_stock": ["file_id"]}.get(name, ())
+        extra = {"fact_sales": UPKEEP_COLUMNS, "fact_stock": STOCK_UPKEEP_COLUMNS}.get(name, ())
         assert_agrees(store.read(name).drop(*extra), folder, f"warehouse/{name}")
 
 
