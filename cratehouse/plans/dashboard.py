@@ -42,6 +42,7 @@ BY_SELLER: dict[str, Report] = {
     "rpt_promising_sellers": sellers.promising_sellers,
 }
 BY_INVOICE: dict[str, Report] = {"rpt_customer_activity": customers.customer_activity}
+REPORTS = (*BY_PRODUCT_AND_MONTH, *BY_CUSTOMER, *BY_SELLER, *BY_INVOICE)
 
 # These break down every sale, so their amounts must have the same total.
 _COMPLETE_BREAKDOWNS = ("rpt_customer_age_group", "rpt_category_mix_by_region", "rpt_employee_gender")
@@ -54,8 +55,7 @@ def publish_reports(star: Star, store: TableStore) -> dict[str, DataFrame]:
     leaves the earlier dashboard as it was. One scan of the sales serves 17 reports, and another the last.
     """
     star = star.pinned()
-    names = [*BY_PRODUCT_AND_MONTH, *BY_CUSTOMER, *BY_SELLER, *BY_INVOICE]
-    with store.replacing(*names) as draft:
+    with store.replacing(*REPORTS) as draft:
 
         def write(name: str, report: Report, source: Star) -> None:
             draft.overwrite(name, report(source))
@@ -68,10 +68,16 @@ def publish_reports(star: Star, store: TableStore) -> dict[str, DataFrame]:
             publish(*zip((BY_CUSTOMER, BY_SELLER, BY_PRODUCT_AND_MONTH), _summaries(star)))
 
         side_by_side(store.spark, [publish_summarised, partial(publish, (BY_INVOICE, star))])
-        amounts = [draft.read(name).agg(*totals_of("amount")) for name in _COMPLETE_BREAKDOWNS]
-        found = [row.amount for row in reduce(DataFrame.union, amounts).collect()]
-        require_equal(f"totals of {_COMPLETE_BREAKDOWNS}", found, found[:1] * len(found))
-    return {name: store.read(name) for name in names}
+        require_same_amount(draft)
+    return {name: store.read(name) for name in REPORTS}
+
+
+def require_same_amount(store: TableStore, *others: str) -> None:
+    """The reports that break down every sale, and any ``others`` tables, have the same total amount."""
+    names = (*_COMPLETE_BREAKDOWNS, *others)
+    amounts = [store.read(name).agg(*totals_of("amount")) for name in names]
+    found = [row.amount for row in reduce(DataFrame.union, amounts).collect()]
+    require_equal(f"totals of {names}", found, found[:1] * len(found))
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from cratehouse.operators.series import fill_periods, period_start
 from cratehouse.operators.sizes import broadcast_if_small
 from cratehouse.periods import STOCK_YEARS, Years
 from cratehouse.sources.inputs import Inputs
-from cratehouse.sources.store import TableStore
+from cratehouse.sources.releases import Releases
 from cratehouse.warehouse.facts import fact_stock
 from cratehouse.warehouse.live import all_stock
 from cratehouse.warehouse.lookups import StagedLookups, StoredLookups
@@ -32,7 +32,7 @@ def stock_inbound(stock: DataFrame, products: DataFrame, years: Years = STOCK_YE
 
 def run_stock_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stock arrivals by category."""
-    store, staged = TableStore(spark, data_dir), Inputs(spark, data_dir)
+    store, staged = Releases(spark, data_dir).offered(), Inputs(spark, data_dir)
     if store.has("fact_stock"):
         return stock_inbound(all_stock(store), StoredLookups(store).products)
     products = StagedLookups(staged).products

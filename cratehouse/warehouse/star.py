@@ -19,6 +19,7 @@ from cratehouse.operators.series import fill_periods, period_start
 from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
 from cratehouse.periods import Years
 from cratehouse.sources.inputs import Inputs
+from cratehouse.sources.releases import Releases
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse import columns
 from cratehouse.warehouse.columns import Recipe
@@ -60,9 +61,9 @@ class Star:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Star":
-        """The star of a folder that holds either a loaded warehouse or staged tables."""
-        is_warehouse = TableStore(spark, folder).has("fact_sales")
-        return cls.from_warehouse(spark, folder) if is_warehouse else cls.from_staging(spark, folder)
+        """The star of a folder that holds a loaded warehouse, releases of one, or staged tables."""
+        store = Releases(spark, folder).offered()
+        return cls.from_warehouse(spark, store.folder) if store.has("fact_sales") else cls.from_staging(spark, folder)
 
     def pinned(self) -> "Star":
         """The same star for many questions about one state: no table is listed or cleaned a second time."""
