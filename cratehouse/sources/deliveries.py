@@ -80,10 +80,16 @@ def decode_files(
 
     # Decoding takes about a second per megabyte, far more than Spark assumes when it sizes a scan's tasks.
     tasks = min(source_bytes(files) // _BYTES_PER_TASK, shuffle_partitions(files))
-    spread = files.repartition(tasks, "file_id") if tasks > 1 else files
+    spread = files.repartition(tasks, "file_id") if tasks > _scan_tasks(files) else files
     return spread.select("file_id", "file_name", "body").mapInArrow(decode, from_arrow_schema(schema))
 
 
+def _scan_tasks(files: DataFrame) -> int:
+    """At least how many tasks share the reading of a delivery."""
+    largest_split = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return source_bytes(files) // largest_split + 1
+
+
 def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A decoder's records, and the files or lines it rejected."""
     rejects = decoded.where("rejected IS NOT NULL").select("file_id", "rejected.*")
