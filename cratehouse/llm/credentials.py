@@ -63,7 +63,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = CORE_RULES + FORM
         for rule, pattern, query in zip(rules, patterns, queries):
             for candidate in index.search(query).tolist():
                 matches = pattern.finditer(contents[candidate].decode())
-                found[candidate] += [(rule.kind, *one.span()) for one in matches if len(one[rule.group] or "") >= rule.least]
+                long_enough = (one for one in matches if len(one[rule.group] or "") >= rule.least)
+                found[candidate] += [(rule.kind, *one.span()) for one in long_enough]
         return {"secrets": [sorted(spans, key=lambda span: span[1]) for spans in found]}
 
     return with_fields(documents, over_texts(scan, "secrets array<struct<kind: string, start: int, end: int>>"))

@@ -80,7 +80,7 @@ def learn_languages(documents: DataFrame, least_script_share: float = 0.01) -> L
     so a dominant language is not hot. Rows with a null ``lang`` or without a letter teach nothing, repeated rows
     count each time, and an empty table gives no language.
     """
-    labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = documents.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     counted = labelled.mapInArrow(_count_features, "lang string, feature bigint, n double")
     counted = materialize(counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")), "languages")
     languages = sorted(row.lang for row in counted.select("lang").distinct().collect())
@@ -181,7 +181,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for owners, features in spellings.ngrams():
                     counts[N_SCRIPTS:] += np.bincount(features, uses[owners], 1 << _FEATURE_BITS)
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen - N_SCRIPTS, "n": counts[seen]})
+            columns = [pa.repeat(language, len(seen)), seen - N_SCRIPTS, counts[seen]]
+            yield pa.record_batch(columns, names=["lang", "feature", "n"])
 
 
 def _word_scores(vocabulary: pa.Array, weights: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -161,7 +161,8 @@ def _admit(best: Best, active: np.ndarray, rows: np.ndarray, scores: np.ndarray,
     k = best.rows.shape[1]
     query, column = np.nonzero(allowed & (scores >= best.scores[active, -1:]))
     owners = np.append(np.repeat(np.arange(len(active)), k), query)
-    all_rows, all_scores = np.append(best.rows[active], rows[column]), np.append(best.scores[active], scores[query, column])
+    all_rows = np.append(best.rows[active], rows[column])
+    all_scores = np.append(best.scores[active], scores[query, column])
     order = np.lexsort((all_rows, ~all_scores, owners))
     kept = order[owners[order].searchsorted(np.arange(len(active)))[:, None] + np.arange(k)]
     best.rows[active], best.scores[active] = all_rows[kept], all_scores[kept]

@@ -60,6 +60,6 @@ ODD_ROWS = [
     *[(5, prose(80, seed=2), "aa", "web")] * 2,
     (5, prose(80, seed=3, lang="bb"), "bb", "web"),
     (None, prose(80, seed=4), None, "web"),
-    (-(2**63), "🍋 \x00 ﻿ é", "cc", "web"),
+    (-(2**63), "🍋 \x00 \ufeff é", "cc", "web"),
     (None, None, None, None),
 ]

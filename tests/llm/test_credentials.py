@@ -14,11 +14,12 @@ from tests.llm.support import LONG_TEXT, column, documents
 from tests.support import assert_rows
 
 _atoms = st.sampled_from(["a", "b", "ab", "Abc", "bca", "é", "[ab]", "[^a]", "[a-c]", ".", r"\b", "(?=a)", r"\w"])
+_repeats = st.sampled_from(["?", "*", "+", "{2}", "{1,3}", "{4,}"])
 _patterns = st.recursive(
     _atoms,
     lambda inner: st.lists(inner, min_size=2, max_size=4).map("".join)
     | st.tuples(inner, inner).map(lambda pair: f"({pair[0]}|{pair[1]})")
-    | st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}", "{1,3}", "{4,}"])).map(lambda pair: "(?:{}){}".format(*pair)),
+    | st.tuples(inner, _repeats).map(lambda pair: "(?:{}){}".format(*pair)),
     max_leaves=8,
 )
 
@@ -32,7 +33,7 @@ def _candidates(pattern, texts):
 @given(_patterns, st.sampled_from([re.ASCII, re.ASCII | re.IGNORECASE, re.IGNORECASE]))
 def test_every_text_with_a_match_is_a_candidate(source, flags):
     draw, pattern = random.Random(0), re.compile(source, flags)
-    texts = ["".join(draw.choices(["a", "b", "c", "A", "é", "É", "ab", "Abc"], k=draw.randint(0, 6))) for _ in range(200)]
+    texts = ["".join(draw.choices("a b c A é É ab Abc".split(), k=draw.randint(0, 6))) for _ in range(200)]
     assert {number for number, text in enumerate(texts) if pattern.search(text)} <= set(_candidates(pattern, texts))
 
 
@@ -52,7 +53,8 @@ def _core_spans(text):
 
 def test_counts_and_digests_equal_a_full_scan(spark, tmp_path):
     draw = random.Random(1)
-    parts = ["Token", "api_key", "paſſwd", "secret", "=", ": ", '"', " ", "🍋", "AKIA", "X" * 8, "0123456789ab", "0" * 11]
+    parts = ["Token", "api_key", "paſſwd", "secret", "=", ": ", '"', " ", "🍋"]
+    parts += ["AKIA", "X" * 8, "0123456789ab", "0" * 11]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(400)] + [f"{LONG_TEXT} token=abcdef"]
     documents(spark, texts).write.parquet(table_path(str(tmp_path), "documents"))
 

@@ -52,6 +52,7 @@ def test_a_tie_goes_to_the_language_that_sorts_first(spark):
 
 
 def test_held_out_sample_documents_get_their_language(spark, medium_dir):
-    found = run_document_languages(spark, medium_dir).where("held_out").join(read_documents(spark, medium_dir), "doc_id")
+    found = run_document_languages(spark, medium_dir).where("held_out")
+    found = found.join(read_documents(spark, medium_dir), "doc_id")
     accuracy, least, greatest = found.selectExpr("avg(int(lang = lang_pred))", "min(score)", "max(score)").first()
     assert accuracy > 0.98 and 0 <= least <= greatest <= 1

@@ -17,6 +17,10 @@ def _score_toxicity(rows):
     return toxicity.score_toxicity(rows, toxicity.train_toxicity(rows, labels, n_trees=2))
 
 
+def _mix(rows):
+    return mixing.mix(mixing.with_tokens_and_topics(rows), max_sweeps=6)
+
+
 def _score_by_shuffle(rows):
     return language_model.score_texts(rows, language_model.train_ngram_model(rows), broadcast_bytes=0)
 
@@ -24,7 +28,7 @@ def _score_by_shuffle(rows):
 # Each operator with what it gives a null or empty text.
 OPERATORS = {
     "quality": (quality.judge_quality, {"n_words": 0, "reason": "too_short", "kept": False}),
-    "mixing": (lambda rows: mixing.mix(mixing.with_tokens_and_topics(rows), max_sweeps=6), {"n_tokens": 0, "topic": None}),
+    "mixing": (_mix, {"n_tokens": 0, "topic": None}),
     "secrets": (credentials.find_secrets, {"secrets": []}),
     "ngrams": (lambda rows: language_model.score_texts(rows, language_model.train_ngram_model(rows)), {"n_tokens": 1}),
     "ngrams by shuffle": (_score_by_shuffle, {"n_tokens": 1, "n_known": 1}),
@@ -75,7 +79,11 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
 
 @pytest.mark.parametrize(
     ("stage", "kept"),
-    [("quality_rules", [3, 5, 6, 7, 8]), ("near_duplicates", [0, 1, 2, 3, 4, 5, 7, 8, 9, 10]), ("personal_data", range(11))],
+    [
+        ("quality_rules", [3, 5, 6, 7, 8]),
+        ("near_duplicates", [0, 1, 2, 3, 4, 5, 7, 8, 9, 10]),
+        ("personal_data", range(11)),
+    ],
 )
 def test_a_stage_keeps_the_odd_rows_that_it_should_with_all_their_columns(spark, odd, stage, kept):
     result = dict(corpus_pipeline.STAGES)[stage](spark, odd, "")

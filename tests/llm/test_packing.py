@@ -34,7 +34,7 @@ def _ids(texts, name=TOKENIZER_FILE):
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
     draw = random.Random(0)
-    parts = [" ", " ", "\n", "\r\n", "\t", " ", " ", "　", "\x85", "\x1c", "\x00", "\x7f", "the", "'s", "'"]
+    parts = [" ", " ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "\x7f", "the", "'s", "'"]
     parts += ["re", "É", "да", "語", "🍋", "12", ".", "—", "«", "<", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(6_000)] + [""] * 500
     encoder, array = tokens.Encoder(_definition(name)), pa.array(texts)
@@ -54,7 +54,8 @@ def test_patterns_hold_every_piece_once_and_stay_few(histogram):
 
 
 def test_a_piece_goes_to_the_emptiest_pack():
-    assert sorted(pattern.contents for pattern in shortest_pack_first({7: 1, 6: 1, 3: 1}, 10)) == [((6, 1), (3, 1)), ((7, 1),)]
+    patterns = shortest_pack_first({7: 1, 6: 1, 3: 1}, 10)
+    assert sorted(pattern.contents for pattern in patterns) == [((6, 1), (3, 1)), ((7, 1),)]
 
 
 def test_the_pieces_give_back_every_document_and_fill_sequences_without_gaps(spark, nothing_is_small):
@@ -63,7 +64,8 @@ def test_the_pieces_give_back_every_document_and_fill_sequences_without_gaps(spa
     for ids, (_, own) in zip(_ids(texts), groupby(pieces, attrgetter("doc_id")), strict=True):
         own = list(own)
         assert np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist() == [*ids, 1]
-        assert [(piece.start, piece.doc_tokens) for piece in own] == [(at, len(ids) + 1) for at in range(0, len(ids) + 1, 64)]
+        assert [piece.start for piece in own] == list(range(0, len(ids) + 1, 64))
+        assert {piece.doc_tokens for piece in own} == {len(ids) + 1}
 
     in_place = groupby(sorted(pieces, key=attrgetter("sequence_id", "offset")), attrgetter("sequence_id"))
     for number, (sequence_id, own) in enumerate(in_place):

@@ -30,7 +30,7 @@ REDACTIONS = {
     "pay to DE89 3704 0044 0532 0130 00 today": "pay to [IBAN] today",
     "was born on 1980-02-29 and lives at 12 Invented Street": "was born on [BIRTH_DATE] and lives at [ADDRESS]",
     "write to nobody [at] mail [dot] com": "write to [SPELLED_EMAIL]",
-    "﻿🍋 a@b.example﻿10.0.0.1@c.example 🍋": "﻿🍋 [EMAIL]﻿[EMAIL] 🍋",
+    "\ufeff🍋 a@b.example\ufeff10.0.0.1@c.example 🍋": "\ufeff🍋 [EMAIL]\ufeff[EMAIL] 🍋",
 }
 HARMLESS = [
     "Released under the General Public License in New York on 2020-01-31.",
@@ -59,7 +59,8 @@ PLAIN_RULES = {
 
 def test_certain_spans_equal_those_of_plain_regexes_without_python(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["a", "_", "@", "@b.c", ".", "-", " ", "+", "+1 (", ")", "🍋", "٣", "0", "1.", "0255.", "256", "4111", "1111"]
+    parts = ["a", "_", "@", "@b.c", ".", "-", " ", "+", "+1 (", ")", "🍋", "٣"]
+    parts += ["0", "1.", "0255.", "256", "4111", "1111"]
     texts = ["".join(draw.choices(parts[draw.choice([0, 4, 12]) :], k=draw.randint(0, 30))) for _ in range(1_500)]
     texts += [f"{LONG_TEXT} 4111 1111 1111 1111", "a@b.c_d@e.f", "+44 20 7946 0000"]
     documents(spark, texts).write.parquet(table_path(str(tmp_path), "documents"))
@@ -82,7 +83,8 @@ def test_votes_add_the_spans_that_a_pattern_cannot_settle_and_leave_lookalikes(s
 def test_long_runs_and_very_many_spans_neither_overflow_nor_stall(spark):
     texts = ["1 " * 100_000, "a" * 200_000 + "@", "x@" + "a." * 100_000 + "a", "é a@b.example" * 20_000]
     model = train_span_model(documents(spark, []))
-    assert list(map(len, column(find_personal_data(documents(spark, texts), model), "personal_data"))) == [0, 0, 1, 20_000]
+    found = column(find_personal_data(documents(spark, texts), model), "personal_data")
+    assert list(map(len, found)) == [0, 0, 1, 20_000]
     assert column(redact_personal_data(documents(spark, texts[-1:]), model), "text") == ["é [EMAIL]" * 20_000]
 
 

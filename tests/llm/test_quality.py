@@ -29,7 +29,7 @@ def _noise(size):
 
 def test_counts_equal_brute_force(spark):
     draw = random.Random(0)
-    parts = ["a ", "a ", "b ", "A ", "\n", "\r\n", "\v", "é#", "🍋<", " ", "\x1c", " "]
+    parts = ["a ", "a ", "b ", "A ", "\n", "\r\n", "\v", "é#", "🍋<", "\u00a0", "\x1c", "\u2028"]
     texts = ["".join(draw.choices(parts[: draw.randint(2, 12)], k=draw.randint(0, 90))) for _ in range(300)]
     texts += ["a " * 8, "a " * 9, LONG_TEXT]
     found = judge_quality(documents(spark, texts))

@@ -30,7 +30,7 @@ def test_features_see_through_disguise_and_measure_address_and_shouting():
 def test_insults_that_no_list_has_are_learned_from_a_bounded_sample(spark):
     draw = random.Random(0)
     toxic = [int(draw.random() < 0.3) for _ in range(500)]
-    texts = [f"{prose(60, seed)} {bad * f'grobnak{draw.choice("aeiou")}'}" for seed, bad in enumerate(toxic)]
+    texts = [prose(40 + seed % 50, seed) + bad * f" grobnak{draw.choice('aeiou')}" for seed, bad in enumerate(toxic)]
     model = train_toxicity(documents(spark, texts[:400]), _labels(spark, toxic), max_training_rows=200, n_trees=5)
     scored = score_toxicity(documents(spark, [*texts[400:], f"{LONG_TEXT} GROBNAKA!", LONG_TEXT, None]), model)
     assert column(scored, "predicted") == [*toxic[400:], 1, 0, 0]
@@ -43,7 +43,8 @@ def test_one_class_gives_its_share_to_every_text(spark, label):
 
 
 def test_held_out_sample_documents_are_told_apart_with_calibrated_scores(spark, large_dir):
-    found = run_toxicity_scores(spark, large_dir).where("held_out").join(read_table(spark, large_dir, "labels"), "doc_id")
+    found = run_toxicity_scores(spark, large_dir).where("held_out")
+    found = found.join(read_table(spark, large_dir, "labels"), "doc_id")
     precision, recall, bias = found.selectExpr(
         "sum(toxic * predicted) / sum(predicted)", "sum(toxic * predicted) / sum(toxic)", "avg(score - toxic)"
     ).first()
