@@ -73,7 +73,8 @@ def test_contradictory_targets_give_a_warning_and_favour_the_first(spark):
 
 def test_tokens_are_words_and_a_topic_follows_the_vocabulary(spark):
     text = prose(300, seed=1)
-    described = with_tokens_and_topics(documents(spark, [text, "\n".join(sorted(text.split())), " a\u00a0b \v c ", None]))
+    texts = [text, "\n".join(sorted(text.split())), " a\u00a0b \v c ", None]
+    described = with_tokens_and_topics(documents(spark, texts))
     first, shuffled, short, missing = column(described, "topic")
     assert column(described, "n_tokens") == [300, 300, 2, 0]
     assert first == shuffled is not None and short is missing is None
