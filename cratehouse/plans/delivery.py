@@ -14,7 +14,6 @@ from cratehouse.plans.repairs import CHANGES, rederive_sales
 from cratehouse.plans.upserts import upsert_dim_customer, upsert_dim_employee
 from cratehouse.plans.warehouse import require_facts_complete
 from cratehouse.scratch import materialize
-from cratehouse.session import side_by_side
 from cratehouse.sources.deliveries import stage_input
 from cratehouse.sources.flat_files import decode_stock
 from cratehouse.sources.inputs import Inputs
