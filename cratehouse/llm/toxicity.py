@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cratehouse.llm.corpus import held_out, read_documents, read_table
 from cratehouse.llm.frames import SLICE_BYTES, Fields, over_texts, packed, slices, unpacked, whole_text
 from cratehouse.llm.tone import Lexicon, term_holders, tone_features
-from cratehouse.operators.joins import lookup
+from cratehouse.operators.joins import NARROW_ROWS, lookup, sieved
 from cratehouse.scratch import materialize
 
 MAX_TRAINING_ROWS = 200_000
@@ -56,13 +56,7 @@ def train_toxicity(
     Equal texts count once, and as toxic if any of their labels is. Null labels and ids are ignored. With fewer
     than two classes there is nothing to learn, and the model gives the share of toxic texts, or 0 if there is none.
     """
-    verdicts = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").alias("labelled"))
-    verdicts = verdicts.agg(F.max(F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    texts = lookup(documents.select("doc_id", whole_text().alias("text")), verdicts, "doc_id", "labelled")
-    texts = texts.where("label IS NOT NULL").groupBy("text").agg(F.max("label").alias("label"))
-    texts = texts.withColumn("key", F.xxhash64("text")).withColumn("fold", F.pmod("key", F.lit(_FOLDS)))
-    texts = materialize(texts, "labelled", compression="zstd")
-
+    texts = _labelled_texts(documents, labels)
     total, toxic = texts.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     toxic_share = toxic / max(total, 1)
     if toxic in (0, total):
@@ -103,6 +97,19 @@ def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(documents, model).drop("text")
 
 
+def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each different labelled text with its ``key``, ``label`` and ``fold``. Few other texts are shuffled."""
+    marks = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").alias("labelled"))
+    marks = marks.agg(F.max(F.col("toxic").cast("int") > 0).cast("int").alias("label"))
+    keyed = documents.select("doc_id", whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
+    marked = lookup(keyed.drop("text"), marks, "doc_id", "labelled", growth=NARROW_ROWS).where("label IS NOT NULL")
+    verdicts = materialize(marked.groupBy("key").agg(F.max("label").alias("label")), "labels")
+
+    wanted, _ = sieved(keyed.drop("doc_id"), verdicts, "key", "key")
+    texts = wanted.dropDuplicates(["key"]).join(verdicts, "key").withColumn("fold", F.pmod("key", F.lit(_FOLDS)))
+    return materialize(texts, "labelled", compression="zstd")
+
+
 def _learn_lexicon(texts: DataFrame, toxic_share: float, lexicon_terms: int) -> Lexicon:
     """Terms with a weight counted without each fold, and lastly one counted over all folds."""
 
