@@ -6,20 +6,23 @@ import numpy as np
 
 from cratehouse.llm.words import extend_hashes, scramble
 
-_BITS_SET_PER_EVENT = 5
 _LEAST_WORDS = 1_024
+_KEYS_PER_STEP = 1 << 16
+
+# For each 12-bit number, the word with the two bits that its halves name.
+_TWO_BITS = np.bitwise_or.outer(*[np.uint64(1) << np.arange(64, dtype=np.uint64)] * 2).ravel()
 
 
 @dataclass(frozen=True)
 class LogFrequencyCode:
     """Stores a count ``c`` as the events "key, level 1" to "key, level 1 + floor(log c)", to this ``base``.
 
-    All bits of an event lie in one 64-bit word, so a probe reads memory once. A level is never read too low;
-    with 16 bits per event it is too high about once in 200 times.
+    An event sets four bits in each of two 64-bit words, so a probe reads memory twice. A level is never read too
+    low; with 12 bits per event it is too high about once in 200 times.
     """
 
     base: float = 2.0
-    bits_per_event: int = 16
+    bits_per_event: int = 12
 
     def __post_init__(self) -> None:
         if self.base < 1.2 or self.bits_per_event < 4:
@@ -35,18 +38,21 @@ class LogFrequencyCode:
         words = np.zeros(max(levels.sum() * self.bits_per_event // 64, _LEAST_WORDS), np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            np.bitwise_or.at(words, *_event(keys, level, len(words)))
+            for start in range(0, len(keys), _KEYS_PER_STEP):
+                np.bitwise_or.at(words, *_events(keys[start : start + _KEYS_PER_STEP], level, 1, len(words)))
         return words
 
     def levels(self, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The level of each key, 0 if it is absent: the number of probes that succeed before one fails."""
-        levels, found = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for level in range(1, len(self.least_counts())):
-            places, masks = _event(keys[found], level, len(words))
-            found = found[words[places] & masks == masks]
-            if not len(found):
-                break
-            levels[found] = level
+        levels, found = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        level, top = 1, len(self.least_counts())
+        while len(found) and level < top:
+            # Few keys get far, so ever more of their levels are probed in one step.
+            steps = min(max(level - 1, 1), top - level)
+            places, masks = _events(keys[found], level, steps, len(words))
+            passed = np.logical_and.accumulate((words[places] & masks == masks).reshape(2 * steps, -1))[1::2]
+            levels[found] += passed.sum(axis=0)
+            found, level = found[passed[-1]], level + steps
         return levels
 
     def counts(self, levels: np.ndarray) -> np.ndarray:
@@ -55,10 +61,9 @@ class LogFrequencyCode:
         return np.append(0, np.sqrt(least[:-1] * (least[1:] - 1)))[levels]
 
 
-def _event(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each key at this level, its word of the filter and its bits in that word."""
-    hashes = scramble(extend_hashes(keys, np.uint64(level)))
-    masks = np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_SET_PER_EVENT):
-        masks |= np.uint64(1) << (hashes >> np.uint64(6 * bit) & np.uint64(63))
+def _events(keys: np.ndarray, first: int, levels: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the filter and the bits in it for both halves of each of some levels, and within those each key."""
+    halves = np.arange(2 * first, 2 * (first + levels), dtype=np.uint64)
+    hashes = scramble(extend_hashes(keys, halves[:, None]).ravel())
+    masks = _TWO_BITS[hashes.view(np.int64) & 0xFFF] | _TWO_BITS[hashes.view(np.int64) >> 12 & 0xFFF]
     return ((hashes >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).view(np.int64), masks

@@ -31,7 +31,7 @@ _SINGLE = np.uint64(1)
 _END = np.uint64(0x2545F4914F6CDD1D)
 
 _COUNTS = pa.schema({"shard": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-_SHARDS = "shard bigint, filter binary, words binary, word_counts binary, tokens bigint"
+_SHARDS = "shard bigint, filter binary, words binary, word_counts binary, size bigint, n_tokens bigint, n_words bigint"
 _ANSWER = np.dtype([("level", np.uint8), ("word_count", np.int64)])
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -80,31 +80,28 @@ def train_ngram_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 4 * SLICE_BYTES):
+            for part in slices(batch["text"], 2 * SLICE_BYTES):
                 keys, counts = np.unique(np.concatenate(_ngrams(batch["text"][part], order).keys), return_counts=True)
-                counts = counts.astype(np.uint32)
-                rows = [(shard, keys[run].tobytes(), counts[run].tobytes()) for shard, run in shard_runs(keys, n_shards)]
+                runs = shard_runs(keys, n_shards)
+                rows = [(shard, keys[run].tobytes(), counts[run].astype(np.uint32).tobytes()) for shard, run in runs]
                 yield pa.record_batch(list(zip(*rows)), schema=_COUNTS)
 
     def build(parts: pa.Table) -> pa.Table:
-        keys, places = np.unique(np.frombuffer(b"".join(parts["keys"].to_pylist()), np.uint64), return_inverse=True)
-        counts = np.bincount(places, np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)).astype(np.int64)
+        keys, counts = _summed(_joined(parts["keys"], np.uint64), _joined(parts["counts"], np.uint32))
         is_word = keys & _SINGLE == _SINGLE
-        shard = {
-            "shard": parts["shard"][0].as_py(),
+        contents = {
             "filter": code.build(keys, counts).tobytes(),
             "words": keys[is_word].tobytes(),
-            "word_counts": counts[is_word].tobytes(),
-            "tokens": int(counts[is_word].sum()),
+            "word_counts": counts[is_word].astype(np.min_scalar_type(counts.max(initial=0))).tobytes(),
         }
-        return pa.Table.from_pylist([shard])
+        totals = {"size": sum(map(len, contents.values())), "n_tokens": counts[is_word].sum(), "n_words": is_word.sum()}
+        return pa.Table.from_pylist([{"shard": parts["shard"][0].as_py(), **contents, **totals}])
 
     every_shard = documents.sparkSession.range(n_shards, numPartitions=1).selectExpr("id", "X''", "X''")
     counted = texts.mapInArrow(count, "shard bigint, keys binary, counts binary").union(every_shard)
     grouped = counted.repartition(max(n_shards, shuffle_partitions(texts)), "shard").groupBy("shard")
     shards = materialize(grouped.applyInArrow(build, _SHARDS), "ngrams")
-    totals = shards.selectExpr("sum(length(filter) + 2 * length(words))", "sum(tokens)", "sum(length(words) DIV 8)")
-    return NgramModel(shards, n_shards, *totals.first(), order, code)
+    return NgramModel(shards, n_shards, *shards.groupBy().sum("size", "n_tokens", "n_words").first(), order, code)
 
 
 def score_texts(
@@ -138,7 +135,7 @@ def score_texts(
         words, asked = np.frombuffer(shard["words"], np.uint64), np.flatnonzero(keys & _SINGLE)
         if len(words):
             places = np.minimum(words.searchsorted(keys[asked]), len(words) - 1)
-            counts = np.frombuffer(shard["word_counts"], np.int64)[places]
+            counts = np.frombuffer(shard["word_counts"], f"u{len(shard['word_counts']) // len(words)}")[places]
             answers["word_count"][asked] = np.where(words[places] == keys[asked], counts, 0)
         return answers.tobytes()
 
@@ -184,3 +181,14 @@ def _ngrams(texts: pa.Array, order: int) -> Ngrams:
         ngrams.ends.append(np.flatnonzero(positions >= length - 2))
         ngrams.keys.append(hashes[ngrams.ends[-1]] & ~_SINGLE)
     return ngrams
+
+
+def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in parts])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys and their totals. Most counts are 1, so keys are sorted alone and the rest added after."""
+    different, totals = np.unique(keys, return_counts=True)
+    np.add.at(totals, different.searchsorted(keys[counts > 1]), counts[counts > 1].astype(np.int64) - 1)
+    return different, totals

@@ -1,7 +1,7 @@
 """Looking up the hashed features of texts in a table of shards, whatever its size."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import ceil
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -19,6 +19,9 @@ from cratehouse.scratch import materialize
 _BLOCK_BYTES = 2 * SLICE_BYTES
 _BLOCKS_PER_SHARD = 16
 
+# A table is broadcast in this many parts, so that it is never held whole on its way.
+_BROADCAST_PARTS = 16
+
 
 def shard_runs(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     """Each shard that some of these ascending 64-bit keys fall in, and which they are. Shards are ranges of keys."""
@@ -43,15 +46,17 @@ class Lookup(NamedTuple):
 
 def look_up_by_broadcast(documents: DataFrame, table: DataFrame, steps: Lookup) -> DataFrame:
     """Add the fields without a shuffle, by giving every worker the table. The caller has checked its size."""
-    rows = {row.shard: row.asDict() for row in table.toLocalIterator()}
-    held = documents.sparkSession.sparkContext.broadcast(rows)
+    parts = {}
+    for rows in batched(table.toLocalIterator(), ceil(steps.shards / _BROADCAST_PARTS)):
+        part = {row.shard: row.asDict() for row in rows}
+        parts |= dict.fromkeys(part, documents.sparkSession.sparkContext.broadcast(part))
 
     def look_up(texts: pa.Array) -> Fields:
         keys, state = steps.ask(texts)
-        answers = (steps.answer(held.value[shard], keys[run]) for shard, run in shard_runs(keys, steps.shards))
+        answers = (steps.answer(parts[shard].value[shard], keys[run]) for shard, run in shard_runs(keys, steps.shards))
         return steps.finish(state, b"".join(answers))
 
-    return with_fields(documents, over_texts(look_up, steps.fields, size=_BLOCK_BYTES))
+    return with_fields(documents, over_texts(look_up, steps.fields))
 
 
 def look_up_by_shuffle(documents: DataFrame, table: DataFrame, steps: Lookup) -> DataFrame:
