@@ -23,6 +23,7 @@ from cratehouse.warehouse.delivered import with_typed_ids
 from cratehouse.warehouse.facts import stored_stock
 from cratehouse.warehouse.live import all_stock
 from cratehouse.warehouse.lookups import StoredLookups
+from cratehouse.warehouse.price_editions import settle_prices
 from cratehouse.warehouse.star import Star
 
 
@@ -74,6 +75,7 @@ def apply_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     lookups, by = StoredLookups(store, inputs), ["sale_month", "region"]
 
     changes = Star(rederive_sales(store, lookups), lookups).totals(by, list(CHANGES))
+    settle_prices(store, lookups.prices)
     before = materialize(Star(store.read("fact_sales"), lookups).totals(by, ["line_count"]), "lines")
     add_new_facts(store, inputs)
 
