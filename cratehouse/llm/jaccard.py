@@ -21,7 +21,7 @@ from cratehouse.llm.frames import Fields, over_texts, packed, slices, unpacked,
 from cratehouse.llm.signature_tree import TokenSets, candidate_pairs
 from cratehouse.llm.words import distinct, split_words, window_hashes
 from cratehouse.operators.components import label_groups, smallest_connected
-from cratehouse.operators.joins import lookup
+from cratehouse.operators.joins import NARROW_ROWS, lookup, sieved, sparse_lookup
 from cratehouse.operators.sizes import shuffle_partitions
 from cratehouse.scratch import materialize
 
@@ -53,6 +53,15 @@ class Similarity:
         """Each text's shingles as ascending 64-bit hashes, with A to Z in lower case."""
         return [distinct(hashes) for hashes in window_hashes(split_words(pc.ascii_lower(texts)), self.width)]
 
+    def posted(self, shingles: np.ndarray) -> np.ndarray:
+        """A set's lowest hashes: those in a fixed range, or as many as its prefix needs if that is more.
+
+        Any order of shingles that all sets agree on gives valid prefixes, so only these need be ranked by rarity.
+        """
+        highest = np.uint64((2**64 - 1) * min(3 * (100 - self.percent) // 2 + 10, 100) // 100)
+        prefix = len(shingles) * (100 - self.percent) // 100 + 1
+        return shingles[: max(shingles.searchsorted(highest, "right"), prefix)]
+
 
 def link_similar(
     documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -71,27 +80,30 @@ def link_similar(
 
     def describe(texts: pa.Array) -> Fields:
         sets = similarity.sets(texts)
-        return {"n_shingles": list(map(len, sets)), "digest": [xxhash.xxh3_128_digest(one) for one in sets]}
+        return {
+            "n_shingles": [len(one) for one in sets],
+            "n_posted": [len(similarity.posted(one)) for one in sets],
+            "digest": [xxhash.xxh3_128_digest(one) for one in sets],
+        }
 
-    described = packed(documents, set=over_texts(describe, "n_shingles bigint, digest binary"))
+    described = packed(documents, set=over_texts(describe, "n_shingles bigint, n_posted bigint, digest binary"))
     numbered = described.select("row", "set.*", F.monotonically_increasing_id().alias("row_id"))
     rows = materialize(numbered, "documents", compression="zstd")
+    texts = rows.select("row_id", "row.text").select("row_id", whole_text().alias("text"))
 
+    sets = rows.where("n_shingles > 0").groupBy(F.col("digest").alias("set_digest"), "n_shingles", "n_posted")
     first = F.expr("min(struct(row.doc_id IS NULL AS unnamed, row.doc_id, row_id)) AS first")
-    sets = rows.where("n_shingles > 0").groupBy(F.col("digest").alias("set_digest"))
     sets = materialize(sets.agg(F.min("row_id").alias("set_id"), F.count("*").alias("copies"), first), "sets")
-    texts = lookup(rows.select("row_id", "row.text"), sets.select("set_id", "copies"), "row_id", "set_id")
-    texts = texts.where("set_id IS NOT NULL").select("set_id", "copies", whole_text().alias("text"))
 
-    tiles = _tiles(texts, _cell_members(texts, similarity), block_shingles)
+    tiles = _tiles(texts, _cell_members(texts, sets, similarity), block_shingles)
     links = materialize(_link_within_tiles(tiles, similarity), "links")
 
-    labelled = lookup(rows, _components(sets, links), "digest", "set_digest").selectExpr(
+    labelled = sparse_lookup(rows, _labels(rows, sets, links), "row_id", "linked_row").selectExpr(
         "row",
         "n_shingles",
-        "coalesce(first.doc_id, row.doc_id) AS component_id",
+        "coalesce(component_id, row.doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
-        "coalesce(first.row_id = row_id, true) AS is_first",
+        "coalesce(is_first, true) AS is_first",
     )
     return unpacked(labelled, *labelled.columns[1:])
 
@@ -102,77 +114,76 @@ def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's lowest hashes: those of a fixed range, or as many as its prefix needs if that is more.
+def _postings(texts: DataFrame, repeats: DataFrame, similarity: Similarity) -> DataFrame:
+    """``set_id`` and each posted ``shingle``, for all texts but the ``repeats``."""
 
-    Any order of shingles that all sets agree on gives valid prefixes, so only this range need be ranked by
-    rarity. ``spare`` is the number of a set's postings beyond its prefix.
-    """
-    counted_share = min(2 * (100 - similarity.percent) + 5, 100)
-    highest = np.uint64((2**64 - 1) * counted_share // 100)
+    def post(some: pa.Array) -> Fields:
+        return {"shingles": [similarity.posted(one).view(np.int64) for one in similarity.sets(some)]}
+
+    posted = over_texts(post, "shingles array<bigint>").alias("posted")
+    firsts = sparse_lookup(texts, repeats, "row_id", "repeat").where("repeat IS NULL")
+    return firsts.select("row_id", posted).selectExpr("row_id AS set_id", "explode(posted.shingles) AS shingle")
 
-    def post(texts: pa.Array) -> Fields:
-        sets = similarity.sets(texts)
-        sizes = np.array([len(one) for one in sets])
-        prefixes = sizes * (100 - similarity.percent) // 100 + 1
-        posted = np.maximum([one.searchsorted(highest, "right") for one in sets], prefixes)
-        shingles = [one[:count].view(np.int64) for one, count in zip(sets, posted)]
-        return {"size": sizes, "spare": posted - prefixes, "shingles": pa.array(shingles, pa.list_(pa.int64()))}
-
-    posted = over_texts(post, "size bigint, spare bigint, shingles array<bigint>").alias("posted")
-    return texts.select("set_id", posted).selectExpr(
-        "set_id", "posted.size", "posted.spare", "explode(posted.shingles) AS shingle"
-    )
 
+def _hot_shingles(profile: DataFrame) -> DataFrame:
+    """The most frequent shingles of a sample of postings, with an estimate of their holders and one of these."""
+    counts = profile.groupBy("shingle").agg(F.count("*").alias("seen"), F.min("set_id").alias("hot_leader"))
+    hot = materialize(counts.where(F.col("seen") >= _HOT_IN_PROFILE), "hot")
+    if hot.count() > _MAX_HOT_SHINGLES:
+        hot = materialize(hot.orderBy(F.desc("seen"), "shingle").limit(_MAX_HOT_SHINGLES), "hot")
+    return hot.select("shingle", F.ceil(F.col("seen") / _PROFILE_FRACTION).alias("hot_holders"), "hot_leader")
 
-def _cell_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cells of each set: ``set_id``, ``size``, ``cell``.
+
+def _cell_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``cell`` of each set, beside its ``set_id``, ``n_shingles`` and ``copies``.
 
     Similar sets share one of their rarest shingles, their prefix (Chaudhuri et al., ICDE 2006). A cell is named
     by such a shingle's first holder and a class of sizes, so a family of copies meets in a few cells and not in
     one for each shingle. A set whose prefix is all its own is in none.
     """
-    profile = _postings(texts.sample(_PROFILE_FRACTION, seed=0), similarity)
-    hot = profile.groupBy("shingle").agg(F.count("*").alias("seen"), F.min("set_id").alias("hot_leader"))
-    hot = materialize(hot.where(F.col("seen") >= _HOT_IN_PROFILE), "hot")
-    if hot.count() > _MAX_HOT_SHINGLES:
-        hot = materialize(hot.orderBy(F.desc("seen"), "shingle").limit(_MAX_HOT_SHINGLES), "hot")
-
-    # The holders of a hot shingle are never brought together: its rank and leader come from the profile.
-    holders = Window.partitionBy("shingle", F.when(F.col("seen").isNotNull(), F.col("set_id")))
-    ranked = _postings(texts, similarity).join(F.broadcast(hot), "shingle", "left").select(
-        *("set_id", "size", "spare"),
-        F.coalesce(F.ceil(F.col("seen") / _PROFILE_FRACTION), F.count("*").over(holders)).alias("holders"),
-        F.coalesce("hot_leader", F.min("set_id").over(holders)).alias("leader"),
+    repeats = texts.selectExpr("row_id AS repeat").join(sets, F.expr("repeat = set_id"), "left_anti")
+    repeats = materialize(repeats, "repeats")
+    hot = F.broadcast(_hot_shingles(_postings(texts.sample(_PROFILE_FRACTION, seed=0), repeats, similarity)))
+
+    # The holders of a hot shingle are never brought together: its rank and leader come from the sample.
+    postings = _postings(texts, repeats, similarity).join(hot, "shingle", "left")
+    postings = postings.selectExpr("shingle", "set_id", "IF(hot_leader IS NULL, 0, set_id) AS salt")
+    holders = Window.partitionBy("shingle", "salt")
+    counted = postings.withColumns({"holders": F.count("*").over(holders), "leader": F.min("set_id").over(holders)})
+    ranked = counted.join(hot, "shingle", "left").selectExpr(
+        "set_id", "coalesce(hot_holders, holders) AS holders", "coalesce(hot_leader, leader) AS leader"
     )
-    shared = ranked.where("holders > 1").groupBy(*ranked.columns).count()
+    shared = ranked.where("holders > 1").repartition("set_id").groupBy(*ranked.columns).count()
+
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("leader"))
-    prefixes = shared.withColumn("passed", F.sum("count").over(commonest_first)).where("passed > spare")
+    in_prefix = f"n_posted - as_common <= n_shingles * {100 - similarity.percent} DIV 100"
+    prefixes = shared.withColumn("as_common", F.sum("count").over(commonest_first)).join(sets, "set_id").where(in_prefix)
 
     # A pair meets in the class of its smaller set, which is the number of binary digits of its size.
-    classes = F.expr(f"explode(sequence(length(bin(size * {similarity.percent} DIV 100)), length(bin(size))))")
-    cells = prefixes.withColumn("class", classes).select("set_id", "size", F.xxhash64("leader", "class").alias("cell"))
-    return materialize(cells.distinct(), "cells")
+    classes = f"sequence(length(bin(n_shingles * {similarity.percent} DIV 100)), length(bin(n_shingles)))"
+    cells = prefixes.withColumn("class", F.explode(F.expr(classes))).withColumn("cell", F.xxhash64("leader", "class"))
+    return materialize(cells.select("set_id", "n_shingles", "copies", "cell").distinct(), "cells")
 
 
 def _tiles(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
     """The texts of each pair of blocks of each cell, sorted by that ``tile``, with their ``earlier`` cells."""
-    blocks = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles)
+    blocks = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / block_shingles)
     cells = members.groupBy(F.col("cell").alias("shared_cell")).agg(
         F.count("*").alias("sets"), F.least(blocks, F.count("*")).alias("blocks")
     )
-    placed = lookup(members, materialize(cells.where("sets > 1"), "cells"), "cell", "shared_cell").where("sets > 1")
-    places = placed.groupBy(F.col("set_id").alias("member"))
-    places = materialize(places.agg(F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("cells")), "cells")
-
-    copies = lookup(texts, places, "set_id", "member").where("member IS NOT NULL")
-    copies = copies.select("*", F.posexplode("cells").alias("position", "place"))
-    copies = copies.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("place.blocks")))
-    tiles = copies.withColumn("other", F.expr("explode(sequence(0, place.blocks - 1))")).selectExpr(
+    cells = materialize(cells.where("sets > 1"), "cells")
+    placed = lookup(members, cells, "cell", "shared_cell", growth=NARROW_ROWS).where("sets > 1")
+    own_cells = F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("cells")
+    places = materialize(placed.groupBy("set_id", "copies").agg(own_cells), "cells")
+
+    wanted, _ = sieved(texts, places, "row_id", "set_id")
+    dealt = wanted.join(places, F.expr("row_id = set_id")).select("*", F.posexplode("cells").alias("position", "place"))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("place.blocks")))
+    tiles = dealt.withColumn("other", F.expr("explode(sequence(0, place.blocks - 1))")).selectExpr(
         "array(place.cell, least(own, other), greatest(own, other)) AS tile",
         "own > other AS is_right",
         "slice(cells.cell, 1, position) AS earlier",
-        *texts.columns,
+        *("set_id", "copies", "text"),
     )
     return tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile", "set_id")
 
@@ -218,14 +229,17 @@ def _link_tile(members: list[dict], percent: int) -> list[tuple[int, int, int]]:
     return [(ids[one], ids[roots[one]], links[one]) for one in np.flatnonzero(links)]
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``set_digest``, the ``first`` row of its component and the ``n_links`` of each of its rows."""
-    labelled = label_groups(sets, "set_id", links.where("node <> parent"))
+def _labels(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``component_id``, ``n_links`` and ``is_first`` of each ``linked_row``."""
     degrees = links.groupBy(F.col("node").alias("set_id")).agg(F.sum("links").alias("links"))
-    counted = labelled.join(degrees, "set_id", "left").selectExpr(
-        "set_digest", "group_key", "first AS own_first", "copies - 1 + coalesce(links, 0) AS n_links"
+    linked = sets.join(degrees, "set_id", "left").selectExpr(
+        "set_id", "set_digest", "first AS own_first", "copies - 1 + coalesce(links, 0) AS n_links"
+    )
+    linked = materialize(label_groups(linked.where("n_links > 0"), "set_id", links.where("node <> parent")), "components")
+    firsts = linked.groupBy(F.col("group_key").alias("component")).agg(F.min("own_first").alias("first"))
+
+    members = lookup(rows.select("row_id", "digest"), linked, "digest", "set_digest", growth=NARROW_ROWS)
+    labels = lookup(members.where("n_links > 0"), firsts, "group_key", "component", growth=NARROW_ROWS).selectExpr(
+        "row_id AS linked_row", "first.doc_id AS component_id", "n_links", "first.row_id = row_id AS is_first"
     )
-    counted = materialize(counted, "components")
-    firsts = counted.groupBy(F.col("group_key").alias("component")).agg(F.min("own_first").alias("first"))
-    components = lookup(counted, firsts, "group_key", "component").select("set_digest", "first", "n_links")
-    return materialize(components, "components")
+    return materialize(labels, "components")
