@@ -30,6 +30,10 @@ BLOCK_SHINGLES = 500_000
 # A short set weighs this much in a block, which bounds the pairs of a task as well as its memory.
 _LEAST_WEIGHT = 200
 
+# Pairs cost more than copies do, so a crowded cell is cut into a few blocks even if it would fit in one.
+_SETS_WORTH_A_BLOCK = 256
+_BLOCKS_TO_SPREAD = 12
+
 # Shingles that a sample shows this often are hot. They affect only the balance of the join, never its result.
 _PROFILE_FRACTION = 0.01
 _HOT_IN_PROFILE = 10
@@ -157,7 +161,8 @@ def _cell_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("leader"))
     in_prefix = f"n_posted - as_common <= n_shingles * {100 - similarity.percent} DIV 100"
-    prefixes = shared.withColumn("as_common", F.sum("count").over(commonest_first)).join(sets, "set_id").where(in_prefix)
+    ordered = shared.withColumn("as_common", F.sum("count").over(commonest_first))
+    prefixes = ordered.join(sets, "set_id").where(in_prefix)
 
     # A pair meets in the class of its smaller set, which is the number of binary digits of its size.
     classes = f"sequence(length(bin(n_shingles * {similarity.percent} DIV 100)), length(bin(n_shingles)))"
@@ -167,9 +172,10 @@ def _cell_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 def _tiles(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
     """The texts of each pair of blocks of each cell, sorted by that ``tile``, with their ``earlier`` cells."""
-    blocks = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / block_shingles)
+    to_fit = f"ceil(sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {block_shingles})"
+    to_spread = f"least(ceil(count(*) / {_SETS_WORTH_A_BLOCK}), {_BLOCKS_TO_SPREAD})"
     cells = members.groupBy(F.col("cell").alias("shared_cell")).agg(
-        F.count("*").alias("sets"), F.least(blocks, F.count("*")).alias("blocks")
+        F.count("*").alias("sets"), F.expr(f"least(greatest({to_fit}, {to_spread}), count(*)) AS blocks")
     )
     cells = materialize(cells.where("sets > 1"), "cells")
     placed = lookup(members, cells, "cell", "shared_cell", growth=NARROW_ROWS).where("sets > 1")
@@ -185,7 +191,10 @@ def _tiles(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFra
         "slice(cells.cell, 1, position) AS earlier",
         *("set_id", "copies", "text"),
     )
-    return tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile", "set_id")
+    # The tiles of a cell are numbered and go to consecutive tasks, since a hash would give some tasks several.
+    tasks = shuffle_partitions(tiles)
+    task = F.expr(f"int(pmod(hash(tile[0]) + tile[2] * (tile[2] + 1) DIV 2 + tile[1], {tasks}))")
+    return tiles.repartitionById(tasks, task).sortWithinPartitions("tile", "set_id")
 
 
 def _link_within_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -235,7 +244,8 @@ def _labels(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     linked = sets.join(degrees, "set_id", "left").selectExpr(
         "set_id", "set_digest", "first AS own_first", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    linked = materialize(label_groups(linked.where("n_links > 0"), "set_id", links.where("node <> parent")), "components")
+    grouped = label_groups(linked.where("n_links > 0"), "set_id", links.where("node <> parent"))
+    linked = materialize(grouped, "components")
     firsts = linked.groupBy(F.col("group_key").alias("component")).agg(F.min("own_first").alias("first"))
 
     members = lookup(rows.select("row_id", "digest"), linked, "digest", "set_digest", growth=NARROW_ROWS)
