@@ -229,8 +229,7 @@ def _link_tile(members: list[dict], percent: int) -> list[tuple[int, int, int]]:
         # A pair that shares several cells belongs to the first of them.
         is_own = earlier.overlaps(ones, others) == 0
         ones, others = ones[is_own], others[is_own]
-        shared = sets.overlaps(ones, others)
-        is_link = 100 * shared >= percent * (sets.sizes[ones] + sets.sizes[others] - shared)
+        is_link = sets.are_similar(ones, others, percent)
         ones, others = ones[is_link], others[is_link]
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])

@@ -24,6 +24,19 @@ class TokenSets:
         self.tokens = ranks[ids[is_shared]]
         self.lengths = run_sums(is_shared.astype(np.int64), self.sizes)
         self.starts = run_starts(self.lengths)
+        self.n_usual = int((holders > max(len(sets) // 2, 1)).sum())
+        self.usual = run_sums((self.tokens < self.n_usual).astype(np.int64), self.lengths)
+
+    def are_similar(self, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+        """Whether each pair of different sets shares at least ``percent`` of its tokens.
+
+        Near copies are mostly settled by how few they lack of the usual tokens, those that most sets have.
+        """
+        needed = percent * (self.sizes[left] + self.sizes[right])
+        similar = (100 + percent) * (self.usual[left] + self.usual[right] - self.n_usual) >= needed
+        unsure = np.flatnonzero(~similar)
+        similar[unsure] = (100 + percent) * self.overlaps(left[unsure], right[unsure]) >= needed[unsure]
+        return similar
 
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The exact number of tokens that each pair of different sets shares."""
