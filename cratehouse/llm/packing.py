@@ -15,7 +15,6 @@ from cratehouse.llm.corpus import read_documents
 from cratehouse.llm.frames import SLICE_BYTES, slices, whole_text
 from cratehouse.llm.tokens import Encoder
 from cratehouse.llm.words import run_indices
-from cratehouse.operators.joins import lookup
 from cratehouse.operators.running import running_totals
 from cratehouse.scratch import materialize
 
@@ -69,11 +68,11 @@ def pack_documents(
     ranked = running_totals(pieces.select("length", *order, F.lit(1).alias("pieces")), order, ["pieces"], ["length"])
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     places = ranked.withColumn("rank", F.col("running_pieces") - 1).join(slots, fits).selectExpr(
-        "piece AS placed",
+        "piece",
         "first_sequence + (rank - first_rank) DIV per_pack AS sequence_id",
         "first_offset + (rank - first_rank) % per_pack * length AS offset",
     )
-    return lookup(pieces, materialize(places, "places"), "piece", "placed").drop("content", "piece", "placed")
+    return pieces.join(places, "piece", "left").drop("content", "piece")
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
