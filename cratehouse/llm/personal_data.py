@@ -3,6 +3,7 @@
 The texts are handled by built-in Spark expressions alone, within their rows, so none is shuffled.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cratehouse.llm.corpus import read_documents
 from cratehouse.llm.frames import packed, unpacked, whole_text
 from cratehouse.llm.labelers import LABELERS, SHAPES, Kind, candidates, prerequisites, standard_kinds
-from cratehouse.llm.spans import bound, count_of, listed, reaches, redacted
+from cratehouse.llm.spans import bound, by_start, count_of, listed, reaches, redacted
 from cratehouse.llm.weak_supervision import PRIOR_SHARE, estimate_reliabilities, fit_logistic, log_odds, posteriors
 
 THRESHOLD = 0.5
@@ -21,9 +22,13 @@ THRESHOLD = 0.5
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Each labeler's reliability, and for each kind the classifier's weights: a constant, the votes, the shapes."""
+    """The ``kinds`` and the expression that proposes their spans, each labeler's reliability, and the classifier.
+
+    Its ``weights`` for a kind are a constant, then one for each labeler's vote and one for each shape.
+    """
 
     kinds: Sequence[Kind]
+    proposals: Column
     reliabilities: dict[str, float]
     weights: dict[str, list[float]]
 
@@ -36,8 +41,10 @@ def train_span_model(documents: DataFrame, kinds: Sequence[Kind] = standard_kind
     which also weighs a span's shapes. Repeated rows count each time. A kind that the corpus lacks, and so every
     kind of an empty table, is judged by the reliabilities alone.
     """
-    spans = _with_candidates(documents.select("text"), kinds).select(F.inline("candidates"))
-    patterns = sorted(spans.groupBy("kind", "votes", "shapes").count().collect())
+    proposals = _proposals(kinds)
+    # For an inner explode Spark would filter on the array first, and so run every pattern three times.
+    spans = _with_candidates(documents.select("text"), proposals).select(F.inline_outer("candidates"))
+    patterns = sorted(spans.where("kind IS NOT NULL").groupBy("kind", "votes", "shapes").count().collect())
     names, counts = np.array([row.kind for row in patterns], str), np.array([row["count"] for row in patterns])
     features = np.array([[1, *row.votes, *row.shapes] for row in patterns]).reshape(-1, 1 + len(LABELERS) + len(SHAPES))
     votes = features[:, 1 : 1 + len(LABELERS)]
@@ -51,7 +58,7 @@ def train_span_model(documents: DataFrame, kinds: Sequence[Kind] = standard_kind
     for kind in kinds:
         own = names == kind.name
         weights[kind.name] = fit_logistic(features[own], targets[own], counts[own], start).tolist()
-    return SpanModel(kinds, dict(zip(LABELERS, reliabilities.tolist())), weights)
+    return SpanModel(kinds, proposals, dict(zip(LABELERS, reliabilities.tolist())), weights)
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -85,37 +92,36 @@ def run_personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_candidates(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    rows = packed(documents, text=whole_text()).withColumn("has", prerequisites(F.col("text")))
+def _proposals(kinds: Sequence[Kind]) -> Column:
     proposed = [F.when(F.col("has")[kind.needs], candidates(F.col("text"), kind)) for kind in kinds]
-    return rows.select("row", F.flatten(F.array_compact(F.array(*proposed))).alias("candidates"))
+    return F.flatten(F.array_compact(F.array(*proposed)))
+
+
+def _with_candidates(documents: DataFrame, proposals: Column) -> DataFrame:
+    rows = packed(documents, text=whole_text()).withColumn("has", prerequisites(F.col("text")))
+    return rows.select("row", proposals.alias("candidates"))
 
 
 def _with_spans(documents: DataFrame, model: SpanModel, threshold: float) -> DataFrame:
     names = [kind.name for kind in model.kinds]
     certain = [kind.name for kind in model.kinds if kind.certain]
-    weights = F.lit([model.weights[name] for name in names])
+    weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, array<double>>")
 
     def judged(span: Column) -> Column:
-        place = F.array_position(F.lit(names), span.kind).cast("int")
-        terms = F.zip_with(F.element_at(weights, place), F.concat(F.lit([1]), span.votes, span.shapes), lambda w, x: w * x)
-        margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        return F.struct(
-            span.start.alias("start"),
-            (-span.end).alias("longest_first"),
-            place.alias("place"),
-            span.end.alias("end"),
-            span.kind.alias("kind"),
-            (1 / (1 + F.exp(-margin))).alias("probability"),
-        )
+        terms = F.zip_with(weights[span.kind], F.concat(F.lit([1]), span.votes, span.shapes), lambda w, x: w * x)
+        probability = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
+        return span.dropFields("votes", "shapes").withField("probability", probability)
 
     def uncovered(spans: Column) -> Column:
-        return bound(
-            reaches(spans), lambda reach: F.filter(spans, lambda span, at: span.kind.isin(certain) | (span.end > reach[at]))
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: span.kind.isin(certain) | (span.end > reach[at]))
+
+        return bound(reaches(spans), beyond)
+
+    def place(span: Column) -> Column:
+        return F.array_position(F.lit(names), span.kind).cast("int")
 
     spans = F.transform("candidates", judged)
     likely = F.filter(spans, lambda span: span.kind.isin(certain) | (span.probability >= threshold))
-    kept = F.array_sort(bound(F.sort_array(likely), uncovered), lambda left, right: left.place - right.place)
-    found = F.transform(kept, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "probability")]))
-    return _with_candidates(documents, model.kinds).select("row", found.alias("personal_data"))
+    found = F.array_sort(bound(by_start(likely), uncovered), lambda left, right: place(left) - place(right))
+    return _with_candidates(documents, model.proposals).select("row", found.alias("personal_data"))

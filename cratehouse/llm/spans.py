@@ -23,7 +23,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(so_far, lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own))
 
-    return bound(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(items))) - 1), items, step))
+    def all_steps(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(items))) - 1), items, step)
+
+    return bound(values, all_steps)
+
+
+def by_start(spans: Column) -> Column:
+    """The spans sorted by start, and of equal starts the longest first."""
+    return F.array_sort(spans, lambda a, b: F.when(a.start == b.start, b.end - a.end).otherwise(a.start - b.start))
 
 
 def reaches(spans: Column) -> Column:
@@ -56,9 +64,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
         return F.concat_ws("", F.transform(ordered, up_to), between(F.element_at(reach, -1), F.length(text)))
 
-    longest_first = F.transform(spans, lambda span: F.struct(span.start, -span.end, span.end, span.kind))
-    ordered = F.sort_array(longest_first).cast("array<struct<start: int, rank: int, end: int, kind: string>>")
-    prepared = bound(
-        ordered, lambda own: F.struct(F.encode(text, "UTF-32").alias("wide"), own.alias("own"), reaches(own).alias("reach"))
-    )
-    return F.when(F.size(spans) > 0, bound(prepared, lambda it: rewrite(it.wide, it.own, it.reach))).otherwise(text)
+    def in_order(ordered: Column) -> Column:
+        prepared = F.struct(F.encode(text, "UTF-32").alias("wide"), reaches(ordered).alias("reach"))
+        return bound(prepared, lambda both: rewrite(both.wide, ordered, both.reach))
+
+    return F.when(F.size(spans) > 0, bound(by_start(spans), in_order)).otherwise(text)
