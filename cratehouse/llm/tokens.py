@@ -1,5 +1,9 @@
 """Token ids of many texts at once, by a tokenizer file of the ``tokenizers`` library."""
 
+import re
+from collections.abc import Callable, Sequence
+from itertools import batched, chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +16,13 @@ _WORDS_PER_CALL = 500
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Latin, Greek or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ώЀ-џ]+$"
+
+# A byte-level vocabulary writes a byte as its Latin-1 character, and the invisible ones in turn from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_STAND_INS = {byte: chr(0x100 + place) for place, byte in enumerate(_INVISIBLE_BYTES)}
+
 _IDS = pa.large_list(pa.uint32())
 
 
@@ -32,8 +43,8 @@ class Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(one.content.isascii() and one.content.split() == [one.content] for one in added)
-            and not any(one.lstrip or one.rstrip for one in added)
+            and all(re.fullmatch(r"<[\w|/]+>", one.content, re.ASCII) for one in added)
+            and not any(one.lstrip or one.rstrip or one.single_word for one in added)
         )
         self.opens_word = np.arange(256) > 0x20
         self.opens_word[[*_WIDE_SPACE_LEADS, *(one.content.encode()[0] for one in added)]] = False
@@ -53,13 +64,17 @@ class Encoder:
         return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-        """All the bytes of the texts as words with their leading space, and where each text's words begin."""
+        """All the bytes of the texts as words, and where each text's words begin.
+
+        Cuts lie before a space that opens a word, a line break that ends one, and a comma or stop after a letter.
+        """
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == 0x20) & self.opens_word[data[1:]]
         is_cut[1:-1] |= (data[1:] == 0x0A) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - np.uint8(ord("a")) < 26)
         is_cut[bounds - bounds[0]] = True
         cuts = np.flatnonzero(is_cut) + bounds[0]
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), cuts.searchsorted(bounds)
@@ -68,19 +83,28 @@ class Encoder:
         if len(self.known_words) > _REMEMBERED_WORDS:
             self._forget()
         places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new))
-        learned = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self.known_words = pa.concat_arrays([self.known_words, new])
-        self.known_ids = pa.concat_arrays([self.known_ids, *learned])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, ids_of in ((new[is_plain], self._plain_ids), (new[~is_plain], self._any_ids)):
+            places[some] = len(self.known_words) + np.arange(len(some))
+            self._learn(words.take(some), ids_of)
         return self.known_ids.take(places)
 
-    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        ids = np.array(self.tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False).ids, np.uint32)
+    def _learn(self, words: pa.LargeStringArray, ids_of: Callable[[Sequence[str]], list[int]]) -> None:
+        calls = map(ids_of, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         ends = np.cumsum(self.token_bytes[ids]).searchsorted(word_ends, "right")
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+        self.known_words = pa.concat_arrays([self.known_words, words])
+        self.known_ids = pa.concat_arrays([self.known_ids, pa.LargeListArray.from_arrays(np.append(0, ends), ids)])
+
+    def _plain_ids(self, words: Sequence[str]) -> list[int]:
+        """A plain word needs no splitting, which is most of the tokenizer's work, so it goes straight to the model."""
+        spelled = "\0".join(words).encode().decode("latin-1").translate(_STAND_INS).split(_STAND_INS[0])
+        return [token.id for tokens in map(self.tokenizer.model.tokenize, spelled) for token in tokens]
+
+    def _any_ids(self, words: Sequence[str]) -> list[int]:
+        return self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)

@@ -35,7 +35,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, monkeypatch
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
     draw = random.Random(0)
     parts = [" ", " ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "\x7f"]
-    parts += ["the", "'s", "'", "re", "É", "да", "語", "🍋", "12", ".", "—", "«", "<", "<|endoftext|>"]
+    parts += "the 's ' re É да 語 🍋 12 . , ž ώ × — « < <|endoftext|>".split()
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(6_000)] + [""] * 500
     encoder, array = tokens.Encoder(_definition(name)), pa.array(texts)
     found = [ids for at in range(0, len(texts), 500) for ids in encoder.encode(array[at : at + 500]).to_pylist()]
