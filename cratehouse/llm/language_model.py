@@ -22,10 +22,14 @@ from cratehouse.llm.shards import Lookup, look_up_by_broadcast, look_up_by_shuff
 from cratehouse.llm.words import extend_hashes, run_indices, run_sums, scramble, split_words
 from cratehouse.operators.sizes import shuffle_partitions
 from cratehouse.scratch import materialize
+from cratehouse.session import temporary_settings
 
 BROADCAST_BYTES = 256 * 1024 * 1024
 TEXT_BYTES_PER_SHARD = 12 * 1024 * 1024
 
+# A worker that holds the model has little room for Spark's usual batches of 10,000 texts.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+
 # An n-gram's key is its hash, with the lowest bit set for single tokens and cleared for longer ones.
 _SINGLE = np.uint64(1)
 _END = np.uint64(0x2545F4914F6CDD1D)
@@ -100,7 +104,8 @@ def train_ngram_model(
     every_shard = documents.sparkSession.range(n_shards, numPartitions=1).selectExpr("id", "X''", "X''")
     counted = texts.mapInArrow(count, "shard bigint, keys binary, counts binary").union(every_shard)
     grouped = counted.repartition(max(n_shards, shuffle_partitions(texts)), "shard").groupBy("shard")
-    shards = materialize(grouped.applyInArrow(build, _SHARDS), "ngrams")
+    with temporary_settings(documents.sparkSession, SMALL_BATCHES):
+        shards = materialize(grouped.applyInArrow(build, _SHARDS), "ngrams")
     return NgramModel(shards, n_shards, *shards.groupBy().sum("size", "n_tokens", "n_words").first(), order, code)
 
 
@@ -167,7 +172,9 @@ def run_text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_ngram_model(documents.where("NOT held_out"))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
     scored = score_texts(documents, model)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    with temporary_settings(spark, SMALL_BATCHES):
+        return materialize(scores, "scores")
 
 
 def _ngrams(texts: pa.Array, order: int) -> Ngrams:
