@@ -20,7 +20,6 @@ from cratehouse.llm.corpus import held_out, read_documents
 from cratehouse.llm.frames import SLICE_BYTES, Fields, slices, whole_text
 from cratehouse.llm.shards import Lookup, look_up_by_broadcast, look_up_by_shuffle, shard_runs
 from cratehouse.llm.words import extend_hashes, run_indices, run_sums, scramble, split_words
-from cratehouse.operators.sizes import shuffle_partitions
 from cratehouse.scratch import materialize
 from cratehouse.session import temporary_settings
 
@@ -34,7 +33,7 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYT
 _SINGLE = np.uint64(1)
 _END = np.uint64(0x2545F4914F6CDD1D)
 
-_COUNTS = pa.schema({"shard": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
+_COUNTS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 _SHARDS = "shard bigint, filter binary, words binary, word_counts binary, size bigint, n_tokens bigint, n_words bigint"
 _ANSWER = np.dtype([("level", np.uint8), ("word_count", np.int64)])
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -101,9 +100,9 @@ def train_ngram_model(
         totals = {"size": sum(map(len, contents.values())), "n_tokens": counts[is_word].sum(), "n_words": is_word.sum()}
         return pa.Table.from_pylist([{"shard": parts["shard"][0].as_py(), **contents, **totals}])
 
-    every_shard = documents.sparkSession.range(n_shards, numPartitions=1).selectExpr("id", "X''", "X''")
-    counted = texts.mapInArrow(count, "shard bigint, keys binary, counts binary").union(every_shard)
-    grouped = counted.repartition(max(n_shards, shuffle_partitions(texts)), "shard").groupBy("shard")
+    every_shard = documents.sparkSession.range(n_shards, numPartitions=1).selectExpr("int(id)", "X''", "X''")
+    counted = texts.mapInArrow(count, "shard int, keys binary, counts binary").union(every_shard)
+    grouped = counted.repartitionById(n_shards, "shard").groupBy("shard")
     with temporary_settings(documents.sparkSession, SMALL_BATCHES):
         shards = materialize(grouped.applyInArrow(build, _SHARDS), "ngrams")
     return NgramModel(shards, n_shards, *shards.groupBy().sum("size", "n_tokens", "n_words").first(), order, code)
