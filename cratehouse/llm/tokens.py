@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 64 * 1024 * 1024
 _WORDS_PER_CALL = 500
 
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
@@ -80,7 +80,7 @@ class Encoder:
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), cuts.searchsorted(bounds)
 
     def _recall(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        if len(self.known_words) > _REMEMBERED_WORDS:
+        if self.known_words.nbytes + self.known_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)

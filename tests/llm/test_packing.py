@@ -32,7 +32,7 @@ def _ids(texts, name=TOKENIZER_FILE):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
     draw = random.Random(0)
     parts = [" ", " ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "\x7f"]
     parts += "the 's ' re É да 語 🍋 12 . , ž ώ × — « < <|endoftext|>".split()
