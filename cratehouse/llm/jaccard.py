@@ -2,12 +2,11 @@
 
 One tree over a whole corpus would fill its upper bitmaps and prune nothing. So equal sets are collapsed, the
 rest are put in cells such that every similar pair shares one, and trees are built and traversed per cell.
+Nor can trees prune within a large family whose members all link, so such cliques are counted instead.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,31 +15,21 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cratehouse.llm.cliques import clique_links, clique_within
 from cratehouse.llm.corpus import read_documents
-from cratehouse.llm.frames import Fields, over_texts, packed, slices, unpacked, whole_text
+from cratehouse.llm.frames import Fields, over_texts, packed, unpacked, whole_text
 from cratehouse.llm.signature_tree import TokenSets, candidate_pairs
+from cratehouse.llm.tiles import BLOCK_SHINGLES, block_pairs, crowded_blocks, per_tile
 from cratehouse.llm.words import distinct, split_words, window_hashes
 from cratehouse.operators.components import label_groups, smallest_connected
-from cratehouse.operators.joins import NARROW_ROWS, lookup, sieved, sparse_lookup
-from cratehouse.operators.sizes import shuffle_partitions
+from cratehouse.operators.joins import NARROW_ROWS, lookup, sparse_lookup
 from cratehouse.scratch import materialize
 
-BLOCK_SHINGLES = 500_000
-
-# A short set weighs this much in a block, which bounds the pairs of a task as well as its memory.
-_LEAST_WEIGHT = 200
-
-# Pairs cost more than copies do, so a crowded cell is cut into a few blocks even if it would fit in one.
-_SETS_WORTH_A_BLOCK = 256
-_BLOCKS_TO_SPREAD = 12
-
 # Shingles that a sample shows this often are hot. They affect only the balance of the join, never its result.
 _PROFILE_FRACTION = 0.01
 _HOT_IN_PROFILE = 10
 _MAX_HOT_SHINGLES = 1_000_000
 
-_LINKS_PER_BATCH = 10_000
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,7 +64,8 @@ def link_similar(
     ``component_id`` is the smallest ``doc_id`` that links lead to, its own included; ``n_links`` counts the other
     rows that it links with; ``is_first`` marks one row of each component, the one with that id. No link is
     missed and no pair is listed. A cell of more than ``block_shingles`` is cut into blocks, of which a task
-    takes two: many different near copies cost their square in all, exact copies only their number.
+    takes two. Exact copies, and near copies close to one centre, cost only their number; a family's looser members
+    are compared with all the others, spread over all tasks.
 
     A text of fewer words than a shingle is one shingle. One that is null or has no word links with nothing.
     A pair exactly on the threshold links. Every row is a document of its own, even if it repeats a row or an
@@ -99,9 +89,7 @@ def link_similar(
     first = F.expr("min(struct(row.doc_id IS NULL AS unnamed, row.doc_id, row_id)) AS first")
     sets = materialize(sets.agg(F.min("row_id").alias("set_id"), F.count("*").alias("copies"), first), "sets")
 
-    tiles = _tiles(texts, _cell_members(texts, sets, similarity), block_shingles)
-    links = materialize(_link_within_tiles(tiles, similarity), "links")
-
+    links = _links(texts, _cell_members(texts, sets, similarity), similarity, block_shingles)
     labelled = sparse_lookup(rows, _labels(rows, sets, links), "row_id", "linked_row").selectExpr(
         "row",
         "n_shingles",
@@ -170,53 +158,21 @@ def _cell_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return materialize(cells.select("set_id", "n_shingles", "copies", "cell").distinct(), "cells")
 
 
-def _tiles(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
-    """The texts of each pair of blocks of each cell, sorted by that ``tile``, with their ``earlier`` cells."""
-    to_fit = f"ceil(sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {block_shingles})"
-    to_spread = f"least(ceil(count(*) / {_SETS_WORTH_A_BLOCK}), {_BLOCKS_TO_SPREAD})"
-    cells = members.groupBy(F.col("cell").alias("shared_cell")).agg(
-        F.count("*").alias("sets"), F.expr(f"least(greatest({to_fit}, {to_spread}), count(*)) AS blocks")
-    )
-    cells = materialize(cells.where("sets > 1"), "cells")
-    placed = lookup(members, cells, "cell", "shared_cell", growth=NARROW_ROWS).where("sets > 1")
-    own_cells = F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("cells")
-    places = materialize(placed.groupBy("set_id", "copies").agg(own_cells), "cells")
-
-    wanted, _ = sieved(texts, places, "row_id", "set_id")
-    dealt = wanted.join(places, F.expr("row_id = set_id")).select("*", F.posexplode("cells").alias("position", "place"))
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("place.blocks")))
-    tiles = dealt.withColumn("other", F.expr("explode(sequence(0, place.blocks - 1))")).selectExpr(
-        "array(place.cell, least(own, other), greatest(own, other)) AS tile",
-        "own > other AS is_right",
-        "slice(cells.cell, 1, position) AS earlier",
-        *("set_id", "copies", "text"),
-    )
-    # The tiles of a cell are numbered and go to consecutive tasks, since a hash would give some tasks several.
-    tasks = shuffle_partitions(tiles)
-    task = F.expr(f"int(pmod(hash(tile[0]) + tile[2] * (tile[2] + 1) DIV 2 + tile[1], {tasks}))")
-    return tiles.repartitionById(tasks, task).sortWithinPartitions("tile", "set_id")
-
-
-def _link_within_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and linked set in it, a ``parent`` that it is connected to and the rows that it ``links``."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                members = batch[part].drop_columns("text").to_pylist()
-                yield from (one | {"set": held} for one, held in zip(members, similarity.sets(batch["text"][part])))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_tile = groupby(read(batches), itemgetter("tile"))
-        links = (found for _, members in by_tile for found in _link_tile(list(members), similarity.percent))
-        for some in batched(links, _LINKS_PER_BATCH):
-            yield pa.record_batch(list(np.array(some, np.int64).T), names=["node", "parent", "links"])
+def _links(texts: DataFrame, members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """For each linked set of each tile or clique, a ``parent`` that it is connected to and the rows it ``links``."""
+    find_clique, link = (partial(work, percent=similarity.percent) for work in (clique_within, _link_tile))
+    blocks = crowded_blocks(texts, members, block_shingles)
+    cliques = materialize(per_tile(blocks, similarity.sets, find_clique, "set_id", "copies", "clique"), "cliques")
 
-    return tiles.mapInArrow(link, "node bigint, parent bigint, links bigint")
+    members = members.join(cliques.drop("copies"), "set_id", "left")
+    tiles = block_pairs(texts, members.withColumn("clique", F.coalesce("clique", "set_id")), block_shingles)
+    links = per_tile(tiles, similarity.sets, link, "node", "parent", "links")
+    return materialize(links.union(clique_links(cliques)), "links")
 
 
 def _link_tile(members: list[dict], percent: int) -> list[tuple[int, int, int]]:
-    ids, copies, is_right = (np.array([one[name] for one in members]) for name in ("set_id", "copies", "is_right"))
+    names = ("set_id", "copies", "clique", "is_right")
+    ids, copies, cliques, is_right = (np.array([one[name] for one in members]) for name in names)
     _, first_block, second_block = members[0]["tile"]
     left, right = np.flatnonzero(~is_right), None if first_block == second_block else np.flatnonzero(is_right)
     if right is not None and not (len(left) and len(right)):
@@ -226,8 +182,8 @@ def _link_tile(members: list[dict], percent: int) -> list[tuple[int, int, int]]:
     earlier = TokenSets([np.array(one["earlier"], np.int64) for one in members])
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for ones, others in candidate_pairs(sets, left, right, percent):
-        # A pair that shares several cells belongs to the first of them.
-        is_own = earlier.overlaps(ones, others) == 0
+        # A pair belongs to its clique if it has one, and else to the first of the cells that it shares.
+        is_own = (cliques[ones] != cliques[others]) & (earlier.overlaps(ones, others) == 0)
         ones, others = ones[is_own], others[is_own]
         is_link = sets.are_similar(ones, others, percent)
         ones, others = ones[is_link], others[is_link]

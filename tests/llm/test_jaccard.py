@@ -5,10 +5,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cratehouse.llm import jaccard
+from cratehouse.llm.cliques import clique_within
 from cratehouse.llm.jaccard import Similarity, link_similar, run_similar_documents
 from cratehouse.llm.signature_tree import TokenSets, candidate_pairs
+from cratehouse.llm.tiles import block_pairs
 from tests.llm.support import LONG_TEXT, documents, expected, prose, table
 from tests.support import assert_rows
 
@@ -58,6 +62,34 @@ def test_hot_shingles_split_cells_and_shuffled_lookups_change_nothing(spark, not
     assert_rows(_found(link_similar(documents(spark, texts), block_shingles=2_000)), _brute_force(texts, Similarity()))
 
 
+def test_a_large_family_of_close_copies_is_counted_without_pairing_its_blocks(spark, monkeypatch):
+    draw, original = random.Random(0), prose(200, seed=5).split()
+
+    def edited(edits):
+        places = draw.sample(range(len(original)), edits)
+        return " ".join(f"x{draw.random()}" if at in places else word for at, word in enumerate(original))
+
+    def recorded(*arguments):
+        tiles.append(block_pairs(*arguments))
+        return tiles[-1]
+
+    texts, tiles = [edited(edits) for edits in [1] * 300 + [2] * 100 + [3, 4, 5, 6, 12]], []
+    texts += texts[:7] + texts[-4:]
+    monkeypatch.setattr(jaccard, "block_pairs", recorded)
+    assert_rows(_found(link_similar(documents(spark, texts), block_shingles=4_000)), _brute_force(texts, Similarity()))
+    sent, placed = tiles[0].selectExpr("count(*)", "count(DISTINCT set_id, tile[0])").first()
+    assert sent < 2 * placed
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sets(st.integers(0, 29), max_size=6), min_size=1, max_size=9), st.integers(1, 100))
+def test_all_the_members_of_a_clique_link(changes, percent):
+    sets = [set(range(20)) ^ changed for changed in changes]
+    block = [{"set_id": at, "copies": 1, "set": np.array(sorted(one), np.uint64)} for at, one in enumerate(sets)]
+    close = [sets[at] for at, _, _ in clique_within(block, percent)]
+    assert all(100 * len(one & other) >= percent * len(one | other) for one, other in combinations(close, 2))
+
+
 def test_a_pair_on_the_threshold_links_and_a_null_id_names_no_group_that_has_another(spark):
     ten, nine, eight = (" ".join("abcdefghij"[:length]) for length in (10, 9, 8))
     long_twin = f"{LONG_TEXT} and more"
