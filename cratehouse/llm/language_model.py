@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cratehouse.llm.bloom import LogFrequencyCode
 from cratehouse.llm.corpus import held_out, read_documents
 from cratehouse.llm.frames import SLICE_BYTES, Fields, slices, whole_text
+from cratehouse.llm.planes import from_gaps, from_planes, to_gaps, to_planes
 from cratehouse.llm.shards import Lookup, look_up_by_broadcast, look_up_by_shuffle, shard_runs
 from cratehouse.llm.words import extend_hashes, run_indices, run_sums, scramble, split_words
 from cratehouse.scratch import materialize
@@ -33,6 +34,10 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYT
 _SINGLE = np.uint64(1)
 _END = np.uint64(0x2545F4914F6CDD1D)
 
+# A longer n-gram keeps this many bits of its hash beyond those that choose its shard. Among a shard's two million
+# at most, it then shares its key once in 2,000 times, a tenth as often as the filter errs. Tokens keep all bits.
+_BITS_WITHIN_SHARD = 32
+
 _COUNTS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 _SHARDS = "shard bigint, filter binary, words binary, word_counts binary, size bigint, n_tokens bigint, n_words bigint"
 _ANSWER = np.dtype([("level", np.uint8), ("word_count", np.int64)])
@@ -84,13 +89,17 @@ def train_ngram_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], 2 * SLICE_BYTES):
-                keys, counts = np.unique(np.concatenate(_ngrams(batch["text"][part], order).keys), return_counts=True)
+                ngrams = _ngrams(batch["text"][part], order, n_shards)
+                keys, counts = np.unique(np.concatenate(ngrams.keys), return_counts=True)
                 runs = shard_runs(keys, n_shards)
-                rows = [(shard, keys[run].tobytes(), counts[run].astype(np.uint32).tobytes()) for shard, run in runs]
+                rows = [(shard, to_gaps(keys[run]), to_planes(counts[run].astype(np.uint32))) for shard, run in runs]
                 yield pa.record_batch(list(zip(*rows)), schema=_COUNTS)
 
     def build(parts: pa.Table) -> pa.Table:
-        keys, counts = _summed(_joined(parts["keys"], np.uint64), _joined(parts["counts"], np.uint32))
+        keys, counts = _summed(
+            np.concatenate([from_gaps(part.as_py()) for part in parts["keys"]]),
+            np.concatenate([from_planes(part.as_py(), np.uint32) for part in parts["counts"]]),
+        )
         is_word = keys & _SINGLE == _SINGLE
         contents = {
             "filter": code.build(keys, counts).tobytes(),
@@ -125,15 +134,15 @@ def score_texts(
     A null or empty text has one token, repeated rows get equal scores, and an empty table gives no row.
     A model without training texts scores everything 0.
     """
-    order, code = model.order, model.code
+    order, code, n_shards = model.order, model.code, model.n_shards
     unigram_mass = model.tokens + added_count * (model.words + 1)
 
     def ask(texts: pa.Array) -> tuple[np.ndarray, tuple[Ngrams, list[np.ndarray]]]:
-        ngrams = _ngrams(texts, order)
+        ngrams = _ngrams(texts, order, n_shards)
         keys, places = np.unique(np.concatenate(ngrams.keys), return_inverse=True)
         return keys, (ngrams, np.split(places, np.cumsum([len(own) for own in ngrams.keys[:-1]])))
 
-    def answer(shard: dict, keys: np.ndarray) -> bytes:
+    def answer(shard: dict, keys: np.ndarray) -> np.ndarray:
         answers = np.zeros(len(keys), _ANSWER)
         answers["level"] = code.levels(np.frombuffer(shard["filter"], np.uint64), keys)
         words, asked = np.frombuffer(shard["words"], np.uint64), np.flatnonzero(keys & _SINGLE)
@@ -141,10 +150,10 @@ def score_texts(
             places = np.minimum(words.searchsorted(keys[asked]), len(words) - 1)
             counts = np.frombuffer(shard["word_counts"], f"u{len(shard['word_counts']) // len(words)}")[places]
             answers["word_count"][asked] = np.where(words[places] == keys[asked], counts, 0)
-        return answers.tobytes()
+        return answers
 
-    def finish(asked: tuple[Ngrams, list[np.ndarray]], answered: bytes) -> Fields:
-        (ngrams, places), answers = asked, np.frombuffer(answered, _ANSWER)
+    def finish(asked: tuple[Ngrams, list[np.ndarray]], answers: np.ndarray) -> Fields:
+        ngrams, places = asked
         exact, estimates = answers["word_count"][places[0]], code.counts(answers["level"])
         lower = estimates[places[0]]
         probability = (lower + added_count) / unigram_mass
@@ -162,7 +171,7 @@ def score_texts(
         }
 
     look_up = look_up_by_broadcast if model.size <= broadcast_bytes else look_up_by_shuffle
-    return look_up(documents, model.shards, Lookup(model.n_shards, ask, answer, finish, _SCORES))
+    return look_up(documents, model.shards, Lookup(n_shards, ask, answer, _ANSWER, finish, _SCORES))
 
 
 def run_text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,23 +185,20 @@ def run_text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(scores, "scores")
 
 
-def _ngrams(texts: pa.Array, order: int) -> Ngrams:
+def _ngrams(texts: pa.Array, order: int, n_shards: int) -> Ngrams:
     """The n-grams of texts. The end mark also stands before a text's first word, and nothing stands before that."""
     words = split_words(pc.ascii_lower(texts))
     tokens = np.insert(words.hashes() | _SINGLE, np.cumsum(words.per_text), _END)
     positions = run_indices(0, words.per_text + 1)
     ngrams, hashes = Ngrams([tokens], [np.arange(len(tokens))], words.per_text + 1), tokens
+    kept_bits = np.uint64(2**64 - 2 ** (64 - _BITS_WITHIN_SHARD - n_shards.bit_length()))
     for length in range(2, order + 1):
         hashes = scramble(extend_hashes(np.roll(hashes, 1), tokens))
         ngrams.ends.append(np.flatnonzero(positions >= length - 2))
-        ngrams.keys.append(hashes[ngrams.ends[-1]] & ~_SINGLE)
+        ngrams.keys.append(hashes[ngrams.ends[-1]] & kept_bits)
     return ngrams
 
 
-def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in parts])
-
-
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys and their totals. Most counts are 1, so keys are sorted alone and the rest added after."""
     different, totals = np.unique(keys, return_counts=True)

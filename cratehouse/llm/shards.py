@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from cratehouse.llm.frames import SLICE_BYTES, Fields, over_texts, packed, slices, unpacked, with_fields
+from cratehouse.llm.planes import from_gaps, from_planes, to_gaps, to_planes
 from cratehouse.scratch import materialize
 
 _BLOCK_BYTES = 2 * SLICE_BYTES
@@ -34,13 +35,15 @@ class Lookup(NamedTuple):
     """The three steps by which a block of texts gets its ``fields`` from a table of ``shards`` rows.
 
     ``ask`` gives the block's ascending distinct keys and whatever ``finish`` needs besides. ``answer`` takes a
-    shard's row and its part of the keys. ``finish`` gets the answers, joined in the order of the keys.
+    shard's row and its part of the keys, and gives an ``answer_type`` for each. ``finish`` gets the answers in
+    the order of the keys.
     """
 
     shards: int
     ask: Callable[[pa.Array], tuple[np.ndarray, Any]]
-    answer: Callable[[dict, np.ndarray], bytes]
-    finish: Callable[[Any, bytes], Fields]
+    answer: Callable[[dict, np.ndarray], np.ndarray]
+    answer_type: np.dtype
+    finish: Callable[[Any, np.ndarray], Fields]
     fields: str
 
 
@@ -54,7 +57,7 @@ def look_up_by_broadcast(documents: DataFrame, table: DataFrame, steps: Lookup)
     def look_up(texts: pa.Array) -> Fields:
         keys, state = steps.ask(texts)
         answers = (steps.answer(parts[shard].value[shard], keys[run]) for shard, run in shard_runs(keys, steps.shards))
-        return steps.finish(state, b"".join(answers))
+        return steps.finish(state, np.concatenate(list(answers)))
 
     return with_fields(documents, over_texts(look_up, steps.fields))
 
@@ -73,16 +76,17 @@ def look_up_by_shuffle(documents: DataFrame, table: DataFrame, steps: Lookup) ->
         for block in (row for batch in batches for row in batch.to_pylist()):
             keys, _ = steps.ask(_texts(_opened(block.pop("content"))))
             runs = shard_runs(keys, steps.shards)
-            yield pa.RecordBatch.from_pylist([block | {"shard": at, "keys": keys[run].tobytes()} for at, run in runs])
+            yield pa.RecordBatch.from_pylist([block | {"shard": at, "keys": to_gaps(keys[run])} for at, run in runs])
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         (row,) = shard.to_pylist()
-        answers = [steps.answer(row, np.frombuffer(keys.as_py(), np.uint64)) for keys in asked["keys"]]
+        answers = [to_planes(steps.answer(row, from_gaps(keys.as_py()))) for keys in asked["keys"]]
         return asked.select(["block", "shard"]).append_column("answer", pa.array(answers, pa.binary()))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = _opened(block["content"][0].as_py())
-        found = steps.finish(steps.ask(_texts(own))[1], b"".join(answers.sort_by("shard")["answer"].to_pylist()))
+        answered = [from_planes(part.as_py(), steps.answer_type) for part in answers.sort_by("shard")["answer"]]
+        found = steps.finish(steps.ask(_texts(own))[1], np.concatenate(answered))
         return pa.table(found, schema=layout).add_column(0, "row", own)
 
     # When the texts far outweigh the table, each shard is copied so that its questions stay few.
