@@ -6,6 +6,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
+from math import isqrt
 from operator import itemgetter
 
 import numpy as np
@@ -23,9 +24,8 @@ BLOCK_SHINGLES = 500_000
 # A short set weighs this much in a block, which bounds the pairs of a task as well as its memory.
 _LEAST_WEIGHT = 200
 
-# Pairs cost more than copies do, so a crowded cell is cut into a few blocks even if it would fit in one.
-_SETS_WORTH_A_BLOCK = 256
-_BLOCKS_TO_SPREAD = 12
+# Pairs cost more than copies do, so a crowded cell is cut finer than it must be, until every task has a tile of it.
+_SETS_WORTH_A_BLOCK = 128
 
 _ROWS_PER_BATCH = 10_000
 
@@ -52,7 +52,8 @@ def block_pairs(texts: DataFrame, members: DataFrame, block_shingles: int) -> Da
         F.expr("max(struct(sets, weight, blocks, clique)) FILTER (WHERE blocks > 1) AS main"),
     )
     others = (F.col(size) - F.zeroifnull(f"main.{size}") for size in ("sets", "weight"))
-    cells = cells.withColumn("loose", _blocks(*others, block_shingles)).where("sets > 1 AND loose > 0")
+    loose = _blocks(*others, block_shingles, shuffle_partitions(members))
+    cells = cells.withColumn("loose", loose).where("sets > 1 AND loose > 0")
     cells = cells.selectExpr("shared_cell", "loose", "zeroifnull(main.blocks) AS tight", "main.clique AS main_clique")
 
     placed = lookup(members, materialize(cells, "cells"), "cell", "shared_cell", growth=NARROW_ROWS)
@@ -106,11 +107,12 @@ def _sized(members: DataFrame, block_shingles: int, *keys: str) -> DataFrame:
     """The ``sets`` of each group of members, their ``weight`` and the ``blocks`` that they take."""
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     groups = members.groupBy(*keys).agg(F.count("*").alias("sets"), weight.alias("weight"))
-    return groups.withColumn("blocks", _blocks(F.col("sets"), F.col("weight"), block_shingles))
+    blocks = _blocks(F.col("sets"), F.col("weight"), block_shingles, shuffle_partitions(members))
+    return groups.withColumn("blocks", blocks)
 
 
-def _blocks(sets: Column, weight: Column, block_shingles: int) -> Column:
-    to_spread = F.least(F.ceil(sets / _SETS_WORTH_A_BLOCK), F.lit(_BLOCKS_TO_SPREAD))
+def _blocks(sets: Column, weight: Column, block_shingles: int, tasks: int) -> Column:
+    to_spread = F.least(F.ceil(sets / _SETS_WORTH_A_BLOCK), F.lit(isqrt(2 * tasks) + 1))
     return F.least(F.greatest(F.ceil(weight / block_shingles), to_spread), sets)
 
 
