@@ -2,11 +2,11 @@
 
 One tree over a whole corpus would fill its upper bitmaps and prune nothing. So equal sets are collapsed, the
 rest are put in cells such that every similar pair shares one, and trees are built and traversed per cell.
-Nor can trees prune within a large family whose members all link, so such cliques are counted instead.
+Nor can trees prune within a large family of near copies, so such families are found first and set aside.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratehouse.llm.cliques import clique_links, clique_within
 from cratehouse.llm.corpus import read_documents
 from cratehouse.llm.frames import Fields, over_texts, packed, unpacked, whole_text
-from cratehouse.llm.signature_tree import TokenSets, candidate_pairs
-from cratehouse.llm.tiles import BLOCK_SHINGLES, block_pairs, crowded_blocks, per_tile
+from cratehouse.llm.links import all_links, spanning_links
+from cratehouse.llm.tiles import BLOCK_SHINGLES
 from cratehouse.llm.words import distinct, split_words, window_hashes
-from cratehouse.operators.components import label_groups, smallest_connected
+from cratehouse.operators.components import label_groups
 from cratehouse.operators.joins import NARROW_ROWS, lookup, sparse_lookup
 from cratehouse.scratch import materialize
 
@@ -71,6 +70,32 @@ def link_similar(
     A pair exactly on the threshold links. Every row is a document of its own, even if it repeats a row or an
     id, and a null id is the component's only if it has no other. An empty table gives no row.
     """
+    labelled = _labelled(documents, similarity, all_links, block_shingles)
+    return unpacked(labelled, "n_shingles", "component_id", "n_links", "is_first")
+
+
+def group_similar(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """As :func:`link_similar`, with the same groups in every case, but without ``n_links``.
+
+    Texts that are known to be connected are not compared, so a family of near copies costs about its number
+    even if not all of its members link with each other. This is the one to deduplicate with.
+    """
+    labelled = _labelled(documents, similarity, spanning_links, block_shingles)
+    return unpacked(labelled, "n_shingles", "component_id", "is_first")
+
+
+def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies: those that share 90% of their three-word shingles, step by step."""
+    linked = link_similar(read_documents(spark, data_dir).select("doc_id", "text"), Similarity(width=3, percent=90))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def _labelled(
+    documents: DataFrame, similarity: Similarity, find_links: Callable[..., DataFrame], block_shingles: int
+) -> DataFrame:
+    """Each document as a ``row``, beside its size and what the links from ``find_links`` say of it."""
 
     def describe(texts: pa.Array) -> Fields:
         sets = similarity.sets(texts)
@@ -89,21 +114,15 @@ def link_similar(
     first = F.expr("min(struct(row.doc_id IS NULL AS unnamed, row.doc_id, row_id)) AS first")
     sets = materialize(sets.agg(F.min("row_id").alias("set_id"), F.count("*").alias("copies"), first), "sets")
 
-    links = _links(texts, _cell_members(texts, sets, similarity), similarity, block_shingles)
-    labelled = sparse_lookup(rows, _labels(rows, sets, links), "row_id", "linked_row").selectExpr(
+    members = _cell_members(texts, sets, similarity)
+    links = find_links(texts, members, similarity.sets, similarity.percent, block_shingles)
+    return sparse_lookup(rows, _labels(rows, sets, links), "row_id", "linked_row").selectExpr(
         "row",
         "n_shingles",
         "coalesce(component_id, row.doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(is_first, true) AS is_first",
     )
-    return unpacked(labelled, *labelled.columns[1:])
-
-
-def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of copies: those that share 90% of their three-word shingles, step by step."""
-    linked = link_similar(read_documents(spark, data_dir).select("doc_id", "text"), Similarity(width=3, percent=90))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def _postings(texts: DataFrame, repeats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,41 +177,6 @@ def _cell_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return materialize(cells.select("set_id", "n_shingles", "copies", "cell").distinct(), "cells")
 
 
-def _links(texts: DataFrame, members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """For each linked set of each tile or clique, a ``parent`` that it is connected to and the rows it ``links``."""
-    find_clique, link = (partial(work, percent=similarity.percent) for work in (clique_within, _link_tile))
-    blocks = crowded_blocks(texts, members, block_shingles)
-    cliques = materialize(per_tile(blocks, similarity.sets, find_clique, "set_id", "copies", "clique"), "cliques")
-
-    members = members.join(cliques.drop("copies"), "set_id", "left")
-    tiles = block_pairs(texts, members.withColumn("clique", F.coalesce("clique", "set_id")), block_shingles)
-    links = per_tile(tiles, similarity.sets, link, "node", "parent", "links")
-    return materialize(links.union(clique_links(cliques)), "links")
-
-
-def _link_tile(members: list[dict], percent: int) -> list[tuple[int, int, int]]:
-    names = ("set_id", "copies", "clique", "is_right")
-    ids, copies, cliques, is_right = (np.array([one[name] for one in members]) for name in names)
-    _, first_block, second_block = members[0]["tile"]
-    left, right = np.flatnonzero(~is_right), None if first_block == second_block else np.flatnonzero(is_right)
-    if right is not None and not (len(left) and len(right)):
-        return []
-
-    sets = TokenSets([one["set"] for one in members])
-    earlier = TokenSets([np.array(one["earlier"], np.int64) for one in members])
-    roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for ones, others in candidate_pairs(sets, left, right, percent):
-        # A pair belongs to its clique if it has one, and else to the first of the cells that it shares.
-        is_own = (cliques[ones] != cliques[others]) & (earlier.overlaps(ones, others) == 0)
-        ones, others = ones[is_own], others[is_own]
-        is_link = sets.are_similar(ones, others, percent)
-        ones, others = ones[is_link], others[is_link]
-        np.add.at(links, ones, copies[others])
-        np.add.at(links, others, copies[ones])
-        roots = smallest_connected(len(ids), roots[ones], roots[others])[roots]
-    return [(ids[one], ids[roots[one]], links[one]) for one in np.flatnonzero(links)]
-
-
 def _labels(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """``component_id``, ``n_links`` and ``is_first`` of each ``linked_row``."""
     degrees = links.groupBy(F.col("node").alias("set_id")).agg(F.sum("links").alias("links"))

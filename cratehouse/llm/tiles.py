@@ -29,41 +29,49 @@ _SETS_WORTH_A_BLOCK = 128
 
 _ROWS_PER_BATCH = 10_000
 
+SetsOf = Callable[[pa.Array], list[np.ndarray]]
 
-def crowded_blocks(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets that are in a cell of several blocks, each once: its ``tile`` is one block of its fullest cell."""
+
+def crowded_blocks(texts: DataFrame, members: DataFrame, block_shingles: int, hubs: int = 0) -> DataFrame:
+    """The sets that are in a cell of several blocks, each once: its ``tile`` is one block of its fullest cell.
+
+    Up to ``hubs`` sets of a cell, and never more than a block's worth, are sent to all of its blocks besides.
+    """
     cells = _sized(members, block_shingles, "cell").where("blocks > 1").withColumnRenamed("cell", "crowded_cell")
     placed = lookup(members, materialize(cells, "cells"), "cell", "crowded_cell", growth=NARROW_ROWS)
+    placed = placed.where("blocks > 1")
     fullest = F.expr("max_by(array(cell, pmod(xxhash64(set_id), blocks)), struct(sets, cell)) AS tile")
-    places = placed.where("blocks > 1").groupBy("set_id", "copies").agg(fullest)
+    places = placed.groupBy("set_id", "copies").agg(fullest)
+    if hubs:
+        places = places.unionByName(_hub_places(placed, places.select("tile").distinct(), hubs)).distinct()
     return _dealt(_with_texts(places, texts).selectExpr("tile", "tile[1] AS number", "set_id", "copies", "text"))
 
 
 def block_pairs(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
     """The sets of each pair of blocks of each cell, a ``tile``, with their side of it and their ``earlier`` cells.
 
-    Members also have a ``clique``, and those of the same one need not meet. So a cell's largest clique gets
+    Members also have a ``family``, and those of the same one need not meet. So a cell's largest family gets
     ``tight`` blocks of its own, which are paired with the other, ``loose`` blocks but not with each other.
     """
-    cliques = _sized(members, block_shingles, "cell", "clique")
-    cells = cliques.groupBy(F.col("cell").alias("shared_cell")).agg(
+    families = _sized(members, block_shingles, "cell", "family")
+    cells = families.groupBy(F.col("cell").alias("shared_cell")).agg(
         F.sum("sets").alias("sets"),
         F.sum("weight").alias("weight"),
-        F.expr("max(struct(sets, weight, blocks, clique)) FILTER (WHERE blocks > 1) AS main"),
+        F.expr("max(struct(sets, weight, blocks, family)) FILTER (WHERE blocks > 1) AS main"),
     )
     others = (F.col(size) - F.zeroifnull(f"main.{size}") for size in ("sets", "weight"))
     loose = _blocks(*others, block_shingles, shuffle_partitions(members))
     cells = cells.withColumn("loose", loose).where("sets > 1 AND loose > 0")
-    cells = cells.selectExpr("shared_cell", "loose", "zeroifnull(main.blocks) AS tight", "main.clique AS main_clique")
+    cells = cells.selectExpr("shared_cell", "loose", "zeroifnull(main.blocks) AS tight", "main.family AS main_family")
 
     placed = lookup(members, materialize(cells, "cells"), "cell", "shared_cell", growth=NARROW_ROWS)
     placed = placed.where("loose > 0").selectExpr(
         "*",
-        "IF(clique = main_clique, loose + pmod(xxhash64(set_id), tight), pmod(xxhash64(set_id), loose)) AS own",
-        "IF(clique = main_clique, loose, loose + tight) AS partners",
+        "IF(family = main_family, loose + pmod(xxhash64(set_id), tight), pmod(xxhash64(set_id), loose)) AS own",
+        "IF(family = main_family, loose, loose + tight) AS partners",
     )
     own_cells = F.sort_array(F.collect_list(F.struct("cell", "loose", "own", "partners"))).alias("cells")
-    places = _with_texts(placed.groupBy("set_id", "copies", "clique").agg(own_cells), texts)
+    places = _with_texts(placed.groupBy("set_id", "copies", "family").agg(own_cells), texts)
 
     paired = (
         places.select("*", F.posexplode("cells").alias("position", "place"))
@@ -76,14 +84,14 @@ def block_pairs(texts: DataFrame, members: DataFrame, block_shingles: int) -> Da
         "loose_below * (loose_below + 1) DIV 2 + (high - loose_below) * place.loose + low AS number",
         "place.own > other AS is_right",
         "slice(cells.cell, 1, position) AS earlier",
-        *("set_id", "copies", "clique", "text"),
+        *("set_id", "copies", "family", "text"),
     )
     return _dealt(tiles)
 
 
 def per_tile(
     tiles: DataFrame,
-    sets_of: Callable[[pa.Array], list[np.ndarray]],
+    sets_of: SetsOf,
     work: Callable[[list[dict]], Iterable[tuple[int, ...]]],
     *names: str,
 ) -> DataFrame:
@@ -103,6 +111,15 @@ def per_tile(
     return tiles.mapInArrow(apply, ", ".join(f"{name} bigint" for name in names))
 
 
+def _hub_places(placed: DataFrame, tiles: DataFrame, hubs: int) -> DataFrame:
+    """The hubs of each tile's cell. Each is the first of the sets that hash to its seat, so no cell is gathered."""
+    seat = F.expr(f"pmod(hash(set_id), least({hubs}, sets DIV blocks))")
+    chosen = placed.groupBy("crowded_cell", seat).agg(F.expr("min(struct(set_id, copies)) AS hub"))
+    by_cell = materialize(chosen.groupBy("crowded_cell").agg(F.collect_list("hub").alias("hubs")), "cells")
+    visited = lookup(tiles.selectExpr("tile", "tile[0] AS cell"), by_cell, "cell", "crowded_cell", growth=NARROW_ROWS)
+    return visited.select("tile", F.inline("hubs"))
+
+
 def _sized(members: DataFrame, block_shingles: int, *keys: str) -> DataFrame:
     """The ``sets`` of each group of members, their ``weight`` and the ``blocks`` that they take."""
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))

@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cratehouse.llm import jaccard
+from cratehouse.llm import jaccard, links
 from cratehouse.llm.cliques import clique_within
-from cratehouse.llm.jaccard import Similarity, link_similar, run_similar_documents
+from cratehouse.llm.jaccard import Similarity, group_similar, link_similar, run_similar_documents
 from cratehouse.llm.signature_tree import TokenSets, candidate_pairs
 from cratehouse.llm.tiles import block_pairs
 from tests.llm.support import LONG_TEXT, documents, expected, prose, table
@@ -21,13 +21,13 @@ def _brute_force(texts, similarity):
     words = [(text or "").encode().lower().split() for text in texts]
     width = similarity.width
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in words]
-    groups, links = list(range(len(texts))), [0] * len(texts)
+    groups, degrees = list(range(len(texts))), [0] * len(texts)
     for one, other in combinations(range(len(texts)), 2):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= similarity.percent * len(sets[one] | sets[other]):
-            links[one], links[other] = links[one] + 1, links[other] + 1
+            degrees[one], degrees[other] = degrees[one] + 1, degrees[other] + 1
             low, high = sorted((groups[one], groups[other]))
             groups = [low if group == high else group for group in groups]
-    return [(n, len(sets[n]), groups[n], links[n], groups[n] == n) for n in range(len(texts))]
+    return [(n, len(sets[n]), groups[n], degrees[n], groups[n] == n) for n in range(len(texts))]
 
 
 def _families():
@@ -49,6 +49,32 @@ def _found(linked):
     return linked.select("doc_id", "n_shingles", "component_id", "n_links", "is_first")
 
 
+def _edited_copies(edits, seed):
+    """For each number, a copy of one text with that many words replaced."""
+    draw, original = random.Random(0), prose(200, seed).split()
+    places = [draw.sample(range(len(original)), count) for count in edits]
+    return [" ".join(f"x{draw.random()}" if at in own else word for at, word in enumerate(original)) for own in places]
+
+
+def _assert_grouped(spark, texts, similarity=Similarity(), **options):
+    found = group_similar(documents(spark, texts), similarity, **options)
+    wanted = [(*row[:3], row[4]) for row in _brute_force(texts, similarity)]
+    assert_rows(found.select("doc_id", "n_shingles", "component_id", "is_first"), wanted)
+
+
+@pytest.fixture
+def tiles(monkeypatch):
+    """The tiles of each join that the test runs."""
+    made = []
+
+    def recorded(*arguments):
+        made.append(block_pairs(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(links, "block_pairs", recorded)
+    return made
+
+
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(1, 50)], ids=str)
 def test_links_and_groups_equal_brute_force(spark, similarity):
     texts = _families()
@@ -62,25 +88,29 @@ def test_hot_shingles_split_cells_and_shuffled_lookups_change_nothing(spark, not
     assert_rows(_found(link_similar(documents(spark, texts), block_shingles=2_000)), _brute_force(texts, Similarity()))
 
 
-def test_a_large_family_of_close_copies_is_counted_without_pairing_its_blocks(spark, monkeypatch):
-    draw, original = random.Random(0), prose(200, seed=5).split()
-
-    def edited(edits):
-        places = draw.sample(range(len(original)), edits)
-        return " ".join(f"x{draw.random()}" if at in places else word for at, word in enumerate(original))
-
-    def recorded(*arguments):
-        tiles.append(block_pairs(*arguments))
-        return tiles[-1]
-
-    texts, tiles = [edited(edits) for edits in [1] * 300 + [2] * 100 + [3, 4, 5, 6, 12]], []
+def test_a_large_family_of_close_copies_is_counted_without_pairing_its_blocks(spark, tiles):
+    texts = _edited_copies([1] * 300 + [2] * 100 + [3, 4, 5, 6, 12], seed=5)
     texts += texts[:7] + texts[-4:]
-    monkeypatch.setattr(jaccard, "block_pairs", recorded)
     assert_rows(_found(link_similar(documents(spark, texts), block_shingles=4_000)), _brute_force(texts, Similarity()))
     sent, placed = tiles[0].selectExpr("count(*)", "count(DISTINCT set_id, tile[0])").first()
     assert sent < 2 * placed
 
 
+def test_a_large_loose_family_is_grouped_without_pairing_its_blocks(spark, tiles):
+    texts = _edited_copies([1] * 100 + [3] * 300 + [4, 5, 6, 12], seed=5)
+    _assert_grouped(spark, texts + texts[:7] + texts[-4:], block_shingles=4_000)
+    sent, placed = tiles[0].selectExpr("count(*)", "count(DISTINCT set_id, tile[0])").first()
+    assert sent < 2 * placed
+
+
+def test_groups_alone_equal_brute_force_where_blocks_cut_chains_of_edits(spark):
+    _assert_grouped(spark, _families(), Similarity(3, 90), block_shingles=600)
+
+
+def test_groups_alone_equal_brute_force_by_shuffled_lookups(spark, nothing_is_small):
+    _assert_grouped(spark, _families(), block_shingles=2_000)
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sets(st.integers(0, 29), max_size=6), min_size=1, max_size=9), st.integers(1, 100))
 def test_all_the_members_of_a_clique_link(changes, percent):

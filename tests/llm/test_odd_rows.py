@@ -37,6 +37,7 @@ OPERATORS = {
         {"lang_pred": "und", "score": 0.0, "lang_spans": []},
     ),
     "similarity": (jaccard.link_similar, {"n_shingles": 0, "n_links": 0, "is_first": True}),
+    "groups": (jaccard.group_similar, {"n_shingles": 0, "is_first": True}),
     "toxicity": (_score_toxicity, {}),
     "personal data": (
         lambda rows: personal_data.find_personal_data(rows, personal_data.train_span_model(rows)),
@@ -64,7 +65,7 @@ def test_an_operator_keeps_every_odd_row_and_the_columns_that_it_does_not_replac
     for row in (null, empty):
         assert {column: row[column] for column in for_no_text} == for_no_text
     first, second = (row for row in rows if row[:4] == ODD_ROWS[5])
-    assert first == second or (name == "similarity" and first.is_first != second.is_first)
+    assert first == second or (name in ("similarity", "groups") and first.is_first != second.is_first)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
