@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.llm.corpus import read_documents
 from cratehouse.llm.frames import packed, unpacked
-from cratehouse.llm.jaccard import link_similar
+from cratehouse.llm.jaccard import group_similar
 from cratehouse.llm.mixing import mix, with_tokens_and_topics
 from cratehouse.llm.packing import pack_documents
 from cratehouse.llm.personal_data import redact_personal_data, train_span_model
@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are copies like any other. Texts without a word are nobody's copy and all stay.
     """
-    return unpacked(link_similar(_showing(docs, "doc_id", "text")).where("is_first"))
+    return unpacked(group_similar(_showing(docs, "doc_id", "text")).where("is_first"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
