@@ -146,7 +146,7 @@ def _hot_shingles(profile: DataFrame) -> DataFrame:
 
 
 def _cell_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``cell`` of each set, beside its ``set_id``, ``n_shingles`` and ``copies``.
+    """Each ``cell`` of each set, beside its ``set_id``, ``n_shingles``, ``copies`` and ``is_resident``.
 
     Similar sets share one of their rarest shingles, their prefix (Chaudhuri et al., ICDE 2006). A cell is named
     by such a shingle's first holder and a class of sizes, so a family of copies meets in a few cells and not in
@@ -172,9 +172,11 @@ def _cell_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
     prefixes = ordered.join(sets, "set_id").where(in_prefix)
 
     # A pair meets in the class of its smaller set, which is the number of binary digits of its size.
-    classes = f"sequence(length(bin(n_shingles * {similarity.percent} DIV 100)), length(bin(n_shingles)))"
+    own_class = "length(bin(n_shingles))"
+    classes = f"sequence(length(bin(n_shingles * {similarity.percent} DIV 100)), {own_class})"
     cells = prefixes.withColumn("class", F.explode(F.expr(classes))).withColumn("cell", F.xxhash64("leader", "class"))
-    return materialize(cells.select("set_id", "n_shingles", "copies", "cell").distinct(), "cells")
+    members = cells.selectExpr("set_id", "n_shingles", "copies", "cell", f"class = {own_class} AS is_resident")
+    return materialize(members.distinct(), "cells")
 
 
 def _labels(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:

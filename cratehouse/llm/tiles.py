@@ -1,6 +1,7 @@
 """Cutting the cells of a similarity join into tiles that each fit one task, and working through those.
 
-``members`` has a row for each ``cell`` of each set, with its ``set_id``, ``n_shingles`` and ``copies``.
+``members`` has a row for each ``cell`` of each set, with its ``set_id``, ``n_shingles`` and ``copies``. Every similar
+pair shares a cell in which its smaller set ``is_resident``, so a cell without residents needs no work.
 ``texts`` has the ``text`` of each ``row_id``, and a set's id is that of one of its rows.
 """
 
@@ -37,9 +38,9 @@ def crowded_blocks(texts: DataFrame, members: DataFrame, block_shingles: int, hu
 
     Up to ``hubs`` sets of a cell, and never more than a block's worth, are sent to all of its blocks besides.
     """
-    cells = _sized(members, block_shingles, "cell").where("blocks > 1").withColumnRenamed("cell", "crowded_cell")
-    placed = lookup(members, materialize(cells, "cells"), "cell", "crowded_cell", growth=NARROW_ROWS)
-    placed = placed.where("blocks > 1")
+    cells = _sized(members, block_shingles, "cell").where("blocks > 1 AND residents > 0")
+    cells = materialize(cells.withColumnRenamed("cell", "crowded_cell"), "cells")
+    placed = lookup(members, cells, "cell", "crowded_cell", growth=NARROW_ROWS).where("blocks > 1")
     fullest = F.expr("max_by(array(cell, pmod(xxhash64(set_id), blocks)), struct(sets, cell)) AS tile")
     places = placed.groupBy("set_id", "copies").agg(fullest)
     if hubs:
@@ -55,13 +56,12 @@ def block_pairs(texts: DataFrame, members: DataFrame, block_shingles: int) -> Da
     """
     families = _sized(members, block_shingles, "cell", "family")
     cells = families.groupBy(F.col("cell").alias("shared_cell")).agg(
-        F.sum("sets").alias("sets"),
-        F.sum("weight").alias("weight"),
+        *[F.sum(size).alias(size) for size in ("sets", "residents", "weight")],
         F.expr("max(struct(sets, weight, blocks, family)) FILTER (WHERE blocks > 1) AS main"),
     )
     others = (F.col(size) - F.zeroifnull(f"main.{size}") for size in ("sets", "weight"))
     loose = _blocks(*others, block_shingles, shuffle_partitions(members))
-    cells = cells.withColumn("loose", loose).where("sets > 1 AND loose > 0")
+    cells = cells.withColumn("loose", loose).where("sets > 1 AND residents > 0 AND loose > 0")
     cells = cells.selectExpr("shared_cell", "loose", "zeroifnull(main.blocks) AS tight", "main.family AS main_family")
 
     placed = lookup(members, materialize(cells, "cells"), "cell", "shared_cell", growth=NARROW_ROWS)
@@ -121,9 +121,10 @@ def _hub_places(placed: DataFrame, tiles: DataFrame, hubs: int) -> DataFrame:
 
 
 def _sized(members: DataFrame, block_shingles: int, *keys: str) -> DataFrame:
-    """The ``sets`` of each group of members, their ``weight`` and the ``blocks`` that they take."""
+    """The ``sets`` and ``residents`` of each group of members, their ``weight`` and the ``blocks`` that they take."""
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    groups = members.groupBy(*keys).agg(F.count("*").alias("sets"), weight.alias("weight"))
+    counts = F.count("*").alias("sets"), F.count_if("is_resident").alias("residents")
+    groups = members.groupBy(*keys).agg(*counts, weight.alias("weight"))
     blocks = _blocks(F.col("sets"), F.col("weight"), block_shingles, shuffle_partitions(members))
     return groups.withColumn("blocks", blocks)
 

@@ -103,6 +103,14 @@ def test_a_large_loose_family_is_grouped_without_pairing_its_blocks(spark, tiles
     assert sent < 2 * placed
 
 
+def test_a_pair_meets_only_in_the_size_class_of_its_smaller_set(spark, tiles):
+    # A class of sizes begins at 128. One pair lies just above that, and the other on both sides of it.
+    sizes = [("a", 130), ("a", 135), ("b", 125), ("b", 130)]
+    texts = [" ".join(f"{letter}{number}" for number in range(size)) for letter, size in sizes]
+    _assert_grouped(spark, texts, Similarity(1, 80))
+    assert tiles[0].count() == len(texts)
+
+
 def test_groups_alone_equal_brute_force_where_blocks_cut_chains_of_edits(spark):
     _assert_grouped(spark, _families(), Similarity(3, 90), block_shingles=600)
 
