@@ -7,7 +7,6 @@ that have targets, the cells are raked, and a second scan draws the documents. N
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,10 @@ KEEP_SHARE = 0.5
 
 _CONTENT_WORD_BYTES = 5
 _SWEEPS_PER_JOB = 6
-_CELLS_PER_TASK = 1_000_000
+_DRAWN = "sum(tokens * least(factor, 1))"
+
+# Up to this many cells are raked in one task, where a whole job of sweeps needs no shuffle.
+_FEW_CELLS = 1_000_000
 
 # A cell that cannot supply its target is taken whole; this keeps its factor from growing for ever.
 _MAX_FACTOR = 1e6
@@ -98,10 +100,7 @@ def mix(
     )
     cells = rows.groupBy("cell").agg(F.sum("tokens").cast("double").alias("tokens"))
     cells = materialize(cells.where("tokens > 0"), "cells")
-    # Few cells are raked in one task, where a whole job of sweeps needs no shuffle.
-    tasks = cells.count() // _CELLS_PER_TASK + 1
-    goals = _with_goals(cells.coalesce(tasks), list(targets.values()), keep_share)
-    raked = _rake(goals, len(targets), tasks, tolerance, max_sweeps)
+    raked = _rake(_with_goals(cells, list(targets.values()), keep_share), len(targets), tolerance, max_sweeps)
 
     rates = raked.selectExpr("cell AS raked_cell", "least(factor, 1) AS rate")
     drawn = lookup(rows, rates, "cell", "raked_cell").withColumn("probability", F.coalesce("rate", F.lit(0.0)))
@@ -119,35 +118,68 @@ def _with_goals(cells: DataFrame, targets: list[Target], keep_share: float) -> D
     for axis, target in enumerate(targets):
         cells = cells.where(target.weight(F.col("cell")[axis], F.col("tokens")) > 0)
 
-    def add_goal(so_far: DataFrame, axis: int) -> DataFrame:
-        values = cells.groupBy(F.col("cell")[axis].alias("value")).agg(F.sum("tokens").alias("supply"))
-        values = values.withColumn("weight", targets[axis].weight(F.col("value"), F.col("supply")))
+    values = cells.select("tokens", F.posexplode("cell").alias("axis", "value"))
+    values = values.groupBy("axis", "value").agg(F.sum("tokens").alias("supply"))
+    weights = F.array(*[target.weight(F.col("value"), F.col("supply")) for target in targets])
+    values = materialize(values.withColumn("weight", weights[F.col("axis")]), "cells")
 
-        # Values run out in this order. The level is what a unit of weight gets once those that do are taken whole.
-        scarcest_first = Window.orderBy(F.col("supply") / F.col("weight"), "value")
-        scarcer = scarcest_first.rowsBetween(Window.unboundedPreceding, -1)
-        every = scarcest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        budget = keep_share * F.sum("supply").over(every)
-        tokens_left = budget - F.zeroifnull(F.sum("supply").over(scarcer))
-        weight_left = F.sum("weight").over(every) - F.zeroifnull(F.sum("weight").over(scarcer))
-        values = values.withColumn("level", F.try_divide(tokens_left, weight_left))
-        goal = F.least("supply", F.col("weight") * F.max("level").over(every)).alias(f"goal_{axis}")
-        return so_far.join(values.select("value", goal), F.col("cell")[axis].eqNullSafe(F.col("value"))).drop("value")
+    for axis, level in _levels(values, keep_share).items():
+        goal = F.least("supply", F.col("weight") * level).alias(f"goal_{axis}")
+        cells = _by_value(cells, axis, values.where(F.col("axis") == axis).select("value", goal))
+    return materialize(cells.withColumn("factor", F.lit(float(keep_share))), "cells")
 
-    return materialize(reduce(add_goal, range(len(targets)), cells.withColumn("factor", F.lit(keep_share))), "cells")
 
+def _levels(values: DataFrame, keep_share: float) -> dict[int, float]:
+    """By axis, the tokens that a unit of weight gets once the values that cannot supply as much are taken whole.
 
-def _rake(cells: DataFrame, axes: int, tasks: int, tolerance: float, max_sweeps: int) -> DataFrame:
+    What those values lack raises the level for the others, until no further value runs out.
+    """
+    levels, exhausted = {}, -1
+    while True:
+        level = F.coalesce(*[F.when(F.col("axis") == axis, one) for axis, one in levels.items()], F.lit(0.0))
+        is_whole = F.col("supply") <= F.col("weight") * level
+        tokens_left = keep_share * F.sum("supply") - F.zeroifnull(F.sum(F.when(is_whole, F.col("supply"))))
+        raised = F.greatest(F.try_divide(tokens_left, F.sum(F.when(~is_whole, F.col("weight")))), level)
+        axes = values.groupBy("axis").agg(raised.alias("level"), F.count_if(is_whole).alias("whole")).collect()
+        if exhausted == sum(row.whole for row in axes):
+            return levels
+        levels, exhausted = {row.axis: row.level for row in axes}, sum(row.whole for row in axes)
+
+
+def _rake(cells: DataFrame, axes: int, tolerance: float, max_sweeps: int) -> DataFrame:
     """Scale the cells' ``factor`` to each axis's goals in turn, until all are met."""
-    drawn = [f"sum(tokens * least(factor, 1)) OVER (PARTITION BY cell[{axis}])" for axis in range(axes)]
-    misses = ", ".join(f"abs(goal_{axis} - {drawn[axis]})" for axis in range(axes))
+    n_cells = cells.count()
+    if not n_cells:
+        return cells
+    with_drawn = _drawn_in_one_task if n_cells <= _FEW_CELLS else _drawn_by_aggregate
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        cells = cells.coalesce(tasks)
         for axis in [*reversed(range(axes))] * _SWEEPS_PER_JOB:
-            cells = cells.withColumn("factor", F.expr(f"least(factor * goal_{axis} / {drawn[axis]}, {_MAX_FACTOR}D)"))
-        cells = materialize(cells.withColumn("miss", F.expr(f"greatest(0, {misses})")), "cells")
-        (miss,) = cells.selectExpr("max(miss) / sum(tokens * least(factor, 1))").first()
-        if (miss or 0) <= tolerance:
+            scaled = F.expr(f"least(factor * goal_{axis} / drawn, {_MAX_FACTOR}D)")
+            cells = with_drawn(cells, axis).withColumn("factor", scaled)
+        cells = cells.withColumn("miss", F.lit(0.0))
+        for axis in range(axes):
+            cells = with_drawn(cells, axis).withColumn("miss", F.expr(f"greatest(miss, abs(goal_{axis} - drawn))"))
+        cells = materialize(cells, "cells")
+        (miss,) = cells.selectExpr(f"max(miss) / {_DRAWN}").first()
+        if miss <= tolerance:
             return cells
     warnings.warn(f"the targets cannot all be met: one is missed by {miss:.2%} of the selection", stacklevel=3)
     return cells
+
+
+def _drawn_in_one_task(cells: DataFrame, axis: int) -> DataFrame:
+    """Set ``drawn``, the tokens that a cell's value of this axis gets by the present factors."""
+    return cells.coalesce(1).withColumn("drawn", F.expr(f"{_DRAWN} OVER (PARTITION BY cell[{axis}])"))
+
+
+def _drawn_by_aggregate(cells: DataFrame, axis: int) -> DataFrame:
+    """The same for any number of cells, without bringing those of a common value together."""
+    cells = materialize(cells.drop("drawn"), "cells")
+    totals = cells.groupBy(F.col("cell")[axis].alias("value")).agg(F.expr(_DRAWN).alias("drawn"))
+    return _by_value(cells, axis, materialize(totals, "cells"))
+
+
+def _by_value(cells: DataFrame, axis: int, figures: DataFrame) -> DataFrame:
+    """Add the figures of each cell's ``value`` of an axis. Values are matched inside arrays, where nulls are equal."""
+    keyed = cells.withColumn("own_value", F.array(F.col("cell")[axis]))
+    return lookup(keyed, figures.withColumn("value", F.array("value")), "own_value", "value").drop("own_value", "value")

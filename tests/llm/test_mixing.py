@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cratehouse.llm import mixing
 from cratehouse.llm.mixing import Target, mix, run_source_mix, with_tokens_and_topics
 from tests.llm.support import column, documents, prose
 from tests.support import plan_of
@@ -57,6 +58,22 @@ def test_a_scarce_source_is_taken_whole_and_an_unnamed_one_not_at_all(corpus, no
     assert frame.expected.sum() == pytest.approx(0.6 * frame.n_tokens[frame.source != "none"].sum())
 
 
+@pytest.mark.parametrize(("keep_share", "tokens"), [(0.5, [10, 140, 175, 175]), (1, [10, 140, 350, 500])])
+def test_a_source_that_runs_out_only_because_another_did_is_taken_whole_too(spark, keep_share, tokens):
+    supplies = [10, 140, 350, 500]
+    rows = spark.createDataFrame([(supply, "", str(supply), "en", 1, supply) for supply in supplies], COLUMNS)
+    chances = column(mix(rows, {"source": Target(power=0)}, keep_share), "probability")
+    assert np.multiply(chances, supplies) == pytest.approx(tokens)
+
+
+def test_many_cells_are_raked_to_the_same_probabilities_without_gathering_a_value(corpus, monkeypatch):
+    targets = {"source": Target(power=0.5), "lang": Target(power=0)}
+    in_one_task = column(mix(corpus, targets), "probability")
+    monkeypatch.setattr(mixing, "_FEW_CELLS", 1)
+    monkeypatch.delattr(mixing, "_drawn_in_one_task")
+    assert column(mix(corpus, targets), "probability") == pytest.approx(in_one_task)
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus):
     def drawn(rows, seed):
         return column(mix(rows, {"lang": Target(power=0)}, seed=seed), "selected")
