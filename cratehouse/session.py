@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # No result depends on any of these; they only make the jobs faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the next aggregate must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task writes to a few dozen fact partitions at most, so it need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # Enough for every month and late batch of the fact, so a task need not sort its rows before it writes them.
+    OPEN_FILES_SETTING: "256",
     # Sketches are kept for a few thousand groups; by default Spark sorts its input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs prepare their dimensions alike; these let them share that generated code once it is compiled.

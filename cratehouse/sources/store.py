@@ -16,6 +16,7 @@ from cratehouse.errors import TableNotReady
 from cratehouse.scratch import scratch_folder
 from cratehouse.session import side_by_side
 from cratehouse.sources.inputs import table_path
+from cratehouse.sources.partitioned import write_partitions
 
 Check = Callable[[DataFrame], None]
 
@@ -93,8 +94,7 @@ class TableStore:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None, label: str = ""
     ) -> DataFrame:
         """Write a table in place, without a draft, when what it held is no longer needed."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        write_partitions(rows, self.path(name), partition_by)
         written = self._scan(name, rows.schema)
         if check:
             check(written)
@@ -194,8 +194,7 @@ class TableStore:
 
     def _replace(self, name: str, rows: DataFrame, replaced: list[str]) -> None:
         partition_by = self.partition_columns(name)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        write_partitions(rows, self.path(name), partition_by, "dynamic")
         for vacated in replaced and set(replaced) - set(self._folders_of(name, rows)):
             rows.drop(*partition_by).limit(0).write.parquet(f"{self.path(name)}/{vacated}", "overwrite")
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratehouse.functions.bands import age_group
 from cratehouse.functions.dates import date_key
 from cratehouse.operators.members import UNKNOWN_KEY
-from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
+from cratehouse.operators.sizes import broadcast_if_small, is_small, members_fit_broadcast
 from cratehouse.warehouse.cleaning import clean_staged
 from cratehouse.warehouse.star import Star
 
@@ -31,18 +32,28 @@ FACT_SALES_PARTITIONS = ("sale_year", "sale_month", "batch_month")
 STOCK_UPKEEP_COLUMNS = ("file_id", "unlisted_product_id", "delivery")
 FACT_STOCK_PARTITIONS = ("movement_year", "delivery")
 
+_FROM_PEOPLE = (
+    *("customer_key", "unlisted_customer_id", "customer_age"),
+    *("employee_key", "unlisted_employee_id", "employee_age", "employee_tenure"),
+)
+
 
 def fact_sales(star: Star) -> DataFrame:
     """One row per sales line, with the price, ages and tenure that held on the day of the sale.
 
     They are fixed on the fact so that later birthdays and price changes cannot rewrite history.
     """
-    sales = star.sales(*FACT_SALES_COLUMNS, *UPKEEP_COLUMNS)
-    if members_fit_broadcast(star.lookups.customers) and members_fit_broadcast(star.lookups.employees):
-        return sales
+    names, lookups = (*FACT_SALES_COLUMNS, *UPKEEP_COLUMNS), star.lookups
+    if members_fit_broadcast(lookups.customers) and members_fit_broadcast(lookups.employees):
+        return star.sales(*names)
     # Shuffled joins leave every task with a sliver of every partition. Regrouping by day gives full-sized
     # files instead, whose date statistics let a reader skip most of them.
-    return sales.hint("rebalance", "date_key", "batch_month")
+    by_day = ("rebalance", "sale_date", "batch_month")
+    if not (is_small(lookups.products) and is_small(lookups.prices)):
+        return star.sales(*names).hint(*by_day)
+    # What takes no further shuffle is added afterwards, so that the rows travel without their widest columns.
+    keyed = star.attach(*_FROM_PEOPLE).lines.drop("customer_id", "employee_id").hint(*by_day)
+    return Star(keyed.withColumn("age_group", age_group(F.col("customer_age"))), lookups).sales(*names)
 
 
 def fact_stock(movements: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cratehouse.crosschecks import statement, with_model
+from cratehouse.session import temporary_settings
 from cratehouse.sources.inputs import SCHEMAS, table_path
 
 
@@ -68,8 +69,8 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def scans(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
-    """How many Spark queries of an action name a table's files in their plan, by the session's own records."""
+def plans_run(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans of the Spark queries of an action, by the session's own records."""
     records, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
 
     def executions() -> list:
@@ -80,8 +81,22 @@ def scans(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
 
     before = max((one.executionId() for one in executions()), default=-1)
     action()
-    plans = [one.physicalPlanDescription() for one in executions() if one.executionId() > before]
-    return sum(bool(re.search(rf"Location: .*/{table}\.parquet", plan)) for plan in plans)
+    return [one.physicalPlanDescription() for one in executions() if one.executionId() > before]
+
+
+def scans(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
+    """How many Spark queries of an action name a table's files in their plan."""
+    return sum(bool(re.search(rf"Location: .*/{table}\.parquet", plan)) for plan in plans_run(spark, action))
+
+
+def assert_written_unsorted(spark: SparkSession, table: str, action: Callable[[], object]) -> None:
+    """With Spark's default for open files, an action writes a table, never sorts it first and leaves that default."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with temporary_settings(spark, {setting: "0"}):
+        spark.conf.unset(setting)
+        writes = [plan for plan in plans_run(spark, action) if re.search(rf"Arguments: \S*/{table}\.parquet,", plan)]
+        assert spark.conf.get(setting, None) is None
+    assert writes and not any(re.search(r"WriteFiles \(\d+\)\s+\+- (\* )?Sort ", plan) for plan in writes)
 
 
 def data_files(folder: str) -> set[Path]:
