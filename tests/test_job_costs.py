@@ -8,7 +8,9 @@ from functools import partial
 import pytest
 
 from cratehouse import Star
+from cratehouse.plans.delivery import apply_delivery
 from cratehouse.plans.repairs import restate_late_prices
+from cratehouse.plans.warehouse import load_warehouse
 from cratehouse.session import temporary_settings
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS, fact_sales
 from tests import awkward
@@ -43,3 +45,8 @@ def test_sales_of_too_many_customers_are_shuffled_without_their_measures(spark,
         (plan,) = plans_run(spark, partial(assert_agrees, sales, awkward_dir, "warehouse/fact_sales"))
     regrouped = re.findall(r"Input .*\nArguments: .*REBALANCE", plan)
     assert regrouped and not any(re.search("amount|liters|age_group", columns) for columns in regrouped)
+
+
+def test_a_delivery_sorts_no_sales(spark, inputs, out, tmp_path):
+    load_warehouse(spark, write_inputs(tmp_path / "before", **TABLES | {"sales_current": []}), out)
+    assert_written_unsorted(spark, "fact_sales", partial(apply_delivery, spark, inputs, out))
