@@ -9,7 +9,7 @@ import pytest
 
 from cratehouse import Star
 from cratehouse.plans.delivery import apply_delivery
-from cratehouse.plans.repairs import rekey_late_sellers, restate_late_prices
+from cratehouse.plans.repairs import rekey_late_customers, rekey_late_sellers, restate_late_prices
 from cratehouse.plans.warehouse import load_warehouse
 from cratehouse.session import temporary_settings
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS, fact_sales
@@ -54,3 +54,7 @@ def test_a_delivery_sorts_no_sales(spark, inputs, out, tmp_path):
 
 def test_rekeying_sellers_sorts_no_sales(spark, inputs, out):
     assert_written_unsorted(spark, "fact_sales", partial(rekey_late_sellers, spark, inputs, out))
+
+
+def test_rekeying_customers_sorts_no_sales(spark, inputs, out):
+    assert_written_unsorted(spark, "fact_sales", partial(rekey_late_customers, spark, inputs, out))
