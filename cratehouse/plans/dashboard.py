@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratehouse.errors import require_equal
 from cratehouse.functions.measures import totals_of
 from cratehouse.operators.series import period_start
+from cratehouse.operators.sizes import members_fit_broadcast
 from cratehouse.reports import customers, products, regions, sales, sellers
 from cratehouse.scratch import materialize
 from cratehouse.session import side_by_side
@@ -32,6 +33,8 @@ BY_PRODUCT_AND_MONTH: dict[str, Report] = {
 BY_CUSTOMER: dict[str, Report] = {
     "rpt_retail_pareto": customers.retail_pareto,
     "rpt_customer_age_group": customers.customer_age_groups,
+}
+BY_REGION: dict[str, Report] = {
     "rpt_region_ranking": regions.region_ranking,
     "rpt_category_mix_by_region": regions.category_mix_by_region,
 }
@@ -42,7 +45,7 @@ BY_SELLER: dict[str, Report] = {
     "rpt_promising_sellers": sellers.promising_sellers,
 }
 BY_INVOICE: dict[str, Report] = {"rpt_customer_activity": customers.customer_activity}
-REPORTS = (*BY_PRODUCT_AND_MONTH, *BY_CUSTOMER, *BY_SELLER, *BY_INVOICE)
+REPORTS = (*BY_PRODUCT_AND_MONTH, *BY_CUSTOMER, *BY_REGION, *BY_SELLER, *BY_INVOICE)
 
 # These break down every sale, so their amounts must have the same total.
 _COMPLETE_BREAKDOWNS = ("rpt_customer_age_group", "rpt_category_mix_by_region", "rpt_employee_gender")
@@ -65,7 +68,7 @@ def publish_reports(star: Star, store: TableStore) -> dict[str, DataFrame]:
             side_by_side(store.spark, writes)
 
         def publish_summarised() -> None:
-            publish(*zip((BY_CUSTOMER, BY_SELLER, BY_PRODUCT_AND_MONTH), _summaries(star)))
+            publish(*zip((BY_CUSTOMER, BY_REGION, BY_SELLER, BY_PRODUCT_AND_MONTH), _summaries(star)))
 
         side_by_side(store.spark, [publish_summarised, partial(publish, (BY_INVOICE, star))])
         require_same_amount(draft)
@@ -88,17 +91,20 @@ def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _summaries(star: Star) -> list[Star]:
-    """Stars whose lines are totals by customer, by seller and year, and by product and month.
+    """Stars whose lines are totals by customer, by region and category, by seller and year, and by product and month.
 
     A total of a period is dated on its first day.
     """
     periods = star.attach(month_start=period_start("sale_date", "month"), year_start=period_start("sale_date", "year"))
-    groupings = [
-        ["customer_key", "category", "age_group"],
-        ["employee_key", "employee_age", "employee_tenure", "year_start"],
-        ["product_key", "month_start"],
-    ]
+    by_customer, by_region = ("customer_key", "age_group"), ("region", "category")
+    if not members_fit_broadcast(star.lookups.located_customers):
+        # Regions are then found from totals by customer and category, which can serve both.
+        by_customer = by_region = ("customer_key", "category", "age_group")
+    by_seller = ("employee_key", "employee_age", "employee_tenure", "year_start")
+    wanted = [by_customer, by_region, by_seller, ("product_key", "month_start")]
+    groupings = list(dict.fromkeys(wanted))
     dated = {"month_start": "sale_date", "year_start": "sale_date"}
     totals = [rows.withColumnsRenamed(dated) for rows in periods.totals_by_each(groupings)]
     writes = [partial(materialize, rows, "summary") for rows in totals]
-    return [replace(star, lines=lines) for lines in side_by_side(star.lines.sparkSession, writes)]
+    summaries = dict(zip(groupings, side_by_side(star.lines.sparkSession, writes)))
+    return [replace(star, lines=summaries[by]) for by in wanted]

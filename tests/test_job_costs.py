@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from cratehouse import Star
+from cratehouse.plans import dashboard
 from cratehouse.plans.delivery import apply_delivery
 from cratehouse.plans.repairs import rekey_late_customers, rekey_late_sellers, restate_late_prices
 from cratehouse.plans.warehouse import load_warehouse
@@ -58,3 +59,8 @@ def test_rekeying_sellers_sorts_no_sales(spark, inputs, out):
 
 def test_rekeying_customers_sorts_no_sales(spark, inputs, out):
     assert_written_unsorted(spark, "fact_sales", partial(rekey_late_customers, spark, inputs, out))
+
+
+def test_the_dashboard_keeps_one_total_for_a_customer_who_buys_several_categories(spark, inputs):
+    by_customer, *_ = dashboard._summaries(Star.from_staging(spark, inputs))
+    assert sorted(row.customer_key for row in by_customer.lines.collect()) == [-1, 3]
