@@ -9,6 +9,7 @@ import pytest
 
 from cratehouse import Star
 from cratehouse.plans import dashboard
+from cratehouse.plans.catalogue import extend_catalogue
 from cratehouse.plans.delivery import apply_delivery
 from cratehouse.plans.repairs import rekey_late_customers, rekey_late_sellers, restate_late_prices
 from cratehouse.plans.warehouse import load_warehouse
@@ -64,3 +65,9 @@ def test_rekeying_customers_sorts_no_sales(spark, inputs, out):
 def test_the_dashboard_keeps_one_total_for_a_customer_who_buys_several_categories(spark, inputs):
     by_customer, *_ = dashboard._summaries(Star.from_staging(spark, inputs))
     assert sorted(row.customer_key for row in by_customer.lines.collect()) == [-1, 3]
+
+
+def test_extending_the_catalogue_sorts_no_sales(spark, inputs, out, tmp_path):
+    others = [product for product in TABLES["raw_products"] if product[0] != BEER]
+    load_warehouse(spark, write_inputs(tmp_path / "before", **TABLES | {"raw_products": others}), out)
+    assert_written_unsorted(spark, "fact_sales", partial(extend_catalogue, spark, inputs, out))
