@@ -3,10 +3,14 @@
 A stream and a load read the same sources, so a streamed row counts only while no load has stored it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.scratch import materialize
+from cratehouse.session import side_by_side
 from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
 from cratehouse.warehouse.sales import control_figures, source_line
@@ -15,6 +19,10 @@ LIVE_SALES = "fact_sales_live"
 LIVE_STOCK = "fact_stock_live"
 BATCH_COLUMN = "stream_batch"
 
+# A lot is the sales of one day in one monthly batch. Its number has the day in the upper half, the batch in the lower.
+_DAY_SHIFT = 32
+_LOT = f"(shiftleft(bigint(zeroifnull(date_key)), {_DAY_SHIFT}) + zeroifnull(unix_date(batch_month) + {1 << 31}L))"
+
 
 def all_sales(store: TableStore) -> DataFrame:
     """The stored sales fact and the streamed sales that it does not have yet."""
@@ -53,18 +61,31 @@ def _unloaded_stock(log: BatchLog) -> DataFrame:
 def _unloaded_sales(log: BatchLog) -> DataFrame:
     """Each streamed line as often as it was streamed more than stored.
 
-    Only partitions with rows that are not retired are opened, and lines are matched only on the days whose
-    control figures differ.
+    Only partitions with rows that are not retired are opened. Where a batch has the same control figures for a day
+    on both sides, its lines cancel out. The others are matched one by one only on days that have stored lines left.
     """
     streamed = log.read()
     fresh = streamed.where(F.col(BATCH_COLUMN) >= log.retired())
     scope = log.partitions_of(fresh) & log.store.partitions_of("fact_sales", fresh)
     sides = streamed.drop(BATCH_COLUMN).where(scope), log.store.read("fact_sales").where(scope)
-    day = F.coalesce("date_key", F.lit(0))
-    differing = control_figures(sides[0], day).subtract(control_figures(sides[1], day))
-    days = [row[0] for row in differing.collect()]
-    streamed, stored = (side.where(day.isin(days)) for side in sides)
+    offered, held = side_by_side(log.store.spark, [partial(_figures_by_lot, side) for side in sides])
+    differing = {lot for lot in offered | held if offered.get(lot) != held.get(lot)}
+    days_streamed, days_stored = ({lot >> _DAY_SHIFT for lot in differing & set(side)} for side in (offered, held))
+    contested_days = days_streamed & days_stored
+    contested = {lot for lot in differing if lot >> _DAY_SHIFT in contested_days}
+    unmatched = sides[0].where(_in_lots(differing.intersection(offered) - contested))
+    return unmatched.union(_surplus(*(side.where(_in_lots(contested)) for side in sides)))
+
+
+def _figures_by_lot(sales: DataFrame) -> dict[int, list]:
+    return {lot: figures for lot, *figures in control_figures(sales, F.expr(_LOT)).collect()}
+
+
+def _in_lots(lots: Collection[int]) -> Column:
+    return F.expr(f"{_LOT} IN ({', '.join(f'{lot}L' for lot in sorted(lots))})" if lots else "false")
+
 
+def _surplus(streamed: DataFrame, stored: DataFrame) -> DataFrame:
     held = stored.groupBy(source_line(stored).alias("line")).agg(F.count("*").alias("held"))
     versions = streamed.groupBy(source_line(streamed).alias("line"), *streamed.columns).count()
     in_order = "PARTITION BY line ORDER BY customer_key, employee_key, unit_price ROWS UNBOUNDED PRECEDING"

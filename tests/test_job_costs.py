@@ -12,9 +12,12 @@ from cratehouse.plans import dashboard
 from cratehouse.plans.catalogue import extend_catalogue
 from cratehouse.plans.delivery import apply_delivery
 from cratehouse.plans.repairs import rekey_late_customers, rekey_late_sellers, restate_late_prices
-from cratehouse.plans.warehouse import load_warehouse
+from cratehouse.plans.warehouse import load_fact_sales, load_warehouse
 from cratehouse.session import temporary_settings
+from cratehouse.sources.store import TableStore
+from cratehouse.streaming.facts import run_sales_fact
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS, fact_sales
+from cratehouse.warehouse.live import all_sales
 from tests import awkward
 from tests.support import assert_agrees, assert_written_unsorted, plans_run, write_inputs
 
@@ -71,3 +74,18 @@ def test_extending_the_catalogue_sorts_no_sales(spark, inputs, out, tmp_path):
     others = [product for product in TABLES["raw_products"] if product[0] != BEER]
     load_warehouse(spark, write_inputs(tmp_path / "before", **TABLES | {"raw_products": others}), out)
     assert_written_unsorted(spark, "fact_sales", partial(extend_catalogue, spark, inputs, out))
+
+
+def test_streamed_lines_are_matched_only_where_a_load_took_part_of_a_batch(spark, out, tmp_path):
+    def recorded_in(*months):
+        sold = (datetime(2009, 5, 5), None)
+        lines = [(1, 1, day, 3, 1, 1, 2, None, datetime(2009, month, 6)) for month in months for day in sold]
+        return write_inputs(tmp_path / f"in{len(months)}", **TABLES | {"sales_current": lines})
+
+    everything = recorded_in(5, 7, 7)
+    run_sales_fact(spark, everything, out)
+    for loaded, is_matched in (((), False), ((5,), False), ((5, 7), True)):
+        load_fact_sales(spark, recorded_in(*loaded), out)
+        served = partial(all_sales, TableStore(spark, out))
+        assert any("Window" in plan for plan in plans_run(spark, served)) == is_matched
+        assert_agrees(served().drop(*UPKEEP_COLUMNS), everything, "warehouse/fact_sales")
