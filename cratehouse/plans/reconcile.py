@@ -19,6 +19,8 @@ from cratehouse.warehouse.star import Star
 
 DIFFERENCES = "fact_sales_differences"
 
+_ROWS_PER_TASK = 250_000
+
 
 def reconcile_sales(store: TableStore, star: Star) -> DataFrame:
     """Make the stored fact that of ``star``; return, by source system and month, what it held, lacked and holds.
@@ -34,8 +36,7 @@ def reconcile_sales(store: TableStore, star: Star) -> DataFrame:
     scope = store.partitions_of("fact_sales", drifted)
 
     correct = materialize(wanted.where(scope), "correct")
-    netted = _signed(correct, stored.where(scope)).groupBy(*FACT_SALES_COLUMNS).agg(F.sum("sign").alias("copies"))
-    differences = store.write(DIFFERENCES, netted.where("copies <> 0"))
+    differences = store.write(DIFFERENCES, _compare_rows(correct, stored.where(scope)))
     if not drifted.isEmpty():
         remember_prices(store, star.lookups.prices)
         by_day = correct.hint("rebalance", "date_key", "batch_month")
@@ -70,6 +71,13 @@ def _signed(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     return wanted.withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
 
 
+def _compare_rows(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Nearly every row is a group of its own, so they are dealt into tasks of a fixed size before any is counted."""
+    signed = _signed(wanted, stored).select(*FACT_SALES_COLUMNS, "sign")
+    dealt = signed.repartition(signed.count() // _ROWS_PER_TASK + 1, *FACT_SALES_COLUMNS)
+    return dealt.groupBy(*FACT_SALES_COLUMNS).agg(F.sum("sign").alias("copies")).where("copies <> 0")
+
+
 def _compare_partitions(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     # Spark's hashes skip nulls, so without the flags a value could move to the next column unseen.
     row_hash = F.xxhash64(*stored.columns, *[F.isnull(name) for name in stored.columns])

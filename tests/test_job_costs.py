@@ -11,6 +11,7 @@ from cratehouse import Star
 from cratehouse.plans import dashboard
 from cratehouse.plans.catalogue import extend_catalogue
 from cratehouse.plans.delivery import apply_delivery
+from cratehouse.plans.reconcile import reconcile_fact_sales
 from cratehouse.plans.repairs import rekey_late_customers, rekey_late_sellers, restate_late_prices
 from cratehouse.plans.warehouse import load_fact_sales, load_warehouse
 from cratehouse.session import temporary_settings
@@ -89,3 +90,12 @@ def test_streamed_lines_are_matched_only_where_a_load_took_part_of_a_batch(spark
         served = partial(all_sales, TableStore(spark, out))
         assert any("Window" in plan for plan in plans_run(spark, served)) == is_matched
         assert_agrees(served().drop(*UPKEEP_COLUMNS), everything, "warehouse/fact_sales")
+
+
+def test_drifted_rows_are_compared_in_tasks_of_a_fixed_size(spark, inputs, out, tmp_path, monkeypatch):
+    monkeypatch.setattr("cratehouse.plans.reconcile._ROWS_PER_TASK", 4, raising=False)
+    load_fact_sales(spark, inputs, out)
+    missing = [(invoice, 1, date(2008, 4, 4), 3, 1, 1, 2) for invoice in range(50)]
+    fuller = write_inputs(tmp_path / "fuller", **TABLES | {"sales_history": TABLES["sales_history"] + missing})
+    plans = "".join(plans_run(spark, partial(reconcile_fact_sales, spark, fuller, out)))
+    assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", plans)) == {"13"}
