@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from cratehouse import Star
+from cratehouse.analytics.extracts import run_sales_archive
 from cratehouse.plans import dashboard
 from cratehouse.plans.catalogue import extend_catalogue
 from cratehouse.plans.delivery import apply_delivery
@@ -99,3 +100,7 @@ def test_drifted_rows_are_compared_in_tasks_of_a_fixed_size(spark, inputs, out,
     fuller = write_inputs(tmp_path / "fuller", **TABLES | {"sales_history": TABLES["sales_history"] + missing})
     plans = "".join(plans_run(spark, partial(reconcile_fact_sales, spark, fuller, out)))
     assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", plans)) == {"13"}
+
+
+def test_archiving_sorts_no_sales(spark, inputs, out):
+    assert_written_unsorted(spark, "sales_archive", partial(run_sales_archive, spark, inputs, out))
