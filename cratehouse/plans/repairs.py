@@ -6,14 +6,15 @@ and finds nothing to do a second time.
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.measures import MONEY, total
+from cratehouse.operators.joins import sieved
 from cratehouse.operators.members import is_known
-from cratehouse.operators.sizes import broadcast_if_small
+from cratehouse.operators.sizes import broadcast_if_small, members_fit_broadcast
 from cratehouse.plans.checks import require_reconciled
 from cratehouse.plans.upserts import upsert_dim_customer, upsert_dim_employee
 from cratehouse.plans.warehouse import write_fact_sales
@@ -99,20 +100,32 @@ def rederive_sales(store: TableStore, lookups: Lookups, suspect: Column | None =
     """Work out all sales again from what their source said, or only the ``suspect`` ones, and store what differs.
 
     Returns the number of sales with each of the ``CHANGES``, by partition and new ``customer_key``.
+
+    People who are too many to broadcast are first compared with a summary of their sales. Only the sales of those
+    who disagree with it are shuffled to meet them.
     """
     suspect = F.lit(True) if suspect is None else suspect
+    suspects = [store.read(name).where(suspect) for name in ["fact_sales", *BatchLog(store, LIVE_SALES).tables()]]
+    outdated = {
+        person: _outdated_people(suspects, lookups, person)
+        for person, members in (("customer", lookups.customers), ("employee", lookups.employees))
+        if not members_fit_broadcast(members)
+    }
 
     def rederived(sales: DataFrame) -> DataFrame:
         lines = sales.where(suspect).withColumns(source_ids(sales) | {"old": F.struct(*sales.columns)})
-        derived = [name for name in ATTRIBUTES if name not in FACT_SALES_PARTITIONS]
-        return Star(lines.drop(*derived), lookups).sales(*sales.columns, "old")
+        parts, derived = [], ATTRIBUTES.keys() - FACT_SALES_PARTITIONS
+        for person, ids in outdated.items():
+            doubtful, lines = sieved(lines, ids, f"{person}_id", "outdated_id")
+            parts.append(doubtful.drop(*derived))
+            derived = derived.difference(_stored_of(person))
+        parts.append(lines.drop(*derived))
+        return reduce(DataFrame.union, [Star(part, lookups).sales(*sales.columns, "old") for part in parts])
 
     def changed(sales: DataFrame) -> DataFrame:
-        def differs(names: Sequence[str]) -> Column:
-            return F.expr(" OR ".join(f"NOT {name} <=> old.{name}" for name in names))
-
-        counts = [F.count_if(differs(names)).alias(change) for change, names in CHANGES.items()]
-        differing = rederived(sales).where(differs(sales.columns))
+        counts = [F.count_if(_differs(names)).alias(change) for change, names in CHANGES.items()]
+        # A plain filter would join the lookups in one generated method, too long for the JVM to compile.
+        differing = rederived(sales).withColumn("differs", F.explode(F.array(_differs(sales.columns)))).where("differs")
         return materialize(differing.groupBy("customer_key", *FACT_SALES_PARTITIONS).agg(*counts), "changes")
 
     def repair(name: str, found: DataFrame) -> None:
@@ -172,6 +185,30 @@ def _merge_and_rekey(
     return rekey_sales(store, person).select(*sale, *PERSON_COLUMNS[person])
 
 
+def _stored_of(person: str) -> tuple[str, ...]:
+    return (*PERSON_COLUMNS[person], f"unlisted_{person}_id")
+
+
+def _differs(names: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"NOT {name} <=> old.{name}" for name in names))
+
+
+def _outdated_people(tables: Sequence[DataFrame], lookups: Lookups, person: str) -> DataFrame:
+    """The ``outdated_id`` of each customer or employee who has a sale that disagrees with their present record.
+
+    Ages and tenure only rise with the date. So values that are right on the first and on the last day for which
+    they are stored are right on all days between, and only those two are worked out again.
+    """
+    stored, source_id = _stored_of(person), f"{person}_id"
+    sales = reduce(DataFrame.union, [table.select(*stored, "sale_date") for table in tables])
+    days = F.array_distinct(F.array(F.min("sale_date"), F.max("sale_date")))
+    spans = sales.groupBy(*stored, F.isnull("sale_date")).agg(days.alias("days"))
+    ends = materialize(spans.select(*stored, F.explode("days").alias("sale_date")), "spans")
+    lines = ends.select("sale_date", source_ids(ends)[source_id].alias(source_id), F.struct(*stored).alias("old"))
+    wrong = Star(lines, lookups).sales(source_id, "old", *stored).where(_differs(stored))
+    return materialize(wrong.selectExpr(f"{source_id} AS outdated_id").distinct(), "outdated")
+
+
 def _may_be_repriced(store: TableStore, prices: DataFrame) -> Column:
     """A filter that reaches the scan, for the products and the runs of months in which some price has changed."""
     if not store.is_ready(PRICE_EDITIONS):

@@ -12,7 +12,7 @@ from cratehouse import TableStore, build_session
 from cratehouse.operators.sizes import BROADCAST_LIMIT_SETTING
 from cratehouse.plans.warehouse import load_warehouse
 from cratehouse.session import temporary_settings
-from tests import awkward
+from tests import awkward, crowded
 from tests.support import write_inputs
 
 
@@ -94,3 +94,10 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Make every join take the route that it takes when its tables are too large to broadcast."""
     with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def crowded_dir(spark: SparkSession, tmp_path: Path) -> Iterator[str]:
+    """Inputs whose customers and sales are past the broadcast limit, while sellers and the catalogue are within it."""
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield write_inputs(tmp_path / "crowded", **crowded.TABLES)

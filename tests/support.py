@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cratehouse import Star
 from cratehouse.crosschecks import statement, with_model
 from cratehouse.session import temporary_settings
 from cratehouse.sources.inputs import SCHEMAS, table_path
@@ -89,6 +90,21 @@ def scans(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
     return sum(bool(re.search(rf"Location: .*/{table}\.parquet", plan)) for plan in plans_run(spark, action))
 
 
+def sales_shuffles(spark: SparkSession, folder: str, action: Callable[[], object]) -> float:
+    """The bytes that an action shuffles, as a multiple of those of shuffling the sales lines of a folder once."""
+    context = spark._jsc.sc()
+
+    def shuffled() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    start = shuffled()
+    Star.from_staging(spark, folder).lines.repartition("customer_id").write.save(format="noop", mode="overwrite")
+    once = shuffled()
+    action()
+    return (shuffled() - once) / (once - start)
+
+
 def assert_written_unsorted(spark: SparkSession, table: str, action: Callable[[], object]) -> None:
     """With Spark's default for open files, an action writes a table, never sorts it first and leaves that default."""
     setting = "spark.sql.maxConcurrentOutputFileWriters"

@@ -13,7 +13,7 @@ from cratehouse.plans import dashboard
 from cratehouse.plans.catalogue import extend_catalogue
 from cratehouse.plans.delivery import apply_delivery
 from cratehouse.plans.reconcile import reconcile_fact_sales
-from cratehouse.plans.repairs import rekey_late_customers, rekey_late_sellers, restate_late_prices
+from cratehouse.plans.repairs import rederive_sales, rekey_late_customers, rekey_late_sellers, restate_late_prices
 from cratehouse.plans.warehouse import load_fact_sales, load_warehouse
 from cratehouse.session import temporary_settings
 from cratehouse.sources.store import TableStore
@@ -21,7 +21,7 @@ from cratehouse.streaming.facts import run_sales_fact
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS, fact_sales
 from cratehouse.warehouse.live import all_sales
 from tests import awkward
-from tests.support import assert_agrees, assert_written_unsorted, plans_run, write_inputs
+from tests.support import assert_agrees, assert_written_unsorted, plans_run, sales_shuffles, write_inputs
 
 LATE_CUSTOMER, LATE_SELLER, BEER = 70, 50, 5
 TABLES = awkward.TABLES | {
@@ -104,3 +104,30 @@ def test_drifted_rows_are_compared_in_tasks_of_a_fixed_size(spark, inputs, out,
 
 def test_archiving_sorts_no_sales(spark, inputs, out):
     assert_written_unsorted(spark, "sales_archive", partial(run_sales_archive, spark, inputs, out))
+
+
+def test_a_delivery_shuffles_only_the_sales_of_changed_customers(spark, crowded_dir, out):
+    load_warehouse(spark, crowded_dir, out)
+    assert sales_shuffles(spark, crowded_dir, partial(apply_delivery, spark, crowded_dir, out)) < 0.5
+
+
+def test_every_corrected_date_reaches_the_sales_of_people_who_are_too_many(spark, out, tmp_path):
+    def dated(name, *dates):
+        people = [(n, day) for n, day in enumerate(dates) if day != "unlisted"]
+        days = [None, *(date(year, 6, day) for year in (2007, 2008) for day in (1, 14, 15, 16, 30))]
+        pairs = [pair for n in (None, -1, *range(len(dates))) for pair in ((n, 0), (0, n), (n, n))]
+        tables = {
+            "raw_customers": [(n, n, "", "R", day, None, None, None) for n, day in people],
+            "raw_employees": [(n, n, "", "F", "1960-01-01", day) for n, day in people],
+            "sales_history": [(1, 1, day, *pair, 1, 4) for day in days for pair in pairs],
+        }
+        return write_inputs(tmp_path / name, **TABLES | tables)
+
+    day, late = "1980-06-15", "2008-06-15"
+    before = dated("before", day, day, day, day, None, late, late, day, "unlisted")
+    after = dated("after", day, "1980-06-14", "1980-06-16", None, day, "2008-06-14", "2008-06-16", "unlisted", day)
+    load_fact_sales(spark, before, out)
+    store = TableStore(spark, out)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rederive_sales(store, Star.from_staging(spark, after).lookups)
+    assert_agrees(store.read("fact_sales").drop(*UPKEEP_COLUMNS), after, "warehouse/fact_sales")
