@@ -29,19 +29,21 @@ def lookup(
     profile: DataFrame | None = None,
     spread_by: Sequence[str] = (),
     growth: float = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left-join ``members``, which are unique on ``key``, to the column ``on`` of ``rows``.
 
     Small members are broadcast. Otherwise both sides are shuffled, and the rows of a key that would overfill
     its partition are dealt over several, each of which gets a copy of the member. ``profile`` can offer a
     cheaper DataFrame than ``rows`` in which to find those keys, and ``spread_by`` columns to deal them by.
-    ``growth`` is how many times the size of their files the members count for.
+    ``growth`` is how many times the size of their files the members count for. A shuffled join runs in exactly
+    ``tasks`` tasks if those are given, in place of the session's shuffle partitions.
     """
     matches = F.col(on) == F.col(key)
     if members_fit_broadcast(members, growth):
         return rows.join(F.broadcast(members), matches, "left")
 
-    partitions = shuffle_partitions(rows)
+    partitions = tasks or shuffle_partitions(rows)
     hot = F.broadcast(_hot_keys(rows if profile is None else profile, on, partitions))
     pieces = F.coalesce("_pieces", F.lit(1))
     # The input partition is part of the salt: it splits even identical rows, and a retried task repeats it.
@@ -52,10 +54,16 @@ def lookup(
     copied = members.join(hot, F.col(key) == F.col("_hot"), "left").select(
         *members.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_copy")
     )
+    matches &= F.col("_salt") == F.col("_copy")
+    if tasks:
+        # Spark would raise a plain repartition before a join to the session's number of partitions.
+        dealt = _in_tasks(dealt, F.hash(F.col(on).try_cast(members.schema[key].dataType), "_salt"), "_task", tasks)
+        copied = _in_tasks(copied, F.hash(key, "_copy"), "_home", tasks)
+        matches &= F.col("_task") == F.col("_home")
     if is_small(members, growth=1 / partitions):
         # A partition's members fit in memory, so the rows need not be sorted.
         copied = copied.hint("shuffle_hash")
-    return dealt.join(copied, matches & (F.col("_salt") == F.col("_copy")), "left").drop("_salt", "_copy")
+    return dealt.join(copied, matches, "left").drop("_salt", "_copy", "_task", "_home")
 
 
 def sieved(rows: DataFrame, members: DataFrame, on: str, key: str) -> tuple[DataFrame, DataFrame]:
@@ -83,6 +91,10 @@ def sparse_lookup(rows: DataFrame, members: DataFrame, on: str, key: str) -> Dat
     return likely.join(members, F.col(on) == F.col(key), "left").unionByName(others, allowMissingColumns=True)
 
 
+def _in_tasks(rows: DataFrame, hashed: Column, name: str, tasks: int) -> DataFrame:
+    return rows.withColumn(name, F.pmod(hashed, F.lit(tasks))).repartitionById(tasks, name)
+
+
 def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:
     """Keys that hold more than one shuffle partition's share of the rows, and the pieces to cut each into.
 

@@ -1,6 +1,7 @@
 """The two facts: every sales line, and every inbound stock movement."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from cratehouse.functions.bands import age_group
 from cratehouse.functions.dates import date_key
 from cratehouse.operators.members import UNKNOWN_KEY
-from cratehouse.operators.sizes import broadcast_if_small, is_small, members_fit_broadcast
+from cratehouse.operators.sizes import (
+    broadcast_if_small,
+    is_small,
+    members_fit_broadcast,
+    shuffle_partitions,
+    source_bytes,
+)
 from cratehouse.warehouse.cleaning import clean_staged
 from cratehouse.warehouse.star import Star
 
@@ -37,6 +44,9 @@ _FROM_PEOPLE = (
     *("employee_key", "unlisted_employee_id", "employee_age", "employee_tenure"),
 )
 
+# About eight million sales, so that a task's share of one month still makes a file of some megabytes.
+_SOURCE_BYTES_PER_TASK = 64 << 20
+
 
 def fact_sales(star: Star) -> DataFrame:
     """One row per sales line, with the price, ages and tenure that held on the day of the sale.
@@ -51,6 +61,9 @@ def fact_sales(star: Star) -> DataFrame:
     by_day = ("rebalance", "sale_date", "batch_month")
     if not (is_small(lookups.products) and is_small(lookups.prices)):
         return star.sales(*names).hint(*by_day)
+    if not is_small(star.lines):
+        # A second shuffle of many sales takes more disk than the fact. Few, large tasks keep the files few without it.
+        return star.sales(*names, tasks=_writing_tasks(star))
     # What takes no further shuffle is added afterwards, so that the rows travel without their widest columns.
     keyed = star.attach(*_FROM_PEOPLE).lines.drop("customer_id", "employee_id").hint(*by_day)
     return Star(keyed.withColumn("age_group", age_group(F.col("customer_age"))), lookups).sales(*names)
@@ -84,3 +97,10 @@ def stored_stock(
     unlisted = F.when(F.col("product_key") == UNKNOWN_KEY, F.col("product_id"))
     upkeep = {"unlisted_product_id": unlisted, "delivery": F.lit(delivery).cast("bigint")}
     return stock.withColumns(upkeep).drop("product_id")
+
+
+def _writing_tasks(star: Star) -> int:
+    """How many tasks join and write the sales: whole waves of the cores, within the session's shuffle partitions."""
+    cores = star.lines.sparkSession.sparkContext.defaultParallelism
+    size = sum(map(source_bytes, (star.lines, star.lookups.customers, star.lookups.employees)))
+    return min(max(ceil(size / _SOURCE_BYTES_PER_TASK / cores), 1) * cores, shuffle_partitions(star.lines))

@@ -89,9 +89,9 @@ class Star:
         lines = self.sales(*self.lines.columns, *self._recipes(names)) if names else self.lines
         return replace(self, lines=lines.withColumns(custom) if custom else lines)
 
-    def sales(self, *names: str) -> DataFrame:
-        """The named columns for every line; no line is lost or multiplied."""
-        rows = self._join_people(names, skewed_like=self.lines)
+    def sales(self, *names: str, tasks: int | None = None) -> DataFrame:
+        """The named columns for every line; no line is lost or multiplied. ``tasks`` is as in :func:`lookup`."""
+        rows = self._join_people(names, skewed_like=self.lines, tasks=tasks)
         return self._join_catalogue(rows, self._recipes(names).values()).select(*self._columns(names))
 
     def totals(self, by: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -160,7 +160,7 @@ class Star:
             people["employee"] = self.lookups.employees
         return people
 
-    def _join_people(self, names: Sequence[str], skewed_like: DataFrame | None) -> DataFrame:
+    def _join_people(self, names: Sequence[str], skewed_like: DataFrame | None, tasks: int | None = None) -> DataFrame:
         """The lines with their people. Hot ids are looked for in ``skewed_like``; ``None`` means there are none."""
         rows, spread_by = self.lines, [name for name in names if name == "invoice_id"]
         for person, dimension in self._people(names).items():
@@ -168,7 +168,7 @@ class Star:
             if skewed_like is None:
                 rows = rows.join(members, F.col(on) == F.col(key), "left")
             else:
-                rows = lookup(rows, members, on, key, profile=skewed_like, spread_by=spread_by)
+                rows = lookup(rows, members, on, key, profile=skewed_like, spread_by=spread_by, tasks=tasks)
         return rows
 
     def _join_catalogue(self, rows: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:

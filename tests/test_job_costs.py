@@ -107,7 +107,7 @@ def test_archiving_sorts_no_sales(spark, inputs, out):
 
 
 def test_a_delivery_shuffles_only_the_sales_of_changed_customers(spark, crowded_dir, out):
-    load_warehouse(spark, crowded_dir, out)
+    assert sales_shuffles(spark, crowded_dir, partial(load_warehouse, spark, crowded_dir, out)) < 1.6
     assert sales_shuffles(spark, crowded_dir, partial(apply_delivery, spark, crowded_dir, out)) < 0.5
 
 
@@ -131,3 +131,10 @@ def test_every_corrected_date_reaches_the_sales_of_people_who_are_too_many(spark
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rederive_sales(store, Star.from_staging(spark, after).lookups)
     assert_agrees(store.read("fact_sales").drop(*UPKEEP_COLUMNS), after, "warehouse/fact_sales")
+
+
+def test_rekeying_sellers_shuffles_the_sales_of_too_many_customers_once(spark, crowded_dir, out):
+    def rekey():
+        assert [sale.employee_key for sale in rekey_late_sellers(spark, crowded_dir, out).collect()] == [LATE_SELLER]
+
+    assert sales_shuffles(spark, crowded_dir, rekey) < 1.6

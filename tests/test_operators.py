@@ -85,6 +85,14 @@ def test_lookup_spreads_a_hot_key_and_null_keys_even_if_their_rows_are_identical
     assert max(per_task) < 90_000 / 6
 
 
+def test_a_shuffled_lookup_runs_in_the_tasks_that_it_is_given(spark, nothing_is_small):
+    rows = spark.range(9_000).selectExpr("int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END) AS who")
+    members = spark.range(400).selectExpr("id AS member", "id * 2 AS value")
+    joined = lookup(rows, members, "who", "member", tasks=3)
+    assert_rows(joined, rows.join(members, F.expr("who = member"), "left").collect())
+    assert joined.rdd.getNumPartitions() == 3
+
+
 def test_a_sparse_lookup_equals_a_left_join_and_sieves_out_nearly_all_other_rows(spark):
     rows, members = spark.range(20_000), spark.range(0, 30_000, 7).selectExpr("id AS member", "-id AS value")
     plain = rows.join(members, F.expr("id = member"), "left")
