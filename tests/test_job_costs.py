@@ -138,3 +138,11 @@ def test_rekeying_sellers_shuffles_the_sales_of_too_many_customers_once(spark, c
         assert [sale.employee_key for sale in rekey_late_sellers(spark, crowded_dir, out).collect()] == [LATE_SELLER]
 
     assert sales_shuffles(spark, crowded_dir, rekey) < 1.6
+
+
+def test_rekeying_too_many_customers_shuffles_the_sales_once(spark, crowded_dir, out):
+    def rekey():
+        (repaired,) = rekey_late_customers(spark, crowded_dir, out).collect()
+        assert repaired.customer_key == LATE_CUSTOMER
+
+    assert sales_shuffles(spark, crowded_dir, rekey) < 1.6
