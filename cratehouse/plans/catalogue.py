@@ -49,7 +49,7 @@ def extend_catalogue(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
 
     lookups = StoredLookups(store, staged)
     is_waiting = F.col("unlisted_product_id").isNotNull()
-    side_by_side(spark, [partial(rederive_sales, store, lookups, is_waiting), partial(rekey_movements, store)])
+    side_by_side(spark, [partial(rederive_sales, store, lookups, is_waiting, by=()), partial(rekey_movements, store)])
     products = store.read("dim_product")
     for fact in ("fact_sales", "fact_stock"):
         require_resolved(store.read(fact), products, "product_key")

@@ -96,10 +96,12 @@ def reprice_sales(store: TableStore, lookups: Lookups) -> DataFrame:
     )
 
 
-def rederive_sales(store: TableStore, lookups: Lookups, suspect: Column | None = None) -> DataFrame:
+def rederive_sales(
+    store: TableStore, lookups: Lookups, suspect: Column | None = None, by: Sequence[str] = ("customer_key",)
+) -> DataFrame:
     """Work out all sales again from what their source said, or only the ``suspect`` ones, and store what differs.
 
-    Returns the number of sales with each of the ``CHANGES``, by partition and new ``customer_key``.
+    Returns the number of sales with each of the ``CHANGES``, by partition and the new values of ``by``.
 
     People who are too many to broadcast are first compared with a summary of their sales. Only the sales of those
     who disagree with it are shuffled to meet them.
@@ -116,8 +118,9 @@ def rederive_sales(store: TableStore, lookups: Lookups, suspect: Column | None =
         lines = sales.where(suspect).withColumns(source_ids(sales) | {"old": F.struct(*sales.columns)})
         parts, derived = [], ATTRIBUTES.keys() - FACT_SALES_PARTITIONS
         for person, ids in outdated.items():
-            doubtful, lines = sieved(lines, ids, f"{person}_id", "outdated_id")
-            parts.append(doubtful.drop(*derived))
+            if not ids.isEmpty():
+                doubtful, lines = sieved(lines, ids, f"{person}_id", "outdated_id")
+                parts.append(doubtful.drop(*derived))
             derived = derived.difference(_stored_of(person))
         parts.append(lines.drop(*derived))
         return reduce(DataFrame.union, [Star(part, lookups).sales(*sales.columns, "old") for part in parts])
@@ -126,7 +129,7 @@ def rederive_sales(store: TableStore, lookups: Lookups, suspect: Column | None =
         counts = [F.count_if(_differs(names)).alias(change) for change, names in CHANGES.items()]
         # A plain filter would join the lookups in one generated method, too long for the JVM to compile.
         differing = rederived(sales).withColumn("differs", F.explode(F.array(_differs(sales.columns)))).where("differs")
-        return materialize(differing.groupBy("customer_key", *FACT_SALES_PARTITIONS).agg(*counts), "changes")
+        return materialize(differing.groupBy(*by, *FACT_SALES_PARTITIONS).agg(*counts), "changes")
 
     def repair(name: str, found: DataFrame) -> None:
         stored = store.read(name).where(store.partitions_of(name, found))

@@ -20,7 +20,7 @@ from cratehouse.sources.store import TableStore
 from cratehouse.streaming.facts import run_sales_fact
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS, fact_sales
 from cratehouse.warehouse.live import all_sales
-from tests import awkward
+from tests import awkward, crowded
 from tests.support import assert_agrees, assert_written_unsorted, plans_run, sales_shuffles, write_inputs
 
 LATE_CUSTOMER, LATE_SELLER, BEER = 70, 50, 5
@@ -146,3 +146,11 @@ def test_rekeying_too_many_customers_shuffles_the_sales_once(spark, crowded_dir,
         assert repaired.customer_key == LATE_CUSTOMER
 
     assert sales_shuffles(spark, crowded_dir, rekey) < 1.6
+
+
+def test_extending_the_catalogue_shuffles_no_sales_of_too_many_customers(spark, crowded_dir, out, tmp_path):
+    others = [product for product in TABLES["raw_products"] if product[0] != BEER]
+    load_warehouse(spark, write_inputs(tmp_path / "before", **crowded.TABLES | {"raw_products": others}), out)
+    assert sales_shuffles(spark, crowded_dir, partial(extend_catalogue, spark, crowded_dir, out)) < 0.1
+    sales = TableStore(spark, out).read("fact_sales").drop(*UPKEEP_COLUMNS)
+    assert_agrees(sales, crowded_dir, "warehouse/fact_sales")
