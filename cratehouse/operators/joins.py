@@ -1,6 +1,7 @@
 """Lookups that stay balanced whatever the size of the dimension and the skew of the keys."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
@@ -14,6 +15,9 @@ _PROFILE_FRACTION = 0.01
 # A hot key's pieces land on partitions at random, so they are cut finer than a partition to even out.
 _PIECES_PER_PARTITION = 8
 
+# Rows that belong together keep to one lane of a join's tasks. Every lane costs a copy of the members.
+_LANES = 4
+
 # A table of a few numbers per row takes about this many times more room as a broadcast than as a file.
 NARROW_ROWS = 32
 
@@ -30,6 +34,7 @@ def lookup(
     spread_by: Sequence[str] = (),
     growth: float = 1,
     tasks: int | None = None,
+    together: Column | None = None,
 ) -> DataFrame:
     """Left-join ``members``, which are unique on ``key``, to the column ``on`` of ``rows``.
 
@@ -37,14 +42,16 @@ def lookup(
     its partition are dealt over several, each of which gets a copy of the member. ``profile`` can offer a
     cheaper DataFrame than ``rows`` in which to find those keys, and ``spread_by`` columns to deal them by.
     ``growth`` is how many times the size of their files the members count for. A shuffled join runs in exactly
-    ``tasks`` tasks if those are given, in place of the session's shuffle partitions.
+    ``tasks`` tasks if those are given, in place of the session's shuffle partitions. Rows with the same integer
+    ``together`` then keep to a part of those tasks, so that they are written to fewer files.
     """
     matches = F.col(on) == F.col(key)
     if members_fit_broadcast(members, growth):
         return rows.join(F.broadcast(members), matches, "left")
 
     partitions = tasks or shuffle_partitions(rows)
-    hot = F.broadcast(_hot_keys(rows if profile is None else profile, on, partitions))
+    profile = rows if profile is None else profile
+    hot = F.broadcast(_hot_keys(profile, on, partitions))
     pieces = F.coalesce("_pieces", F.lit(1))
     # The input partition is part of the salt: it splits even identical rows, and a retried task repeats it.
     salt = F.hash(F.spark_partition_id(), *spread_by)
@@ -56,9 +63,15 @@ def lookup(
     )
     matches &= F.col("_salt") == F.col("_copy")
     if tasks:
+        lane, sizes = F.lit(0), [1]
+        if together is not None and is_small(members, growth=_LANES / tasks):
+            lane = F.pmod(F.zeroifnull(together), F.lit(_LANES))
+            sizes = _lane_sizes(profile, lane)
+        task = _task_by_lane(F.xxhash64(F.col(on).try_cast(members.schema[key].dataType), "_salt"), sizes, tasks)[lane]
+        homes = F.array_distinct(_task_by_lane(F.xxhash64(key, "_copy"), sizes, tasks))
         # Spark would raise a plain repartition before a join to the session's number of partitions.
-        dealt = _in_tasks(dealt, F.hash(F.col(on).try_cast(members.schema[key].dataType), "_salt"), "_task", tasks)
-        copied = _in_tasks(copied, F.hash(key, "_copy"), "_home", tasks)
+        dealt = dealt.withColumn("_task", task).repartitionById(tasks, "_task")
+        copied = copied.withColumn("_home", F.explode(homes)).repartitionById(tasks, "_home")
         matches &= F.col("_task") == F.col("_home")
     if is_small(members, growth=1 / partitions):
         # A partition's members fit in memory, so the rows need not be sorted.
@@ -91,8 +104,17 @@ def sparse_lookup(rows: DataFrame, members: DataFrame, on: str, key: str) -> Dat
     return likely.join(members, F.col(on) == F.col(key), "left").unionByName(others, allowMissingColumns=True)
 
 
-def _in_tasks(rows: DataFrame, hashed: Column, name: str, tasks: int) -> DataFrame:
-    return rows.withColumn(name, F.pmod(hashed, F.lit(tasks))).repartitionById(tasks, name)
+def _lane_sizes(rows: DataFrame, lane: Column) -> list[int]:
+    """The estimated proportions of the lanes, none of them 0. Like the hot keys, they affect only the balance."""
+    counts = dict(rows.select(lane.alias("lane")).sample(_PROFILE_FRACTION, seed=0).groupBy("lane").count().collect())
+    return [counts.get(number, 0) + 1 for number in range(_LANES)]
+
+
+def _task_by_lane(hashed: Column, sizes: Sequence[int], tasks: int) -> Column:
+    """For each lane, the task that a hash goes to. The lanes share out the tasks in proportion to their sizes."""
+    starts = accumulate(sizes, initial=0)
+    places = [F.pmod(hashed, F.lit(size * tasks)) + start * tasks for start, size in zip(starts, sizes)]
+    return F.array(*[F.call_function("div", place, F.lit(sum(sizes))).cast("int") for place in places])
 
 
 def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:

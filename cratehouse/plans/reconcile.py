@@ -11,10 +11,11 @@ from cratehouse.plans.checks import require_reconciled
 from cratehouse.scratch import materialize
 from cratehouse.sources.inputs import Inputs
 from cratehouse.sources.store import TableStore
-from cratehouse.warehouse.facts import FACT_SALES_COLUMNS, FACT_SALES_PARTITIONS
+from cratehouse.warehouse.facts import FACT_SALES_COLUMNS, SET_APART, set_waiting_apart
 from cratehouse.warehouse.live import hand_over
 from cratehouse.warehouse.lookups import lookups_for
 from cratehouse.warehouse.price_editions import remember_prices
+from cratehouse.warehouse.sales import MONTH_PARTITIONS
 from cratehouse.warehouse.star import Star
 
 DIFFERENCES = "fact_sales_differences"
@@ -29,17 +30,17 @@ def reconcile_sales(store: TableStore, star: Star) -> DataFrame:
     are compared row by row and rewritten. The table ``DIFFERENCES`` gets each wrong row with the number of its
     ``copies`` that were missing, or below 0 that were in excess.
     """
-    stored = store.read("fact_sales")
+    stored = store.read("fact_sales").drop(SET_APART)
     wanted = star.sales(*stored.columns)
     compared = materialize(_compare_partitions(wanted, stored), "checksums")
     drifted = compared.where("has_drifted")
-    scope = store.partitions_of("fact_sales", drifted)
+    scope = store.partitions_of("fact_sales", drifted, MONTH_PARTITIONS)
 
     correct = materialize(wanted.where(scope), "correct")
     differences = store.write(DIFFERENCES, _compare_rows(correct, stored.where(scope)))
     if not drifted.isEmpty():
         remember_prices(store, star.lookups.prices)
-        by_day = correct.hint("rebalance", "date_key", "batch_month")
+        by_day = set_waiting_apart(correct).hint("rebalance", "date_key", "batch_month")
         store.rewrite("fact_sales", scope, by_day, partial(require_reconciled, source=correct))
         hand_over(store)
 
@@ -85,7 +86,7 @@ def _compare_partitions(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         _signed(wanted, stored)
         .withColumn("row_hash", row_hash)
-        .groupBy("source_system", *FACT_SALES_PARTITIONS)
+        .groupBy("source_system", *MONTH_PARTITIONS)
         .agg(
             F.expr("count_if(sign < 0) AS stored_rows"),
             F.expr(" OR ".join(f"sum({balance}) <> 0" for balance in balances)).alias("has_drifted"),

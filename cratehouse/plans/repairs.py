@@ -1,6 +1,6 @@
 """Correcting stored sales when a member's record or a price arrives after the sale.
 
-A repair rewrites only the months that hold an affected sale, checks them before they replace the stored ones,
+A repair rewrites only the partitions that hold an affected sale, checks them before they replace the stored ones,
 and finds nothing to do a second time.
 """
 
@@ -50,7 +50,7 @@ _FAR_DAYS = 2**31 - 1
 def rekey_sales(store: TableStore, person: str) -> DataFrame:
     """Look up the unlisted ``customer`` or ``employee`` ids of all sales again; return the sales repaired.
 
-    Only those sales are joined. The rest of a rewritten partition is copied without a shuffle.
+    Only those sales are joined. A load sets them apart, so the other sales of their months keep their files.
     """
     unlisted, lookups = f"unlisted_{person}_id", StoredLookups(store)
 

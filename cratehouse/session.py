@@ -18,8 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the next aggregate must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Enough for every month and late batch of the fact, so a task need not sort its rows before it writes them.
-    OPEN_FILES_SETTING: "256",
+    # Enough for both partitions of every month and late batch of the fact, so a task need not sort its rows.
+    OPEN_FILES_SETTING: "512",
     # Sketches are kept for a few thousand groups; by default Spark sorts its input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs prepare their dimensions alike; these let them share that generated code once it is compiled.

@@ -131,9 +131,12 @@ class TableStore:
         folders = filesystem.matching_paths(self.spark, f"{self.path(name)}/{pattern}")
         return sorted({folder.rpartition("=")[2] for folder in folders} - {_NULL_PARTITION})
 
-    def partitions_of(self, name: str, rows: DataFrame) -> Column:
-        """A filter for the partitions of a table that ``rows`` belong to; Spark opens no others."""
-        return self._partition_folder(name).isin(self._folders_of(name, rows))
+    def partitions_of(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> Column:
+        """A filter for the partitions of a table that ``rows`` belong to; Spark opens no others.
+
+        With ``by``, only those of the partition columns have to match.
+        """
+        return self._partition_folder(name, by).isin(self._folders_of(name, rows, by))
 
     def replace_partitions(self, name: str, rows: DataFrame, scope: Column | None = None) -> None:
         """Replace the partitions that ``rows`` belong to. Others stay, unless they are in ``scope``.
@@ -201,12 +204,12 @@ class TableStore:
     def _occupied(self, name: str, scope: Column) -> list[str]:
         return self._folders_of(name, self.read(name).where(scope))
 
-    def _folders_of(self, name: str, rows: DataFrame) -> list[str]:
-        present = rows.select(*self.partition_columns(name)).distinct()
-        return [folder for (folder,) in present.select(self._partition_folder(name)).collect()]
+    def _folders_of(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> list[str]:
+        present = rows.select(*(by or self.partition_columns(name))).distinct()
+        return [folder for (folder,) in present.select(self._partition_folder(name, by)).collect()]
 
-    def _partition_folder(self, name: str) -> Column:
-        columns = self.partition_columns(name)
+    def _partition_folder(self, name: str, by: Sequence[str]) -> Column:
+        columns = by or self.partition_columns(name)
         levels = [f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')" for column in columns]
         return F.expr(f"concat_ws('/', {', '.join(levels)})")
 

@@ -17,6 +17,7 @@ from cratehouse.operators.sizes import (
     source_bytes,
 )
 from cratehouse.warehouse.cleaning import clean_staged
+from cratehouse.warehouse.sales import MONTH_PARTITIONS
 from cratehouse.warehouse.star import Star
 
 FACT_SALES_COLUMNS = (
@@ -28,11 +29,14 @@ FACT_SALES_COLUMNS = (
 # The stored fact also keeps the volume behind its liters, which is faster to total, and the ids that found no
 # member, so that such sales can be repaired later. Its month of sale and the monthly batch that brought a live
 # sale are partitions, so that a repair or a batch replaces only its own.
-UPKEEP_COLUMNS = (
-    *("volume_cm3", "unlisted_customer_id", "unlisted_employee_id", "unlisted_product_id"),
-    *("sale_month", "batch_month"),
-)
-FACT_SALES_PARTITIONS = ("sale_year", "sale_month", "batch_month")
+_UNLISTED_IDS = ("unlisted_customer_id", "unlisted_employee_id", "unlisted_product_id")
+_UPKEEP_ATTRIBUTES = ("volume_cm3", *_UNLISTED_IDS, "sale_month", "batch_month")
+
+# Nearly every month has a few sales that wait for a member. They are stored apart, and stay there once repaired, so
+# that a late member does not cost a copy of the whole fact. This tells where a sale lies, not whether it still waits.
+SET_APART = "set_apart"
+UPKEEP_COLUMNS = (*_UPKEEP_ATTRIBUTES, SET_APART)
+FACT_SALES_PARTITIONS = (SET_APART, *MONTH_PARTITIONS)
 
 # Stored movements likewise keep an id that found no product, the file that they came in, so that a stream of the
 # same file is not counted too, and for a later addition the newest file of that delivery.
@@ -53,20 +57,12 @@ def fact_sales(star: Star) -> DataFrame:
 
     They are fixed on the fact so that later birthdays and price changes cannot rewrite history.
     """
-    names, lookups = (*FACT_SALES_COLUMNS, *UPKEEP_COLUMNS), star.lookups
-    if members_fit_broadcast(lookups.customers) and members_fit_broadcast(lookups.employees):
-        return star.sales(*names)
-    # Shuffled joins leave every task with a sliver of every partition. Regrouping by day gives full-sized
-    # files instead, whose date statistics let a reader skip most of them.
-    by_day = ("rebalance", "sale_date", "batch_month")
-    if not (is_small(lookups.products) and is_small(lookups.prices)):
-        return star.sales(*names).hint(*by_day)
-    if not is_small(star.lines):
-        # A second shuffle of many sales takes more disk than the fact. Few, large tasks keep the files few without it.
-        return star.sales(*names, tasks=_writing_tasks(star))
-    # What takes no further shuffle is added afterwards, so that the rows travel without their widest columns.
-    keyed = star.attach(*_FROM_PEOPLE).lines.drop("customer_id", "employee_id").hint(*by_day)
-    return Star(keyed.withColumn("age_group", age_group(F.col("customer_age"))), lookups).sales(*names)
+    return set_waiting_apart(_keyed_and_priced(star))
+
+
+def set_waiting_apart(sales: DataFrame) -> DataFrame:
+    """Add the partition column that keeps sales with an unlisted id out of the files of the others."""
+    return sales.withColumn(SET_APART, F.coalesce(*_UNLISTED_IDS).isNotNull())
 
 
 def fact_stock(movements: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,6 +95,23 @@ def stored_stock(
     return stock.withColumns(upkeep).drop("product_id")
 
 
+def _keyed_and_priced(star: Star) -> DataFrame:
+    names, lookups = (*FACT_SALES_COLUMNS, *_UPKEEP_ATTRIBUTES), star.lookups
+    if members_fit_broadcast(lookups.customers) and members_fit_broadcast(lookups.employees):
+        return star.sales(*names)
+    # Shuffled joins leave every task with a sliver of every partition. Regrouping by day gives full-sized
+    # files instead, whose date statistics let a reader skip most of them.
+    by_day = ("rebalance", "sale_date", "batch_month")
+    if not (is_small(lookups.products) and is_small(lookups.prices)):
+        return star.sales(*names).hint(*by_day)
+    if not is_small(star.lines):
+        # A second shuffle of many sales takes more disk than the fact. Few, large tasks keep the files few without it.
+        return star.sales(*names, tasks=_writing_tasks(star))
+    # What takes no further shuffle is added afterwards, so that the rows travel without their widest columns.
+    keyed = star.attach(*_FROM_PEOPLE).lines.drop("customer_id", "employee_id").hint(*by_day)
+    return Star(keyed.withColumn("age_group", age_group(F.col("customer_age"))), lookups).sales(*names)
+
+
 def _writing_tasks(star: Star) -> int:
     """How many tasks join and write the sales: whole waves of the cores, within the session's shuffle partitions."""
     cores = star.lines.sparkSession.sparkContext.defaultParallelism

@@ -13,7 +13,7 @@ from cratehouse.scratch import materialize
 from cratehouse.session import side_by_side
 from cratehouse.sources.logs import BatchLog
 from cratehouse.sources.store import TableStore
-from cratehouse.warehouse.sales import control_figures, source_line
+from cratehouse.warehouse.sales import MONTH_PARTITIONS, control_figures, source_line
 
 LIVE_SALES = "fact_sales_live"
 LIVE_STOCK = "fact_stock_live"
@@ -66,7 +66,7 @@ def _unloaded_sales(log: BatchLog) -> DataFrame:
     """
     streamed = log.read()
     fresh = streamed.where(F.col(BATCH_COLUMN) >= log.retired())
-    scope = log.partitions_of(fresh) & log.store.partitions_of("fact_sales", fresh)
+    scope = log.partitions_of(fresh) & log.store.partitions_of("fact_sales", fresh, MONTH_PARTITIONS)
     sides = streamed.drop(BATCH_COLUMN).where(scope), log.store.read("fact_sales").where(scope)
     offered, held = side_by_side(log.store.spark, [partial(_figures_by_lot, side) for side in sides])
     differing = {lot for lot in offered | held if offered.get(lot) != held.get(lot)}

@@ -13,6 +13,9 @@ HISTORY, CURRENT = "history", "current"
 # Invoice numbers restarted with the live system, so only the pair identifies an invoice.
 INVOICE = ("source_system", "invoice_id")
 
+# The partition columns of the stored fact that follow from a line alone, whichever members are known.
+MONTH_PARTITIONS = ("sale_year", "sale_month", "batch_month")
+
 _LINE_TYPES = {
     "invoice_id": "bigint",
     "line_no": "int",

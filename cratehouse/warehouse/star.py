@@ -168,7 +168,8 @@ class Star:
             if skewed_like is None:
                 rows = rows.join(members, F.col(on) == F.col(key), "left")
             else:
-                rows = lookup(rows, members, on, key, profile=skewed_like, spread_by=spread_by, tasks=tasks)
+                layout = {"spread_by": spread_by, "tasks": tasks, "together": F.month("sale_date")}
+                rows = lookup(rows, members, on, key, profile=skewed_like, **layout)
         return rows
 
     def _join_catalogue(self, rows: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:

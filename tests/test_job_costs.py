@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from cratehouse import Star
@@ -21,7 +22,7 @@ from cratehouse.streaming.facts import run_sales_fact
 from cratehouse.warehouse.facts import UPKEEP_COLUMNS, fact_sales
 from cratehouse.warehouse.live import all_sales
 from tests import awkward, crowded
-from tests.support import assert_agrees, assert_written_unsorted, plans_run, sales_shuffles, write_inputs
+from tests.support import assert_agrees, assert_written_unsorted, data_files, plans_run, sales_shuffles, write_inputs
 
 LATE_CUSTOMER, LATE_SELLER, BEER = 70, 50, 5
 TABLES = awkward.TABLES | {
@@ -154,3 +155,30 @@ def test_extending_the_catalogue_shuffles_no_sales_of_too_many_customers(spark,
     assert sales_shuffles(spark, crowded_dir, partial(extend_catalogue, spark, crowded_dir, out)) < 0.1
     sales = TableStore(spark, out).read("fact_sales").drop(*UPKEEP_COLUMNS)
     assert_agrees(sales, crowded_dir, "warehouse/fact_sales")
+
+
+def test_rekeying_leaves_the_other_sales_of_a_month_in_their_files(spark, out, tmp_path):
+    buyers = [LATE_CUSTOMER, LATE_CUSTOMER, 999, None, *[3] * 20]
+    sold = {"sales_history": [(1, 1, date(2007, 3, 3), buyer, 1, 1, 4) for buyer in buyers], "sales_current": []}
+    inputs, fact = write_inputs(tmp_path / "in", **TABLES | sold), TableStore(spark, out).path("fact_sales")
+    load_fact_sales(spark, inputs, out)
+    before = data_files(fact)
+    assert [sale.customer_key for sale in rekey_late_customers(spark, inputs, out).collect()] == [LATE_CUSTOMER] * 2
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(fact) - before) == 3
+    assert TableStore(spark, out).read("fact_sales").count() == len(buyers)
+
+
+def test_a_sale_that_waited_is_no_drift_and_counts_once_beside_its_streamed_copy(spark, out, tmp_path):
+    line = (1, 1, datetime(2009, 5, 5), LATE_CUSTOMER, 1, 1, 2, None, datetime(2009, 6, 6))
+    sold, store = {"sales_history": [], "sales_current": [line]}, TableStore(spark, out)
+    rekey_late_customers(spark, write_inputs(tmp_path / "in", **awkward.TABLES | sold), out)
+    merged = write_inputs(tmp_path / "merged", **awkward.TABLES_AFTER_DELIVERY | sold)
+    run_sales_fact(spark, merged, out)
+    assert all_sales(store).count() == 1
+
+    files = data_files(store.path("fact_sales"))
+    reconcile_fact_sales(spark, merged, out)
+    assert data_files(store.path("fact_sales")) == files
+    twice = write_inputs(tmp_path / "twice", **awkward.TABLES_AFTER_DELIVERY | sold | {"sales_current": [line] * 2})
+    reconcile_fact_sales(spark, twice, out)
+    assert_agrees(store.read("fact_sales").drop(*UPKEEP_COLUMNS), twice, "warehouse/fact_sales")

@@ -93,6 +93,20 @@ def test_a_shuffled_lookup_runs_in_the_tasks_that_it_is_given(spark, nothing_is_
     assert joined.rdd.getNumPartitions() == 3
 
 
+@pytest.mark.parametrize(("month", "most_tasks"), [("nullif(id % 12, 0)", 4), ("5", 8)])
+def test_rows_that_belong_together_keep_to_few_evenly_loaded_tasks(spark, month, most_tasks):
+    who = "int(CASE id % 7 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 4999 END) AS who"
+    rows = spark.range(120_000, numPartitions=32).selectExpr(who, f"int({month}) AS month")
+    members = spark.range(4_000).selectExpr("id AS member", "id * 2 AS value")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup(rows, members, "who", "member", tasks=8, together=F.col("month"))
+        plain = rows.join(members, F.expr("who = member"), "left")
+        assert joined.exceptAll(plain).isEmpty() and joined.count() == 120_000
+        cells = joined.groupBy(F.spark_partition_id().alias("task"), "month").count().toPandas()
+    assert cells.groupby("month", dropna=False).size().max() <= most_tasks
+    assert cells.groupby("task")["count"].sum().max() < 120_000 / 6
+
+
 def test_a_sparse_lookup_equals_a_left_join_and_sieves_out_nearly_all_other_rows(spark):
     rows, members = spark.range(20_000), spark.range(0, 30_000, 7).selectExpr("id AS member", "-id AS value")
     plain = rows.join(members, F.expr("id = member"), "left")
