@@ -18,6 +18,9 @@ _PIECES_PER_PARTITION = 8
 # Rows that belong together keep to one lane of a join's tasks. Every lane costs a copy of the members.
 _LANES = 4
 
+# Steps of the golden ratio around a ring lie evenly apart, however many are taken.
+_RING, _GOLDEN_STEP = 1 << 32, 0x9E3779B9
+
 # A table of a few numbers per row takes about this many times more room as a broadcast than as a file.
 NARROW_ROWS = 32
 
@@ -54,7 +57,7 @@ def lookup(
     hot = F.broadcast(_hot_keys(profile, on, partitions))
     pieces = F.coalesce("_pieces", F.lit(1))
     # The input partition is part of the salt: it splits even identical rows, and a retried task repeats it.
-    salt = F.hash(F.spark_partition_id(), *spread_by)
+    salt = F.spark_partition_id().bitwiseXOR(F.hash(*spread_by) if spread_by else 0)
     dealt = rows.join(hot, F.col(on) == F.col("_hot"), "left").select(
         *rows.columns, F.when(F.col(on).isNull(), salt).otherwise(F.pmod(salt, pieces)).alias("_salt")
     )
@@ -67,8 +70,8 @@ def lookup(
         if together is not None and is_small(members, growth=_LANES / tasks):
             lane = F.pmod(F.zeroifnull(together), F.lit(_LANES))
             sizes = _lane_sizes(profile, lane)
-        task = _task_by_lane(F.xxhash64(F.col(on).try_cast(members.schema[key].dataType), "_salt"), sizes, tasks)[lane]
-        homes = F.array_distinct(_task_by_lane(F.xxhash64(key, "_copy"), sizes, tasks))
+        task = _task_by_lane(_position(F.col(on).try_cast(members.schema[key].dataType), "_salt"), sizes, tasks)[lane]
+        homes = F.array_distinct(_task_by_lane(_position(F.col(key), "_copy"), sizes, tasks))
         # Spark would raise a plain repartition before a join to the session's number of partitions.
         dealt = dealt.withColumn("_task", task).repartitionById(tasks, "_task")
         copied = copied.withColumn("_home", F.explode(homes)).repartitionById(tasks, "_home")
@@ -106,15 +109,21 @@ def sparse_lookup(rows: DataFrame, members: DataFrame, on: str, key: str) -> Dat
 
 def _lane_sizes(rows: DataFrame, lane: Column) -> list[int]:
     """The estimated proportions of the lanes, none of them 0. Like the hot keys, they affect only the balance."""
-    counts = dict(rows.select(lane.alias("lane")).sample(_PROFILE_FRACTION, seed=0).groupBy("lane").count().collect())
+    lanes = rows.select(lane.alias("lane")).sample(fraction=_PROFILE_FRACTION, seed=0)
+    counts = dict(lanes.groupBy("lane").count().collect())
     return [counts.get(number, 0) + 1 for number in range(_LANES)]
 
 
-def _task_by_lane(hashed: Column, sizes: Sequence[int], tasks: int) -> Column:
-    """For each lane, the task that a hash goes to. The lanes share out the tasks in proportion to their sizes."""
+def _position(key: Column, piece: str) -> Column:
+    """Where a piece of a key lies in a lane, from 0 to below 1: keys at random, the pieces of one key evenly apart."""
+    return F.pmod(F.shiftright(F.xxhash64(key), 32) + F.col(piece).cast("bigint") * _GOLDEN_STEP, F.lit(_RING)) / _RING
+
+
+def _task_by_lane(position: Column, sizes: Sequence[int], tasks: int) -> Column:
+    """For each lane, the task at a position. The lanes share out the tasks in proportion to their sizes."""
     starts = accumulate(sizes, initial=0)
-    places = [F.pmod(hashed, F.lit(size * tasks)) + start * tasks for start, size in zip(starts, sizes)]
-    return F.array(*[F.call_function("div", place, F.lit(sum(sizes))).cast("int") for place in places])
+    places = [position * size + start for start, size in zip(starts, sizes)]
+    return F.array(*[(place * tasks / sum(sizes)).cast("int") for place in places])
 
 
 def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:
@@ -123,7 +132,8 @@ def _hot_keys(rows: DataFrame, on: str, partitions: int) -> DataFrame:
     There are fewer such keys than partitions. They are estimated, which affects only the balance of the join
     and never its result.
     """
-    keys = rows.select(on).sample(_PROFILE_FRACTION, seed=0).dropna()
+    # PySpark ignores a named seed unless the fraction is named too.
+    keys = rows.select(on).sample(fraction=_PROFILE_FRACTION, seed=0).dropna()
     counts = keys.rollup(on).count().orderBy(F.desc("count")).take(partitions + 1)
     fair_share = max((count for _, count in counts), default=0) / partitions
     hot = [(key, count) for key, count in counts if key is not None and count > fair_share]

@@ -107,6 +107,23 @@ def test_rows_that_belong_together_keep_to_few_evenly_loaded_tasks(spark, month,
     assert cells.groupby("task")["count"].sum().max() < 120_000 / 6
 
 
+@pytest.mark.parametrize("hot", ["7", "8", "NULL"])
+def test_the_rows_of_a_single_key_are_dealt_evenly_over_the_given_tasks(spark, nothing_is_small, hot):
+    rows = spark.range(64_000, numPartitions=64).selectExpr(f"IF(id = 0, 1, {hot}) AS who")
+    joined = lookup(rows, spark.range(400).toDF("member"), "who", "member", tasks=8)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 64_000 and max(per_task) < 64_000 / 7
+
+
+def test_a_repeated_lookup_loads_its_tasks_alike(spark):
+    rows = spark.range(60_000).selectExpr("id % 4999 AS who", "int(id % 12) AS month")
+    members = spark.range(4_000).toDF("member")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joins = [lookup(rows, members, "who", "member", tasks=8, together=F.col("month")) for _ in range(2)]
+        first, second = (joined.groupBy(F.spark_partition_id()).count() for joined in joins)
+        assert_rows(first, second.collect())
+
+
 def test_a_sparse_lookup_equals_a_left_join_and_sieves_out_nearly_all_other_rows(spark):
     rows, members = spark.range(20_000), spark.range(0, 30_000, 7).selectExpr("id AS member", "-id AS value")
     plain = rows.join(members, F.expr("id = member"), "left")
